@@ -1,0 +1,48 @@
+"""Intermediate results that survive the loss of an executor."""
+
+import re
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder named by ``spark.checkpoint.dir``.
+
+    Only a session on a single machine may leave that unset; it gets a temporary folder.
+    """
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="quotelake-"))
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def staged(rows: DataFrame, label: str) -> DataFrame:
+    """Write rows to the shared folder and read them back, which cuts their lineage and tells Spark their size."""
+    path = scratch_path(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def staged_with_totals(rows: DataFrame, label: str, **totals: Column) -> tuple[DataFrame, dict]:
+    """``staged``, along with aggregates over all rows that are taken during the write."""
+    observation = Observation()
+    stored = staged(rows.observe(observation, *[total.alias(name) for name, total in totals.items()]), label)
+    return stored, observation.get
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block. Lost parts are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
