@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.analytics.closes import by_day, calendar_days, closes
-from quotelake.functions.prices import mean_price, percent_change, summable
+from quotelake.analytics.intraday import SYMBOL_DAY, around_ticks
+from quotelake.functions.prices import mean_price, millionths, percent_change
 from quotelake.operators.joins import lookup
 
 WINDOWS = (7, 30, 90)
@@ -22,7 +23,7 @@ def trailing_averages(history: DataFrame, as_of: date, windows: Sequence[int] =
     def within(days: int, value: Column) -> Column:
         return F.when(F.col("trade_date") >= as_of - timedelta(days), value)
 
-    amounts = history.select("symbol", "trade_date", within(max(windows), summable("price")).alias("amount"))
+    amounts = history.select("symbol", "trade_date", within(max(windows), millionths("price")).alias("amount"))
     parts = {days: within(days, F.col("amount")) for days in sorted(windows, reverse=True)}
     return amounts.groupBy("symbol").agg(
         *[mean_price(F.sum(part), F.count(part)).alias(f"avg_{days}d") for days, part in parts.items()]
@@ -48,28 +49,25 @@ def dated_averages(history: DataFrame, windows: Sequence[int] = WINDOWS) -> Data
 
 
 def prior_averages(history: DataFrame, ticks: DataFrame, windows: Sequence[int] = WINDOWS) -> DataFrame:
-    """For each ``symbol`` and ``quote_date`` of ``ticks``, the averages of the days before; only symbols with history."""
-    # Undated rows show that a symbol has history, but lie in no window.
-    days = _day_totals(history.withColumn("price", F.when(F.col("trade_date").isNotNull(), F.col("price"))))
+    """For each ``symbol`` and ``quote_date`` of ``ticks``, the trailing averages up to the day before."""
+    days = _day_totals(around_ticks(history, ticks, lookback=max(windows)))
     wanted = ticks.select("symbol", F.col("quote_date").alias("trade_date")).distinct()
     timeline = _with_averages(days.unionByName(wanted, allowMissingColumns=True), windows, through=-1)
-    has_history = F.count("prices").over(Window.partitionBy("symbol")) > 0
-    return (
-        timeline.withColumn("has_history", has_history)
-        .where(F.col("prices").isNull() & F.col("has_history"))
-        .select("symbol", F.col("trade_date").alias("quote_date"), *[f"avg_{length}d" for length in windows])
+    return timeline.where(F.col("prices").isNull()).select(
+        "symbol", F.col("trade_date").alias("quote_date"), *[f"avg_{length}d" for length in windows]
     )
 
 
 def dated_variation(history: DataFrame, ticks: DataFrame, windows: Sequence[int] = WINDOWS) -> DataFrame:
-    """Each tick's distance in percent from the averages of the days before it."""
-    joined = lookup(ticks, prior_averages(history, ticks, windows), ["symbol", "quote_date"], "inner")
+    """For each distinct tick of a symbol with history, its distance in percent from the averages before its day."""
+    averages = prior_averages(history, ticks, windows).join(history.select("symbol").distinct(), "symbol")
+    joined = lookup(ticks.distinct(), averages, SYMBOL_DAY, "inner")
     return joined.select("symbol", "quoted_at", "price", *distances("price", windows))
 
 
 def averaged_closes(history: DataFrame, windows: Sequence[int]) -> DataFrame:
     """``closes`` with ``avg_<n>d``, the mean close from ``n`` days earlier up to each day."""
-    days = closes(history).withColumns({"total": summable("price"), "prices": F.lit(1)})
+    days = closes(history).withColumns({"total": millionths("price"), "prices": F.lit(1)})
     return _with_averages(days, windows).drop("total", "prices")
 
 
@@ -83,7 +81,7 @@ def crossovers(history: DataFrame, fast: int = 7, slow: int = 30) -> DataFrame:
 
 
 def _day_totals(history: DataFrame) -> DataFrame:
-    amounts = history.select("symbol", "trade_date", summable("price").alias("amount"))
+    amounts = history.select("symbol", "trade_date", millionths("price").alias("amount"))
     return amounts.groupBy("symbol", "trade_date").agg(F.sum("amount").alias("total"), F.count("amount").alias("prices"))
 
 

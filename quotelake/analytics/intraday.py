@@ -20,11 +20,18 @@ def tick_rows(changes: DataFrame) -> DataFrame:
     return usable.select(*TICK_COLUMNS, day_of("quoted_at").alias("quote_date"))
 
 
-def ticks(changes: DataFrame) -> DataFrame:
+def distinct_ticks(changes: DataFrame) -> DataFrame:
     """``tick_rows`` without redeliveries and repeated polls."""
     return tick_rows(changes).distinct()
 
 
+def around_ticks(bars: DataFrame, ticks: DataFrame, lookback: int = 0) -> DataFrame:
+    """The bars dated from ``lookback`` days before the first tick to the day of the last. The scan skips the rest."""
+    span = ticks.agg(F.date_sub(F.min("quote_date"), lookback).alias("first"), F.max("quote_date").alias("last"))
+    day = F.col("trade_date")
+    return bars.where((day >= span.select("first").scalar()) & (day <= span.select("last").scalar()))
+
+
 def versus_previous_close(changes: DataFrame, history: DataFrame) -> DataFrame:
     """Each tick with its symbol's last close before that day, and the change from it in percent."""
     days = tick_rows(changes).select(*SYMBOL_DAY).distinct()
@@ -36,7 +43,7 @@ def versus_previous_close(changes: DataFrame, history: DataFrame) -> DataFrame:
     )
     previous = as_of(days, series, ["symbol"], "quote_date", strict=True)
     change = (F.col("price") - F.col("previous_close")) / F.col("previous_close") * 100
-    return lookup(ticks(changes), previous, SYMBOL_DAY).select(
+    return lookup(distinct_ticks(changes), previous, SYMBOL_DAY).select(
         *TICK_COLUMNS, "previous_date", "previous_close", change.alias("change_pct")
     )
 
@@ -44,10 +51,10 @@ def versus_previous_close(changes: DataFrame, history: DataFrame) -> DataFrame:
 def time_weighted_prices(changes: DataFrame) -> DataFrame:
     """Per symbol and day, the mean price with each tick weighted by the time until the next one."""
     order = KeyOrder(tick_rows(changes), SYMBOL_DAY, ["quoted_at", "price"])
-    timed = order.annotate(ticks(changes), next=following("quoted_at")).withColumn(
-        "weight", seconds_between("quoted_at", "next.quoted_at").cast("double")
-    )
+    timed = order.annotate(next=following("quoted_at", "price"))
+    distinct = timed.where(~F.col("next").eqNullSafe(F.struct("quoted_at", "price")))
+    weighed = distinct.withColumn("weight", seconds_between("quoted_at", "next.quoted_at").cast("double"))
     mean = F.try_divide(F.sum(F.col("price") * F.col("weight")), F.sum("weight"))
-    # With no weight at all the ticks share one time, so the greatest price is the last. The limits also absorb rounding.
+    # Ticks without any weight share one time, so the greatest price is the last. The limits also absorb rounding.
     weighted = F.greatest(F.least(mean, F.max("price")), F.min("price"))
-    return timed.groupBy(*SYMBOL_DAY).agg(F.count("*").alias("ticks"), weighted.alias("weighted_price"))
+    return weighed.groupBy(*SYMBOL_DAY).agg(F.count("*").alias("ticks"), weighted.alias("weighted_price"))

@@ -10,7 +10,6 @@ from quotelake.analytics.averages import WINDOWS
 from quotelake.analytics.closes import by_day, closes
 from quotelake.functions.columns import quotient
 from quotelake.functions.prices import all_positive, is_positive
-from quotelake.operators.joins import lookup
 from quotelake.operators.latest import latest_per_key
 from quotelake.schemas import BAR_KEYS, BAR_PRICES
 

@@ -13,11 +13,10 @@ _VERSIONED = ("short_name", "currency", "price")
 
 def quote_versions(changes: DataFrame) -> DataFrame:
     """One row for each period in which a symbol kept its name, currency and price. A delete ends a period."""
-    acting = drop_preimages(changes)
-    states = acting.select("symbol", *COMMIT_ORDER, *_VERSIONED, is_type(DELETE).alias("deleted")).distinct()
-    order = KeyOrder(acting, ["symbol"], COMMIT_ORDER)
-
-    linked = order.annotate(states, last=previous(*_VERSIONED, "deleted"))
+    states = drop_preimages(changes).select("symbol", *COMMIT_ORDER, *_VERSIONED, is_type(DELETE).alias("deleted"))
+    order = KeyOrder(states, ["symbol"], COMMIT_ORDER)
+    linked = order.annotate(last=previous(*_VERSIONED, "deleted"))
+    # A redelivered row equals the row before it, so it drops out here too.
     turns = linked.where(~F.col("last").eqNullSafe(F.struct(*_VERSIONED, "deleted"))).drop("last")
     spans = order.annotate(turns, next=following(COMMIT_TIMESTAMP), earlier=sum_before((~F.col("deleted")).cast("long")))
     return spans.where(~F.col("deleted")).select(

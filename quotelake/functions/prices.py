@@ -1,11 +1,11 @@
 """Exact price arithmetic.
 
 Prices are stored as doubles, whose sums depend on the order of the rows, so a mean that lies on half a cent would
-round up in one run and down in the next. Here a price is a whole number of millionths, and results are rounded once,
-to two places, with halves away from zero. Ordinary prices stay in 64-bit integers, which are many times faster than
-Spark's decimals; decimals take over where an integer could overflow.
+come out higher in one run than in the next. Here a price counts as a six-place decimal, and results are rounded once,
+to two places, with halves away from zero. Spark's decimals are many times slower than doubles, so each function uses
+them only where doubles could give another answer.
 
-A price may have twelve digits before the point. A larger one counts as missing, as NaN and infinity do.
+A price may have sixteen digits before the point. A larger one has no mean, like NaN and infinity.
 """
 
 import math
@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.columns import ColumnOrName, as_column, quotient
 
+_PRICE = "decimal(22,6)"
 _MILLION = 1_000_000
 _HALF_CENT = 5_000
-_HALF_BASIS_POINTS = 20_000
-_LARGEST_LONG = 2**63 - 1
 
 
 def is_finite(price: ColumnOrName) -> Column:
@@ -41,33 +40,34 @@ def all_positive(prices: Iterable[ColumnOrName]) -> Column:
 
 
 def millionths(price: ColumnOrName) -> Column:
-    """A price, taken to six places, as a whole number of millionths."""
+    """A price as a whole number of millionths, in a type whose sum cannot overflow."""
     price = as_column(price)
     scaled = F.rint(price * _MILLION)
     has_six_places = (F.abs(price) < 1e9) & (scaled / _MILLION == price)
-    through_decimal = (price.try_cast("decimal(18,6)") * _MILLION).cast("long")
+    through_decimal = (price.try_cast(_PRICE) * _MILLION).cast("decimal(28,0)")
     return F.when(has_six_places, scaled.cast("long")).otherwise(through_decimal)
 
 
-def summable(price: ColumnOrName) -> Column:
-    """``millionths`` in a type whose sum cannot overflow. Pass its sum and count to ``mean_price``."""
-    return millionths(price).cast("decimal(28,0)")
-
-
 def mean_price(total: Column, count: Column) -> Column:
-    """The mean of ``count`` prices whose ``summable`` values add up to ``total``, to two places; null if none."""
-    mean = F.coalesce(quotient(total.try_cast("long"), count), quotient(total, count))
-    return F.when(count > 0, _from_halves(quotient(mean, _HALF_CENT)))
+    """The mean of ``count`` prices whose ``millionths`` add up to ``total``, to two places; null if there are none."""
+    divisor = count * _HALF_CENT
+    half_cents = F.coalesce(quotient(total.try_cast("long"), divisor), quotient(total, divisor))
+    return F.when(count > 0, _from_halves(half_cents))
 
 
 def percent_change(price: ColumnOrName, base: ColumnOrName) -> Column:
-    """How far ``price`` stands from ``base`` in percent, to two places; null if either is missing or ``base`` is 0."""
-    base = millionths(base)
-    change = millionths(price) - base
-    in_integers = _from_halves(quotient(change * _HALF_BASIS_POINTS, base))
-    in_decimals = F.round(change.cast("decimal(19,0)") * 100 / base.cast("decimal(18,0)"), 2).cast("double")
-    fits = F.abs(change) <= _LARGEST_LONG // _HALF_BASIS_POINTS
-    return F.when(base == 0, None).when(fits, in_integers).otherwise(in_decimals)
+    """The distance of ``price`` from ``base`` in percent, to two places; null if one is not finite or ``base`` is 0."""
+    price, base = as_column(price), as_column(base)
+    ratio = F.try_divide(price, base)
+    hundredths = (ratio - 1) * 10_000
+    nearest = F.rint(hundredths)
+    # Taking both prices to six places, and the error of the doubles, move ``hundredths`` by less than this.
+    doubt = (1 + F.abs(ratio)) * (F.try_divide(F.lit(0.02), F.abs(base)) + 1e-9)
+    exact_base = F.nullif(base.try_cast(_PRICE), F.lit(0))
+    exact = _from_halves(quotient((price.try_cast(_PRICE) - exact_base) * 20_000, exact_base))
+    is_settled = (F.abs(hundredths - nearest) + doubt < 0.5) | (F.abs(nearest) > 1e18)
+    # Adding zero turns -0.0 into 0.0.
+    return F.when(is_finite(price) & is_finite(base), F.when(is_settled, nearest / 100 + 0.0).otherwise(exact))
 
 
 def _from_halves(halves: Column) -> Column:

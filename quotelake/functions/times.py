@@ -61,7 +61,8 @@ def time_of_day(moment: ColumnOrName, zone: str = UTC) -> Column:
 
 def epoch_day(seconds: Column, zone: str = UTC) -> Column:
     """The calendar day in ``zone`` of epoch seconds; null outside the years 1 to 9999."""
-    return F.when(seconds.between(*_EPOCH_RANGE), day_of(from_epoch(seconds), zone))
+    day = F.date_from_unix_date(F.floor(seconds / 86_400)) if zone == UTC else day_of(from_epoch(seconds), zone)
+    return F.when(seconds.between(*_EPOCH_RANGE), day)
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:

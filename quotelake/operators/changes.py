@@ -6,6 +6,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.functions.columns import ColumnOrName
 from quotelake.operators.edits import Edits
 from quotelake.operators.joins import has_key
 from quotelake.operators.latest import earliest_per_key, latest_per_key
@@ -28,13 +29,13 @@ def is_type(*change_types: str) -> Column:
     return F.col(CHANGE_TYPE).isin(*change_types)
 
 
-def feed_position(changes: DataFrame) -> Column:
-    """A struct that orders changes by commit time, then version, then change id.
+def feed_order(changes: DataFrame) -> list[ColumnOrName]:
+    """The order of a feed: commit time, then version, then change id.
 
     In a feed without change ids a commit's deletes come before its other rows, which is how a rewritten key appears.
     """
-    within_commit = F.col(CHANGE_ID) if CHANGE_ID in changes.columns else (~is_type(DELETE)).cast("long")
-    return F.struct(COMMIT_TIMESTAMP, COMMIT_VERSION, within_commit.alias("within_commit"))
+    within_commit = CHANGE_ID if CHANGE_ID in changes.columns else (~is_type(DELETE)).cast("long")
+    return [COMMIT_TIMESTAMP, COMMIT_VERSION, within_commit]
 
 
 def drop_preimages(changes: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def written_rows(changes: DataFrame) -> DataFrame:
     return changes.where(is_type(INSERT, POSTIMAGE))
 
 
-def project_changes(changes: DataFrame, columns: Sequence[Column]) -> DataFrame:
+def project_changes(changes: DataFrame, columns: Sequence[ColumnOrName]) -> DataFrame:
     """Apply a table's row-wise projection to its feed, keeping what identifies each change."""
     identity = [CHANGE_ID] if CHANGE_ID in changes.columns else []
     return changes.select(*identity, *columns, CHANGE_TYPE, COMMIT_VERSION, COMMIT_TIMESTAMP)
@@ -55,7 +56,7 @@ def project_changes(changes: DataFrame, columns: Sequence[Column]) -> DataFrame:
 
 def latest_changes(changes: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Each key's last insert, post-image or delete."""
-    return latest_per_key(drop_preimages(changes), keys, [feed_position(changes)], **totals)
+    return latest_per_key(drop_preimages(changes), keys, feed_order(changes), **totals)
 
 
 def compact_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -84,7 +85,7 @@ def apply_changes(
 def undo_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> Edits:
     """Put each key back as its first change found it: absent before an insert, else with the old values."""
     old_sides = changes.where(has_key(keys) & ~is_type(POSTIMAGE))
-    first = earliest_per_key(old_sides, keys, [feed_position(changes)])
+    first = earliest_per_key(old_sides, keys, feed_order(changes))
     return replace_keys(target, first, keys, delete=is_type(INSERT))
 
 
@@ -94,6 +95,6 @@ def capture_changes(writes: DataFrame, keys: Sequence[str], order: Sequence[str]
     Each change keeps the ``order`` columns of the write that caused it. ``writes`` is read several times.
     """
     values = [name for name in writes.columns if name not in (*keys, *order)]
-    linked = KeyOrder(writes, keys, order).annotate(writes, _old=previous(*values))
+    linked = KeyOrder(writes, keys, order).annotate(_old=previous(*values))
     before = F.struct(*[F.col("_old")[name].alias(name) if name in values else name for name in writes.columns])
     return Edits.of(linked, F.when(F.col("_old").isNotNull(), before), F.struct(*writes.columns)).changes()

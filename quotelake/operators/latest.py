@@ -1,7 +1,8 @@
 """One row per key.
 
 These are aggregates rather than ranked windows: every task reduces its own rows first, so a key that holds a third
-of a table sends one row per task through the shuffle.
+of a table sends one row per task through the shuffle. Ties are settled by the remaining columns, so a retried task
+picks the same row.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,46 +13,54 @@ from pyspark.sql import functions as F
 from quotelake.functions.columns import ColumnOrName
 from quotelake.operators.joins import lookup
 from quotelake.operators.layout import shuffle_width
+from quotelake.sources.scratch import staged
 
 _COPIES_PER_LOT = 100_000
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **totals: Column) -> DataFrame:
     """Each key's greatest row by ``order``, whole, with any further aggregates in ``totals``. Nulls rank lowest."""
-    return _one_per_key(rows, keys, order, F.max_by, totals)
+    return _one_per_key(rows, keys, order, F.max, totals)
 
 
 def earliest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **totals: Column
 ) -> DataFrame:
     """Each key's least row by ``order``, whole, with any further aggregates in ``totals``. Nulls rank lowest."""
-    return _one_per_key(rows, keys, order, F.min_by, totals)
+    return _one_per_key(rows, keys, order, F.min, totals)
 
 
-def superseded_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """All rows but those of ``latest_per_key``, further copies of the latest row included."""
-    row = F.struct(*rows.columns)
-    latest = rows.groupBy(*keys).agg(F.max_by(row, F.struct(*order)).alias("_latest"), F.count("*").alias("_rows"))
-    contested = lookup(rows, latest.where(F.col("_rows") > 1), keys, "inner", nulls_match=True)
-    copies = F.count("*") - F.max((row == F.col("_latest")).cast("int"))
-    counted = contested.groupBy(*rows.columns).agg(copies.alias("_copies")).where(F.col("_copies") > 0)
-    # Copies were shuffled as a count. They are written out again in lots, so that no task has to make them all.
+def split_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> tuple[DataFrame, DataFrame]:
+    """``latest_per_key``, and all other rows, further copies of the latest one included.
+
+    Only the keys are shuffled to find those that repeat, so a table with few repeats is hardly moved.
+    """
+    repeated = staged(rows.groupBy(*keys).count().where(F.col("count") > 1).select(*keys), "repeated-keys")
+    single, contested = (lookup(rows, repeated, keys, how, nulls_match=True) for how in ("left_anti", "left_semi"))
+    counted = staged(contested.groupBy(*rows.columns).agg(F.count("*").alias("_copies")), "repeated-rows")
+    latest = latest_per_key(counted.drop("_copies"), keys, order)
+    surplus = counted.union(latest.withColumn("_copies", F.lit(-1))).groupBy(*rows.columns)
+    return single.union(latest), _unfold_copies(surplus.agg(F.sum("_copies").alias("_copies")))
+
+
+def _unfold_copies(counted: DataFrame) -> DataFrame:
+    """Repeat each row ``_copies`` times. They are made in lots, so that no task has to make all copies of a row."""
     starts = F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(_COPIES_PER_LOT))
-    lots = counted.withColumn("_start", F.explode(starts)).repartition(shuffle_width(rows), *keys, "_start")
+    lots = counted.where(F.col("_copies") > 0).withColumn("_start", F.explode(starts))
     lot = F.sequence(F.lit(1), F.least(F.col("_copies") - F.col("_start"), F.lit(_COPIES_PER_LOT)))
-    return lots.withColumn("_copy", F.explode(lot)).select(*rows.columns)
+    copies = lots.repartition(shuffle_width(counted)).withColumn("_copy", F.explode(lot))
+    return copies.drop("_copies", "_start", "_copy")
 
 
 def _one_per_key(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
-    pick: Callable[[Column, Column], Column],
+    pick: Callable[[Column], Column],
     totals: dict[str, Column],
 ) -> DataFrame:
-    values = F.struct(*[name for name in rows.columns if name not in keys])
-    picked = rows.groupBy(*keys).agg(
-        pick(values, F.struct(*order)).alias("_picked"), *[total.alias(name) for name, total in totals.items()]
-    )
+    ranked = [item for item in order if isinstance(item, str)]
+    row = F.struct(*order, *[name for name in rows.columns if name not in (*keys, *ranked)])
+    picked = rows.groupBy(*keys).agg(pick(row).alias("_picked"), *[total.alias(name) for name, total in totals.items()])
     columns = [name if name in keys else F.col("_picked")[name].alias(name) for name in rows.columns]
     return picked.select(*columns, *totals)

@@ -60,6 +60,7 @@ def replace_keys(
 
     ``version`` names a column of both sides; a source row then acts only if it is newer than what its key holds. A key
     that was stored once is updated. One that was stored several times has those rows deleted and the new one inserted.
+    Source rows with a null in their key are ignored.
     """
     row = F.struct(*target.columns)
     held = target.groupBy(*keys).agg(F.count("*").alias("_stored"), F.max(version or F.lit(0)).alias("_version"))
@@ -72,9 +73,11 @@ def replace_keys(
         F.col("_stored").eqNullSafe(1).alias("_in_place"),
         F.when(F.lit(delete), None).otherwise(row).alias("_new"),
     )
-    after = F.when(F.col("_in_place").isNull(), row).when(F.col("_in_place"), F.col("_new"))
-    added = incoming.where(~F.col("_in_place") & F.col("_new").isNotNull())
-    return Edits.of(lookup(target, incoming, keys), row, after) + Edits.of(added, None, F.col("_new"))
+    # Each source key brings an empty slot, which takes the new row unless a stored row does.
+    slots = target.select(*keys, row.alias("_old")).unionByName(source.select(*keys), allowMissingColumns=True)
+    old, in_place = F.col("_old"), F.col("_in_place")
+    after = F.when(in_place.isNull(), old).when(in_place == old.isNotNull(), F.col("_new"))
+    return Edits.of(lookup(slots, incoming, keys), old, after)
 
 
 def update_where(target: DataFrame, condition: Column, assignments: Mapping[str, object]) -> Edits:

@@ -15,7 +15,7 @@ from quotelake.functions.columns import ColumnOrName, as_column
 from quotelake.operators.joins import lookup
 from quotelake.operators.layout import shuffle_width
 
-_SLICE = "_slice"
+SLICE = "_slice"
 _SLICES_PER_TASK = 4
 _PROBES_PER_SLICE = 32
 
@@ -65,61 +65,72 @@ def _before(
 
 
 class KeyOrder:
-    """The rows of each key in ``order``, with long keys cut into slices.
+    """The rows of each key in ``order``, with long keys cut into slices that hold about ``1 / slices`` of all rows.
 
-    ``like`` serves only to place the cuts, so pass the cheapest frame that is spread like the rows to be annotated,
-    such as a feed before its copies are dropped. It is scanned twice here. A slice holds about ``1 / slices`` of it.
+    Rows that tie in ``order`` must be copies of each other. They end up side by side, where ``previous`` finds them at
+    no cost. But no cut can part them, so if one row has enough copies to overfill a slice, copies are folded into one
+    row before the shuffle. Either way the column ``copies`` tells how many rows each one stands for.
+
+    ``rows`` is read several times, so it should be cheap to read.
     """
 
-    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str], slices: int | None = None):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: int | None = None):
         self._keys = list(keys)
         self._order = list(order)
-        slices = slices or _SLICES_PER_TASK * shuffle_width(like)
         # About one cut per slice, whatever the size of the data. Fixing them here keeps retried tasks consistent.
-        cuts = self._find_cuts(like, slices).toArrow()
-        self._most_cuts = max(map(len, cuts["_cuts"]), default=0)
-        self._cuts = like.sparkSession.createDataFrame(cuts) if self._most_cuts else None
-
-    def annotate(self, rows: DataFrame, **looks: Look) -> DataFrame:
-        """Add one column per look. ``order`` must tell the rows of a key apart.
-
-        The result keeps a ``_slice`` column, with which a further call needs no further shuffle.
-        """
-        sliced = rows if _SLICE in rows.columns else self._with_slice(rows)
-        in_slice = Window.partitionBy(*self._keys, _SLICE).orderBy(*self._order)
-        near = sliced.withColumns({name: look.over(look.value, in_slice) for name, look in looks.items()})
+        cuts = self._find_cuts(rows, slices or _SLICES_PER_TASK * shuffle_width(rows)).toArrow()
+        if any(cuts["_coincide"].to_pylist()):
+            rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+        else:
+            rows = rows.withColumn("copies", F.lit(1).cast("long"))
+        most_cuts = max(map(len, cuts["_cuts"]), default=0)
+        self._is_cut = most_cuts > 0
+        if self._is_cut:
+            self.rows = self._with_slice(rows, rows.sparkSession.createDataFrame(cuts).drop("_coincide"), most_cuts)
+        else:
+            self.rows = rows.withColumn(SLICE, F.lit(None).cast("int"))
+
+    def annotate(self, rows: DataFrame | None = None, /, **looks: Look) -> DataFrame:
+        """Add one column per look to all rows, or to ``rows`` picked from an earlier result without a new shuffle."""
+        rows = self.rows if rows is None else rows
+        in_slice = Window.partitionBy(*self._keys, SLICE).orderBy(*self._order)
+        near = rows.withColumns({name: look.over(look.value, in_slice) for name, look in looks.items()})
+        if not self._is_cut:
+            return near.withColumns({name: look.combine(F.col(name), F.lit(None)) for name, look in looks.items()})
 
         position = F.struct(*self._order)
-        in_key = Window.partitionBy(*self._keys).orderBy(_SLICE)
+        in_key = Window.partitionBy(*self._keys).orderBy(SLICE)
         far = (
-            sliced.where(F.col(_SLICE).isNotNull())
-            .groupBy(*self._keys, _SLICE)
+            rows.where(F.col(SLICE).isNotNull())
+            .groupBy(*self._keys, SLICE)
             .agg(*[look.summarize(look.value, position).alias(f"_far{name}") for name, look in looks.items()])
             .withColumns({f"_far{name}": look.over(F.col(f"_far{name}"), in_key) for name, look in looks.items()})
         )
         # Only keys with cuts have summaries, so there are at most two for each cut.
-        both = lookup(near, F.broadcast(far), [*self._keys, _SLICE], nulls_match=True)
+        both = lookup(near, F.broadcast(far), [*self._keys, SLICE], nulls_match=True)
         answers = {name: look.combine(F.col(name), F.col(f"_far{name}")) for name, look in looks.items()}
         return both.withColumns(answers).drop(*[f"_far{name}" for name in looks])
 
-    def _find_cuts(self, like: DataFrame, slices: int) -> DataFrame:
+    def _find_cuts(self, rows: DataFrame, slices: int) -> DataFrame:
         """Probe the rows at random, as a range partitioner does, and cut a key after every so many probes."""
-        share = min(1.0, slices * _PROBES_PER_SLICE / max(like.count(), 1))
-        probes = like.select(*self._keys, F.struct(*self._order).alias("_position")).sample(share, seed=0)
+        share = min(1.0, slices * _PROBES_PER_SLICE / max(rows.count(), 1))
+        probes = rows.sample(share, seed=0).select(*self._keys, F.struct(*self._order).alias("_position"))
         ranked = probes.withColumn("_rank", F.row_number().over(Window.partitionBy(*self._keys).orderBy("_position")))
-        cuts = ranked.where(F.col("_rank") % _PROBES_PER_SLICE == 0)
-        return cuts.groupBy(*self._keys).agg(F.sort_array(F.collect_set("_position")).alias("_cuts"))
+        cuts = F.sort_array(F.collect_set("_position"))
+        return (
+            ranked.where(F.col("_rank") % _PROBES_PER_SLICE == 0)
+            .groupBy(*self._keys)
+            .agg(cuts.alias("_cuts"), (F.size(cuts) < F.count("*")).alias("_coincide"))
+        )
 
-    def _with_slice(self, rows: DataFrame) -> DataFrame:
+    def _with_slice(self, rows: DataFrame, cuts: DataFrame, most_cuts: int) -> DataFrame:
         """Number each row of a cut key by the cuts at or before it, through a binary search; other rows get null."""
-        if self._cuts is None:
-            return rows.withColumn(_SLICE, F.lit(None).cast("int"))
-        rows = lookup(rows, F.broadcast(self._cuts), self._keys, nulls_match=True)
-        rows = rows.withColumn(_SLICE, F.when(F.col("_cuts").isNotNull(), 0))
-        for power in reversed(range(self._most_cuts.bit_length())):
-            further = F.col(_SLICE) + 2**power
+        rows = lookup(rows, F.broadcast(cuts), self._keys, nulls_match=True)
+        rows = rows.withColumn(SLICE, F.when(F.col("_cuts").isNotNull(), 0))
+        for power in reversed(range(most_cuts.bit_length())):
+            further = F.col(SLICE) + 2**power
             passed = F.get("_cuts", further - 1) <= F.struct(*self._order)
-            rows = rows.withColumn(_SLICE, F.when(passed, further).otherwise(F.col(_SLICE)))
+            rows = rows.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
         return rows.drop("_cuts")
 
 
@@ -129,8 +140,7 @@ def middle_values(rows: DataFrame, keys: Sequence[str], value: str, **totals: Co
     Spark's ``median`` gathers all distinct values of a group in the memory of one task; this ranks them in slices.
     ``rows`` is read several times.
     """
-    counted = rows.groupBy(*keys, value).agg(F.count("*").alias("_copies"))
-    ranked = KeyOrder(rows, keys, [value]).annotate(counted, _below=sum_before("_copies"))
+    ranked = KeyOrder(rows.select(*keys, value), keys, [value]).annotate(_below=sum_before("copies"))
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("members"), *[t.alias(name) for name, t in totals.items()])
     half = F.col("members") / 2
     return (

@@ -1,7 +1,7 @@
 """From API responses to the source layer."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,19 +10,33 @@ from quotelake.functions.times import UTC
 from quotelake.operators.latest import earliest_per_key, latest_per_key
 from quotelake.operators.merge import replace_keys, upsert
 from quotelake.schemas import BAR_COLUMNS, BAR_KEYS, QUOTE_COLUMNS, QUOTE_KEYS
+from quotelake.session import side_by_side
 from quotelake.sources import payloads
 from quotelake.sources.lake import Lake
 from quotelake.sources.scratch import cached
 from quotelake.sources.sinks import append_unseen, insert_into, merge_into
 from quotelake.sources.tables import Table
 
+TABLES = ("quotes", "history")
 
-@contextmanager
-def admit(lake: Lake, responses: DataFrame, watchlist: DataFrame, with_history: bool = True) -> Iterator[DataFrame]:
-    """Parse a delivery once for all the loads in the block. Rejected responses are quarantined and stop nothing."""
-    with cached(payloads.outcomes(payloads.triage(responses, watchlist, with_history))) as triaged:
-        append_unseen(lake.table("quarantine", "responses"), payloads.rejected(triaged), ["response_id"])
-        yield triaged
+
+def ingest(
+    lake: Lake, responses: DataFrame, watchlist: DataFrame, tables: Collection[str] = TABLES, zone: str = UTC
+) -> None:
+    """Parse a delivery once and load it into the source tables. Rejected responses are quarantined and stop nothing."""
+    loads = {"quotes": load_quotes, "history": partial(load_history, zone=zone)}
+    if not set(tables) <= set(loads):
+        raise ValueError(f"unknown source table among {sorted(tables)}; expected some of {TABLES}")
+    steps = [quarantine_rejected, *[loads[name] for name in tables]]
+    with cached(payloads.triage(responses, watchlist, with_history="history" in tables)) as triaged:
+        side_by_side(lake.spark, [partial(step, lake, triaged) for step in steps])
+
+
+def quarantine_rejected(lake: Lake, triaged: DataFrame) -> Table:
+    """Keep each rejected response once, with its body and the reason."""
+    table = lake.table("quarantine", "responses")
+    append_unseen(table, payloads.rejected(triaged), ["response_id"])
+    return table
 
 
 def load_quotes(lake: Lake, triaged: DataFrame) -> Table:
@@ -36,11 +50,13 @@ def load_quotes(lake: Lake, triaged: DataFrame) -> Table:
 def load_history(lake: Lake, triaged: DataFrame, zone: str = UTC) -> Table:
     """Add the first fetched bar of each symbol and day that is not stored yet. Undated bars are quarantined."""
     table = lake.table("source", "history")
-    bars = payloads.bars(triaged, zone)
-    is_dated = F.col("trade_date").isNotNull()
-    append_unseen(lake.table("quarantine", "undated_bars"), bars.where(~is_dated), ["response_id", "bar_no"])
-    first = earliest_per_key(bars.where(is_dated), BAR_KEYS, payloads.BAR_ORDER)
-    insert_into(table, first.select(*BAR_COLUMNS), BAR_KEYS)
+    is_dated, origin = F.col("trade_date").isNotNull(), ["response_id", "bar_no"]
+    # Each undated bar is a key of its own, so one pass over the bars serves both the table and the quarantine.
+    bars = payloads.bars(triaged, zone).withColumn("undated", F.when(~is_dated, F.struct(*origin)))
+    with cached(earliest_per_key(bars, [*BAR_KEYS, "undated"], payloads.BAR_ORDER).drop("undated")) as first:
+        quarantine = partial(append_unseen, lake.table("quarantine", "undated_bars"), first.where(~is_dated), origin)
+        insert = partial(insert_into, table, first.where(is_dated).select(*BAR_COLUMNS), BAR_KEYS)
+        side_by_side(lake.spark, [quarantine, insert])
     return table
 
 

@@ -2,15 +2,15 @@
 
 import logging
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from quotelake.functions.times import UTC
-from quotelake.plans import bronze, gold, ingest, silver
+from quotelake.plans import bronze, gold, silver
+from quotelake.plans.ingest import ingest
+from quotelake.session import side_by_side
 from quotelake.sources.lake import Lake
 
 logger = logging.getLogger(__name__)
@@ -31,18 +31,14 @@ def refresh(
     ``after_layer`` is told the name of each finished layer, and can stop the job by raising.
     """
     as_of = as_of or gold.today()
-
-    def run(layer: str, tasks: list[Callable[[], object]]) -> None:
-        with ThreadPoolExecutor(len(tasks)) as pool:
-            outcomes = [pool.submit(inheritable_thread_target(lake.spark)(task)) for task in tasks]
-        for outcome in outcomes:
-            outcome.result()
+    layers = {
+        "source": [partial(ingest, lake, responses, watchlist, zone=zone)],
+        "bronze": [partial(bronze.sync, lake, name) for name in bronze.TABLES],
+        "silver": [partial(silver.sync, lake, name, zone=zone) for name in bronze.TABLES],
+        "gold": [partial(gold.publish, lake, name, as_of) for name in gold.TABLES],
+    }
+    for layer, steps in layers.items():
+        side_by_side(lake.spark, steps)
         logger.info("the %s layer of %s is up to date", layer, lake.root)
         if after_layer:
             after_layer(layer)
-
-    with ingest.admit(lake, responses, watchlist) as triaged:
-        run("source", [partial(ingest.load_quotes, lake, triaged), partial(ingest.load_history, lake, triaged, zone)])
-    run("bronze", [partial(bronze.sync, lake, name) for name in bronze.TABLES])
-    run("silver", [partial(silver.sync, lake, name, zone=zone) for name in bronze.TABLES])
-    run("gold", [partial(gold.publish, lake, name, as_of) for name in gold.TABLES])

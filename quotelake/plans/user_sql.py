@@ -6,8 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.operators.latest import latest_per_key
-from quotelake.schemas import APPLIED, CHANGE_ID, CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION
+from quotelake.schemas import APPLIED
 
 
 def run_query(query: str, tables: Mapping[str, DataFrame], parameters: Mapping[str, object] | None = None) -> DataFrame:
@@ -44,12 +43,14 @@ class RowQuery:
             raise ValueError(f"the query must return {list(self.source_keys)} as {list(self.keys)}")
         return result
 
+    def feed(self, changes: DataFrame) -> DataFrame:
+        """Nothing happens on the stream, since the query would drop the change metadata."""
+        return changes
+
     def latest(self, changes: DataFrame) -> DataFrame:
-        """Keep each key's newest change and map it."""
-        values = changes.drop(CHANGE_ID, CHANGE_TYPE, COMMIT_VERSION, COMMIT_TIMESTAMP)
-        newest = latest_per_key(values, self.source_keys, [APPLIED])
-        mapped = self.rows(newest.where(~F.col(APPLIED)["deleted"]).drop(APPLIED))
-        positions = newest.select(*self.source_keys, APPLIED).toDF(*self.keys, APPLIED)
+        """Map each key's newest change."""
+        mapped = self.rows(changes.where(~F.col(APPLIED)["deleted"]).drop(APPLIED))
+        positions = changes.select(*self.source_keys, APPLIED).toDF(*self.keys, APPLIED)
         paired = positions.join(mapped.withColumn("_kept", F.lit(True)), list(self.keys), "full_outer")
         applied = F.when(F.col(APPLIED).isNull(), F.raise_error("the query returned a key that it was not given"))
         applied = applied.otherwise(F.col(APPLIED).withField("deleted", F.col("_kept").isNull()))

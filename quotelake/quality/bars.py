@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quotelake.analytics.closes import by_day
 from quotelake.analytics.series import BAR_RANK, on_trading_days
 from quotelake.functions.prices import all_positive
-from quotelake.operators.latest import latest_per_key, superseded_rows
+from quotelake.operators.latest import split_latest
 from quotelake.schemas import BAR_KEYS, BAR_PRICES
 
 
@@ -23,9 +23,8 @@ def validate_bars(bars: DataFrame, trading_days: DataFrame) -> tuple[DataFrame,
         .when(F.col("volume").isNull() | (F.col("volume") < 0), "bad_volume")
     )
     judged = bars.join(calendar, "trade_date", "left").select(*bars.columns, reason.alias("reason"))
-    sound = judged.where(F.col("reason").isNull()).drop("reason")
-    repeated = superseded_rows(sound, BAR_KEYS, BAR_RANK).withColumn("reason", F.lit("repeated"))
-    return latest_per_key(sound, BAR_KEYS, BAR_RANK), judged.where(F.col("reason").isNotNull()).union(repeated)
+    clean, repeated = split_latest(judged.where(F.col("reason").isNull()).drop("reason"), BAR_KEYS, BAR_RANK)
+    return clean, judged.where(F.col("reason").isNotNull()).union(repeated.withColumn("reason", F.lit("repeated")))
 
 
 def history_gaps(history: DataFrame, trading_days: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.times import day_of, seconds_between
@@ -29,41 +29,51 @@ def audit_feed(changes: DataFrame, keys: Sequence[str], compared: Sequence[str])
     An image is lone if its partner is not next to it. A link is broken if a change's old values differ, in the
     ``compared`` columns, from what the change before it wrote. An insert is double if no delete precedes it.
     """
-    distinct = changes.groupBy(*keys, *COMMIT_ORDER, CHANGE_TYPE, *compared).agg(F.count("*").alias("copies"))
     values = F.struct(*compared)
-    linked = KeyOrder(changes, keys, COMMIT_ORDER).annotate(
-        distinct, last=previous(CHANGE_TYPE, COMMIT_VERSION, values.alias("values"))
-    )
+    order = KeyOrder(changes.select(*keys, *COMMIT_ORDER, CHANGE_TYPE, *compared), keys, COMMIT_ORDER)
+    linked = order.annotate(last=previous(CHANGE_ID, CHANGE_TYPE, COMMIT_VERSION, values.alias("values")))
     last = F.col("last")
-    pairs = F.count_if(
-        is_type(POSTIMAGE) & (last[CHANGE_TYPE] == PREIMAGE) & (last[COMMIT_VERSION] == F.col(COMMIT_VERSION))
-    )
+    is_original = ~last[CHANGE_ID].eqNullSafe(F.col(CHANGE_ID))
+
+    def count(condition: Column) -> Column:
+        return F.count_if(is_original & condition)
+
+    in_same_commit = last[COMMIT_VERSION] == F.col(COMMIT_VERSION)
+    pairs = count(is_type(POSTIMAGE) & (last[CHANGE_TYPE] == PREIMAGE) & in_same_commit)
     is_broken = is_type(PREIMAGE, DELETE) & last[CHANGE_TYPE].isin(INSERT, POSTIMAGE) & (last["values"] != values)
     return linked.groupBy(*keys).agg(
-        F.count("*").alias("changes"),
-        F.sum(F.col("copies") - 1).alias("redelivered"),
-        (F.count_if(is_type(PREIMAGE)) - pairs).alias("lone_preimages"),
-        (F.count_if(is_type(POSTIMAGE)) - pairs).alias("lone_postimages"),
-        F.count_if(is_broken).alias("broken_links"),
-        F.count_if(is_type(INSERT) & (last[CHANGE_TYPE] != DELETE)).alias("double_inserts"),
+        F.count_if(is_original).alias("changes"),
+        (F.sum("copies") - F.count_if(is_original)).alias("redelivered"),
+        (count(is_type(PREIMAGE)) - pairs).alias("lone_preimages"),
+        (count(is_type(POSTIMAGE)) - pairs).alias("lone_postimages"),
+        count(is_broken).alias("broken_links"),
+        count(is_type(INSERT) & (last[CHANGE_TYPE] != DELETE)).alias("double_inserts"),
     )
 
 
 def daily_activity(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """Per named feed and commit date, the distinct commits, symbols, inserts, updates and deletes."""
-
-    def summarize(name: str, changes: DataFrame) -> DataFrame:
-        dated = changes.withColumn("commit_date", day_of(COMMIT_TIMESTAMP))
-        distinct = dated.select("commit_date", CHANGE_ID, CHANGE_TYPE, COMMIT_VERSION, "symbol").distinct()
-        return distinct.groupBy(F.lit(name).alias("table_name"), "commit_date").agg(
-            F.count_distinct(COMMIT_VERSION).alias("commits"),
-            F.count_distinct("symbol").alias("symbols"),
-            F.count_if(is_type(INSERT)).alias("inserts"),
-            F.count_if(is_type(POSTIMAGE)).alias("updates"),
-            F.count_if(is_type(DELETE)).alias("deletes"),
-        )
+    """Per named feed and commit date, the exact numbers of distinct commits, symbols, inserts, updates and deletes.
 
-    return reduce(DataFrame.union, [summarize(name, changes) for name, changes in feeds.items()])
+    Versions and change ids come in dense runs, so they are counted as bits of 64-bit words. That shuffles a row per
+    word where a distinct count would shuffle a row per id.
+    """
+    day = ["table_name", "commit_date"]
+    dated = [day_of(COMMIT_TIMESTAMP).alias("commit_date"), "symbol", CHANGE_ID, CHANGE_TYPE, COMMIT_VERSION]
+    changes = reduce(DataFrame.union, [feed.select(F.lit(n).alias("table_name"), *dated) for n, feed in feeds.items()])
+
+    def bit_counts(measure: Column, number: str) -> DataFrame:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col(number).bitwiseAND(63).cast("int"))
+        words = changes.groupBy(*day, measure.alias("measure"), F.shiftright(number, 6))
+        return words.agg(F.bit_count(F.bit_or(bit)).alias("count")).select(*day, "measure", "count")
+
+    symbols = changes.select(*day, "symbol").distinct().select(*day, F.lit("symbol"), F.lit(1))
+    counts = bit_counts(F.lit("commit"), COMMIT_VERSION).union(bit_counts(F.col(CHANGE_TYPE), CHANGE_ID)).union(symbols)
+    measures = {"commits": "commit", "symbols": "symbol", "inserts": INSERT, "updates": POSTIMAGE, "deletes": DELETE}
+    totals = [
+        F.sum(F.when(F.col("measure") == measure, F.col("count")).otherwise(0)).alias(name)
+        for name, measure in measures.items()
+    ]
+    return counts.groupBy(*day).agg(*totals)
 
 
 def corrections_log(changes: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
@@ -115,9 +125,7 @@ def reconcile(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> Dat
 def quote_regressions(changes: DataFrame) -> DataFrame:
     """The writes that put a quote in place after one with a later market time, and how far behind they were."""
     writes = written_rows(changes).where(F.col("quoted_at").isNotNull())
-    distinct = writes.select("symbol", *COMMIT_ORDER, "price", "quoted_at").distinct()
-    seen = KeyOrder(writes, ["symbol"], COMMIT_ORDER).annotate(distinct, newest_seen=max_before("quoted_at"))
-    behind = seconds_between("quoted_at", "newest_seen").cast("long")
-    return seen.where(F.col("quoted_at") < F.col("newest_seen")).select(
-        CHANGE_ID, "symbol", "price", "quoted_at", "newest_seen", behind.alias("behind_seconds")
-    )
+    order = KeyOrder(writes.select("symbol", *COMMIT_ORDER, "price", "quoted_at"), ["symbol"], COMMIT_ORDER)
+    stale = order.annotate(newest_seen=max_before("quoted_at")).where(F.col("quoted_at") < F.col("newest_seen"))
+    behind = seconds_between("quoted_at", "newest_seen").cast("long").alias("behind_seconds")
+    return stale.select(CHANGE_ID, "symbol", "price", "quoted_at", "newest_seen", behind).distinct()

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.analytics.intraday import SYMBOL_DAY, TICK_COLUMNS, tick_rows, ticks
+from quotelake.analytics.intraday import SYMBOL_DAY, TICK_COLUMNS, around_ticks, distinct_ticks, tick_rows
 from quotelake.functions.prices import is_positive
 from quotelake.functions.text import empty_as_null, normal_code, single_spaced
 from quotelake.functions.times import day_of
@@ -80,13 +80,14 @@ def outliers(changes: DataFrame, factor: float = 2, least_ticks: int = 3) -> Dat
 def reconcile_with_bars(changes: DataFrame, bars: DataFrame) -> DataFrame:
     """Per symbol and day with ticks, how many lie outside the low and high of that day's bars."""
     low, high = (F.when(is_positive(name), F.col(name)) for name in ("low_price", "high_price"))
-    bounds = bars.groupBy("symbol", F.col("trade_date").alias("quote_date")).agg(
+    same_days = around_ticks(bars, tick_rows(changes))
+    bounds = same_days.groupBy("symbol", F.col("trade_date").alias("quote_date")).agg(
         F.min(low).alias("bar_low"), F.max(high).alias("bar_high")
     )
     outside = F.count_if((F.col("price") < F.col("bar_low")) | (F.col("price") > F.col("bar_high")))
     has_bounds = F.col("bar_low").isNotNull() & F.col("bar_high").isNotNull()
     return (
-        lookup(ticks(changes), bounds, SYMBOL_DAY)
+        lookup(distinct_ticks(changes), bounds, SYMBOL_DAY)
         .groupBy(*SYMBOL_DAY, "bar_low", "bar_high")
         .agg(F.count("*").alias("ticks"), F.when(has_bounds, outside).alias("ticks_outside"))
         .select(*SYMBOL_DAY, "ticks", "bar_low", "bar_high", "ticks_outside")

@@ -10,7 +10,7 @@ from quotelake.operators.joins import has_key
 from quotelake.operators.latest import earliest_per_key, latest_per_key
 from quotelake.plans import silver
 from quotelake.plans.maintenance import QUOTE_RANK
-from quotelake.schemas import BAR_KEYS, COMMIT_TIMESTAMP, COMMIT_VERSION, QUOTE_KEYS
+from quotelake.schemas import BAR_KEYS, QUOTE_KEYS
 from quotelake.sources.inputs import Inputs
 from quotelake.sources.lake import Lake
 from quotelake.sources.scratch import staged
@@ -64,7 +64,7 @@ def merge_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add to the stored bars the first bar written for each symbol and date that they lack."""
     inputs = Inputs(spark, data_dir)
     written = changes.written_rows(inputs.read("bar_changes")).where(has_key(BAR_KEYS))
-    first = earliest_per_key(written, BAR_KEYS, [changes.feed_position(written)])
+    first = earliest_per_key(written, BAR_KEYS, changes.feed_order(written))
     return merge.insert_missing(inputs.read("daily_bars"), first, BAR_KEYS).rows()
 
 

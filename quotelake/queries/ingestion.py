@@ -11,14 +11,15 @@ from quotelake.schemas import BAR_COLUMNS, CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT
 from quotelake.sources import payloads
 from quotelake.sources.inputs import Inputs
 from quotelake.sources.lake import Lake
-from quotelake.sources.scratch import staged
+from quotelake.sources.scratch import cached, staged
 
 
 def payload_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the responses into accepted and rejected, quarantining the rejected with their body and reason."""
-    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    lake = Lake.scratch(spark)
     log = lake.table("source", "response_outcomes")
-    with ingest.admit(lake, inputs.read("api_responses"), inputs.read("watchlist"), with_history=False) as triaged:
+    with cached(_triaged(spark, data_dir, with_history=False).drop("result")) as triaged:
+        ingest.quarantine_rejected(lake, triaged)
         log.replace(triaged.select("response_id", "ticker", "outcome", "symbol").distinct())
     return log.read()
 
@@ -47,16 +48,16 @@ def ingest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert each symbol's last fetched quote into the stored quotes."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
     lake.table("source", "quotes").replace(inputs.read("stored_quotes"))
-    with ingest.admit(lake, inputs.read("api_responses"), inputs.read("watchlist"), with_history=False) as triaged:
-        return ingest.load_quotes(lake, triaged).read()
+    ingest.ingest(lake, inputs.read("api_responses"), inputs.read("watchlist"), ["quotes"])
+    return lake.table("source", "quotes").read()
 
 
 def ingest_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the fetched bars that the stored history lacks."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
     lake.table("source", "history").replace(inputs.read("daily_bars"))
-    with ingest.admit(lake, inputs.read("api_responses"), inputs.read("watchlist")) as triaged:
-        return ingest.load_history(lake, triaged).read()
+    ingest.ingest(lake, inputs.read("api_responses"), inputs.read("watchlist"), ["history"])
+    return lake.table("source", "history").read()
 
 
 def history_restate_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +71,7 @@ def create_or_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the source quotes from the first delivery of responses and merge the second into them."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
     for delivery in deliveries(inputs.read("api_responses")):
-        with ingest.admit(lake, delivery, inputs.read("watchlist"), with_history=False) as triaged:
-            ingest.load_quotes(lake, triaged)
+        ingest.ingest(lake, delivery, inputs.read("watchlist"), ["quotes"])
     return lake.table("source", "quotes").read()
 
 

@@ -48,8 +48,7 @@ def bronze_after_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze quotes that follow the changes which an ingest records in the lake's own source table."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
     for delivery in deliveries(inputs.read("api_responses")):
-        with ingest.admit(lake, delivery, inputs.read("watchlist"), with_history=False) as triaged:
-            ingest.load_quotes(lake, triaged)
+        ingest.ingest(lake, delivery, inputs.read("watchlist"), ["quotes"])
         bronze.sync(lake, "quotes")
     return lake.table("bronze", "quotes").read()
 

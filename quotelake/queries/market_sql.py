@@ -46,8 +46,8 @@ WITH parsed AS (
         THEN list_sort(string_split(replace(range_52w, ',', '.'), '-')::DOUBLE[]) END AS ends
     FROM {greatest_per_key("stored_quotes", "symbol", ["quoted_at", "price", "range_52w"])}),
 seen AS (
-    SELECT symbol, min(price) AS seen_low, max(price) AS seen_high FROM {CLOSES}
-    WHERE trade_date BETWEEN '2023-11-02' AND '2024-10-31' GROUP BY symbol)
+    SELECT symbol, min(close_price) AS seen_low, max(close_price) AS seen_high FROM daily_bars
+    WHERE {positive("close_price")} AND trade_date BETWEEN '2023-11-02' AND '2024-10-31' GROUP BY symbol)
 SELECT symbol, price, ends[1] AS range_low, ends[2] AS range_high,
     CASE WHEN isfinite(price) AND ends[1] < ends[2] THEN (price - ends[1]) / (ends[2] - ends[1]) END AS range_position,
     seen_low, seen_high

@@ -30,7 +30,7 @@ def trailing_averages_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_variation_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the gold variation for every past quote, against the averages of the days before it."""
     table = Lake.scratch(spark).table("gold", "dated_variation")
-    ticks = intraday.ticks(Inputs(spark, data_dir).read("quote_changes"))
+    ticks = intraday.tick_rows(Inputs(spark, data_dir).read("quote_changes"))
     table.replace(averages.dated_variation(silver_history(spark, data_dir), ticks))
     return table.read()
 

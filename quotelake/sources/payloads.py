@@ -18,7 +18,14 @@ from quotelake.schemas import QUOTE_COLUMNS
 # of any type into a string field, whereas a variant remembers what was sent.
 QUOTE_FIELDS = ("symbol", "shortName", "currency", "regularMarketPrice", "fiftyTwoWeekRange", "regularMarketTime")
 HISTORY_FIELD = "historicalDataPrice"
-BAR_SCHEMA = "struct<date: variant, open: double, high: double, low: double, close: double, volume: bigint>"
+_BAR_VALUES = "open: double, high: double, low: double, close: double, volume: bigint"
+_BAR_NAMES = {"open": "open_price", "high": "high_price", "low": "low_price", "close": "close_price", "volume": "volume"}
+
+# A bar's date is nearly always an integer, which is fastest read as one. Any other date makes its body a misfit, to be
+# read again leniently; only that fills the last field.
+_DATE_TEXT = "date as text"
+_BAR = f"struct<date: bigint, {_BAR_VALUES}, `{_DATE_TEXT}`: string>"
+_LENIENT_BAR = f"struct<date: variant, {_BAR_VALUES}>"
 
 ACCEPTED = "accepted"
 FETCH_ORDER = ("fetched_at", "response_id")
@@ -26,12 +33,11 @@ BAR_ORDER = (*FETCH_ORDER, "bar_no")
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
-_BAR_NAMES = {"open": "open_price", "high": "high_price", "low": "low_price", "close": "close_price", "volume": "volume"}
-
 
 def triage(responses: DataFrame, watchlist: DataFrame, with_history: bool = True) -> DataFrame:
     """Add to each response its parsed ``result`` and an ``outcome``: ``accepted``, or the first reason to reject it.
 
+    An accepted response gets the ``symbol`` that it answered under, and loses its ``body``, which is no longer needed.
     Without history the bars are skipped rather than decoded, which is about three times faster.
     """
     quote = ", ".join(f"{name}: variant" for name in QUOTE_FIELDS)
@@ -43,18 +49,20 @@ def triage(responses: DataFrame, watchlist: DataFrame, with_history: bool = True
         result = F.from_json(text, schema("string"), STRICT_JSON)
         if not with_history:
             return result
-        bars = F.transform(result[HISTORY_FIELD], lambda bar: F.from_json(bar, BAR_SCHEMA, STRICT_JSON))
-        return result.withField(HISTORY_FIELD, bars)
+        bars = F.transform(result[HISTORY_FIELD], lambda bar: F.from_json(bar, _LENIENT_BAR, STRICT_JSON))
+        return result.withField(HISTORY_FIELD, F.transform(bars, _with_integer_date))
 
-    parsed = with_first_result(responses, schema(BAR_SCHEMA), bar_by_bar)
+    parsed = with_first_result(responses, schema(_BAR), bar_by_bar)
     watched = watchlist.select(F.col("symbol").alias("ticker"), F.lit(True).alias("watched"))
+    symbol = _text(F.col("result.symbol"))
     outcome = (
         F.when(F.col("watched").isNull(), "not_watched")
         .when(F.col("fault").isNotNull(), F.col("fault"))
-        .when(_text(F.col("result.symbol")).isNull(), "no_symbol")
+        .when(symbol.isNull(), "no_symbol")
         .otherwise(ACCEPTED)
     )
-    return lookup(parsed, watched, ["ticker"]).select(*responses.columns, outcome.alias("outcome"), "result")
+    judged = lookup(parsed, watched, ["ticker"]).select(*responses.columns, outcome.alias("outcome"), "result")
+    return judged.withColumns({"symbol": F.when(_is_accepted(), symbol), "body": F.when(~_is_accepted(), F.col("body"))})
 
 
 def with_first_result(responses: DataFrame, schema: str, reread: Callable[[Column], Column]) -> DataFrame:
@@ -91,13 +99,6 @@ def with_first_result(responses: DataFrame, schema: str, reread: Callable[[Colum
     return _evaluated_once(parsed, fault=fault, result=result).drop("_document")
 
 
-def outcomes(triaged: DataFrame) -> DataFrame:
-    """Each response's ``outcome``, with the ``symbol`` it answered under if accepted and its ``body`` if rejected."""
-    return triaged.withColumns(
-        {"symbol": F.when(_is_accepted(), _text(F.col("result.symbol"))), "body": F.when(~_is_accepted(), F.col("body"))}
-    )
-
-
 def rejected(triaged: DataFrame) -> DataFrame:
     """The rejected responses with their ``reason``."""
     return triaged.where(~_is_accepted()).select(
@@ -114,7 +115,7 @@ def records(triaged: DataFrame, with_history: bool = True) -> DataFrame:
     """Each accepted response as a quote with its ``history``, an array of bars in the order in which they were sent."""
     result = F.col("result")
     columns = [
-        _text(result["symbol"]).alias("symbol"),
+        F.col("symbol"),
         _text(result["shortName"]).alias("short_name"),
         _text(result["currency"]).alias("currency"),
         _number(result["regularMarketPrice"]).alias("price"),
@@ -122,24 +123,20 @@ def records(triaged: DataFrame, with_history: bool = True) -> DataFrame:
         parse_instant(_text(result["regularMarketTime"])).alias("quoted_at"),
     ]
     if with_history:
-        history = F.transform(
-            result[HISTORY_FIELD], lambda bar: F.struct(_epoch_text(bar["date"]).alias("bar_epoch"), *_bar_values(bar))
-        )
-        columns.append(history.alias("history"))
+        columns.append(F.transform(result[HISTORY_FIELD], _bar_record).alias("history"))
     return triaged.where(_is_accepted()).select("response_id", "fetched_at", *columns)
 
 
 def bars(triaged: DataFrame, zone: str = UTC) -> DataFrame:
     """One row per bar of each accepted response. ``bar_no`` counts from 1; ``trade_date`` is null if unreadable."""
-    histories = triaged.where(_is_accepted()).select(
-        *FETCH_ORDER, _text(F.col("result.symbol")).alias("symbol"), F.col("result")[HISTORY_FIELD].alias("history")
-    )
-    return histories.select(*FETCH_ORDER, "symbol", F.posexplode("history").alias("index", "bar")).select(
+    each_bar = F.posexplode(F.col("result")[HISTORY_FIELD]).alias("index", "bar")
+    exploded = triaged.where(_is_accepted()).select(*FETCH_ORDER, "symbol", each_bar)
+    return exploded.select(
         "response_id",
         (F.col("index") + 1).alias("bar_no"),
         "fetched_at",
         "symbol",
-        epoch_day(_epoch_seconds(F.col("bar.date")), zone).alias("trade_date"),
+        epoch_day(F.col("bar.date"), zone).alias("trade_date"),
         *_bar_values(F.col("bar")),
     )
 
@@ -165,10 +162,11 @@ def _number(value: Column) -> Column:
     return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
 
 
-def _epoch_text(date: Column) -> Column:
-    return F.when(F.schema_of_variant(date).isin("STRING", "BIGINT"), date.cast("string"))
+def _bar_record(bar: Column) -> Column:
+    return F.struct(F.coalesce(bar[_DATE_TEXT], bar["date"].cast("string")).alias("bar_epoch"), *_bar_values(bar))
 
 
-def _epoch_seconds(date: Column) -> Column:
-    digits = F.regexp_extract(_text(date), r"\A[0-9]+\z", 0)
-    return F.coalesce(F.floor(_number(date)), digits.try_cast("long"))
+def _with_integer_date(bar: Column) -> Column:
+    text = _text(bar["date"])
+    seconds = F.coalesce(F.floor(_number(bar["date"])), F.regexp_extract(text, r"\A[0-9]+\z", 0).try_cast("long"))
+    return bar.withField("date", seconds).withField(f"`{_DATE_TEXT}`", text)

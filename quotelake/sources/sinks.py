@@ -25,11 +25,9 @@ def merge_into(table: Table, source: DataFrame, keys: Sequence[str], merge: Merg
 
 def insert_into(table: Table, source: DataFrame, keys: Sequence[str]) -> None:
     """Insert the keys that the table lacks and record them as changes. No stored file is rewritten."""
-    if not table.exists():
-        table.apply(inserts(source))
-        return
-    with cached(source):
-        table.apply(inserts(unseen(source, table.read(table.partitions_of(source)), keys)), partitions=())
+    if table.exists():
+        source = unseen(source, table.read(table.partitions_of(source)), keys)
+    table.apply(inserts(source), partitions=())
 
 
 def append_unseen(table: Table, rows: DataFrame, identity: Sequence[str]) -> None:
@@ -61,5 +59,5 @@ def fold_new_rows(
 
     How far the log has been read is published together with the aggregates, so no row counts twice or not at all.
     """
-    rows, next_version = log.appended_since(table.version().origin.get("next_version", 0))
+    _old, rows, next_version = log.split_at(table.version().origin.get("next_version", 0))
     fold_into(table, partials(rows), combine, {"next_version": next_version})

@@ -29,7 +29,9 @@ from quotelake.sources.files import Folder
 from quotelake.sources.inputs import empty, stream_files
 
 # Spark's folder name for a null partition value.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A table without partitioning counts as this one partition.
+_ONLY_PARTITION = "all"
 
 # Some partitions of a table, by their values as Spark spells them in folder names; None is the whole table.
 Partitions = Collection[str] | None
@@ -99,19 +101,25 @@ class Table:
 
     def snapshot(self) -> tuple[DataFrame, int]:
         """The rows, and the number of the first version that they do not reflect."""
-        return self.appended_since(0)
+        version = self._current()
+        return _live(self._scan(version, version.folders)), version.number + 1
+
+    def split_at(self, first_new_version: int) -> tuple[DataFrame, DataFrame, int]:
+        """For a table that is only appended to: its old rows, its new rows, and the number to pass next time.
 
-    def appended_since(self, first_version: int) -> tuple[DataFrame, int]:
-        """The rows written by ``first_version`` or later, and the number to pass next time."""
+        Of the old rows, only those that share a partition with new ones are given.
+        """
         version = self._current()
-        folders = [folder for folder in version.folders if folder["version"] >= first_version]
-        return _live(self._scan(version, folders)), version.number + 1
+        new = [folder for folder in version.folders if folder["version"] >= first_new_version]
+        touched = {folder["partition"] for folder in new}
+        old = [f for f in version.folders if f["version"] < first_new_version and f["partition"] in touched]
+        return self._scan(version, old), self._scan(version, new), version.number + 1
 
-    def partitions_of(self, rows: DataFrame) -> Partitions:
+    def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which ``rows`` belong. They are dates, so the calendar bounds their number."""
         if self.partitioning is None:
-            return None
-        value = F.coalesce(self.partitioning.value().cast("string"), F.lit(NULL_PARTITION))
+            return set() if rows.isEmpty() else {_ONLY_PARTITION}
+        value = F.coalesce(self.partitioning.value().cast("string"), F.lit(_NULL_PARTITION))
         return set(rows.agg(F.collect_set(value)).first()[0])
 
     def changes(self, starting_version: int = 0) -> DataFrame:
@@ -201,14 +209,13 @@ class Table:
                 COMMIT_TIMESTAMP: F.lit(version.committed_at).cast("timestamp_ntz"),
             }
             rows = content.rows_and_changes().withColumns(commit)
-        levels = {"_section": F.when(is_change, "changes").otherwise("rows")}
-        if self.partitioning:
-            levels[self.partitioning.name] = F.when(~is_change, self.partitioning.value())
-        rows = rows.withColumns(levels)
+        by_date = {self.partitioning.name: self.partitioning.value()} if self.partitioning else {}
+        rows = rows.withColumns({"_section": F.when(is_change, "changes").otherwise("rows"), **by_date})
         # Rebalancing joins small partitions and splits large ones, so files come out near Spark's advisory size.
-        by_date = list(levels) if self.partitioning else []
-        sized = rows.orderBy(*by_date, *sort_by) if sort_by else rows.hint("rebalance", *by_date)
-        sized.write.partitionBy(*levels).parquet(f"{self.path}/data/{version.write}")
+        sized = rows.orderBy("_section", *by_date, *sort_by) if sort_by else rows.hint("rebalance", *by_date)
+        # Changes are read by version and not by date, so they share one folder.
+        placed = sized.withColumns({name: F.when(~is_change, F.col(name)) for name in by_date})
+        placed.write.partitionBy("_section", *by_date).parquet(f"{self.path}/data/{version.write}")
 
     def _written_folders(self, version: Version) -> list[dict]:
         section = f"{version.write}/_section=rows"
@@ -216,7 +223,7 @@ class Table:
         if self.partitioning:
             paths = {name.partition("=")[2]: f"{section}/{name}" for name in names}
         else:
-            paths = {"": section} if names else {}
+            paths = {_ONLY_PARTITION: section} if names else {}
         return [{"path": path, "partition": value, "version": version.number} for value, path in paths.items()]
 
     def _publish(self, version: Version) -> None:

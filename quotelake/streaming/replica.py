@@ -14,11 +14,11 @@ from typing import Literal, Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.operators.changes import drop_preimages, feed_position, is_type
+from quotelake.operators.changes import feed_order, is_type, project_changes
 from quotelake.operators.joins import has_key
 from quotelake.operators.latest import latest_per_key
 from quotelake.operators.merge import replace_keys
-from quotelake.schemas import APPLIED, COMMIT_TIMESTAMP, COMMIT_VERSION, DELETE
+from quotelake.schemas import APPLIED, CHANGE_TYPE, COMMIT_ORDER, COMMIT_TIMESTAMP, COMMIT_VERSION, DELETE, PREIMAGE
 from quotelake.sources.lake import Lake
 from quotelake.sources.scratch import cached
 from quotelake.sources.sinks import append_unseen
@@ -45,7 +45,7 @@ class Upstream(Protocol):
 
 
 class Conform(Protocol):
-    """A row-wise mapping from upstream rows to replica rows that keeps the values of the key."""
+    """A row-wise mapping from upstream rows to replica rows. It may rename the key, but keeps its values."""
 
     source_keys: Sequence[str]
     keys: Sequence[str]
@@ -53,29 +53,32 @@ class Conform(Protocol):
     def rows(self, upstream: DataFrame) -> DataFrame:
         """Map a whole table."""
 
+    def feed(self, changes: DataFrame) -> DataFrame:
+        """Do the part of the mapping that can be done on the stream, keeping the change metadata."""
+
     def latest(self, changes: DataFrame) -> DataFrame:
-        """Map upstream rows that carry ``APPLIED``, keeping that column and only the newest row of each key."""
+        """Do the rest on each key's newest change, whose metadata has become the column ``APPLIED``."""
 
 
 @dataclass(frozen=True)
 class Select:
-    """Conform by column expressions. They run before the shuffle, so columns that are not kept are never read."""
+    """Conform by column expressions. They run on the stream, so columns that are not kept are never read."""
 
     keys: Sequence[str]
     columns: Sequence[Column | str]
 
     @property
     def source_keys(self) -> Sequence[str]:
-        """The same as ``keys``."""
         return self.keys
 
     def rows(self, upstream: DataFrame) -> DataFrame:
-        """Map a whole table."""
         return upstream.select(*self.columns)
 
+    def feed(self, changes: DataFrame) -> DataFrame:
+        return project_changes(changes, self.columns)
+
     def latest(self, changes: DataFrame) -> DataFrame:
-        """Map changes and keep each key's newest."""
-        return latest_per_key(changes.select(*self.columns, APPLIED), self.keys, [APPLIED])
+        return changes
 
 
 @dataclass(frozen=True)
@@ -105,13 +108,14 @@ class Replica:
             return "full"
 
         def handle(batch: DataFrame) -> None:
-            self.merge(batch)
+            self._merge(batch)
             if after_batch:
                 after_batch(batch)
 
         version = self.table.version()
+        changes = self.conform.feed(upstream.change_stream(version.origin["next_version"]))
         # Progress belongs to one full load. The next load starts with none, and what was saved is never read again.
-        drain(upstream.change_stream(version.origin["next_version"]), f"{self.progress}/{version.generation}", handle)
+        drain(changes, f"{self.progress}/{version.generation}", handle)
         return "incremental"
 
     def follows(self, upstream: Upstream) -> bool:
@@ -125,16 +129,17 @@ class Replica:
         loaded = self.conform.rows(rows).withColumn(APPLIED, F.lit(None).cast(_APPLIED_TYPE))
         self.table.replace(loaded, {"upstream": generation, "next_version": next_version})
 
-    def merge(self, changes: DataFrame) -> None:
+    def _merge(self, batch: DataFrame) -> None:
         """Apply one batch of changes, rewriting only the partitions that it touches."""
-        keyed = has_key(self.conform.source_keys)
-        keyless = changes.where(~keyed)
-        if not keyless.isEmpty():
-            append_unseen(self.quarantine, keyless, keyless.columns)
-
-        applied = F.struct(feed_position(changes), is_type(DELETE)).cast(_APPLIED_TYPE)
-        with cached(self.conform.latest(drop_preimages(changes).where(keyed).withColumn(APPLIED, applied))) as latest:
-            if latest.count():
-                partitions = self.table.partitions_of(latest)
-                edits = replace_keys(self.table.stored(partitions), latest, self.conform.keys, version=APPLIED)
-                self.table.apply(edits, partitions)
+        keys = self.conform.source_keys
+        applied = F.struct(F.struct(*feed_order(batch)), is_type(DELETE)).cast(_APPLIED_TYPE)
+        # Keyless rows go through the reduction too, so that one pass over the batch tells whether there are any.
+        relevant = batch.where(~is_type(PREIMAGE) | ~has_key(keys))
+        stamped = relevant.withColumn(APPLIED, applied).drop(CHANGE_TYPE, *COMMIT_ORDER)
+        with cached(latest_per_key(stamped, keys, [APPLIED])) as latest:
+            keyed = latest.where(has_key(keys))
+            if not latest.where(~has_key(keys)).isEmpty():
+                append_unseen(self.quarantine, batch.where(~has_key(keys)), batch.columns)
+            if partitions := self.table.partitions_of(keyed):
+                stored, source = self.table.stored(partitions), self.conform.latest(keyed)
+                self.table.apply(replace_keys(stored, source, self.conform.keys, version=APPLIED), partitions)

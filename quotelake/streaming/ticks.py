@@ -22,7 +22,7 @@ from quotelake.sources.sinks import append_unseen, fold_into, fold_new_rows
 from quotelake.sources.tables import Table
 from quotelake.streaming.runner import drain
 
-_UPDATE = ["symbol", COMMIT_VERSION, COMMIT_TIMESTAMP]
+_UPDATE = [COMMIT_VERSION, COMMIT_TIMESTAMP, "symbol"]
 _LEAST_PRICE = 0.01
 
 Step = Callable[[DataFrame], DataFrame]
@@ -109,26 +109,23 @@ def report_moves(lake: Lake, changes: DataFrame, threshold_pct: float = 2) -> Ta
     """
     images, moves = lake.table("silver", "update_images"), lake.table("gold", "price_moves")
 
-    def side(updates: DataFrame, change_type: str, change_id: str, price: str) -> DataFrame:
-        chosen = updates.where(is_type(change_type))
-        return chosen.select(*_UPDATE, F.col(CHANGE_ID).alias(change_id), F.col("price").alias(price))
+    def side(updates: DataFrame, change_type: str, *names: str) -> DataFrame:
+        return updates.where(is_type(change_type)).select(*_UPDATE, CHANGE_ID, "price", "is_new").toDF(*_UPDATE, *names)
 
     def handle(batch: DataFrame) -> None:
-        append_unseen(images, batch, [CHANGE_ID])
-        touched = images.read(images.partitions_of(batch)).join(batch.select(*_UPDATE).distinct(), _UPDATE, "left_semi")
-        pairs = side(touched, PREIMAGE, "pre_change_id", "old_price").join(
-            side(touched, POSTIMAGE, "post_change_id", "new_price"), _UPDATE
+        append_unseen(images, batch, batch.columns)
+        old, new, next_version = images.split_at(moves.version().origin.get("next_version", 0))
+        waiting = lookup(old, new.select(*_UPDATE).distinct(), _UPDATE, "left_semi")
+        updates = new.withColumn("is_new", F.lit(True)).union(waiting.withColumn("is_new", F.lit(False)))
+        before = side(updates, PREIMAGE, "pre_change_id", "old_price", "pre_is_new")
+        after = side(updates, POSTIMAGE, "post_change_id", "new_price", "post_is_new")
+        found = (
+            before.join(after, _UPDATE)
+            .withColumn("move_pct", percent_change("new_price", "old_price"))
+            .where((F.col("pre_is_new") | F.col("post_is_new")) & (F.abs("move_pct") >= threshold_pct))
+            .select("pre_change_id", "post_change_id", "symbol", COMMIT_TIMESTAMP, "old_price", "new_price", "move_pct")
         )
-        found = pairs.select(
-            "pre_change_id",
-            "post_change_id",
-            "symbol",
-            COMMIT_TIMESTAMP,
-            "old_price",
-            "new_price",
-            percent_change("new_price", "old_price").alias("move_pct"),
-        )
-        append_unseen(moves, found.where(F.abs("move_pct") >= threshold_pct), ["pre_change_id", "post_change_id"])
+        moves.append(found, {"next_version": next_version})
 
     usable = changes.where(is_type(PREIMAGE, POSTIMAGE) & is_finite("price") & (F.col("price") >= _LEAST_PRICE))
     drain(usable.select(CHANGE_ID, *_UPDATE, CHANGE_TYPE, "price"), lake.progress("gold", "price_moves"), handle)
