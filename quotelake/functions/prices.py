@@ -5,7 +5,7 @@ come out higher in one run than in the next. Here a price counts as a six-place
 to two places, with halves away from zero. Spark's decimals are many times slower than doubles, so each function uses
 them only where doubles could give another answer.
 
-A price may have sixteen digits before the point. A larger one has no mean, like NaN and infinity.
+A price or percentage may have sixteen digits before the point. A larger one counts as missing, like NaN and infinity.
 """
 
 import math
@@ -20,7 +20,8 @@ from quotelake.functions.columns import ColumnOrName, as_column, quotient
 
 _PRICE = "decimal(22,6)"
 _MILLION = 1_000_000
-_HALF_CENT = 5_000
+# More than the relative error of a few operations on doubles.
+_NOISE = 1e-14
 
 
 def is_finite(price: ColumnOrName) -> Column:
@@ -50,26 +51,28 @@ def millionths(price: ColumnOrName) -> Column:
 
 def mean_price(total: Column, count: Column) -> Column:
     """The mean of ``count`` prices whose ``millionths`` add up to ``total``, to two places; null if there are none."""
-    divisor = count * _HALF_CENT
-    half_cents = F.coalesce(quotient(total.try_cast("long"), divisor), quotient(total, divisor))
-    return F.when(count > 0, _from_halves(half_cents))
+    cents = F.try_divide(total.try_cast("long"), count * 1e4)
+    return _two_places(cents, F.abs(cents) * _NOISE, quotient(total, F.when(count > 0, count * 5_000)))
 
 
 def percent_change(price: ColumnOrName, base: ColumnOrName) -> Column:
-    """The distance of ``price`` from ``base`` in percent, to two places; null if one is not finite or ``base`` is 0."""
+    """The distance of ``price`` from ``base`` in percent, to two places; null for NaN, infinity or a base of 0."""
     price, base = as_column(price), as_column(base)
-    ratio = F.try_divide(price, base)
-    hundredths = (ratio - 1) * 10_000
-    nearest = F.rint(hundredths)
-    # Taking both prices to six places, and the error of the doubles, move ``hundredths`` by less than this.
-    doubt = (1 + F.abs(ratio)) * (F.try_divide(F.lit(0.02), F.abs(base)) + 1e-9)
-    exact_base = F.nullif(base.try_cast(_PRICE), F.lit(0))
-    exact = _from_halves(quotient((price.try_cast(_PRICE) - exact_base) * 20_000, exact_base))
-    is_settled = (F.abs(hundredths - nearest) + doubt < 0.5) | (F.abs(nearest) > 1e18)
-    # Adding zero turns -0.0 into 0.0.
-    return F.when(is_finite(price) & is_finite(base), F.when(is_settled, nearest / 100 + 0.0).otherwise(exact))
+    per_unit = F.try_divide(F.lit(1e4), base)
+    hundredths = (price - base) * per_unit
+    # Taking both prices to six places moves the result by less than this.
+    doubt = (F.abs(hundredths) + 2e4) * (F.abs(per_unit) * 2e-10 + _NOISE)
+    exact_price, exact_base = price.try_cast(_PRICE), base.try_cast(_PRICE)
+    halves = F.when(exact_base != 0, quotient((exact_price - exact_base) * 20_000, exact_base))
+    return _two_places(hundredths, doubt, F.when(F.abs(hundredths) < 1e18, halves))
+
 
+def _two_places(hundredths: Column, doubt: Column, halves: Column) -> Column:
+    """Round an estimate in ``hundredths`` that is off by less than ``doubt``.
 
-def _from_halves(halves: Column) -> Column:
-    """Turn a count of completed half-hundredths into a two-place number; an odd half goes away from zero."""
-    return (halves - quotient(halves, 2)) / 100
+    Only if that could tip it is ``halves`` worked out: the exact number of whole half-hundredths.
+    """
+    nearest = F.rint(hundredths)
+    is_clear = F.abs(hundredths - nearest) + doubt < 0.5
+    # Adding zero turns -0.0 into 0.0.
+    return F.when(is_clear, nearest).otherwise(F.round(halves / 2)) / 100 + 0.0

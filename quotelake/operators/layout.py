@@ -15,4 +15,6 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     A large input is returned as it is, so this never shuffles more than a few megabytes per core.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
+        return rows
+    return rows.repartition(cores)

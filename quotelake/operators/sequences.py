@@ -15,7 +15,8 @@ from quotelake.functions.columns import ColumnOrName, as_column
 from quotelake.operators.joins import lookup
 from quotelake.operators.layout import shuffle_width
 
-SLICE = "_slice"
+_SLICE = "_slice"
+_IS_CUT = "_is_cut"
 _SLICES_PER_TASK = 4
 _PROBES_PER_SLICE = 32
 
@@ -88,26 +89,26 @@ class KeyOrder:
         if self._is_cut:
             self.rows = self._with_slice(rows, rows.sparkSession.createDataFrame(cuts).drop("_coincide"), most_cuts)
         else:
-            self.rows = rows.withColumn(SLICE, F.lit(None).cast("int"))
+            self.rows = rows.withColumn(_SLICE, F.lit(0))
 
     def annotate(self, rows: DataFrame | None = None, /, **looks: Look) -> DataFrame:
         """Add one column per look to all rows, or to ``rows`` picked from an earlier result without a new shuffle."""
         rows = self.rows if rows is None else rows
-        in_slice = Window.partitionBy(*self._keys, SLICE).orderBy(*self._order)
+        in_slice = Window.partitionBy(*self._keys, _SLICE).orderBy(*self._order)
         near = rows.withColumns({name: look.over(look.value, in_slice) for name, look in looks.items()})
         if not self._is_cut:
             return near.withColumns({name: look.combine(F.col(name), F.lit(None)) for name, look in looks.items()})
 
         position = F.struct(*self._order)
-        in_key = Window.partitionBy(*self._keys).orderBy(SLICE)
+        in_key = Window.partitionBy(*self._keys).orderBy(_SLICE)
         far = (
-            rows.where(F.col(SLICE).isNotNull())
-            .groupBy(*self._keys, SLICE)
+            rows.where(_IS_CUT)
+            .groupBy(*self._keys, _SLICE)
             .agg(*[look.summarize(look.value, position).alias(f"_far{name}") for name, look in looks.items()])
             .withColumns({f"_far{name}": look.over(F.col(f"_far{name}"), in_key) for name, look in looks.items()})
         )
         # Only keys with cuts have summaries, so there are at most two for each cut.
-        both = lookup(near, F.broadcast(far), [*self._keys, SLICE], nulls_match=True)
+        both = lookup(near, F.broadcast(far), [*self._keys, _SLICE], nulls_match=True)
         answers = {name: look.combine(F.col(name), F.col(f"_far{name}")) for name, look in looks.items()}
         return both.withColumns(answers).drop(*[f"_far{name}" for name in looks])
 
@@ -124,13 +125,14 @@ class KeyOrder:
         )
 
     def _with_slice(self, rows: DataFrame, cuts: DataFrame, most_cuts: int) -> DataFrame:
-        """Number each row of a cut key by the cuts at or before it, through a binary search; other rows get null."""
+        """Number each row by its key's cuts at or before it, through a binary search."""
         rows = lookup(rows, F.broadcast(cuts), self._keys, nulls_match=True)
-        rows = rows.withColumn(SLICE, F.when(F.col("_cuts").isNotNull(), 0))
+        # Filter on this flag and never on the slice: Spark would inline the search, tripling it at every step.
+        rows = rows.withColumns({_IS_CUT: F.col("_cuts").isNotNull(), _SLICE: F.lit(0)})
         for power in reversed(range(most_cuts.bit_length())):
-            further = F.col(SLICE) + 2**power
+            further = F.col(_SLICE) + 2**power
             passed = F.get("_cuts", further - 1) <= F.struct(*self._order)
-            rows = rows.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
+            rows = rows.withColumn(_SLICE, F.when(passed, further).otherwise(F.col(_SLICE)))
         return rows.drop("_cuts")
 
 

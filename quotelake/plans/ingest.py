@@ -28,7 +28,7 @@ def ingest(
     if not set(tables) <= set(loads):
         raise ValueError(f"unknown source table among {sorted(tables)}; expected some of {TABLES}")
     steps = [quarantine_rejected, *[loads[name] for name in tables]]
-    with cached(payloads.triage(responses, watchlist, with_history="history" in tables)) as triaged:
+    with cached(payloads.triage(responses, watchlist, with_history="history" in tables), eager=True) as triaged:
         side_by_side(lake.spark, [partial(step, lake, triaged) for step in steps])
 
 
@@ -53,7 +53,8 @@ def load_history(lake: Lake, triaged: DataFrame, zone: str = UTC) -> Table:
     is_dated, origin = F.col("trade_date").isNotNull(), ["response_id", "bar_no"]
     # Each undated bar is a key of its own, so one pass over the bars serves both the table and the quarantine.
     bars = payloads.bars(triaged, zone).withColumn("undated", F.when(~is_dated, F.struct(*origin)))
-    with cached(earliest_per_key(bars, [*BAR_KEYS, "undated"], payloads.BAR_ORDER).drop("undated")) as first:
+    first = earliest_per_key(bars, [*BAR_KEYS, "undated"], payloads.BAR_ORDER).drop("undated")
+    with cached(first, eager=True):
         quarantine = partial(append_unseen, lake.table("quarantine", "undated_bars"), first.where(~is_dated), origin)
         insert = partial(insert_into, table, first.where(is_dated).select(*BAR_COLUMNS), BAR_KEYS)
         side_by_side(lake.spark, [quarantine, insert])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.times import instant
 from quotelake.operators.changes import undo_changes
 from quotelake.operators.merge import keep_latest, keep_listed, update_where
-from quotelake.schemas import APPLIED, COMMIT_TIMESTAMP, QUOTE_KEYS
+from quotelake.schemas import APPLIED, BAR_KEYS, COMMIT_TIMESTAMP, QUOTE_KEYS
 from quotelake.sources.tables import Table
 
 # The newest quote; the other columns only settle ties.
@@ -24,6 +24,8 @@ def deduplicate_quotes(table: Table) -> Table:
 
 def correct_rows(table: Table, condition: Column, assignments: Mapping[str, object]) -> Table:
     """Set columns where ``condition`` holds. Only partitions with such a row are rewritten."""
+    if set(assignments) & set(BAR_KEYS):
+        raise ValueError("a key cannot be corrected: the later layers would keep the row under its old key as well")
     partitions = table.partitions_of(table.read().where(condition))
     table.apply(update_where(table.stored(partitions), condition, assignments), partitions)
     return table

@@ -41,7 +41,7 @@ def conform_history(bars: DataFrame) -> DataFrame:
 
 def replica(lake: Lake, name: str, zone: str = UTC) -> Replica:
     """The silver table ``quotes`` or ``history``."""
-    tables = {"quotes": Select(QUOTE_KEYS, quote_columns(zone)), "history": Select(BAR_KEYS, history_columns())}
+    tables = {"quotes": Select(QUOTE_KEYS, quote_columns(zone), zone), "history": Select(BAR_KEYS, history_columns())}
     if name not in tables:
         raise ValueError(f"unknown silver table {name!r}; expected one of {sorted(tables)}, or a query for it")
     return Replica.in_lake(lake, "silver", name, tables[name])
@@ -61,20 +61,12 @@ def full_load(lake: Lake, name: str, upstream: Upstream | None = None, zone: str
     return conformed.table
 
 
-def sync_query(
-    lake: Lake,
-    name: str,
-    query: str,
-    source: str,
-    keys: Sequence[str] | None = None,
-    upstream: Upstream | None = None,
-) -> Table:
-    """``sync`` for a table of the user's own, defined by a row-wise query on ``bronze_<source>``.
+def query_replica(lake: Lake, name: str, query: str, source: str, keys: Sequence[str] | None = None) -> Replica:
+    """A silver table of the user's own, defined by a row-wise query on ``bronze_<source>``.
 
     ``keys`` are the names under which the query returns the key of ``source``, if it renames them.
     """
-    copy = bronze.replica(lake, source)
-    conform = RowQuery(query, f"bronze_{source}", copy.conform.keys, keys or copy.conform.keys)
-    conformed = Replica.in_lake(lake, "silver", name, conform)
-    conformed.sync(upstream or copy.table)
-    return conformed.table
+    if name in bronze.TABLES:
+        raise ValueError(f"{name!r} is a built-in silver table")
+    source_keys = bronze.replica(lake, source).conform.keys
+    return Replica.in_lake(lake, "silver", name, RowQuery(query, f"bronze_{source}", source_keys, keys or source_keys))

@@ -24,20 +24,20 @@ def run_query(query: str, tables: Mapping[str, DataFrame], parameters: Mapping[s
 
 @dataclass(frozen=True)
 class RowQuery:
-    """Conform a replica by a query that reads ``table`` and turns each row into at most one.
+    """Conform a replica by the query ``definition``, which reads ``table`` and turns each row into at most one.
 
     The query must return ``source_keys`` unchanged, under the names ``keys``. It runs as written on changes too: their
     positions are joined back by key, and a row that the query filters out is deleted from the replica.
     """
 
-    query: str
+    definition: str
     table: str
     source_keys: Sequence[str]
     keys: Sequence[str]
 
     def rows(self, upstream: DataFrame) -> DataFrame:
         """Map a whole table."""
-        result = run_query(self.query, {self.table: upstream})
+        result = run_query(self.definition, {self.table: upstream})
         missing = [key for key in self.keys if key not in result.columns]
         if missing or len(self.keys) != len(self.source_keys):
             raise ValueError(f"the query must return {list(self.source_keys)} as {list(self.keys)}")

@@ -7,6 +7,9 @@ from quotelake.functions.times import day_of
 from quotelake.schemas import BAR_KEYS
 from quotelake.sources import payloads
 
+# The characters between the quotes of a JSON string.
+_IN_STRING = r'(?:[^"\\]++|\\.)*+'
+
 
 def fetch_health(responses: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Per day, what became of the requests and how many watched tickers got no accepted answer."""
@@ -41,8 +44,7 @@ def restated_bars(responses: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 def schema_drift(responses: DataFrame) -> DataFrame:
     """The fields and JSON types that first results really have, when each was seen, and whether it is declared."""
-    fields = "map<string, variant>"
-    parsed = payloads.with_first_result(responses, fields, lambda text: F.from_json(text, fields, payloads.STRICT_JSON))
+    parsed = payloads.with_first_result(responses, "map<string, variant>", _emptied_fields)
     names, types = F.map_keys("result"), F.transform(F.map_values("result"), _json_type)
     shapes = (
         parsed.where(F.col("fault").isNull())
@@ -61,6 +63,17 @@ def schema_drift(responses: DataFrame) -> DataFrame:
     )
 
 
+def _emptied_fields(text: Column) -> Column:
+    """An object's fields with strings, arrays and objects emptied, since a variant rejects repeated names in them."""
+    without_text = F.regexp_replace(text, rf'("{_IN_STRING}"\s*:)|("){_IN_STRING}(")', "$1$2$3")
+
+    def emptied(_name: Column, value: Column) -> Column:
+        shell = F.when(value == "", '""').when(value.startswith("["), "[]").when(value.startswith("{"), "{}")
+        return F.try_parse_json(shell.otherwise(value))
+
+    return F.transform_values(F.from_json(without_text, "map<string, string>"), emptied)
+
+
 def _json_type(value: Column) -> Column:
     kind = F.schema_of_variant(value)
     return (

@@ -4,3 +4,27 @@ Each public function takes ``(spark, data_dir)`` and returns a DataFrame. One th
 in the session's checkpoint folder and returns what it wrote. Beside each module, ``<module>_sql`` states the same
 results in DuckDB SQL, which the tests compare them with.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_MODULES = ("ingestion", "layers", "drills", "repairs", "feeds", "quality", "prices", "market", "streams", "models")
+
+
+def catalog() -> dict[str, Query]:
+    """All ready-made queries by the name of their function."""
+    modules = [importlib.import_module(f"{__name__}.{name}") for name in _MODULES]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member)
+        and member.__module__ == module.__name__
+        and not name.startswith("_")
+        and "data_dir" in inspect.signature(member).parameters
+    }

@@ -1,5 +1,6 @@
 """The bronze, silver and gold jobs, one by one and as the daily refresh."""
 
+from functools import partial
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from quotelake.plans import bronze, gold, ingest, silver
 from quotelake.plans.refresh import refresh
 from quotelake.queries.dates import EXCHANGE_ZONE, LAST_FETCH_DAY, LAST_STORED_DAY
 from quotelake.queries.ingestion import deliveries
+from quotelake.session import side_by_side
 from quotelake.sources.inputs import Inputs
 from quotelake.sources.lake import Lake
 
@@ -102,11 +104,14 @@ def silver_custom_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
 
     def synced(name: str, source: str, keys: list[str]) -> DataFrame:
+        replica, upstream = silver.query_replica(lake, name, _example(name), source, keys), inputs.upstream(source)
         for _run in ("full", "incremental"):
-            silver.sync_query(lake, name, _example(name), source, keys, inputs.upstream(source))
-        return lake.table("silver", name).read().select(F.lit(name).alias("table_name"), "*")
+            replica.sync(upstream)
+        return replica.table.read().select(F.lit(name).alias("table_name"), "*")
 
-    return synced("priced_quotes", "quotes", ["ticker"]).union(synced("turnover", "history", ["ticker", "day"]))
+    tables = [("priced_quotes", "quotes", ["ticker"]), ("turnover", "history", ["ticker", "day"])]
+    priced_quotes, turnover = side_by_side(spark, [partial(synced, *table) for table in tables])
+    return priced_quotes.union(turnover)
 
 
 def gold_trailing_averages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,14 +13,13 @@ from quotelake.streaming import archive, gold, responses, ticks
 
 def stream_change_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the history's change feed by commit date, each change exactly once."""
-    upstream = Inputs(spark, data_dir).upstream("history")
-    return archive.archive_changes(Lake.scratch(spark), "history", upstream, starting_version=0).read()
+    changes = Inputs(spark, data_dir).stream("bar_changes")
+    return archive.archive_changes(Lake.scratch(spark), "history", changes, starting_version=0).read()
 
 
 def stream_quote_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the quote feed as a stream from its first version into an archive."""
-    upstream = Inputs(spark, data_dir).upstream("quotes")
-    return archive.archive_changes(Lake.scratch(spark), "quotes", upstream, starting_version=0).read()
+    return archive.archive_changes(Lake.scratch(spark), "quotes", _quote_changes(spark, data_dir)).read()
 
 
 def stream_feed_replay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,17 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
+    # The jobs count on adaptive execution to split hot partitions and to size their files.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Join without sorting where every partition of one side turns out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    # Size the partitions of a cached batch by its rows, as for any other shuffle.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A refresh compiles a few hundred small classes, and every batch needs the same ones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every column expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

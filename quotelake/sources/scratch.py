@@ -39,10 +39,15 @@ def staged_with_totals(rows: DataFrame, label: str, **totals: Column) -> tuple[D
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for the length of a block. Lost parts are computed again."""
+def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block. Lost parts are computed again.
+
+    Be ``eager`` if several jobs will start on the rows at once, or each would compute them for itself.
+    """
     rows.persist()
     try:
+        if eager:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

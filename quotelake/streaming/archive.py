@@ -1,17 +1,19 @@
 """A lasting copy of a change feed."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from quotelake.functions.times import day_of
-from quotelake.schemas import CHANGE_ID, COMMIT_TIMESTAMP
-from quotelake.sources.inputs import ExternalTable
+from quotelake.schemas import CHANGE_ID, COMMIT_TIMESTAMP, COMMIT_VERSION
 from quotelake.sources.lake import Lake
 from quotelake.sources.sinks import append_unseen
 from quotelake.sources.tables import Table
 from quotelake.streaming.runner import drain
 
 
-def archive_changes(lake: Lake, name: str, upstream: ExternalTable, starting_version: int = 0) -> Table:
+def archive_changes(lake: Lake, name: str, changes: DataFrame, starting_version: int = 0) -> Table:
     """Add each change of ``quotes`` or ``history`` from a version on, once, to an archive kept by commit date."""
-    archive = lake.table("bronze", f"{name}_archive")
-    dated = upstream.change_stream(starting_version).withColumn("commit_date", day_of(COMMIT_TIMESTAMP))
-    drain(dated, lake.progress("bronze", f"{name}_archive"), lambda batch: append_unseen(archive, batch, [CHANGE_ID]))
+    archive, progress = lake.table("bronze", f"{name}_archive"), lake.progress("bronze", f"{name}_archive")
+    dated = changes.where(F.col(COMMIT_VERSION) >= starting_version).withColumn("commit_date", day_of(COMMIT_TIMESTAMP))
+    drain(dated, progress, lambda batch: append_unseen(archive, batch, [CHANGE_ID]))
     return archive

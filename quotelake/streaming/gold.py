@@ -2,32 +2,34 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
-
 from quotelake.analytics.averages import trailing_averages
-from quotelake.operators.joins import lookup
+from quotelake.sources.scratch import staged
 from quotelake.sources.tables import Table
 from quotelake.streaming.replica import Replica, Upstream
 
 
 def follow_averages(averages: Table, history: Replica, upstream: Upstream, as_of: date) -> Table:
-    """Sync a silver history and, after each batch, work out the averages again for the symbols that it changed.
-
-    A symbol is recomputed from its stored rows, so corrections and deletes need no special care and a retried batch
-    counts nothing twice. The whole table is computed only if it does not stem from this history and ``as_of``.
-    """
-
-    def origin() -> dict:
-        return {"history": history.table.generation(), "as_of": as_of.isoformat()}
-
-    def update(batch: DataFrame) -> None:
-        changed = batch.select("symbol").distinct()
-        fresh = trailing_averages(lookup(history.table.read(), changed, ["symbol"], "left_semi"), as_of)
-        averages.rewrite(averages.read().join(changed, "symbol", "left_anti").unionByName(fresh))
-
+    """Sync a silver history and bring the averages up to date after each batch."""
     if not history.follows(upstream):
         history.load(upstream)
-    if averages.version().origin != origin():
-        averages.replace(trailing_averages(history.table.read(), as_of), origin())
-    history.sync(upstream, after_batch=update)
+    update_averages(averages, history.table, as_of)
+    history.sync(upstream, after_batch=lambda _batch: update_averages(averages, history.table, as_of))
     return averages
+
+
+def update_averages(averages: Table, history: Table, as_of: date) -> None:
+    """Work out the averages again for the symbols whose history has changed since the last call.
+
+    A symbol is recomputed from its stored rows, so corrections and deletes need no special care and nothing counts
+    twice. The whole table is computed only if it stems from another day or another load of the history.
+    """
+    rows, next_version = history.snapshot()
+    origin = {"basis": f"{history.generation()} as of {as_of}", "next_version": next_version}
+    last = averages.version().origin
+    if last.get("basis") != origin["basis"]:
+        averages.replace(trailing_averages(rows, as_of), origin)
+    elif last != origin:
+        changed = staged(history.changes(last["next_version"]).select("symbol").distinct(), "changed-symbols")
+        # Spark picks these symbols before the aggregate if they are few enough to broadcast, and otherwise after it.
+        fresh = trailing_averages(rows, as_of).join(changed, "symbol", "left_semi")
+        averages.rewrite(averages.read().join(changed, "symbol", "left_anti").unionByName(fresh), origin=origin)

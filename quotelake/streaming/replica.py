@@ -49,6 +49,8 @@ class Conform(Protocol):
 
     source_keys: Sequence[str]
     keys: Sequence[str]
+    definition: str
+    """Differs whenever the mapping does. A table that was loaded under another definition is loaded again."""
 
     def rows(self, upstream: DataFrame) -> DataFrame:
         """Map a whole table."""
@@ -66,6 +68,7 @@ class Select:
 
     keys: Sequence[str]
     columns: Sequence[Column | str]
+    definition: str = ""
 
     @property
     def source_keys(self) -> Sequence[str]:
@@ -99,7 +102,7 @@ class Replica:
     def sync(
         self, upstream: Upstream, after_batch: Callable[[DataFrame], None] | None = None
     ) -> Literal["full", "incremental"]:
-        """Load in full if the table is missing or its upstream was rebuilt; otherwise merge the pending changes.
+        """Merge the pending changes if the table ``follows`` the upstream; otherwise load it in full.
 
         ``after_batch`` sees each batch once it is merged and before progress is saved, so it is retried with it.
         """
@@ -120,14 +123,17 @@ class Replica:
 
     def follows(self, upstream: Upstream) -> bool:
         """Whether the table exists and the upstream's feed leads on from its full load."""
-        return self.table.version().origin.get("upstream") == upstream.generation()
+        return self.table.version().origin.get("basis") == self._basis(upstream)
 
     def load(self, upstream: Upstream) -> None:
         """Create or replace the table from all upstream rows."""
-        generation = upstream.generation()
+        basis = self._basis(upstream)
         rows, next_version = upstream.snapshot()
         loaded = self.conform.rows(rows).withColumn(APPLIED, F.lit(None).cast(_APPLIED_TYPE))
-        self.table.replace(loaded, {"upstream": generation, "next_version": next_version})
+        self.table.replace(loaded, {"basis": basis, "next_version": next_version})
+
+    def _basis(self, upstream: Upstream) -> list[str]:
+        return [upstream.generation(), self.conform.definition]
 
     def _merge(self, batch: DataFrame) -> None:
         """Apply one batch of changes, rewriting only the partitions that it touches."""

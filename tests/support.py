@@ -1,6 +1,8 @@
 """Helpers that the tests share."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 
 import duckdb
@@ -11,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from quotelake.sources.inputs import INPUT_SCHEMAS
 
+HISTORY = "symbol string, trade_date date, price double"
+
 
 def day(text: str) -> date:
     return date.fromisoformat(text)
@@ -49,6 +53,24 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    earlier = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
+def final_plan(result: DataFrame) -> str:
+    """Run a DataFrame and give the physical plan that adaptive execution ended up with."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same(result.toArrow(), database(data_dir).sql(sql).to_arrow_table())
 
