@@ -4,7 +4,6 @@ Features look only backwards, and an example is used for training only if its ou
 cutoff. So no score depends on a price later than its own day.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -26,39 +25,45 @@ def predict_direction(history: DataFrame, cutoff: date) -> DataFrame:
     """For each close from ``cutoff`` on: the ``probability`` that the next is higher, and whether it ``went_up``.
 
     This is a logistic regression on the latest returns and the distances to the trailing averages, each in units of
-    the symbol's own volatility and squashed, so that one model suits calm and wild symbols alike.
+    the symbol's own volatility and squashed, so that one model suits calm and wild symbols alike. Every weight has a
+    standard normal prior, so a feature's ``sway`` is the effect that it can have without strong evidence.
     """
 
-    def scaled(move: Column, width: float) -> Column:
-        return F.tanh(move / (width * (_typical_move() + _LEAST_VOLATILITY)))
+    def feature(move: Column, width: float, sway: float) -> Column:
+        return sway * F.tanh(move / (width * (F.col("usual_move") + _LEAST_VOLATILITY)))
 
     def distance(days: int) -> Column:
         return F.col("price") / F.avg("price").over(calendar_days(-days)) - 1
 
     features = {
-        "last_return": scaled(F.col("daily_return"), 3),
-        "return_before": scaled(F.lag("daily_return", default=0.0).over(by_day()), 3),
-        "from_avg_7d": scaled(distance(7), 6),
-        "from_avg_30d": scaled(distance(30), 12),
+        "last_return": feature(F.col("daily_return"), width=3, sway=5),
+        "return_before": feature(F.col("earlier_return"), width=3, sway=0.1),
+        "from_avg_7d": feature(distance(7), width=6, sway=0.1),
+        "from_avg_30d": feature(distance(30), width=12, sway=0.1),
     }
-    examples = clipped_returns(history).select(
-        "symbol",
-        "trade_date",
-        (F.lead("price").over(by_day()) > F.col("price")).cast("double").alias("label"),
-        F.lead("trade_date").over(by_day()).alias("known_on"),
-        *[feature.alias(name) for name, feature in features.items()],
-    )
-    examples, margin = _fit(LogisticRegression(regParam=1e-3), examples, list(features), cutoff, fallback=F.lit(0.0))
-    return examples.where(F.col("trade_date") >= cutoff).select(
-        "symbol", "trade_date", (F.col("label") == 1).alias("went_up"), (1 / (1 + F.exp(-margin))).alias("probability")
+    closes = clipped_returns(history).withColumns(
+        {
+            "usual_move": _typical_move(),
+            "earlier_return": F.lag("daily_return", default=0.0).over(by_day()),
+            "label": (F.lead("price").over(by_day()) > F.col("price")).cast("double"),
+            "known_on": F.lead("trade_date").over(by_day()),
+        }
     )
+    examples = closes.withColumns(features).select("symbol", "trade_date", "label", "known_on", *features)
+    training, size, later = _split(examples, cutoff)
+    margin = F.lit(0.0)
+    if size >= _EXAMPLES_PER_FEATURE * len(features):
+        margin = _linear_term(LogisticRegression(regParam=1 / size, standardization=False), training, list(features))
+    went_up, probability = F.col("label") == 1, 1 / (1 + F.exp(-margin))
+    return later.select("symbol", "trade_date", went_up.alias("went_up"), probability.alias("probability"))
 
 
 def forecast_volatility(history: DataFrame, cutoff: date, horizon: int = 5) -> DataFrame:
     """For each close from ``cutoff`` on: a ``forecast`` of the root mean square of the next ``horizon`` returns.
 
     ``realised`` is what it turned out to be, and ``baseline`` the same measure of the last ``horizon`` returns. The
-    model is a linear regression on volatility over short, medium and long periods (Corsi, 2009).
+    model is a linear regression on volatility over short, medium and long periods (Corsi, 2009). It is not
+    extrapolated: after a surge sharper than any that it was trained on, the forecast is the baseline.
     """
     move = F.col("daily_return")
 
@@ -72,19 +77,24 @@ def forecast_volatility(history: DataFrame, cutoff: date, horizon: int = 5) -> D
         "usual_move": _typical_move(),
         "usual_volatility": root_mean_square(Window.unboundedPreceding, 0),
     }
+    has_baseline = F.row_number().over(by_day()) >= horizon
     examples = clipped_returns(history).select(
         "symbol",
         "trade_date",
         root_mean_square(1, horizon).alias("label"),
-        F.when(F.row_number().over(by_day()) >= horizon, F.lead("trade_date", horizon).over(by_day())).alias("known_on"),
+        F.when(has_baseline, F.lead("trade_date", horizon).over(by_day())).alias("known_on"),
         *[feature.alias(name) for name, feature in features.items()],
     )
-    regression = LinearRegression(solver="normal", regParam=1e-5)
-    examples, estimate = _fit(regression, examples, list(features), cutoff, fallback=F.col("usual_volatility"))
-    forecast = F.least(F.greatest(estimate, F.lit(0.0)), F.lit(RETURN_LIMIT))
-    return examples.where(F.col("trade_date") >= cutoff).select(
-        "symbol", "trade_date", F.col("label").alias("realised"), "baseline", forecast.alias("forecast")
-    )
+    training, size, later = _split(examples, cutoff)
+    forecast = F.col("usual_volatility")
+    if size >= _EXAMPLES_PER_FEATURE * len(features):
+        estimate = _linear_term(LinearRegression(solver="normal", regParam=1e-5), training, list(features))
+        surge = F.col("week_move") / (F.col("usual_move") + _LEAST_VOLATILITY)
+        is_familiar = surge <= training.agg(F.max(surge)).first()[0]
+        bounded = F.least(F.greatest(estimate, F.lit(0.0)), F.lit(RETURN_LIMIT))
+        forecast = F.when(is_familiar, bounded).otherwise(F.col("baseline"))
+    realised = F.col("label").alias("realised")
+    return later.select("symbol", "trade_date", realised, "baseline", forecast.alias("forecast"))
 
 
 def _typical_move(returns: int | None = None) -> Column:
@@ -93,23 +103,16 @@ def _typical_move(returns: int | None = None) -> Column:
     return F.avg(F.abs("daily_return")).over(by_day().rowsBetween(first, 0))
 
 
-def _fit(
-    estimator: LinearRegression | LogisticRegression,
-    examples: DataFrame,
-    features: Sequence[str],
-    cutoff: date,
-    fallback: Column,
-) -> tuple[DataFrame, Column]:
-    """Train on the examples whose ``label`` was ``known_on`` a day before ``cutoff``.
-
-    Returns the examples that have a label, stored once for training and scoring, and the model as a column
-    expression; that is ``fallback`` if there is too little to learn from.
-    """
+def _split(examples: DataFrame, cutoff: date) -> tuple[DataFrame, int, DataFrame]:
+    """The examples whose ``label`` was ``known_on`` a day before ``cutoff``, their number, and those from it on."""
     is_training = F.col("known_on") < cutoff
     labelled = examples.where(F.col("known_on").isNotNull())
     stored, totals = staged_with_totals(labelled, "examples", training=F.count_if(is_training))
-    if totals["training"] < _EXAMPLES_PER_FEATURE * len(features):
-        return stored, fallback
-    model = estimator.fit(stored.where(is_training).select("label", array_to_vector(F.array(*features)).alias("features")))
+    return stored.where(is_training), totals["training"], stored.where(F.col("trade_date") >= cutoff)
+
+
+def _linear_term(estimator: LinearRegression | LogisticRegression, training: DataFrame, features: list[str]) -> Column:
+    """Fit a model and give it as a column expression, which scores without building vectors."""
+    model = estimator.fit(training.select("label", array_to_vector(F.array(*features)).alias("features")))
     terms = [float(weight) * F.col(name) for name, weight in zip(features, model.coefficients.toArray())]
-    return stored, sum(terms, F.lit(model.intercept))
+    return sum(terms, F.lit(model.intercept))
