@@ -10,6 +10,7 @@ from quotelake.analytics.closes import by_day, calendar_days, closes
 from quotelake.analytics.intraday import SYMBOL_DAY, around_ticks
 from quotelake.functions.prices import mean_price, millionths, percent_change
 from quotelake.operators.joins import lookup
+from quotelake.schemas import BAR_KEYS
 
 WINDOWS = (7, 30, 90)
 
@@ -82,7 +83,7 @@ def crossovers(history: DataFrame, fast: int = 7, slow: int = 30) -> DataFrame:
 
 def _day_totals(history: DataFrame) -> DataFrame:
     amounts = history.select("symbol", "trade_date", millionths("price").alias("amount"))
-    return amounts.groupBy("symbol", "trade_date").agg(F.sum("amount").alias("total"), F.count("amount").alias("prices"))
+    return amounts.groupBy(*BAR_KEYS).agg(F.sum("amount").alias("total"), F.count("amount").alias("prices"))
 
 
 def _with_averages(days: DataFrame, windows: Sequence[int], through: int = 0) -> DataFrame:

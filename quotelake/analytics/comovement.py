@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quotelake.analytics.closes import return_vectors
 from quotelake.operators.graphs import connected_components
 from quotelake.operators.joins import lookup
-from quotelake.operators.tiles import BLOCK_SIZE, cosine, dense, pearson, score_pairs
+from quotelake.operators.tiles import BLOCK_SIZE, cosine, dense, link_pairs, pearson, score_pairs
 from quotelake.sources.scratch import staged, staged_with_totals
 
 LEAST_DAYS = 60
@@ -24,15 +24,15 @@ def peer_correlations(
 
     The result grows with the square of a peer group's size; ``least`` keeps only the pairs that reach it.
     """
-    peers = watchlist.where(F.col("peer_group_id").isNotNull()).select("symbol", "peer_group_id")
-    vectors = staged(return_vectors(history).join(peers, "symbol"), "vectors")
-    pairs = score_pairs(vectors, ["peer_group_id"], pearson(LEAST_DAYS, least), block_size)
+    pairs = score_pairs(_peer_vectors(history, watchlist), ["peer_group_id"], pearson(LEAST_DAYS, least), block_size)
     return pairs.withColumnRenamed("score", "correlation")
 
 
-def correlation_clusters(history: DataFrame, watchlist: DataFrame, least: float = 0.7) -> DataFrame:
+def correlation_clusters(
+    history: DataFrame, watchlist: DataFrame, least: float = 0.7, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """Each watched symbol's cluster: the peers connected to it by chains of strong correlation, named by the least."""
-    links = peer_correlations(history, watchlist, least).select("symbol_a", "symbol_b")
+    links = link_pairs(_peer_vectors(history, watchlist), ["peer_group_id"], pearson(LEAST_DAYS, least), block_size)
     roots = connected_components(links).toDF("symbol", "root")
     members = watchlist.join(roots, "symbol", "left").select(
         "symbol", F.coalesce("root", "symbol").alias("cluster_symbol")
@@ -71,3 +71,8 @@ def similar_symbols(
     placed = hashed.select(*vectors.columns, F.posexplode("buckets").alias("hash_table", "bucket"))
     pairs = score_pairs(placed, ["hash_table", "bucket"], cosine(least))
     return pairs.groupBy("symbol_a", "symbol_b").agg(F.max("score").alias("similarity"))
+
+
+def _peer_vectors(history: DataFrame, watchlist: DataFrame) -> DataFrame:
+    peers = watchlist.where(F.col("peer_group_id").isNotNull()).select("symbol", "peer_group_id")
+    return staged(return_vectors(history).join(peers, "symbol"), "vectors")

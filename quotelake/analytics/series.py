@@ -34,7 +34,7 @@ def on_trading_days(spans: DataFrame, trading_days: DataFrame, first: Column, la
 def forward_fill(history: DataFrame, trading_days: DataFrame) -> DataFrame:
     """A price for every trading day between a symbol's first and last close, carrying the latest close forward."""
     stands_until = F.coalesce(F.date_sub(F.lead("trade_date").over(by_day()), 1), "trade_date")
-    spans = closes(history).select("symbol", "price", F.col("trade_date").alias("price_date"), stands_until.alias("until"))
+    spans = closes(history).withColumn("until", stands_until).withColumnRenamed("trade_date", "price_date")
     return on_trading_days(spans, trading_days, F.col("price_date"), F.col("until")).select(
         "symbol", "trade_date", "price", "price_date", (F.col("price_date") != F.col("trade_date")).alias("is_filled")
     )
@@ -90,9 +90,9 @@ def period_bars(bars: DataFrame, periods: Sequence[str] = ("week", "month")) ->
 def exponential_averages(history: DataFrame, spans: Sequence[int] = WINDOWS) -> DataFrame:
     """``ema_<n>`` for every close: it starts at the first close and moves ``2 / (n + 1)`` of the way to each new one.
 
-    With ``d = 1 - 2 / (n + 1)``, the recurrence unrolls to ``d ** i`` times a running sum of terms scaled by ``d ** -i``.
-    That scale would overflow on a long series, so it starts again in each block of closes, and the value at the end of
-    the blocks before is carried in.
+    With ``d = 1 - 2 / (n + 1)``, the recurrence unrolls to ``d ** i`` times a running sum of terms scaled by
+    ``d ** -i``. That scale would overflow on a long series, so it starts again in each block of closes, and the value
+    at the end of the blocks before is carried in.
     """
     if min(spans) < 2:
         raise ValueError("a span must be at least 2")

@@ -18,8 +18,9 @@ def quote_versions(changes: DataFrame) -> DataFrame:
     linked = order.annotate(last=previous(*_VERSIONED, "deleted"))
     # A redelivered row equals the row before it, so it drops out here too.
     turns = linked.where(~F.col("last").eqNullSafe(F.struct(*_VERSIONED, "deleted"))).drop("last")
-    spans = order.annotate(turns, next=following(COMMIT_TIMESTAMP), earlier=sum_before((~F.col("deleted")).cast("long")))
-    return spans.where(~F.col("deleted")).select(
+    is_version = ~F.col("deleted")
+    spans = order.annotate(turns, next=following(COMMIT_TIMESTAMP), earlier=sum_before(is_version.cast("long")))
+    return spans.where(is_version).select(
         "symbol",
         (F.col("earlier") + 1).alias("version_no"),
         *_VERSIONED,

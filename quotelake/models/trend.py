@@ -10,7 +10,7 @@ from quotelake.functions.columns import varies
 
 
 def fit_trends(history: DataFrame, as_of: date, days: int = 90, horizon: int = 7, least_closes: int = 10) -> DataFrame:
-    """Fit a straight line to each symbol's log closes by least squares and project it ``horizon`` days past ``as_of``."""
+    """Fit a least-squares line to each symbol's log closes and project it ``horizon`` days past ``as_of``."""
     recent = closes(history.where(F.col("trade_date").between(as_of - timedelta(days), as_of)))
     points = recent.select("symbol", F.log("price").alias("y"), F.datediff("trade_date", F.lit(as_of)).alias("t"))
     slope, intercept = F.regr_slope("y", "t"), F.regr_intercept("y", "t")

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.columns import ColumnOrName
 from quotelake.operators.edits import Edits
-from quotelake.operators.joins import lookup
+from quotelake.operators.joins import has_key, lookup
 from quotelake.operators.latest import latest_per_key
+from quotelake.sources.scratch import staged
 
 
 def merge(
@@ -65,19 +66,15 @@ def replace_keys(
     row = F.struct(*target.columns)
     held = target.groupBy(*keys).agg(F.count("*").alias("_stored"), F.max(version or F.lit(0)).alias("_version"))
     # The semi join changes no result. If the source is small, Spark moves it below the count and shuffles little.
-    incoming = source.join(held.join(source, list(keys), "left_semi"), list(keys), "left")
+    incoming = source.where(has_key(keys)).join(held.join(source, list(keys), "left_semi"), list(keys), "left")
     if version:
         incoming = incoming.where(F.col("_version").isNull() | (F.col(version) > F.col("_version")))
-    incoming = incoming.select(
-        *keys,
-        F.col("_stored").eqNullSafe(1).alias("_in_place"),
-        F.when(F.lit(delete), None).otherwise(row).alias("_new"),
-    )
-    # Each source key brings an empty slot, which takes the new row unless a stored row does.
-    slots = target.select(*keys, row.alias("_old")).unionByName(source.select(*keys), allowMissingColumns=True)
-    old, in_place = F.col("_old"), F.col("_in_place")
-    after = F.when(in_place.isNull(), old).when(in_place == old.isNotNull(), F.col("_new"))
-    return Edits.of(lookup(slots, incoming, keys), old, after)
+    in_place, new = F.col("_stored").eqNullSafe(1), F.when(F.lit(delete), None).otherwise(row)
+    # Once written, these have a known size, so that a small batch is joined without shuffling the target.
+    incoming = staged(incoming.select(*keys, in_place.alias("_in_place"), new.alias("_new")), "incoming")
+    after = F.when(F.col("_in_place").isNull(), row).when(F.col("_in_place"), F.col("_new"))
+    added = incoming.where(~F.col("_in_place") & F.col("_new").isNotNull())
+    return Edits.of(lookup(target, incoming, keys), row, after) + Edits.of(added, None, F.col("_new"))
 
 
 def update_where(target: DataFrame, condition: Column, assignments: Mapping[str, object]) -> Edits:
@@ -105,7 +102,8 @@ def keep_latest(target: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
     applies changes by key, that the key is gone.
     """
     row = F.struct(*target.columns)
-    survivors = latest_per_key(target, keys, order, _stored=F.count("*")).where(F.col("_stored") > 1)
+    newest = latest_per_key(target, keys, order, _stored=F.count("*"))
+    survivors = staged(newest.where(F.col("_stored") > 1), "survivors")
     marked = lookup(target, survivors.select(*keys, "_stored"), keys, nulls_match=True)
     return Edits.of(marked, row, F.when(F.col("_stored").isNull(), row)) + inserts(survivors.drop("_stored"))
 

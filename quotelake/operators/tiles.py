@@ -11,10 +11,11 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from quotelake.operators.joins import lookup
+from quotelake.sources.scratch import staged
 
 BLOCK_SIZE = 1024
 
@@ -31,45 +32,30 @@ def score_pairs(vectors: DataFrame, group: Sequence[str], scorer: Scorer, block_
 
     ``vectors`` has the ``group`` columns, ``symbol``, and the arrays ``days`` and ``returns``. It is read twice.
     """
-    group = list(group)
-    sizes = vectors.groupBy(*group).count().where(F.col("count") > 1)
-    blocks = sizes.select(*group, F.ceil(F.col("count") / block_size).alias("blocks"))
-    tiles = (
-        lookup(vectors, blocks, group, "inner")
-        .withColumn("block", F.pmod(F.xxhash64("symbol"), "blocks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            *group,
-            F.least("block", "partner").alias("low_block"),
-            F.greatest("block", "partner").alias("high_block"),
-            "block",
-            "symbol",
-            "days",
-            "returns",
-        )
-    )
 
-    def score_tile(tile: pa.Table) -> pa.Table:
-        matrix = dense(tile["days"].combine_chunks(), tile["returns"].combine_chunks())
-        block, low, high = tile["block"].to_numpy(), tile["low_block"][0].as_py(), tile["high_block"][0].as_py()
-        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        scores, shared = scorer(matrix[left], matrix[right])
-        qualifies = ~np.isnan(scores)
-        i, j = np.nonzero(np.triu(qualifies, 1) if low == high else qualifies)
-        return pa.table(
-            {
-                **{name: tile[name].take(left[i]) for name in group},
-                "one": tile["symbol"].take(left[i]),
-                "other": tile["symbol"].take(right[j]),
-                "shared_days": shared[i, j].astype(np.int64),
-                "score": scores[i, j],
-            }
-        )
-
-    schema = f"{vectors.select(*group).schema.toDDL()}, one string, other string, shared_days bigint, score double"
-    pairs = tiles.groupBy(*group, "low_block", "high_block").applyInArrow(score_tile, schema)
-    ordered = [F.least("one", "other").alias("symbol_a"), F.greatest("one", "other").alias("symbol_b")]
-    return pairs.select(*group, *ordered, "shared_days", "score")
+    def pairs_of(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("symbol")
+        one, other, scores, shared = _qualifying(tile, scorer)
+        columns = {name: tile[name].take(one) for name in group}
+        columns["symbol_a"] = tile["symbol"].take(np.minimum(one, other))
+        columns["symbol_b"] = tile["symbol"].take(np.maximum(one, other))
+        return pa.table({**columns, "shared_days": shared.astype(np.int64), "score": scores})
+
+    pair = "symbol_a string, symbol_b string, shared_days bigint, score double"
+    return _tiles(vectors, group, block_size).applyInArrow(pairs_of, f"{vectors.select(*group).schema.toDDL()}, {pair}")
+
+
+def link_pairs(vectors: DataFrame, group: Sequence[str], scorer: Scorer, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Links that connect the same symbols as the pairs of ``score_pairs``, but at most one per symbol and tile."""
+
+    def links_of(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("symbol")
+        one, other, _scores, _shared = _qualifying(tile, scorer)
+        roots = _least_connected(len(tile), one, other)
+        linked = np.flatnonzero(roots != np.arange(len(tile)))
+        return pa.table({"symbol": tile["symbol"].take(linked), "root": tile["symbol"].take(roots[linked])})
+
+    return _tiles(vectors, group, block_size).applyInArrow(links_of, "symbol string, root string")
 
 
 def dense(days: pa.ListArray, returns: pa.ListArray, calendar: np.ndarray | None = None) -> np.ndarray:
@@ -119,6 +105,41 @@ def pearson(least_days: int, least: float = -1.0) -> Scorer:
     return score
 
 
+def _tiles(vectors: DataFrame, group: Sequence[str], block_size: int) -> GroupedData:
+    # Few groups need more than one block, so the vectors can usually be told theirs without being shuffled.
+    large = staged(vectors.groupBy(*group).count().where(F.col("count") > block_size), "large-groups")
+    blocks = F.coalesce(F.ceil(F.col("count") / block_size), F.lit(1))
+    return (
+        lookup(vectors, large, group)
+        .withColumn("block", F.pmod(F.xxhash64("symbol"), blocks))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
+        .select(*group, "low_block", "high_block", "block", "symbol", "days", "returns")
+        .groupBy(*group, "low_block", "high_block")
+    )
+
+
+def _qualifying(tile: pa.Table, scorer: Scorer) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The two row numbers, the score and the shared days of each qualifying pair of a tile."""
+    matrix = dense(tile["days"].combine_chunks(), tile["returns"].combine_chunks())
+    block, low, high = tile["block"].to_numpy(), tile["low_block"][0].as_py(), tile["high_block"][0].as_py()
+    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    scores, shared = scorer(matrix[left], matrix[right])
+    qualifies = ~np.isnan(scores)
+    i, j = np.nonzero(np.triu(qualifies, 1) if low == high else qualifies)
+    return left[i], right[j], scores[i, j], shared[i, j]
+
+
+def _least_connected(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each of ``size`` rows, the least row that the pairs connect it to."""
+    roots = np.arange(size)
+    while (roots[one] != roots[other]).any():
+        np.minimum.at(roots, np.maximum(roots[one], roots[other]), np.minimum(roots[one], roots[other]))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
 def _presence(block: np.ndarray) -> np.ndarray:
     return (~np.isnan(block)).astype(np.float64)
 

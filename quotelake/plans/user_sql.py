@@ -1,5 +1,6 @@
 """SQL that users write to define tables of their own."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -7,6 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.schemas import APPLIED
+from quotelake.sources.inputs import empty
+
+# The steps of a Spark plan that combine or multiply rows. On a batch of changes they would give a wrong table.
+_ACROSS_ROWS = re.compile(
+    r"^[ :+-]*(Aggregate|Distinct|Window|Join|LateralJoin|Generate|GlobalLimit|Union|Except|Intersect)\b", re.MULTILINE
+)
 
 
 def run_query(query: str, tables: Mapping[str, DataFrame], parameters: Mapping[str, object] | None = None) -> DataFrame:
@@ -36,12 +43,13 @@ class RowQuery:
     keys: Sequence[str]
 
     def rows(self, upstream: DataFrame) -> DataFrame:
-        """Map a whole table."""
-        result = run_query(self.definition, {self.table: upstream})
-        missing = [key for key in self.keys if key not in result.columns]
-        if missing or len(self.keys) != len(self.source_keys):
+        """Map a whole table, after checking that the query can also be applied to changes."""
+        trial = run_query(self.definition, {self.table: empty(upstream.sparkSession, upstream.schema)})
+        if len(self.keys) != len(self.source_keys) or not set(self.keys) <= set(trial.columns):
             raise ValueError(f"the query must return {list(self.source_keys)} as {list(self.keys)}")
-        return result
+        if step := _ACROSS_ROWS.search(trial._jdf.queryExecution().analyzed().toString()):
+            raise ValueError(f"the query must treat each row on its own, but its plan has a step {step[1]}")
+        return run_query(self.definition, {self.table: upstream})
 
     def feed(self, changes: DataFrame) -> DataFrame:
         """Nothing happens on the stream, since the query would drop the change metadata."""
@@ -49,7 +57,7 @@ class RowQuery:
 
     def latest(self, changes: DataFrame) -> DataFrame:
         """Map each key's newest change."""
-        mapped = self.rows(changes.where(~F.col(APPLIED)["deleted"]).drop(APPLIED))
+        mapped = run_query(self.definition, {self.table: changes.where(~F.col(APPLIED)["deleted"]).drop(APPLIED)})
         positions = changes.select(*self.source_keys, APPLIED).toDF(*self.keys, APPLIED)
         paired = positions.join(mapped.withColumn("_kept", F.lit(True)), list(self.keys), "full_outer")
         applied = F.when(F.col(APPLIED).isNull(), F.raise_error("the query returned a key that it was not given"))

@@ -30,8 +30,8 @@ def fetch_health(responses: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 def restated_bars(responses: DataFrame, watchlist: DataFrame) -> DataFrame:
     """The bars whose close was different when last fetched than when first fetched."""
-    bars = payloads.bars(payloads.triage(responses, watchlist)).where(F.col("trade_date").isNotNull())
-    sightings = bars.select(*BAR_KEYS, *payloads.BAR_ORDER, "close_price").distinct()
+    accepted = payloads.without_redeliveries(payloads.triage(responses, watchlist))
+    sightings = payloads.bars(accepted).where(F.col("trade_date").isNotNull())
     order = F.struct(*payloads.BAR_ORDER)
     summary = sightings.groupBy(*BAR_KEYS).agg(
         F.min_by("close_price", order).alias("first_close"),
@@ -58,7 +58,9 @@ def schema_drift(responses: DataFrame) -> DataFrame:
     return (
         shapes.withColumn("field_name", F.explode(F.array_distinct("names")))
         .groupBy("field_name", last_type.alias("json_type"))
-        .agg(F.sum("responses").alias("responses"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
+        .agg(
+            F.sum("responses").alias("responses"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen")
+        )
         .withColumn("is_declared", F.col("field_name").isin(*payloads.QUOTE_FIELDS, payloads.HISTORY_FIELD))
     )
 

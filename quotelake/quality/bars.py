@@ -31,7 +31,7 @@ def history_gaps(history: DataFrame, trading_days: DataFrame) -> DataFrame:
     """The runs of trading days without a price that lie between two trading days on which a symbol has one."""
     priced = history.where(F.col("price").isNotNull()).join(F.broadcast(trading_days), "trade_date", "left_semi")
     covered = priced.select(*BAR_KEYS).distinct()
-    spans = covered.select("symbol", F.col("trade_date").alias("after"), F.lead("trade_date").over(by_day()).alias("before"))
+    spans = covered.withColumn("before", F.lead("trade_date").over(by_day())).withColumnRenamed("trade_date", "after")
     missing = on_trading_days(
         spans.where(F.col("before").isNotNull()), trading_days, F.date_add("after", 1), F.date_sub("before", 1)
     )

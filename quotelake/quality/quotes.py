@@ -67,7 +67,8 @@ def outliers(changes: DataFrame, factor: float = 2, least_ticks: int = 3) -> Dat
     rows = tick_rows(changes)
     # Only a day whose extremes are that far apart can hold one, so most days are never ranked.
     spans = rows.groupBy(*SYMBOL_DAY).agg((F.max("price") > F.min("price") * factor).alias("is_wide"))
-    suspects = staged(lookup(rows, spans.where("is_wide"), SYMBOL_DAY, "left_semi").distinct(), "suspects")
+    wide_days = staged(spans.where("is_wide"), "wide-days")
+    suspects = staged(lookup(rows, wide_days, SYMBOL_DAY, "left_semi").distinct(), "suspects")
     middles = middle_values(suspects, SYMBOL_DAY, "price").where(F.col("members") >= least_ticks)
     price, median = F.col("price"), F.col("lower_median")
     return (

@@ -26,12 +26,12 @@ def payload_triage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted response once, as a typed quote with its array of daily bars."""
-    return payloads.records(_triaged(spark, data_dir)).drop("fetched_at").dropDuplicates(["response_id"])
+    return payloads.records(payloads.without_redeliveries(_triaged(spark, data_dir))).drop("fetched_at")
 
 
 def payload_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetched bar, with the response and the array position that it came from."""
-    return payloads.bars(_triaged(spark, data_dir)).drop("fetched_at").distinct()
+    return payloads.bars(payloads.without_redeliveries(_triaged(spark, data_dir))).drop("fetched_at")
 
 
 def current_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ _NUMBER = f"{_INTEGER}, 'DOUBLE'"
 
 
 def _field(holder: str, name: str, types: str = "'VARCHAR'", cast: str = "VARCHAR") -> str:
-    return f"CASE WHEN json_type({holder}, '$.{name}') IN ({types}) THEN try_cast({holder} ->> '$.{name}' AS {cast}) END"
+    path = f"'$.{name}'"
+    return f"CASE WHEN json_type({holder}, {path}) IN ({types}) THEN try_cast({holder} ->> {path} AS {cast}) END"
 
 
 _BAR_VALUES = {

@@ -12,7 +12,8 @@ from quotelake.queries.common_sql import (
 from quotelake.queries.ingestion_sql import FETCHED_QUOTES
 from quotelake.queries.prices_sql import PRIOR_AVERAGES
 
-BAR_CHANGE_ARCHIVE = "SELECT DISTINCT *, _commit_timestamp::DATE AS commit_date FROM bar_changes WHERE _commit_version >= 0"
+BAR_CHANGE_ARCHIVE = """
+SELECT DISTINCT *, _commit_timestamp::DATE AS commit_date FROM bar_changes WHERE _commit_version >= 0"""
 
 QUOTE_CHANGE_ARCHIVE = """
 SELECT DISTINCT *, _commit_timestamp::DATE AS commit_date FROM quote_changes WHERE _commit_version >= 0"""

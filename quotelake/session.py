@@ -31,7 +31,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], object]]) -> list:
-    """Run independent steps at once, so that their Spark jobs share the cluster. Wait for all, then raise any failure."""
+    """Run independent steps at once, sharing the cluster. Wait for all, then raise any failure."""
     with ThreadPoolExecutor(len(steps)) as pool:
         outcomes = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [outcome.result() for outcome in outcomes]

@@ -23,7 +23,7 @@ INPUT_SCHEMAS = {
 def empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, in a form that Spark can optimise away."""
     row = F.lit(None).cast(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
-    return spark.range(1).select(row.alias("row")).select("row.*").limit(0)
+    return spark.range(1).select(row.alias("row")).select("row.*").where(F.lit(False))
 
 
 def stream_files(

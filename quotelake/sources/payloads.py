@@ -12,20 +12,20 @@ from pyspark.sql import functions as F
 from quotelake.functions.times import UTC, epoch_day, parse_instant
 from quotelake.operators.joins import lookup
 from quotelake.operators.layout import on_all_cores
-from quotelake.schemas import QUOTE_COLUMNS
+from quotelake.schemas import BAR_VALUES, QUOTE_COLUMNS
 
 # The fields of a result and of a bar, as the API names them. Text is declared as variant because Spark reads a value
 # of any type into a string field, whereas a variant remembers what was sent.
 QUOTE_FIELDS = ("symbol", "shortName", "currency", "regularMarketPrice", "fiftyTwoWeekRange", "regularMarketTime")
 HISTORY_FIELD = "historicalDataPrice"
-_BAR_VALUES = "open: double, high: double, low: double, close: double, volume: bigint"
-_BAR_NAMES = {"open": "open_price", "high": "high_price", "low": "low_price", "close": "close_price", "volume": "volume"}
+_BAR_NUMBERS = "open: double, high: double, low: double, close: double, volume: bigint"
+_BAR_NAMES = dict(zip(("open", "high", "low", "close", "volume"), BAR_VALUES))
 
 # A bar's date is nearly always an integer, which is fastest read as one. Any other date makes its body a misfit, to be
 # read again leniently; only that fills the last field.
 _DATE_TEXT = "date as text"
-_BAR = f"struct<date: bigint, {_BAR_VALUES}, `{_DATE_TEXT}`: string>"
-_LENIENT_BAR = f"struct<date: variant, {_BAR_VALUES}>"
+_BAR = f"struct<date: bigint, {_BAR_NUMBERS}, `{_DATE_TEXT}`: string>"
+_LENIENT_BAR = f"struct<date: variant, {_BAR_NUMBERS}>"
 
 ACCEPTED = "accepted"
 FETCH_ORDER = ("fetched_at", "response_id")
@@ -62,7 +62,8 @@ def triage(responses: DataFrame, watchlist: DataFrame, with_history: bool = True
         .otherwise(ACCEPTED)
     )
     judged = lookup(parsed, watched, ["ticker"]).select(*responses.columns, outcome.alias("outcome"), "result")
-    return judged.withColumns({"symbol": F.when(_is_accepted(), symbol), "body": F.when(~_is_accepted(), F.col("body"))})
+    accepted = _is_accepted()
+    return judged.withColumns({"symbol": F.when(accepted, symbol), "body": F.when(~accepted, F.col("body"))})
 
 
 def with_first_result(responses: DataFrame, schema: str, reread: Callable[[Column], Column]) -> DataFrame:
@@ -99,6 +100,11 @@ def with_first_result(responses: DataFrame, schema: str, reread: Callable[[Colum
     return _evaluated_once(parsed, fault=fault, result=result).drop("_document")
 
 
+def without_redeliveries(triaged: DataFrame) -> DataFrame:
+    """Each accepted response once. Done before the bars are flattened, this shuffles far fewer rows."""
+    return triaged.where(_is_accepted()).dropDuplicates(["response_id"])
+
+
 def rejected(triaged: DataFrame) -> DataFrame:
     """The rejected responses with their ``reason``."""
     return triaged.where(~_is_accepted()).select(

@@ -36,7 +36,7 @@ def collect_ticks(lake: Lake, changes: DataFrame) -> Table:
 
 
 def build_candles(lake: Lake, changes: DataFrame, minutes: int = 15) -> Table:
-    """Keep a candle per symbol and period. It remembers the times of its open and close, so late ticks can revise it."""
+    """Keep a candle per symbol and period. It remembers when it opened and closed, so late ticks can revise it."""
 
     def as_candles(ticks: DataFrame) -> DataFrame:
         return ticks.select(

@@ -20,6 +20,7 @@ WATCHED = [HOT, "AAA3", "BBB4", "CCC3", "DDD3", "FLAT3", "ÉÇÃ3", "", "NEVER3"
 TRADED = [*WATCHED[:-1], "aaa3", "AAA3 ", "OFF3"]
 PRICES = [10.0, 10.0, 10.01, 10.2, 9.8, 11.0, 9.0, 1.005, 0.01, 100.0, 20.0, 5.0]
 BAD_PRICES = [None, None, 0.0, -10.0, math.nan, math.inf, -math.inf, 0.004]
+VOLUMES = [None, -5, 0, 100, 100, 7_000_000_000]
 NAMES = ["Alfa  SA", " Alfa SA ", "Ômega", "", "   ", None]
 CURRENCIES = ["BRL", "BRL", " brl ", "", None]
 RANGES = ["8.10 - 14.75", "14,75-8,10", " 9 - 9 ", "8.10 - ", "1.2.3 - 4", "8 - 9\n", "-1 - 2", "N/A", None]
@@ -81,7 +82,7 @@ class _Draw(random.Random):
 
     def bar(self) -> tuple:
         day = self.choice([None, date(1970, 1, 1), date(2024, 12, 25), *DAYS[174:186]])
-        return self.symbol(), day, *(self.price() for _ in range(4)), self.choice([None, -5, 0, 100, 100, 7_000_000_000])
+        return self.symbol(), day, *(self.price() for _ in range(4)), self.choice(VOLUMES)
 
     def histories(self) -> list[tuple]:
         market = {day: self.gauss(0, 0.02) for day in OPEN_DAYS if day < date(2024, 11, 1)}
@@ -103,7 +104,8 @@ class _Draw(random.Random):
 
     def action(self, number: int) -> tuple:
         tickers = [*TRADED, *(f"OLD{n}" for n in range(25))]
-        kind, ratio = self.choice(["split", "rename", "rename", "Split"]), self.choice([2.0, 0.1, 3.0, *BAD_PRICES[1:6]])
+        kind = self.choice(["split", "rename", "rename", "Split"])
+        ratio = self.choice([2.0, 0.1, 3.0, *BAD_PRICES[1:6]])
         symbol = self.symbol() if kind == "split" else self.choice(tickers)
         return number, symbol, kind, self.choice(DAYS[::23]), ratio, self.choice([*tickers, None])
 
@@ -135,5 +137,6 @@ class _Draw(random.Random):
     def sent_bar(self, is_tidy: bool) -> dict | int | None:
         epoch = 1_730_160_000 + 86_400 * self.randrange(10) + self.choice([0, -1, 5400, 46_800])
         bar = {"date": epoch, "volume": 100, **{name: self.choice(PRICES) for name in ("open", "high", "low", "close")}}
-        flaws = [{"date": str(epoch)}, {"date": "n/d"}, {"date": True}, {"close": None}, {"close": "9"}, {"volume": 1.5}]
+        flaws = [{"date": str(epoch)}, {"date": "n/d"}, {"date": True}]
+        flaws += [{"close": None}, {"close": "9"}, {"volume": 1.5}]
         return bar if is_tidy else self.choice([None, 7, *({**bar, **flaw} for flaw in flaws)])

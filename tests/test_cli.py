@@ -19,7 +19,8 @@ def run(spark, lake):
 
 
 def test_refresh_correct_and_query(run, lake, odd_dir, capsys):
-    run(f"refresh --responses {odd_dir}/api_responses.parquet --watchlist {odd_dir}/watchlist.parquet --as-of 2024-11-07")
+    delivery = f"--responses {odd_dir}/api_responses.parquet --watchlist {odd_dir}/watchlist.parquet"
+    run(f"refresh {delivery} --as-of 2024-11-07")
     averages = f"SELECT symbol, avg_90d, avg_30d, avg_7d FROM ({layers_sql.GOLD_FROM_RESPONSES})"
     assert_matches_sql(lake.table("gold", "averages").read(), averages, odd_dir)
 

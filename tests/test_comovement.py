@@ -13,10 +13,17 @@ from quotelake.sources.inputs import Inputs
 from tests.support import HISTORY, assert_matches_sql, day, frame, tuples
 
 
-def test_small_tiles_give_the_same_correlations(spark, sample_dir):
+@pytest.mark.parametrize(
+    "report, sql",
+    [
+        (comovement.peer_correlations, market_sql.PEER_CORRELATIONS),
+        (comovement.correlation_clusters, market_sql.CORRELATION_CLUSTERS),
+    ],
+    ids=["correlations", "clusters"],
+)
+def test_small_tiles_give_the_same_result(spark, sample_dir, report, sql):
     history, watchlist = layers.silver_history(spark, sample_dir), Inputs(spark, sample_dir).read("watchlist")
-    correlations = comovement.peer_correlations(history, watchlist, block_size=2)
-    assert_matches_sql(correlations, market_sql.PEER_CORRELATIONS, sample_dir)
+    assert_matches_sql(report(history, watchlist, block_size=2), sql, sample_dir)
 
 
 def test_a_series_that_is_constant_on_the_shared_days_has_no_correlation():

@@ -33,7 +33,8 @@ def test_each_keys_latest_change_decides(spark, on_matched_insert, reinserted):
         ("H", 8, PREIMAGE, 1),
         ("I", None, POSTIMAGE, 1),
     ]
-    edits = changes.apply_changes(target, frame(spark, FEED, [(*row, NOON) for row in feed]), ["key"], on_matched_insert)
+    batch = frame(spark, FEED, [(*row, NOON) for row in feed])
+    edits = changes.apply_changes(target, batch, ["key"], on_matched_insert)
     assert tuples(edits.rows()) == [("A", 11), ("C", reinserted), ("D", 4), ("E", 5), ("F", 6), ("H", 8), ("I", None)]
 
 
@@ -55,7 +56,8 @@ def test_an_unknown_insert_rule_is_refused(spark):
         (
             merge.upsert,
             [(None, 0), (None, 9), ("A", 1), ("B", None), ("B", None), ("C", 30)],
-            [(None, 9, INSERT), ("B", 2, PREIMAGE), ("B", 3, PREIMAGE), *[("B", None, POSTIMAGE)] * 2, ("C", 30, INSERT)],
+            [(None, 9, INSERT), ("C", 30, INSERT)]
+            + [("B", 2, PREIMAGE), ("B", None, POSTIMAGE), ("B", 3, PREIMAGE), ("B", None, POSTIMAGE)],
         ),
         (
             merge.insert_missing,

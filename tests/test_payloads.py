@@ -27,7 +27,8 @@ def parsed(spark, **fields):
 
 @pytest.mark.parametrize("with_history", [True, False])
 def test_each_body_gets_the_first_outcome_that_applies(spark, with_history):
-    bad_json = [None, "", " ", "null", "7", f"[{GOOD}]", GOOD[:-1], f"{GOOD} x", GOOD * 2, f"{GOOD},{GOOD}", f"{GOOD}]}}"]
+    bad_json = [None, "", " ", "null", "7", f"[{GOOD}]", GOOD[:-1]]
+    bad_json += [f"{GOOD} x", GOOD * 2, f"{GOOD},{GOOD}", f"{GOOD}]}}"]
     bad_json += [GOOD.replace('"', "'"), GOOD.replace("}]", ',"a":NaN}]'), GOOD.replace("}]", ",}]")]
     outcomes = {
         **dict.fromkeys(bad_json, "bad_json"),
@@ -35,7 +36,8 @@ def test_each_body_gets_the_first_outcome_that_applies(spark, with_history):
         **dict.fromkeys(['{"results":"[1]"}', GOOD.replace("results", "Results")], "no_result"),
         **dict.fromkeys(['{"results":[null]}', '{"results":[[]]}', GOOD.replace("[", "[7,")], "no_symbol"),
         **dict.fromkeys([GOOD.replace('"AAA"', value) for value in ("7", "null", '["AAA"]')], "no_symbol"),
-        **dict.fromkeys([GOOD, f" {GOOD}\n", GOOD.replace("]", ",7]"), GOOD.replace("[{", '[{"symbol":7,')], "accepted"),
+        **dict.fromkeys([GOOD, f" {GOOD}\n", GOOD.replace("]", ",7]")], "accepted"),
+        GOOD.replace("[{", '[{"symbol":7,'): "accepted",
     }
     triaged = triage(spark, responses(spark, outcomes), with_history)
     assert dict(zip(outcomes, [row[1] for row in tuples(triaged.select("response_id", "outcome"))])) == outcomes
@@ -44,7 +46,7 @@ def test_each_body_gets_the_first_outcome_that_applies(spark, with_history):
 def test_ticker_and_status_are_checked_before_the_body(spark):
     rows = [(1, "aaa", FETCHED, 404, None), (2, "AAA", FETCHED, None, GOOD), (3, "AAA", FETCHED, 500, GOOD)]
     rejected = payloads.rejected(triage(spark, frame(spark, RESPONSES, rows)))
-    assert tuples(rejected) == [(*row, reason) for row, reason in zip(rows, ["not_watched", "bad_status", "bad_status"])]
+    assert tuples(rejected) == [(*rows[0], "not_watched"), (*rows[1], "bad_status"), (*rows[2], "bad_status")]
 
 
 def test_a_good_response_gives_a_typed_quote(spark):

@@ -117,6 +117,27 @@ def test_a_silver_query_must_keep_its_key(lake, source):
         replica.sync(source)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        "SELECT symbol, price / avg(price) OVER () AS relative FROM bronze_quotes",
+        "SELECT symbol, price FROM bronze_quotes WHERE price = (SELECT max(price) FROM bronze_quotes)",
+        "SELECT symbol, price FROM bronze_quotes LIMIT 1",
+    ],
+)
+def test_a_silver_query_must_be_row_wise(lake, source, query):
+    with pytest.raises(ValueError, match="each row on its own"):
+        silver.query_replica(lake, "mixed", query, "quotes").sync(source)
+
+
+def test_a_silver_query_may_return_nothing_but_its_key(lake, source):
+    replica = silver.query_replica(lake, "unpriced", "SELECT symbol FROM bronze_quotes WHERE price IS NULL", "quotes")
+    replica.sync(source)
+    maintenance.correct_rows(source, F.col("symbol") == "A", {"price": None})
+    replica.sync(source)
+    assert tuples(replica.table.read()) == [("A",), ("B",)]
+
+
 def test_user_sql_may_hold_braces_comments_and_parameters_and_leaves_no_view(spark):
     query = "SELECT id + :step AS n FROM numbers WHERE string(id) RLIKE '^[0-9]{2}$' -- two digits"
     assert tuples(run_query(query, {"numbers": spark.range(11)}, {"step": 5})) == [(15,)]

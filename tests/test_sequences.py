@@ -23,7 +23,7 @@ def skewed(spark, size):
 @pytest.mark.parametrize("size, slices", [(3000, 1), (3000, 20), (200_000, 6000)])
 def test_slices_change_no_result(spark, size, slices):
     rows = skewed(spark, size)
-    looks = {"last": previous("value"), "next": following("value"), "top": max_before("value"), "sum": sum_before("value")}
+    looks = {look.__name__: look("value") for look in (previous, following, max_before, sum_before)}
     sliced = KeyOrder(rows, ["key"], ["moment", "id"], slices).annotate(**looks).select("id", *looks)
 
     plain = Window.partitionBy("key").orderBy("moment", "id")

@@ -30,8 +30,8 @@ def synced(layer, name, stored):
 
 
 def averages(lake, stream, inputs):
-    upstream = ExternalTable(inputs.read("daily_bars"), stream)
-    return gold.follow_averages(lake.table("gold", "averages"), silver.replica(lake, "history"), upstream, LAST_FEED_DAY)
+    history, upstream = silver.replica(lake, "history"), ExternalTable(inputs.read("daily_bars"), stream)
+    return gold.follow_averages(lake.table("gold", "averages"), history, upstream, LAST_FEED_DAY)
 
 
 def alerts(lake, stream, inputs):
@@ -127,7 +127,8 @@ def test_changes_without_a_date_are_quarantined_once(spark, lake, odd_dir):
     forget_last_batch(lake)
     replica.sync(upstream)
     assert replica.table.changes().count() == recorded > 0
-    assert_matches_sql(replica.quarantine.read(), "SELECT DISTINCT * FROM bar_changes WHERE trade_date IS NULL", odd_dir)
+    undated = "SELECT DISTINCT * FROM bar_changes WHERE trade_date IS NULL"
+    assert_matches_sql(replica.quarantine.read(), undated, odd_dir)
 
 
 def test_a_failed_batch_is_raised_and_comes_again_but_a_finished_one_does_not(spark, tmp_path, odd_dir):
