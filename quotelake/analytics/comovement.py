@@ -12,7 +12,7 @@ from quotelake.analytics.closes import return_vectors
 from quotelake.operators.graphs import connected_components
 from quotelake.operators.joins import lookup
 from quotelake.operators.tiles import BLOCK_SIZE, cosine, dense, link_pairs, pearson, score_pairs
-from quotelake.sources.scratch import staged, staged_with_totals
+from quotelake.scratch import staged, staged_with_totals
 
 LEAST_DAYS = 60
 

@@ -57,7 +57,10 @@ _OPTIONS = {
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command. Any failure is raised, so a scheduler sees a non-zero exit status."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.run is _silver and bool(args.query) != bool(args.source):
+        parser.error("silver: --query and --source go together")
     if args.run is _list:
         _list()
         return
@@ -168,8 +171,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _list() -> None:
     """List the ready-made queries."""
-    for name, query in catalog().items():
-        print(f"{name:30} {inspect.getdoc(query)}")
+    print("\n".join(f"{name:30} {inspect.getdoc(query)}" for name, query in catalog().items()))
 
 
 def _responses(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

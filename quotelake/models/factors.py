@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quotelake.analytics.closes import return_vectors
 from quotelake.operators.tiles import dense
-from quotelake.sources.scratch import staged
+from quotelake.scratch import staged
 
 _SCHEMA = "factor_no int, trade_date date, weight double"
 # Refining stops when a pass adds less than this share to the strength of the factors.

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.analytics.closes import RETURN_LIMIT, by_day, calendar_days, clipped_returns
-from quotelake.sources.scratch import staged_with_totals
+from quotelake.scratch import staged_with_totals
 
 # With fewer training examples per feature than this, a fit would be mostly noise.
 _EXAMPLES_PER_FEATURE = 10

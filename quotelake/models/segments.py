@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelake.analytics.closes import clipped_returns
 from quotelake.functions.columns import varies
-from quotelake.sources.scratch import staged
+from quotelake.scratch import staged
 
 _FEATURES = ("return_days", "mean_return", "volatility")
 

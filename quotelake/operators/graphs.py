@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.operators.joins import lookup
-from quotelake.sources.scratch import staged, staged_with_totals
+from quotelake.scratch import staged, staged_with_totals
 
 
 def follow_to_end(successors: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.columns import ColumnOrName
 from quotelake.operators.joins import lookup
 from quotelake.operators.layout import shuffle_width
-from quotelake.sources.scratch import staged
+from quotelake.scratch import staged
 
 _COPIES_PER_LOT = 100_000
 

@@ -15,7 +15,7 @@ from quotelake.functions.columns import ColumnOrName
 from quotelake.operators.edits import Edits
 from quotelake.operators.joins import has_key, lookup
 from quotelake.operators.latest import latest_per_key
-from quotelake.sources.scratch import staged
+from quotelake.scratch import staged
 
 
 def merge(
@@ -63,18 +63,43 @@ def replace_keys(
     that was stored once is updated. One that was stored several times has those rows deleted and the new one inserted.
     Source rows with a null in their key are ignored.
     """
-    row = F.struct(*target.columns)
-    held = target.groupBy(*keys).agg(F.count("*").alias("_stored"), F.max(version or F.lit(0)).alias("_version"))
-    # The semi join changes no result. If the source is small, Spark moves it below the count and shuffles little.
-    incoming = source.where(has_key(keys)).join(held.join(source, list(keys), "left_semi"), list(keys), "left")
-    if version:
-        incoming = incoming.where(F.col("_version").isNull() | (F.col(version) > F.col("_version")))
-    in_place, new = F.col("_stored").eqNullSafe(1), F.when(F.lit(delete), None).otherwise(row)
-    # Once written, these have a known size, so that a small batch is joined without shuffling the target.
-    incoming = staged(incoming.select(*keys, in_place.alias("_in_place"), new.alias("_new")), "incoming")
-    after = F.when(F.col("_in_place").isNull(), row).when(F.col("_in_place"), F.col("_new"))
-    added = incoming.where(~F.col("_in_place") & F.col("_new").isNotNull())
-    return Edits.of(lookup(target, incoming, keys), row, after) + Edits.of(added, None, F.col("_new"))
+    return Replacements(target, source, keys, delete=delete, version=version).applied_to(target)
+
+
+class Replacements:
+    """The first half of ``replace_keys``: the source rows that act, each with the number of rows stored under its key.
+
+    They are written out, which tells Spark their size, so a small batch is applied without shuffling the target.
+    """
+
+    def __init__(
+        self,
+        target: DataFrame,
+        source: DataFrame,
+        keys: Sequence[str],
+        *,
+        delete: Column | bool = False,
+        version: str | None = None,
+    ):
+        self._keys = list(keys)
+        held = target.groupBy(*keys).agg(F.count("*").alias("_stored"), F.max(version or F.lit(0)).alias("_version"))
+        # The semi join changes no result. If the source is small, Spark moves it below the count and shuffles little.
+        acting = source.where(has_key(keys)).join(held.join(source, self._keys, "left_semi"), self._keys, "left")
+        if version:
+            acting = acting.where(F.col("_version").isNull() | (F.col(version) > F.col("_version")))
+        stored, new = F.coalesce("_stored", F.lit(0)), F.when(F.lit(delete), None).otherwise(F.struct(*target.columns))
+        self.rows = staged(acting.select(*keys, stored.alias("_stored"), new.alias("_new")), "replacements")
+
+    def of_stored_keys(self) -> DataFrame:
+        """Those that alter or delete stored rows."""
+        return self.rows.where(F.col("_stored") > 0)
+
+    def applied_to(self, target: DataFrame) -> Edits:
+        """The edits of the target, or of any part of it that holds all rows ``of_stored_keys``."""
+        row, stored, new = F.struct(*target.columns), F.col("_stored"), F.col("_new")
+        after = F.when(stored.isNull(), row).when(stored == 1, new)
+        added = Edits.of(self.rows.where((stored != 1) & new.isNotNull()), None, new)
+        return Edits.of(lookup(target, self.of_stored_keys(), self._keys), row, after) + added
 
 
 def update_where(target: DataFrame, condition: Column, assignments: Mapping[str, object]) -> Edits:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from quotelake.operators.joins import lookup
-from quotelake.sources.scratch import staged
+from quotelake.scratch import staged
 
 BLOCK_SIZE = 1024
 

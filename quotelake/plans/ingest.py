@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.times import UTC
 from quotelake.operators.latest import earliest_per_key, latest_per_key
-from quotelake.operators.merge import replace_keys, upsert
+from quotelake.operators.merge import upsert
 from quotelake.schemas import BAR_COLUMNS, BAR_KEYS, QUOTE_COLUMNS, QUOTE_KEYS
+from quotelake.scratch import cached
 from quotelake.session import side_by_side
 from quotelake.sources import payloads
 from quotelake.sources.lake import Lake
-from quotelake.sources.scratch import cached
-from quotelake.sources.sinks import append_unseen, insert_into, merge_into
+from quotelake.sources.sinks import append_unseen, insert_into, merge_into, replace_in
 from quotelake.sources.tables import Table
 
 TABLES = ("quotes", "history")
@@ -65,6 +65,6 @@ def restate_history(lake: Lake, triaged: DataFrame, zone: str = UTC) -> Table:
     """Store the last fetched version of each bar that has a close: the corrections that ``load_history`` ignores."""
     table = lake.table("source", "history")
     complete = payloads.bars(triaged, zone).where(F.col("trade_date").isNotNull() & F.col("close_price").isNotNull())
-    last = latest_per_key(complete, BAR_KEYS, payloads.BAR_ORDER)
-    merge_into(table, last.select(*BAR_COLUMNS), BAR_KEYS, replace_keys)
+    with cached(latest_per_key(complete, BAR_KEYS, payloads.BAR_ORDER).select(*BAR_COLUMNS)) as last:
+        replace_in(table, last, BAR_KEYS)
     return table

@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.times import day_of
+from quotelake.functions.variants import json_type
 from quotelake.schemas import BAR_KEYS
 from quotelake.sources import payloads
+from quotelake.sources.bodies import with_first_result
 
 # The characters between the quotes of a JSON string.
 _IN_STRING = r'(?:[^"\\]++|\\.)*+'
@@ -44,8 +46,8 @@ def restated_bars(responses: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 def schema_drift(responses: DataFrame) -> DataFrame:
     """The fields and JSON types that first results really have, when each was seen, and whether it is declared."""
-    parsed = payloads.with_first_result(responses, "map<string, variant>", _emptied_fields)
-    names, types = F.map_keys("result"), F.transform(F.map_values("result"), _json_type)
+    parsed = with_first_result(responses, "map<string, variant>", _emptied_fields)
+    names, types = F.map_keys("result"), F.transform(F.map_values("result"), json_type)
     shapes = (
         parsed.where(F.col("fault").isNull())
         .select("response_id", "fetched_at", names.alias("names"), types.alias("types"))
@@ -74,15 +76,3 @@ def _emptied_fields(text: Column) -> Column:
         return F.try_parse_json(shell.otherwise(value))
 
     return F.transform_values(F.from_json(without_text, "map<string, string>"), emptied)
-
-
-def _json_type(value: Column) -> Column:
-    kind = F.schema_of_variant(value)
-    return (
-        F.when(value.isNull() | F.is_variant_null(value), "null")
-        # Tested first because describing an array of bars would visit every one of them.
-        .when(F.try_variant_get(value, "$[0]", "variant").isNotNull() | kind.startswith("ARRAY"), "array")
-        .when(kind.startswith("OBJECT"), "object")
-        .when(kind.isin("STRING", "BOOLEAN"), F.lower(kind))
-        .otherwise("number")
-    )

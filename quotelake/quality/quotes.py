@@ -12,7 +12,7 @@ from quotelake.functions.times import day_of
 from quotelake.operators.joins import lookup
 from quotelake.operators.latest import latest_per_key
 from quotelake.operators.sequences import middle_values
-from quotelake.sources.scratch import staged
+from quotelake.scratch import staged
 
 
 def clean_quotes(quotes: DataFrame, history: DataFrame, watchlist: DataFrame, as_of: date) -> DataFrame:

@@ -8,10 +8,10 @@ from quotelake.operators.changes import capture_changes
 from quotelake.plans import ingest
 from quotelake.queries.dates import EXCHANGE_ZONE, SECOND_DELIVERY
 from quotelake.schemas import BAR_COLUMNS, CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION, QUOTE_COLUMNS, QUOTE_KEYS
+from quotelake.scratch import cached, staged
 from quotelake.sources import payloads
 from quotelake.sources.inputs import Inputs
 from quotelake.sources.lake import Lake
-from quotelake.sources.scratch import cached, staged
 
 
 def payload_triage(spark: SparkSession, data_dir: str) -> DataFrame:

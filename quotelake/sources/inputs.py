@@ -19,6 +19,9 @@ INPUT_SCHEMAS = {
     "trading_days": schemas.TRADING_DAYS,
 }
 
+# The inputs that hold a table's rows and its change feed.
+_UPSTREAMS = {"quotes": ("stored_quotes", "quote_changes"), "history": ("daily_bars", "bar_changes")}
+
 
 def empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, in a form that Spark can optimise away."""
@@ -76,5 +79,7 @@ class Inputs:
 
     def upstream(self, table: str) -> ExternalTable:
         """The ``quotes`` or ``history`` table together with its change feed."""
-        rows, feed = {"quotes": ("stored_quotes", "quote_changes"), "history": ("daily_bars", "bar_changes")}[table]
+        if table not in _UPSTREAMS:
+            raise ValueError(f"unknown table {table!r}; expected one of {sorted(_UPSTREAMS)}")
+        rows, feed = _UPSTREAMS[table]
         return ExternalTable(self.read(rows), self.stream(feed))

@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from quotelake.schemas import COMMIT_TIMESTAMP
+from quotelake.scratch import scratch_path
 from quotelake.sources.files import Folder
-from quotelake.sources.scratch import scratch_path
 from quotelake.sources.tables import Partitioning, Table
 
 LAYERS = ("source", "bronze", "silver", "gold", "quarantine")

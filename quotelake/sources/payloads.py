@@ -1,18 +1,16 @@
 """Stored answers of the quote API, turned into typed quotes and daily bars.
 
-A body is ``{"results": [{...}]}``, of which only the first result counts. A missing or mistyped field becomes null and
-never spoils its neighbours. All parsing is done by Spark's JSON reader, in one pass for a body that fits the schema.
+A missing or mistyped field becomes null and never spoils its neighbours. All parsing is done by Spark's JSON reader.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.times import UTC, epoch_day, parse_instant
+from quotelake.functions.variants import number_of, text_of
 from quotelake.operators.joins import lookup
-from quotelake.operators.layout import on_all_cores
 from quotelake.schemas import BAR_VALUES, QUOTE_COLUMNS
+from quotelake.sources.bodies import STRICT_JSON, with_first_result
 
 # The fields of a result and of a bar, as the API names them. Text is declared as variant because Spark reads a value
 # of any type into a string field, whereas a variant remembers what was sent.
@@ -31,14 +29,12 @@ ACCEPTED = "accepted"
 FETCH_ORDER = ("fetched_at", "response_id")
 BAR_ORDER = (*FETCH_ORDER, "bar_no")
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
-
 
 def triage(responses: DataFrame, watchlist: DataFrame, with_history: bool = True) -> DataFrame:
     """Add to each response its parsed ``result`` and an ``outcome``: ``accepted``, or the first reason to reject it.
 
     An accepted response gets the ``symbol`` that it answered under, and loses its ``body``, which is no longer needed.
-    Without history the bars are skipped rather than decoded, which is about three times faster.
+    Without history the bars are skipped rather than decoded, which is much faster.
     """
     quote = ", ".join(f"{name}: variant" for name in QUOTE_FIELDS)
 
@@ -54,7 +50,7 @@ def triage(responses: DataFrame, watchlist: DataFrame, with_history: bool = True
 
     parsed = with_first_result(responses, schema(_BAR), bar_by_bar)
     watched = watchlist.select(F.col("symbol").alias("ticker"), F.lit(True).alias("watched"))
-    symbol = _text(F.col("result.symbol"))
+    symbol = text_of(F.col("result.symbol"))
     outcome = (
         F.when(F.col("watched").isNull(), "not_watched")
         .when(F.col("fault").isNotNull(), F.col("fault"))
@@ -66,40 +62,6 @@ def triage(responses: DataFrame, watchlist: DataFrame, with_history: bool = True
     return judged.withColumns({"symbol": F.when(accepted, symbol), "body": F.when(~accepted, F.col("body"))})
 
 
-def with_first_result(responses: DataFrame, schema: str, reread: Callable[[Column], Column]) -> DataFrame:
-    """Add each body's first ``result``, read with ``schema``, and the ``fault`` that leaves a response without one.
-
-    Spark gives up on a whole array if one element is of the wrong kind. So where a body does not fit the schema, its
-    first result is cut out as text and handed to ``reread``.
-    """
-    # Spark stops at the end of the first JSON value. Only after a complete body does it reach the field behind it.
-    framed = F.when(F.col("http_status") == 200, F.concat(F.lit('{"values":['), "body", F.lit('],"complete":true}')))
-
-    def read(fields: str) -> Column:
-        return F.from_json(framed, f"{fields}complete boolean, misfit string", STRICT_JSON)
-
-    def holding(result: str) -> str:
-        return f"values array<struct<results: array<{result}>>>, "
-
-    def results_of(document: Column) -> Column:
-        return F.get(document["values"], 0)["results"]
-
-    document = F.col("_document")
-    fits = document["misfit"].isNull()
-    is_object = (F.array_size(document["values"]) == 1) & F.get(document["values"], 0).isNotNull()
-    is_valid = F.when(fits, document["complete"]).otherwise(read("")["complete"])
-    texts = results_of(read(holding("string")))
-    results = F.when(fits, F.array_size(results_of(document))).otherwise(F.array_size(texts))
-    fault = (
-        F.when(~F.col("http_status").eqNullSafe(200), "bad_status")
-        .when(~(is_object & is_valid).eqNullSafe(True), "bad_json")
-        .when(F.coalesce(results, F.lit(0)) == 0, "no_result")
-    )
-    result = F.when(fits, F.get(results_of(document), 0)).otherwise(reread(F.get(texts, 0)))
-    parsed = _evaluated_once(on_all_cores(responses), _document=read(holding(schema)))
-    return _evaluated_once(parsed, fault=fault, result=result).drop("_document")
-
-
 def without_redeliveries(triaged: DataFrame) -> DataFrame:
     """Each accepted response once. Done before the bars are flattened, this shuffles far fewer rows."""
     return triaged.where(_is_accepted()).dropDuplicates(["response_id"])
@@ -122,11 +84,11 @@ def records(triaged: DataFrame, with_history: bool = True) -> DataFrame:
     result = F.col("result")
     columns = [
         F.col("symbol"),
-        _text(result["shortName"]).alias("short_name"),
-        _text(result["currency"]).alias("currency"),
-        _number(result["regularMarketPrice"]).alias("price"),
-        _text(result["fiftyTwoWeekRange"]).alias("range_52w"),
-        parse_instant(_text(result["regularMarketTime"])).alias("quoted_at"),
+        text_of(result["shortName"]).alias("short_name"),
+        text_of(result["currency"]).alias("currency"),
+        number_of(result["regularMarketPrice"]).alias("price"),
+        text_of(result["fiftyTwoWeekRange"]).alias("range_52w"),
+        parse_instant(text_of(result["regularMarketTime"])).alias("quoted_at"),
     ]
     if with_history:
         columns.append(F.transform(result[HISTORY_FIELD], _bar_record).alias("history"))
@@ -147,11 +109,6 @@ def bars(triaged: DataFrame, zone: str = UTC) -> DataFrame:
     )
 
 
-def _evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """``withColumns`` through a generator, so that Spark does not copy the parsing into every later filter."""
-    return rows.select("*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))))
-
-
 def _is_accepted() -> Column:
     return F.col("outcome") == ACCEPTED
 
@@ -160,19 +117,11 @@ def _bar_values(bar: Column) -> list[Column]:
     return [bar[sent].alias(name) for sent, name in _BAR_NAMES.items()]
 
 
-def _text(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-
-def _number(value: Column) -> Column:
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
-
-
 def _bar_record(bar: Column) -> Column:
     return F.struct(F.coalesce(bar[_DATE_TEXT], bar["date"].cast("string")).alias("bar_epoch"), *_bar_values(bar))
 
 
 def _with_integer_date(bar: Column) -> Column:
-    text = _text(bar["date"])
-    seconds = F.coalesce(F.floor(_number(bar["date"])), F.regexp_extract(text, r"\A[0-9]+\z", 0).try_cast("long"))
+    text = text_of(bar["date"])
+    seconds = F.coalesce(F.floor(number_of(bar["date"])), F.regexp_extract(text, r"\A[0-9]+\z", 0).try_cast("long"))
     return bar.withField("date", seconds).withField(f"`{_DATE_TEXT}`", text)

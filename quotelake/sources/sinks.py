@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from quotelake.operators.edits import Edits
 from quotelake.operators.joins import lookup
-from quotelake.operators.merge import inserts, unseen
-from quotelake.sources.scratch import cached
+from quotelake.operators.merge import Replacements, inserts, unseen
+from quotelake.scratch import cached
 from quotelake.sources.tables import Table
 
 Merge = Callable[[DataFrame, DataFrame, Sequence[str]], Edits]
@@ -30,6 +30,21 @@ def insert_into(table: Table, source: DataFrame, keys: Sequence[str]) -> None:
     table.apply(inserts(source), partitions=())
 
 
+def replace_in(table: Table, source: DataFrame, keys: Sequence[str], version: str | None = None) -> None:
+    """Run ``replace_keys`` against the table and record its changes. ``source`` is read several times.
+
+    Only partitions in which a stored row is replaced are rewritten. New keys are appended, and if no source row acts,
+    as in a retried batch, nothing is written at all.
+    """
+    if not table.exists():
+        table.apply(inserts(source))
+        return
+    replacements = Replacements(table.stored(table.partitions_of(source)), source, keys, version=version)
+    rewritten = table.partitions_of(replacements.of_stored_keys())
+    if rewritten or not replacements.rows.isEmpty():
+        table.apply(replacements.applied_to(table.stored(rewritten)), rewritten)
+
+
 def append_unseen(table: Table, rows: DataFrame, identity: Sequence[str]) -> None:
     """Keep each row once, however often it is delivered. Rows that agree on ``identity`` are copies."""
     new = rows.dropDuplicates(list(identity))

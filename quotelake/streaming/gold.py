@@ -3,7 +3,7 @@
 from datetime import date
 
 from quotelake.analytics.averages import trailing_averages
-from quotelake.sources.scratch import staged
+from quotelake.scratch import staged
 from quotelake.sources.tables import Table
 from quotelake.streaming.replica import Replica, Upstream
 

@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 from quotelake.operators.changes import feed_order, is_type, project_changes
 from quotelake.operators.joins import has_key
 from quotelake.operators.latest import latest_per_key
-from quotelake.operators.merge import replace_keys
 from quotelake.schemas import APPLIED, CHANGE_TYPE, COMMIT_ORDER, COMMIT_TIMESTAMP, COMMIT_VERSION, DELETE, PREIMAGE
+from quotelake.scratch import cached
 from quotelake.sources.lake import Lake
-from quotelake.sources.scratch import cached
-from quotelake.sources.sinks import append_unseen
+from quotelake.sources.sinks import append_unseen, replace_in
 from quotelake.sources.tables import Table
 from quotelake.streaming.runner import drain
 
@@ -136,16 +135,13 @@ class Replica:
         return [upstream.generation(), self.conform.definition]
 
     def _merge(self, batch: DataFrame) -> None:
-        """Apply one batch of changes, rewriting only the partitions that it touches."""
+        """Apply one batch of changes."""
         keys = self.conform.source_keys
         applied = F.struct(F.struct(*feed_order(batch)), is_type(DELETE)).cast(_APPLIED_TYPE)
         # Keyless rows go through the reduction too, so that one pass over the batch tells whether there are any.
         relevant = batch.where(~is_type(PREIMAGE) | ~has_key(keys))
         stamped = relevant.withColumn(APPLIED, applied).drop(CHANGE_TYPE, *COMMIT_ORDER)
         with cached(latest_per_key(stamped, keys, [APPLIED])) as latest:
-            keyed = latest.where(has_key(keys))
             if not latest.where(~has_key(keys)).isEmpty():
                 append_unseen(self.quarantine, batch.where(~has_key(keys)), batch.columns)
-            if partitions := self.table.partitions_of(keyed):
-                stored, source = self.table.stored(partitions), self.conform.latest(keyed)
-                self.table.apply(replace_keys(stored, source, self.conform.keys, version=APPLIED), partitions)
+            replace_in(self.table, self.conform.latest(latest.where(has_key(keys))), self.conform.keys, version=APPLIED)

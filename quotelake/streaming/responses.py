@@ -9,10 +9,10 @@ from quotelake.functions.times import floor_minutes, seconds_between
 from quotelake.operators.edits import Edits
 from quotelake.operators.latest import latest_per_key
 from quotelake.operators.merge import diff
-from quotelake.plans.ingest import quarantine_rejected
+from quotelake.scratch import cached
 from quotelake.sources import payloads
+from quotelake.sources.bodies import has_failed
 from quotelake.sources.lake import Lake
-from quotelake.sources.scratch import cached
 from quotelake.sources.sinks import append_unseen, fold_new_rows, merge_into
 from quotelake.sources.tables import Table
 from quotelake.streaming.runner import drain
@@ -30,7 +30,7 @@ def keep_newest_quotes(lake: Lake, responses: DataFrame, watchlist: DataFrame) -
 
     def handle(batch: DataFrame) -> None:
         with cached(payloads.triage(batch, watchlist, with_history=False)) as triaged:
-            quarantine_rejected(lake, triaged)
+            append_unseen(lake.table("quarantine", "live_responses"), payloads.rejected(triaged), ["response_id"])
             newest = latest_per_key(payloads.quotes(triaged), ["symbol"], _BY_MARKET_TIME)
             merge_into(table, newest, ["symbol"], upsert_if_newer)
 
@@ -68,6 +68,6 @@ def track_outages(lake: Lake, responses: DataFrame, gap_minutes: int = 5) -> Tab
         append_unseen(failures, batch, ["response_id"])
         fold_new_rows(outages, failures, as_spans, join_spans)
 
-    failed = responses.where(~F.col("http_status").eqNullSafe(200)).drop("body")
+    failed = responses.where(has_failed()).drop("body")
     drain(failed, lake.progress("gold", "fetch_outages"), handle)
     return outages

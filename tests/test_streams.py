@@ -8,10 +8,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from quotelake.operators.changes import is_type
 from quotelake.plans import bronze, silver
 from quotelake.queries import layers_sql, streams_sql
 from quotelake.queries.dates import LAST_FEED_DAY
-from quotelake.schemas import BAR_CHANGES, COMMIT_VERSION
+from quotelake.schemas import BAR_CHANGES, COMMIT_VERSION, DELETE, INSERT, POSTIMAGE, PREIMAGE
 from quotelake.sources.inputs import INPUT_SCHEMAS, ExternalTable, Inputs, stream_files
 from quotelake.sources.lake import Lake
 from quotelake.streaming import archive, gold, responses, ticks
@@ -119,18 +120,28 @@ def test_the_archive_starts_at_a_version_and_has_a_folder_per_date(spark, lake,
     assert folders == {f"commit_date={row.commit_date}" for row in table.read().collect()}
 
 
-def test_changes_without_a_date_are_quarantined_once(spark, lake, odd_dir):
+def test_a_retried_batch_writes_no_version_and_quarantines_undated_changes_once(spark, lake, odd_dir):
     replica, upstream = bronze.replica(lake, "history"), Inputs(spark, odd_dir).upstream("history")
     replica.sync(upstream)
     replica.sync(upstream)
-    recorded = replica.table.changes().count()
+    version = replica.table.version()
     forget_last_batch(lake)
     replica.sync(upstream)
-    assert replica.table.changes().count() == recorded > 0
+    assert replica.table.version() == version
     undated = "SELECT DISTINCT * FROM bar_changes WHERE trade_date IS NULL"
     assert_matches_sql(replica.quarantine.read(), undated, odd_dir)
 
 
+def test_the_recorded_changes_lead_from_a_replicas_old_rows_to_its_new_ones(spark, lake, odd_dir):
+    upstream = Inputs(spark, odd_dir).upstream("history")
+    old = bronze.sync(lake, "history", upstream).read()
+    table = bronze.sync(lake, "history", upstream)
+    added = table.changes().where(is_type(INSERT, POSTIMAGE)).select(old.columns)
+    removed = table.changes().where(is_type(DELETE, PREIMAGE)).select(old.columns)
+    assert not added.isEmpty() and not removed.isEmpty()
+    assert_same(old.union(added).toArrow(), table.read().union(removed).toArrow())
+
+
 def test_a_failed_batch_is_raised_and_comes_again_but_a_finished_one_does_not(spark, tmp_path, odd_dir):
     stream, batches = stream_files(spark, f"{odd_dir}/bar_changes.parquet", BAR_CHANGES), []
     with pytest.raises(ZeroDivisionError):

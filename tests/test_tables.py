@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from quotelake.operators.merge import upsert
 from quotelake.schemas import BAR_KEYS, COMMIT_TIMESTAMP, INSERT, POSTIMAGE, PREIMAGE
+from quotelake.scratch import scratch_path
 from quotelake.sources.files import Folder
-from quotelake.sources.scratch import scratch_path
-from quotelake.sources.sinks import append_unseen, insert_into, merge_into
+from quotelake.sources.sinks import append_unseen, insert_into, merge_into, replace_in
 from tests.support import HISTORY, day, frame, tuples
 
 MAY, JUNE, JULY = day("2024-05-02"), day("2024-06-03"), day("2024-07-01")
@@ -43,6 +43,14 @@ def test_an_insert_only_merge_rewrites_no_file(spark, table):
     assert files < set(table.read().inputFiles())
 
 
+def test_replacing_rewrites_no_month_that_only_gains_keys(spark, table):
+    files = set(table.read().inputFiles())
+    replace_in(table, frame(spark, HISTORY, [("A", JUNE, 3.0), ("B", MAY, 4.0)]), BAR_KEYS)
+    assert tuples(table.read()) == [*ROWS[:2], ("A", JUNE, 3.0), ("B", MAY, 4.0)]
+    [replaced] = files - set(table.read().inputFiles())
+    assert "trade_month=2024-06-01" in replaced
+
+
 def test_copies_are_appended_once_even_with_nulls(spark, table):
     rows = frame(spark, HISTORY, [*ROWS, ("B", None, None), ("B", None, None)])
     for _delivery in range(2):
