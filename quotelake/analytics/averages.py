@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quotelake.analytics.closes import by_day, calendar_days, closes
 from quotelake.analytics.intraday import SYMBOL_DAY, around_ticks
 from quotelake.functions.prices import mean_price, millionths, percent_change
-from quotelake.operators.joins import lookup
+from quotelake.operators.joins import lookup, salted_lookup
 from quotelake.schemas import BAR_KEYS
 
 WINDOWS = (7, 30, 90)
@@ -33,7 +33,7 @@ def trailing_averages(history: DataFrame, as_of: date, windows: Sequence[int] =
 
 def price_variation(history: DataFrame, quotes: DataFrame, as_of: date, windows: Sequence[int] = WINDOWS) -> DataFrame:
     """For each quote of a symbol with history, its distance in percent from each rounded trailing average."""
-    joined = lookup(quotes, trailing_averages(history, as_of, windows), ["symbol"], "inner")
+    joined = salted_lookup(quotes, trailing_averages(history, as_of, windows), ["symbol"], "inner")
     return joined.select("symbol", F.col("price").alias("current_price"), *distances("price", windows))
 
 

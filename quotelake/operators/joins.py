@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotelake.operators.layout import PROBES_PER_SLICE, fits_broadcast, probe
+
 
 def has_key(keys: Sequence[str]) -> Column:
     """Whether no part of a row's key is null."""
@@ -28,6 +30,40 @@ def lookup(
     return rows.join(other, equal, how).drop(*theirs.values())
 
 
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    nulls_match: bool = False,
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """``lookup`` for raw rows, among which one row may have a flood of copies.
+
+    Adaptive execution overlooks those, since it goes by bytes and copies compress to almost nothing. So unless
+    ``table`` is small enough to be broadcast, hot keys are found by their rows and spread over several partitions,
+    each with its own copy of the key's match. That takes two scans of the keys of ``rows``, or of a cheaper frame
+    that is spread ``like`` them.
+    """
+    if fits_broadcast(table):
+        return lookup(rows, table, keys, how, nulls_match)
+    counts = probe((rows if like is None else like).select(*keys)).groupBy(*keys).count()
+    shares = counts.select(*keys, F.ceil(F.col("count") / PROBES_PER_SLICE).alias("_ways"))
+    # There are fewer hot keys than slices, whatever the size of the data.
+    found = shares.where(F.col("_ways") > 1).toArrow()
+    if not found.num_rows:
+        return lookup(rows, table, keys, how, nulls_match)
+
+    hot, ways = F.broadcast(rows.sparkSession.createDataFrame(found)), F.coalesce("_ways", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return lookup(side, hot, keys, nulls_match=True).withColumn("_salt", salt).drop("_ways")
+
+    spread = salted(rows, F.spark_partition_id() % ways)
+    repeated = salted(table, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return lookup(spread, repeated, [*keys, "_salt"], how, nulls_match).drop("_salt")
+
+
 def as_of(probes: DataFrame, series: DataFrame, keys: Sequence[str], on: str, strict: bool = False) -> DataFrame:
     """Give each row of ``probes`` the other columns of its key's latest ``series`` row at or before ``on``.
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.columns import ColumnOrName
-from quotelake.operators.joins import lookup
+from quotelake.operators.joins import salted_lookup
 from quotelake.operators.layout import shuffle_width
 from quotelake.scratch import staged
 
@@ -35,8 +35,9 @@ def split_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrN
 
     Only the keys are shuffled to find those that repeat, so a table with few repeats is hardly moved.
     """
-    repeated = staged(rows.groupBy(*keys).count().where(F.col("count") > 1).select(*keys), "repeated-keys")
-    single, contested = (lookup(rows, repeated, keys, how, nulls_match=True) for how in ("left_anti", "left_semi"))
+    repeated = staged(rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1), "repeated-keys")
+    marked = salted_lookup(rows, repeated, keys, nulls_match=True)
+    single, contested = marked.where(F.col("_rows").isNull()).drop("_rows"), marked.where(F.col("_rows").isNotNull())
     counted = staged(contested.groupBy(*rows.columns).agg(F.count("*").alias("_copies")), "repeated-rows")
     latest = latest_per_key(counted.drop("_copies"), keys, order)
     surplus = counted.union(latest.withColumn("_copies", F.lit(-1))).groupBy(*rows.columns)

@@ -1,6 +1,11 @@
 """How widely work is spread."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+PROBES_PER_SLICE = 32
+_SLICES_PER_TASK = 4
+_TASKS_PER_LOT = 64
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -9,12 +14,39 @@ def shuffle_width(rows: DataFrame) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def probe(rows: DataFrame, slices: int | None = None) -> DataFrame:
+    """Random rows that show where the data is dense, as a range partitioner draws them. They never reach a result.
+
+    ``PROBES_PER_SLICE`` of them stand for one of ``slices`` equal parts, so their number does not grow with the data.
+    """
+    wanted = PROBES_PER_SLICE * (slices or _SLICES_PER_TASK * shuffle_width(rows))
+    return rows.sample(min(1.0, wanted / max(rows.count(), 1)), seed=0)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out rows that are costly to process if their files are too small to be split among the cores.
 
     A large input is returned as it is, so this never shuffles more than a few megabytes per core.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
-        return rows
-    return rows.repartition(cores)
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
+def sized_for_files(rows: DataFrame, *folders: str) -> DataFrame:
+    """Shuffle rows so that their files, in folders by these columns, come out near Spark's advisory partition size."""
+    if not folders:
+        return rows.hint("rebalance")
+    # Tasks send a folder's rows in separate lots, so that no folder's rows all meet in one shuffle partition.
+    lot = F.floor(F.spark_partition_id() / _TASKS_PER_LOT)
+    return rows.withColumn("_lot", lot).hint("rebalance", *folders, "_lot").drop("_lot")
+
+
+def sorted_by(rows: DataFrame, *columns: str) -> DataFrame:
+    """``orderBy`` that can spread a hot value over many tasks: it ranks equal rows by the task they came from."""
+    return rows.withColumn("_task", F.spark_partition_id()).orderBy(*columns, "_task").drop("_task")

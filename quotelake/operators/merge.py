@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.columns import ColumnOrName
 from quotelake.operators.edits import Edits
-from quotelake.operators.joins import has_key, lookup
+from quotelake.operators.joins import has_key, salted_lookup
 from quotelake.operators.latest import latest_per_key
 from quotelake.scratch import staged
 
@@ -35,7 +35,8 @@ def merge(
     incoming = source.where(F.lit(delete) | F.lit(update)).select(
         *keys, F.lit(True).alias("_matched"), F.when(F.lit(delete), None).otherwise(row).alias("_new")
     )
-    stored = Edits.of(lookup(target, incoming, keys), row, F.when(F.col("_matched"), F.col("_new")).otherwise(row))
+    after = F.when(F.col("_matched"), F.col("_new")).otherwise(row)
+    stored = Edits.of(salted_lookup(target, incoming, keys), row, after)
     return stored + inserts(unseen(source.where(F.lit(insert)), target, keys).select(*target.columns))
 
 
@@ -99,7 +100,7 @@ class Replacements:
         row, stored, new = F.struct(*target.columns), F.col("_stored"), F.col("_new")
         after = F.when(stored.isNull(), row).when(stored == 1, new)
         added = Edits.of(self.rows.where((stored != 1) & new.isNotNull()), None, new)
-        return Edits.of(lookup(target, self.of_stored_keys(), self._keys), row, after) + added
+        return Edits.of(salted_lookup(target, self.of_stored_keys(), self._keys), row, after) + added
 
 
 def update_where(target: DataFrame, condition: Column, assignments: Mapping[str, object]) -> Edits:
@@ -117,7 +118,7 @@ def keep_listed(target: DataFrame, listed: DataFrame, keys: Sequence[str]) -> Ed
     """Delete the rows whose key does not occur in ``listed``."""
     row = F.struct(*target.columns)
     flags = listed.select(*keys).distinct().withColumn("_listed", F.lit(True))
-    return Edits.of(lookup(target, flags, keys), row, F.when(F.col("_listed"), row))
+    return Edits.of(salted_lookup(target, flags, keys), row, F.when(F.col("_listed"), row))
 
 
 def keep_latest(target: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> Edits:
@@ -129,7 +130,7 @@ def keep_latest(target: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
     row = F.struct(*target.columns)
     newest = latest_per_key(target, keys, order, _stored=F.count("*"))
     survivors = staged(newest.where(F.col("_stored") > 1), "survivors")
-    marked = lookup(target, survivors.select(*keys, "_stored"), keys, nulls_match=True)
+    marked = salted_lookup(target, survivors.select(*keys, "_stored"), keys, nulls_match=True)
     return Edits.of(marked, row, F.when(F.col("_stored").isNull(), row)) + inserts(survivors.drop("_stored"))
 
 

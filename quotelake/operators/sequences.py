@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.columns import ColumnOrName, as_column
 from quotelake.operators.joins import lookup
-from quotelake.operators.layout import shuffle_width
+from quotelake.operators.layout import PROBES_PER_SLICE, probe
 
 _SLICE = "_slice"
 _IS_CUT = "_is_cut"
-_SLICES_PER_TASK = 4
-_PROBES_PER_SLICE = 32
 
 
 @dataclass(frozen=True)
@@ -79,7 +77,7 @@ class KeyOrder:
         self._keys = list(keys)
         self._order = list(order)
         # About one cut per slice, whatever the size of the data. Fixing them here keeps retried tasks consistent.
-        cuts = self._find_cuts(rows, slices or _SLICES_PER_TASK * shuffle_width(rows)).toArrow()
+        cuts = self._find_cuts(rows, slices).toArrow()
         if any(cuts["_coincide"].to_pylist()):
             rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
         else:
@@ -112,14 +110,13 @@ class KeyOrder:
         answers = {name: look.combine(F.col(name), F.col(f"_far{name}")) for name, look in looks.items()}
         return both.withColumns(answers).drop(*[f"_far{name}" for name in looks])
 
-    def _find_cuts(self, rows: DataFrame, slices: int) -> DataFrame:
-        """Probe the rows at random, as a range partitioner does, and cut a key after every so many probes."""
-        share = min(1.0, slices * _PROBES_PER_SLICE / max(rows.count(), 1))
-        probes = rows.sample(share, seed=0).select(*self._keys, F.struct(*self._order).alias("_position"))
+    def _find_cuts(self, rows: DataFrame, slices: int | None) -> DataFrame:
+        """Cut a key after every slice's worth of probes."""
+        probes = probe(rows, slices).select(*self._keys, F.struct(*self._order).alias("_position"))
         ranked = probes.withColumn("_rank", F.row_number().over(Window.partitionBy(*self._keys).orderBy("_position")))
         cuts = F.sort_array(F.collect_set("_position"))
         return (
-            ranked.where(F.col("_rank") % _PROBES_PER_SLICE == 0)
+            ranked.where(F.col("_rank") % PROBES_PER_SLICE == 0)
             .groupBy(*self._keys)
             .agg(cuts.alias("_cuts"), (F.size(cuts) < F.count("*")).alias("_coincide"))
         )

@@ -9,7 +9,7 @@ from quotelake.analytics.intraday import SYMBOL_DAY, TICK_COLUMNS, around_ticks,
 from quotelake.functions.prices import is_positive
 from quotelake.functions.text import empty_as_null, normal_code, single_spaced
 from quotelake.functions.times import day_of
-from quotelake.operators.joins import lookup
+from quotelake.operators.joins import lookup, salted_lookup
 from quotelake.operators.latest import latest_per_key
 from quotelake.operators.sequences import middle_values
 from quotelake.scratch import staged
@@ -68,7 +68,7 @@ def outliers(changes: DataFrame, factor: float = 2, least_ticks: int = 3) -> Dat
     # Only a day whose extremes are that far apart can hold one, so most days are never ranked.
     spans = rows.groupBy(*SYMBOL_DAY).agg((F.max("price") > F.min("price") * factor).alias("is_wide"))
     wide_days = staged(spans.where("is_wide"), "wide-days")
-    suspects = staged(lookup(rows, wide_days, SYMBOL_DAY, "left_semi").distinct(), "suspects")
+    suspects = staged(salted_lookup(rows, wide_days, SYMBOL_DAY, "left_semi").distinct(), "suspects")
     middles = middle_values(suspects, SYMBOL_DAY, "price").where(F.col("members") >= least_ticks)
     price, median = F.col("price"), F.col("lower_median")
     return (

@@ -6,6 +6,7 @@ from importlib.resources import files
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.operators.layout import sorted_by
 from quotelake.plans import bronze, gold, ingest, silver
 from quotelake.plans.refresh import refresh
 from quotelake.queries.dates import EXCHANGE_ZONE, LAST_FETCH_DAY, LAST_STORED_DAY
@@ -155,7 +156,7 @@ def refresh_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def _published(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     readers = {"quotes": silver_quotes, "history": silver_history}
     table = gold.publish(Lake.scratch(spark), name, LAST_STORED_DAY, lambda source: readers[source](spark, data_dir))
-    return table.read().orderBy("symbol")
+    return sorted_by(table.read(), "symbol")
 
 
 def _example(name: str) -> str:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.analytics import averages, intraday, lineage, risk, series
+from quotelake.operators.layout import sorted_by
 from quotelake.queries.dates import LAST_STORED_DAY
 from quotelake.queries.layers import silver_history, silver_quotes
 from quotelake.sources.inputs import Inputs
@@ -17,7 +18,7 @@ def trailing_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_variation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold variation as a query, without publishing it."""
     history, quotes = silver_history(spark, data_dir), silver_quotes(spark, data_dir)
-    return averages.price_variation(history, quotes, LAST_STORED_DAY).orderBy("symbol")
+    return sorted_by(averages.price_variation(history, quotes, LAST_STORED_DAY), "symbol")
 
 
 def trailing_averages_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

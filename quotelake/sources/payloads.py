@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.times import UTC, epoch_day, parse_instant
 from quotelake.functions.variants import number_of, text_of
-from quotelake.operators.joins import lookup
+from quotelake.operators.joins import salted_lookup
 from quotelake.schemas import BAR_VALUES, QUOTE_COLUMNS
 from quotelake.sources.bodies import STRICT_JSON, with_first_result
 
@@ -57,7 +57,8 @@ def triage(responses: DataFrame, watchlist: DataFrame, with_history: bool = True
         .when(symbol.isNull(), "no_symbol")
         .otherwise(ACCEPTED)
     )
-    judged = lookup(parsed, watched, ["ticker"]).select(*responses.columns, outcome.alias("outcome"), "result")
+    joined = salted_lookup(parsed, watched, ["ticker"], like=responses)
+    judged = joined.select(*responses.columns, outcome.alias("outcome"), "result")
     accepted = _is_accepted()
     return judged.withColumns({"symbol": F.when(accepted, symbol), "body": F.when(~accepted, F.col("body"))})
 

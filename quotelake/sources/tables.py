@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotelake.operators.edits import Edits
+from quotelake.operators.layout import sized_for_files, sorted_by
 from quotelake.schemas import APPLIED, CHANGE_METADATA, CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION
 from quotelake.sources.files import Folder
 from quotelake.sources.inputs import empty, stream_files
@@ -211,8 +212,7 @@ class Table:
             rows = content.rows_and_changes().withColumns(commit)
         by_date = {self.partitioning.name: self.partitioning.value()} if self.partitioning else {}
         rows = rows.withColumns({"_section": F.when(is_change, "changes").otherwise("rows"), **by_date})
-        # Rebalancing joins small partitions and splits large ones, so files come out near Spark's advisory size.
-        sized = rows.orderBy("_section", *by_date, *sort_by) if sort_by else rows.hint("rebalance", *by_date)
+        sized = sorted_by(rows, "_section", *by_date, *sort_by) if sort_by else sized_for_files(rows, *by_date)
         # Changes are read by version and not by date, so they share one folder.
         placed = sized.withColumns({name: F.when(~is_change, F.col(name)) for name in by_date})
         placed.write.partitionBy("_section", *by_date).parquet(f"{self.path}/data/{version.write}")

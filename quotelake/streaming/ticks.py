@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.analytics.averages import prior_averages
-from quotelake.analytics.intraday import TICK_COLUMNS, tick_rows
+from quotelake.analytics.intraday import SYMBOL_DAY, TICK_COLUMNS, tick_rows
 from quotelake.functions.prices import is_finite, percent_change
 from quotelake.functions.times import floor_minutes
 from quotelake.operators.changes import is_type
-from quotelake.operators.joins import lookup
+from quotelake.operators.joins import lookup, salted_lookup
 from quotelake.operators.latest import earliest_per_key
 from quotelake.schemas import CHANGE_ID, CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION, POSTIMAGE, PREIMAGE
 from quotelake.sources.lake import Lake
@@ -86,12 +86,12 @@ def raise_alerts(lake: Lake, changes: DataFrame, history: DataFrame, threshold_p
     alerts = lake.table("gold", "variation_alerts")
 
     def first_alerts(candidates: DataFrame) -> DataFrame:
-        return earliest_per_key(candidates, ["symbol", "quote_date", "direction"], ["quoted_at", "price"])
+        return earliest_per_key(candidates, [*SYMBOL_DAY, "direction"], ["quoted_at", "price"])
 
     def handle(ticks: DataFrame) -> None:
         averages = prior_averages(history, ticks, windows=(30,)).where(F.col("avg_30d") > 0)
         pct = percent_change("price", "avg_30d")
-        strays = lookup(ticks, averages, ["symbol", "quote_date"], "inner").withColumn("pct", pct)
+        strays = salted_lookup(ticks, averages, SYMBOL_DAY, "inner").withColumn("pct", pct)
         direction = F.when(F.col("pct") > 0, "above").otherwise("below").alias("direction")
         candidates = strays.where(F.abs("pct") >= threshold_pct).select(
             "symbol", "quote_date", direction, "quoted_at", "price", "avg_30d", "pct"

@@ -152,14 +152,15 @@ INEXACT = [
 @pytest.fixture(scope="module")
 def results(request, spark):
     """The results that the selected tests need. On small tables a query is mostly planning, so several run at once."""
-    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
-    folders = {case["tables"]: request.getfixturevalue(case["tables"]) for case in cases}
+    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    cases = dict.fromkeys((params["query"], params["tables"]) for params in selected)
+    folders = {tables: request.getfixturevalue(tables) for _query, tables in cases}
 
     def run(query, tables):
         return query(spark, folders[tables]).toArrow()
 
     pool = ThreadPoolExecutor(6)
-    yield {(case["query"], case["tables"]): pool.submit(run, **case) for case in cases}
+    yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
@@ -177,5 +178,12 @@ def test_inexact_query_gives_nothing_for_nothing(results, query, tables):
     assert results[query, tables].result().num_rows == 0
 
 
+@pytest.mark.parametrize("query", [layers.gold_trailing_averages, layers.gold_price_variation])
+@pytest.mark.parametrize("tables", ["odd_dir"])
+def test_gold_comes_sorted_by_symbol(results, query, tables):
+    symbols = results[query, tables].result()["symbol"].to_pylist()
+    assert symbols == sorted(symbols)
+
+
 def test_every_query_is_covered():
     assert set(catalog().values()) == {*EXPECTED, *INEXACT}

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotelake.operators import merge
-from quotelake.operators.joins import lookup
+from quotelake.operators.joins import lookup, salted_lookup
+from quotelake.operators.layout import sorted_by
 from quotelake.queries import feeds, ingestion, market, prices, quality
-from tests.support import final_plan, settings
+from tests.support import final_plan, frame, settings, tuples
 
 # Makes small tables behave like large ones: nothing fits a broadcast, and a few kilobytes are a hot partition.
 AS_IF_LARGE = {
@@ -17,6 +18,12 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8KB",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8KB",
 }
+# Shows a shuffle's partitions as they are: Spark neither joins small ones nor, at these sizes, splits large ones.
+NO_BROADCAST = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 @pytest.fixture
@@ -25,17 +32,43 @@ def hot_rows(spark):
     return spark.range(0, 60_000, 1, 8).select(key.alias("key"), F.xxhash64("id").alias("value"))
 
 
+@pytest.fixture
+def copies(spark):
+    """A third of the rows are copies of one row, and a sixth copies of a row with a null key."""
+    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 6 != 1, F.col("id") % 1000)
+    return spark.range(0, 30_000, 1, 16).select(key.alias("key"), key.alias("value"))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_splits_a_hot_key_even_against_an_aggregate(spark, hot_rows, how):
     with settings(spark, AS_IF_LARGE):
         assert "skew=true" in final_plan(lookup(hot_rows, hot_rows.groupBy("key").count(), ["key"], how))
 
 
+@pytest.mark.parametrize("nulls_match", [False, True])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_result(spark, copies, how, nulls_match):
+    table = frame(spark, "key bigint, label int", [(0, 1), (0, 2), (None, 3), (5, 4), (-1, 5)])
+    expected = tuples(lookup(copies, table, ["key"], how, nulls_match))
+    with settings(spark, NO_BROADCAST):
+        assert tuples(salted_lookup(copies, table, ["key"], how, nulls_match)) == expected
+
+
 @pytest.mark.parametrize("operation", [merge.upsert, merge.replace_keys, merge.keep_listed])
-def test_a_merge_splits_a_hot_stored_key(spark, hot_rows, operation):
-    source = hot_rows.groupBy("key").agg(F.max("value").alias("value"))
-    with settings(spark, AS_IF_LARGE):
-        assert "skew=true" in final_plan(operation(hot_rows, source, ["key"]).rows_and_changes())
+@pytest.mark.parametrize("stored", ["hot_rows", "copies"])
+def test_a_merge_spreads_a_hot_stored_key(request, spark, stored, operation):
+    target = request.getfixturevalue(stored)
+    source = target.groupBy("key").agg(F.max("value").alias("value"))
+    with settings(spark, NO_BROADCAST):
+        tasks = operation(target, source, ["key"]).pairs.select(F.spark_partition_id().alias("task")).toPandas()
+    assert tasks.value_counts().max() < len(tasks) / 8
+
+
+def test_a_sort_spreads_a_hot_value(spark, hot_rows):
+    with settings(spark, NO_BROADCAST):
+        placed = sorted_by(hot_rows.select("key"), "key").withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(placed) == 60_000 and placed.key.is_monotonic_increasing
+    assert placed.task[placed.key == 0].nunique() > 1
 
 
 def test_all_averages_come_from_one_narrow_scan(spark, sample_dir):

@@ -96,6 +96,12 @@ def test_many_tasks_leave_few_files(spark, lake):
     assert len(table.read().inputFiles()) == 1
 
 
+def test_a_table_can_be_stored_in_order(spark, lake):
+    table = lake.table("gold", "numbers")
+    table.replace(spark.range(0, 1000, 1, 4).select(F.xxhash64("id").alias("number")), sort_by=["number"])
+    assert table.read().toPandas().number.is_monotonic_increasing
+
+
 def test_rows_of_another_shape_are_refused(table):
     with pytest.raises(ValueError, match="does not match"):
         table.append(table.read().drop("price"))
