@@ -10,6 +10,7 @@ from quotelake.analytics.closes import by_day, calendar_days, closes
 from quotelake.analytics.intraday import SYMBOL_DAY, around_ticks
 from quotelake.functions.prices import mean_price, millionths, percent_change
 from quotelake.operators.joins import lookup, salted_lookup
+from quotelake.operators.layout import grouped_widely
 from quotelake.schemas import BAR_KEYS
 
 WINDOWS = (7, 30, 90)
@@ -102,4 +103,4 @@ def _with_averages(days: DataFrame, windows: Sequence[int], through: int = 0) ->
         for column in ("total", "prices")
     }
     means = {f"avg_{length}d": mean_price(F.col(f"total_{length}"), F.col(f"prices_{length}")) for length in windows}
-    return days.withColumns(sums).withColumns(means).drop(*sums)
+    return grouped_widely(days, "symbol").withColumns(sums).withColumns(means).drop(*sums)

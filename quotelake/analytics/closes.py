@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotelake.functions.prices import is_positive
+from quotelake.operators.layout import grouped_widely
 
 # Unadjusted splits and misscaled prices give huge returns; clipping keeps them from dominating a statistic.
 RETURN_LIMIT = 0.2
@@ -25,9 +26,14 @@ def closes(history: DataFrame) -> DataFrame:
     return usable.groupBy("symbol", "trade_date").agg(F.max("price").alias("price"))
 
 
+def close_series(history: DataFrame) -> DataFrame:
+    """``closes``, with each symbol's brought together for windows."""
+    return grouped_widely(closes(history), "symbol")
+
+
 def closes_with_returns(history: DataFrame) -> DataFrame:
     """``closes`` with the ``daily_return`` on the previous close, however old; null on a symbol's first."""
-    return closes(history).withColumn("daily_return", F.col("price") / F.lag("price").over(by_day()) - 1)
+    return close_series(history).withColumn("daily_return", F.col("price") / F.lag("price").over(by_day()) - 1)
 
 
 def clipped_returns(history: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.analytics.closes import by_day, calendar_days, clipped_returns, closes, closes_with_returns
+from quotelake.analytics.closes import by_day, calendar_days, clipped_returns, close_series, closes_with_returns
 from quotelake.functions.columns import varies
 
 # Two falls this close in depth count as equally deep.
@@ -27,7 +27,7 @@ def max_drawdown(history: DataFrame) -> DataFrame:
     is_deepest = (F.col("least") < 1) & (F.col("ratio") - F.col("least") <= _SAME_DEPTH)
     trough = F.first(F.when(is_deepest, F.struct("trade_date", "peak", "ratio")), ignorenulls=True)
     days = (
-        closes(history)
+        close_series(history)
         .withColumn("peak", F.max("price").over(by_day().rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("ratio", F.col("price") / F.col("peak"))
         .withColumn("least", F.min("ratio").over(whole))

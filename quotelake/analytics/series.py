@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.analytics.averages import WINDOWS
-from quotelake.analytics.closes import by_day, closes
+from quotelake.analytics.closes import by_day, close_series, closes
 from quotelake.functions.columns import quotient
 from quotelake.functions.prices import all_positive, is_positive
 from quotelake.operators.latest import latest_per_key
@@ -34,7 +34,7 @@ def on_trading_days(spans: DataFrame, trading_days: DataFrame, first: Column, la
 def forward_fill(history: DataFrame, trading_days: DataFrame) -> DataFrame:
     """A price for every trading day between a symbol's first and last close, carrying the latest close forward."""
     stands_until = F.coalesce(F.date_sub(F.lead("trade_date").over(by_day()), 1), "trade_date")
-    spans = closes(history).withColumn("until", stands_until).withColumnRenamed("trade_date", "price_date")
+    spans = close_series(history).withColumn("until", stands_until).withColumnRenamed("trade_date", "price_date")
     return on_trading_days(spans, trading_days, F.col("price_date"), F.col("until")).select(
         "symbol", "trade_date", "price", "price_date", (F.col("price_date") != F.col("trade_date")).alias("is_filled")
     )
@@ -97,7 +97,7 @@ def exponential_averages(history: DataFrame, spans: Sequence[int] = WINDOWS) ->
     if min(spans) < 2:
         raise ValueError("a span must be at least 2")
     step = F.row_number().over(by_day()) - 1
-    steps = closes(history).withColumn("step", step)
+    steps = close_series(history).withColumn("step", step)
     steps = steps.withColumns({"block": quotient(F.col("step"), _EMA_BLOCK), "offset": F.col("step") % _EMA_BLOCK})
     decays = {f"ema_{span}": 1 - 2 / (span + 1) for span in spans}
 

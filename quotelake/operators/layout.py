@@ -11,7 +11,16 @@ _TASKS_PER_LOT = 64
 def shuffle_width(rows: DataFrame) -> int:
     """The number of tasks that a shuffle should be able to keep busy."""
     spark = rows.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(int(adaptive or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def grouped_widely(rows: DataFrame, *keys: str) -> DataFrame:
+    """The shuffle that a window or grouped function on ``keys`` needs anyway, kept at full width.
+
+    Adaptive execution would join partitions by their bytes, leaving few tasks for work that is heavy per row.
+    """
+    return rows.repartition(shuffle_width(rows), *keys)
 
 
 def probe(rows: DataFrame, slices: int | None = None) -> DataFrame:

@@ -85,7 +85,8 @@ class Replacements:
         self._keys = list(keys)
         held = target.groupBy(*keys).agg(F.count("*").alias("_stored"), F.max(version or F.lit(0)).alias("_version"))
         # The semi join changes no result. If the source is small, Spark moves it below the count and shuffles little.
-        acting = source.where(has_key(keys)).join(held.join(source, self._keys, "left_semi"), self._keys, "left")
+        held = held.join(source, self._keys, "left_semi")
+        acting = source.where(has_key(keys)).join(held.hint("merge"), self._keys, "left")
         if version:
             acting = acting.where(F.col("_version").isNull() | (F.col(version) > F.col("_version")))
         stored, new = F.coalesce("_stored", F.lit(0)), F.when(F.lit(delete), None).otherwise(F.struct(*target.columns))
@@ -148,4 +149,6 @@ def inserts(rows: DataFrame) -> Edits:
 
 def unseen(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The source rows whose key the target lacks."""
-    return source.join(target.select(*keys).distinct(), list(keys), "left_anti").select(*source.columns)
+    # Stored keys compress so well that Spark would take millions of them for small enough to broadcast.
+    stored = target.select(*keys).distinct().hint("merge")
+    return source.join(stored, list(keys), "left_anti").select(*source.columns)

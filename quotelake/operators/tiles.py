@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from quotelake.operators.joins import lookup
+from quotelake.operators.layout import grouped_widely
 from quotelake.scratch import staged
 
 BLOCK_SIZE = 1024
@@ -109,14 +110,15 @@ def _tiles(vectors: DataFrame, group: Sequence[str], block_size: int) -> Grouped
     # Few groups need more than one block, so the vectors can usually be told theirs without being shuffled.
     large = staged(vectors.groupBy(*group).count().where(F.col("count") > block_size), "large-groups")
     blocks = F.coalesce(F.ceil(F.col("count") / block_size), F.lit(1))
-    return (
+    tile = [*group, "low_block", "high_block"]
+    placed = (
         lookup(vectors, large, group)
         .withColumn("block", F.pmod(F.xxhash64("symbol"), blocks))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
-        .select(*group, "low_block", "high_block", "block", "symbol", "days", "returns")
-        .groupBy(*group, "low_block", "high_block")
+        .select(*tile, "block", "symbol", "days", "returns")
     )
+    return grouped_widely(placed, *tile).groupBy(*tile)
 
 
 def _qualifying(tile: pa.Table, scorer: Scorer) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

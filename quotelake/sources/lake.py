@@ -35,7 +35,7 @@ PARTITIONING = {
 
 @dataclass(frozen=True)
 class Lake:
-    """The tables of every layer, and the saved progress of the streams that feed them."""
+    """The tables of every layer."""
 
     spark: SparkSession
     root: str
@@ -49,10 +49,6 @@ class Lake:
         """A table, whether or not it exists yet."""
         return Table(self.spark, f"{self.root}/{_checked(layer, name)}", PARTITIONING.get(name))
 
-    def progress(self, layer: str, name: str) -> str:
-        """Where the stream that feeds a table saves its progress."""
-        return f"{self.root}/progress/{_checked(layer, name)}"
-
     def tables(self) -> dict[tuple[str, str], Table]:
         """The existing tables by layer and name."""
         root = Folder(self.spark, self.root)

@@ -49,7 +49,7 @@ def append_unseen(table: Table, rows: DataFrame, identity: Sequence[str]) -> Non
     """Keep each row once, however often it is delivered. Rows that agree on ``identity`` are copies."""
     new = rows.dropDuplicates(list(identity))
     if table.exists():
-        seen = table.read(table.partitions_of(rows)).select(*identity)
+        seen = table.read(table.partitions_of(rows)).select(*identity).hint("merge")
         new = lookup(new, seen, identity, "left_anti", nulls_match=True)
     table.append(new)
 

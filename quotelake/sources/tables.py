@@ -6,6 +6,7 @@ names the folders that now make up the table::
     <table>/data/_write=<id>/_section=rows/[<partition>=<date>/]*.parquet
     <table>/changes/<version>-<id>/*.parquet    the change feed, which the next layer streams
     <table>/versions/<version>.json             the newest note is the table
+    <table>/progress/                           what the stream that feeds the table has consumed
 
 A table has one writer at a time. Nothing is ever deleted; ``unused_folders`` lists what may be.
 """
@@ -59,6 +60,9 @@ class Version:
     number: int = -1
     generation: str = ""
     """Differs after each full replacement, from which the change feed gives no way across."""
+    last_drop: int = -1
+    last_rewrite: int = -1
+    """The number of the last version that did more than append."""
     committed_at: str = ""
     write: str = ""
     schema: dict | None = None
@@ -68,6 +72,10 @@ class Version:
     origin: dict = field(default_factory=dict)
     """What the writing job wants to remember about the inputs behind these rows."""
 
+    def emptied(self) -> Version:
+        """This version without its rows and without all that is known about them."""
+        return replace(self, generation="", write="", schema=None, folders=[], origin={})
+
 
 class Table:
     """One stored table. A DataFrame read from it keeps showing the version that was current at that time."""
@@ -91,6 +99,10 @@ class Table:
         """An id that lasts from one full replacement to the next."""
         return self._current().generation
 
+    def progress(self) -> str:
+        """Where the stream that feeds the table saves its progress. After a drop it starts anew elsewhere."""
+        return f"{self.path}/progress/since-{self.version().last_drop + 1}"
+
     def read(self, partitions: Partitions = None) -> DataFrame:
         """The rows of the table, or of some partitions."""
         return _live(self.stored(partitions))
@@ -111,6 +123,8 @@ class Table:
         Of the old rows, only those that share a partition with new ones are given.
         """
         version = self._current()
+        if 0 < first_new_version <= version.last_rewrite:
+            raise RuntimeError(f"{self.path} was rewritten; drop the tables that are built up from it and run again")
         new = [folder for folder in version.folders if folder["version"] >= first_new_version]
         touched = {folder["partition"] for folder in new}
         old = [f for f in version.folders if f["version"] < first_new_version and f["partition"] in touched]
@@ -135,9 +149,7 @@ class Table:
 
     def replace(self, rows: DataFrame, origin: dict | None = None, sort_by: Collection[str] = ()) -> None:
         """Create the table or replace all of it. No changes are recorded: its replicas see a new generation."""
-        last = self.version()
-        fresh = Version(number=last.number, committed_at=last.committed_at)
-        self._write(fresh, rows, rows.schema, None, origin, sort_by)
+        self._write(self.version().emptied(), rows, rows.schema, None, origin, sort_by)
 
     def rewrite(self, rows: DataFrame, partitions: Partitions = None, origin: dict | None = None) -> None:
         """Put ``rows`` in place of some partitions, without recording changes. Other files are not touched."""
@@ -154,7 +166,8 @@ class Table:
     def drop(self) -> None:
         """Mark the table as gone. Its files stay."""
         last = self._current()
-        self._publish(Version(number=last.number + 1, committed_at=last.committed_at))
+        number = last.number + 1
+        self._publish(replace(last.emptied(), number=number, last_drop=number, last_rewrite=number))
 
     def unused_folders(self) -> list[str]:
         """The data folders of superseded and failed writes, for a retention job to remove while no job is running."""
@@ -191,6 +204,8 @@ class Table:
         version = Version(
             number=last.number + 1,
             generation=last.generation or uuid.uuid4().hex,
+            last_drop=last.last_drop,
+            last_rewrite=last.number + 1 if replacing is None or replacing else last.last_rewrite,
             committed_at=max(last.committed_at, f"{datetime.now(timezone.utc):%Y-%m-%d %H:%M:%S.%f}"),
             write=f"_write=w{uuid.uuid4().hex}",
             schema=schema.jsonValue(),

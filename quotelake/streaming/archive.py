@@ -13,7 +13,7 @@ from quotelake.streaming.runner import drain
 
 def archive_changes(lake: Lake, name: str, changes: DataFrame, starting_version: int = 0) -> Table:
     """Add each change of ``quotes`` or ``history`` from a version on, once, to an archive kept by commit date."""
-    archive, progress = lake.table("bronze", f"{name}_archive"), lake.progress("bronze", f"{name}_archive")
+    archive = lake.table("bronze", f"{name}_archive")
     dated = changes.where(F.col(COMMIT_VERSION) >= starting_version).withColumn("commit_date", day_of(COMMIT_TIMESTAMP))
-    drain(dated, progress, lambda batch: append_unseen(archive, batch, [CHANGE_ID]))
+    drain(dated, archive.progress(), lambda batch: append_unseen(archive, batch, [CHANGE_ID]))
     return archive

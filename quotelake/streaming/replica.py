@@ -89,14 +89,13 @@ class Replica:
 
     table: Table
     conform: Conform
-    progress: str
     quarantine: Table
 
     @classmethod
     def in_lake(cls, lake: Lake, layer: str, name: str, conform: Conform) -> Replica:
         """The replica of this name in a layer of a lake."""
         quarantine = lake.table("quarantine", f"{layer}_{name}_changes")
-        return cls(lake.table(layer, name), conform, lake.progress(layer, name), quarantine)
+        return cls(lake.table(layer, name), conform, quarantine)
 
     def sync(
         self, upstream: Upstream, after_batch: Callable[[DataFrame], None] | None = None
@@ -117,7 +116,7 @@ class Replica:
         version = self.table.version()
         changes = self.conform.feed(upstream.change_stream(version.origin["next_version"]))
         # Progress belongs to one full load. The next load starts with none, and what was saved is never read again.
-        drain(changes, f"{self.progress}/{version.generation}", handle)
+        drain(changes, f"{self.table.progress()}/{version.generation}", handle)
         return "incremental"
 
     def follows(self, upstream: Upstream) -> bool:

@@ -34,7 +34,7 @@ def keep_newest_quotes(lake: Lake, responses: DataFrame, watchlist: DataFrame) -
             newest = latest_per_key(payloads.quotes(triaged), ["symbol"], _BY_MARKET_TIME)
             merge_into(table, newest, ["symbol"], upsert_if_newer)
 
-    drain(responses, lake.progress("source", "live_quotes"), handle)
+    drain(responses, table.progress(), handle)
     return table
 
 
@@ -69,5 +69,5 @@ def track_outages(lake: Lake, responses: DataFrame, gap_minutes: int = 5) -> Tab
         fold_new_rows(outages, failures, as_spans, join_spans)
 
     failed = responses.where(has_failed()).drop("body")
-    drain(failed, lake.progress("gold", "fetch_outages"), handle)
+    drain(failed, outages.progress(), handle)
     return outages

@@ -1,7 +1,8 @@
 """Jobs on the stream of quote changes.
 
 A tick may come again at any time, so the stored tick table, rather than a watermark, decides what is new. Candles and
-sliding averages are then brought up to date from the new ticks alone.
+sliding averages are then brought up to date from the new ticks alone. These three jobs share the tick table, so
+run them one after another.
 """
 
 from collections.abc import Callable
@@ -31,7 +32,7 @@ Step = Callable[[DataFrame], DataFrame]
 def collect_ticks(lake: Lake, changes: DataFrame) -> Table:
     """Keep every distinct quote, however many changes carry it."""
     ticks = lake.table("silver", "ticks")
-    drain(tick_rows(changes), lake.progress("silver", "ticks"), lambda batch: append_unseen(ticks, batch, TICK_COLUMNS))
+    drain(tick_rows(changes), ticks.progress(), lambda batch: append_unseen(ticks, batch, TICK_COLUMNS))
     return ticks
 
 
@@ -98,7 +99,7 @@ def raise_alerts(lake: Lake, changes: DataFrame, history: DataFrame, threshold_p
         )
         fold_into(alerts, candidates, first_alerts)
 
-    drain(tick_rows(changes), lake.progress("gold", "variation_alerts"), handle)
+    drain(tick_rows(changes), alerts.progress(), handle)
     return alerts
 
 
@@ -128,7 +129,7 @@ def report_moves(lake: Lake, changes: DataFrame, threshold_pct: float = 2) -> Ta
         moves.append(found, {"next_version": next_version})
 
     usable = changes.where(is_type(PREIMAGE, POSTIMAGE) & is_finite("price") & (F.col("price") >= _LEAST_PRICE))
-    drain(usable.select(CHANGE_ID, *_UPDATE, CHANGE_TYPE, "price"), lake.progress("gold", "price_moves"), handle)
+    drain(usable.select(CHANGE_ID, *_UPDATE, CHANGE_TYPE, "price"), moves.progress(), handle)
     return moves
 
 
@@ -139,5 +140,5 @@ def _aggregate_ticks(lake: Lake, changes: DataFrame, name: str, partials: Step,
         append_unseen(ticks, batch, TICK_COLUMNS)
         fold_new_rows(table, ticks, partials, combine)
 
-    drain(tick_rows(changes), lake.progress("gold", name), handle)
+    drain(tick_rows(changes), table.progress(), handle)
     return table

@@ -69,7 +69,7 @@ JOBS = {
 
 def forget_last_batch(lake: Lake) -> None:
     """Leave the saved progress as a stop between writing the table and finishing the batch would."""
-    [commits] = Path(lake.root, "progress").rglob("commits")
+    [commits] = Path(lake.root).rglob("commits")
     last = max(int(file.name) for file in commits.glob("[0-9]*"))
     for name in (f"{last}", f".{last}.crc"):
         (commits / name).unlink(missing_ok=True)
@@ -142,6 +142,18 @@ def test_the_recorded_changes_lead_from_a_replicas_old_rows_to_its_new_ones(spar
     assert_same(old.union(added).toArrow(), table.read().union(removed).toArrow())
 
 
+def test_aggregates_never_count_rewritten_ticks_twice_and_are_rebuilt_after_a_drop(spark, lake, odd_dir):
+    stream = Inputs(spark, odd_dir).stream("quote_changes")
+    candles, stored_ticks = ticks.build_candles(lake, stream), lake.table("silver", "ticks")
+    stored_ticks.rewrite(stored_ticks.read())
+    forget_last_batch(lake)
+    with pytest.raises(RuntimeError, match="was rewritten"):
+        ticks.build_candles(lake, stream)
+    candles.drop()
+    rebuilt = ticks.build_candles(lake, stream).read().drop("opened_at", "closed_at")
+    assert_matches_sql(rebuilt, streams_sql.QUOTE_CANDLES, odd_dir)
+
+
 def test_a_failed_batch_is_raised_and_comes_again_but_a_finished_one_does_not(spark, tmp_path, odd_dir):
     stream, batches = stream_files(spark, f"{odd_dir}/bar_changes.parquet", BAR_CHANGES), []
     with pytest.raises(ZeroDivisionError):
