@@ -16,6 +16,7 @@ from quotelake.plans import bronze, gold, ingest, maintenance, silver
 from quotelake.plans.refresh import refresh
 from quotelake.queries import catalog
 from quotelake.session import build_session
+from quotelake.sources import payloads
 from quotelake.sources.inputs import ExternalTable, Inputs
 from quotelake.sources.lake import LAYERS, Lake
 from quotelake.streaming import archive, responses, ticks
@@ -87,6 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_silver, "table", "--lake", "--upstream", "--full", "--zone", "--query", "--source", "--keys")
     add(_gold, "table", "--lake", "--as-of", "--query")
     add(_stream, "--lake", "--inputs").add_argument("table", choices=STREAMS)
+    add(_restate, "--lake", "--responses", "--watchlist", "--zone")
     add(_update, "table", "--lake", "--layer", "--where", "--set")
     add(_deduplicate, "--lake", "--layer")
     add(_purge, "table", "--lake", "--layer", "--watchlist")
@@ -138,6 +140,12 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     STREAMS[args.table](Lake(spark, args.lake), Inputs(spark, args.inputs))
 
 
+def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Repair the source history with the last fetched version of each bar."""
+    triaged = payloads.triage(_responses(spark, args), _watchlist(spark, args))
+    ingest.restate_history(Lake(spark, args.lake), triaged, args.zone)
+
+
 def _update(spark: SparkSession, args: argparse.Namespace) -> None:
     """Set columns of a table where a condition holds."""
     assignments = {column: F.expr(value) for column, value in args.set}

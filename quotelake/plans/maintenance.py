@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.times import instant
 from quotelake.operators.changes import undo_changes
+from quotelake.operators.joins import salted_lookup
 from quotelake.operators.merge import keep_latest, keep_listed, update_where
 from quotelake.schemas import APPLIED, BAR_KEYS, COMMIT_TIMESTAMP, QUOTE_KEYS
 from quotelake.sources.tables import Table
@@ -32,8 +33,9 @@ def correct_rows(table: Table, condition: Column, assignments: Mapping[str, obje
 
 
 def purge_unwatched(table: Table, watchlist: DataFrame) -> Table:
-    """Delete the rows of symbols that are not on the watch list."""
-    table.apply(keep_listed(table.stored(), watchlist, ["symbol"]))
+    """Delete the rows of symbols that are not on the watch list. Only partitions with such rows are rewritten."""
+    partitions = table.partitions_of(salted_lookup(table.read(), watchlist.select("symbol"), ["symbol"], "left_anti"))
+    table.apply(keep_listed(table.stored(partitions), watchlist, ["symbol"]), partitions)
     return table
 
 

@@ -13,23 +13,31 @@ from quotelake.sources.files import Folder
 from quotelake.sources.tables import Partitioning, Table
 
 LAYERS = ("source", "bronze", "silver", "gold", "quarantine")
+_TABLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 
+_BY_TRADE_MONTH = Partitioning("trade_month", "trade_date", "month")
+_BY_FETCH_DATE = Partitioning("fetch_date", "fetched_at")
 _BY_COMMIT_DATE = Partitioning("commit_date", COMMIT_TIMESTAMP)
 _BY_QUOTE_DATE = Partitioning("quote_date", "quoted_at")
 
-# Tables that grow with time are kept by date, in whichever layer, so that a batch touches only its own dates.
+# Tables that grow with time are kept by date, so that a batch touches only its own dates.
 PARTITIONING = {
-    "history": Partitioning("trade_month", "trade_date", "month"),
-    "quotes_archive": _BY_COMMIT_DATE,
-    "history_archive": _BY_COMMIT_DATE,
-    "update_images": _BY_COMMIT_DATE,
-    "failed_requests": Partitioning("fetch_date", "fetched_at"),
-    "ticks": _BY_QUOTE_DATE,
-    "candles": Partitioning("window_date", "window_start"),
-    "sliding_averages": Partitioning("window_start", "window_start"),
-    "variation_alerts": _BY_QUOTE_DATE,
-    "dated_averages": Partitioning("as_of_month", "as_of", "month"),
-    "dated_variation": _BY_QUOTE_DATE,
+    "source/history": _BY_TRADE_MONTH,
+    "bronze/history": _BY_TRADE_MONTH,
+    "bronze/history_archive": _BY_COMMIT_DATE,
+    "bronze/quotes_archive": _BY_COMMIT_DATE,
+    "silver/clean_bars": _BY_TRADE_MONTH,
+    "silver/failed_requests": _BY_FETCH_DATE,
+    "silver/history": _BY_TRADE_MONTH,
+    "silver/ticks": _BY_QUOTE_DATE,
+    "silver/update_images": _BY_COMMIT_DATE,
+    "gold/candles": Partitioning("window_date", "window_start"),
+    "gold/dated_averages": Partitioning("as_of_month", "as_of", "month"),
+    "gold/dated_variation": Partitioning("quote_month", "quoted_at", "month"),
+    "gold/sliding_averages": Partitioning("window_start", "window_start"),
+    "gold/variation_alerts": _BY_QUOTE_DATE,
+    "quarantine/live_responses": _BY_FETCH_DATE,
+    "quarantine/responses": _BY_FETCH_DATE,
 }
 
 
@@ -47,18 +55,15 @@ class Lake:
 
     def table(self, layer: str, name: str) -> Table:
         """A table, whether or not it exists yet."""
-        return Table(self.spark, f"{self.root}/{_checked(layer, name)}", PARTITIONING.get(name))
+        if layer not in LAYERS:
+            raise ValueError(f"unknown layer {layer!r}; expected one of {LAYERS}")
+        if not _TABLE_NAME.fullmatch(name):
+            raise ValueError(f"a table name is a letter followed by letters, digits or underscores, not {name!r}")
+        return Table(self.spark, f"{self.root}/{layer}/{name}", PARTITIONING.get(f"{layer}/{name}"))
 
     def tables(self) -> dict[tuple[str, str], Table]:
         """The existing tables by layer and name."""
         root = Folder(self.spark, self.root)
-        found = {(layer, name): self.table(layer, name) for layer in LAYERS for name in root.names(layer)}
+        places = [(layer, name) for layer in LAYERS for name in root.names(layer) if _TABLE_NAME.fullmatch(name)]
+        found = {place: self.table(*place) for place in places}
         return {place: table for place, table in found.items() if table.exists()}
-
-
-def _checked(layer: str, name: str) -> str:
-    if layer not in LAYERS:
-        raise ValueError(f"unknown layer {layer!r}; expected one of {LAYERS}")
-    if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
-        raise ValueError(f"a table name is a letter followed by letters, digits or underscores, not {name!r}")
-    return f"{layer}/{name}"

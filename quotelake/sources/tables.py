@@ -4,9 +4,9 @@ Spark empties a folder before it overwrites it. So every write here goes to a ne
 names the folders that now make up the table::
 
     <table>/data/_write=<id>/_section=rows/[<partition>=<date>/]*.parquet
-    <table>/changes/<version>-<id>/*.parquet    the change feed, which the next layer streams
-    <table>/versions/<version>.json             the newest note is the table
-    <table>/progress/                           what the stream that feeds the table has consumed
+    <table>/changes/<generation>/<version>-<id>/*.parquet    the change feed, which the next layer streams
+    <table>/versions/<version>.json                          the newest note is the table
+    <table>/progress/                                        what the stream that feeds the table has consumed
 
 A table has one writer at a time. Nothing is ever deleted; ``unused_folders`` lists what may be.
 """
@@ -138,14 +138,14 @@ class Table:
         return set(rows.agg(F.collect_set(value)).first()[0])
 
     def changes(self, starting_version: int = 0) -> DataFrame:
-        """The recorded inserts, deletes and update images from a version on."""
-        reader = self.spark.read.schema(self._open_feed()).option("recursiveFileLookup", True)
-        return reader.parquet(f"{self.path}/changes").where(F.col(COMMIT_VERSION) >= starting_version)
+        """The inserts, deletes and update images of the current generation, from a version on."""
+        path, schema = self._open_feed()
+        feed = self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
+        return feed.where(F.col(COMMIT_VERSION) >= starting_version)
 
     def change_stream(self, starting_version: int = 0) -> DataFrame:
         """``changes`` as a stream."""
-        feed = stream_files(self.spark, f"{self.path}/changes", self._open_feed())
-        return feed.where(F.col(COMMIT_VERSION) >= starting_version)
+        return stream_files(self.spark, *self._open_feed()).where(F.col(COMMIT_VERSION) >= starting_version)
 
     def replace(self, rows: DataFrame, origin: dict | None = None, sort_by: Collection[str] = ()) -> None:
         """Create the table or replace all of it. No changes are recorded: its replicas see a new generation."""
@@ -172,8 +172,14 @@ class Table:
     def unused_folders(self) -> list[str]:
         """The data folders of superseded and failed writes, for a retention job to remove while no job is running."""
         version = self.version()
-        used = {version.write, *(folder["path"].split("/")[0] for folder in version.folders)}
-        return [f"{self.path}/data/{name}" for name in self._folder.names("data") if name not in used]
+        used = {folder["path"] for folder in version.folders}
+        live_writes = {version.write, *(path.split("/")[0] for path in used)}
+        paths = [
+            path
+            for write in self._folder.names("data")
+            for path in (self._row_folders(write).values() if write in live_writes else [write])
+        ]
+        return [f"{self.path}/data/{path}" for path in paths if path not in used]
 
     def _current(self) -> Version:
         version = self.version()
@@ -213,7 +219,9 @@ class Table:
         )
         self._write_files(content, version, sort_by)
         kept = [] if replacing is None else [f for f in last.folders if f["partition"] not in replacing]
-        self._publish(replace(version, folders=kept + self._written_folders(version)))
+        written = self._row_folders(version.write)
+        added = [{"path": path, "partition": value, "version": version.number} for value, path in written.items()]
+        self._publish(replace(version, folders=kept + added))
         self._release_changes(version)
 
     def _write_files(self, content: DataFrame | Edits, version: Version, sort_by: Collection[str]) -> None:
@@ -232,14 +240,13 @@ class Table:
         placed = sized.withColumns({name: F.when(~is_change, F.col(name)) for name in by_date})
         placed.write.partitionBy("_section", *by_date).parquet(f"{self.path}/data/{version.write}")
 
-    def _written_folders(self, version: Version) -> list[dict]:
-        section = f"{version.write}/_section=rows"
+    def _row_folders(self, write: str) -> dict[str, str]:
+        """The folder of each partition in which a write has rows."""
+        section = f"{write}/_section=rows"
         names = self._folder.names(f"data/{section}")
         if self.partitioning:
-            paths = {name.partition("=")[2]: f"{section}/{name}" for name in names}
-        else:
-            paths = {_ONLY_PARTITION: section} if names else {}
-        return [{"path": path, "partition": value, "version": version.number} for value, path in paths.items()]
+            return {name.partition("=")[2]: f"{section}/{name}" for name in names}
+        return {_ONLY_PARTITION: section} if names else {}
 
     def _publish(self, version: Version) -> None:
         self._folder.create_text(f"versions/{version.number:012d}.json", json.dumps(asdict(version)))
@@ -248,14 +255,15 @@ class Table:
         """Move a published write's changes into the feed. If a crash came between, the next job does it."""
         pending = f"data/{version.write}/_section=changes"
         if version.write and self._folder.exists(pending):
-            self._folder.move(pending, f"changes/{version.number:012d}-{uuid.uuid4().hex}")
+            self._folder.move(pending, f"changes/{version.generation}/{version.number:012d}-{uuid.uuid4().hex}")
 
-    def _open_feed(self) -> StructType:
+    def _open_feed(self) -> tuple[str, StructType]:
         version = self._current()
         self._release_changes(version)
-        self._folder.make("changes")
+        feed = f"changes/{version.generation}"
+        self._folder.make(feed)
         columns = [column for column in StructType.fromJson(version.schema) if column.name != APPLIED]
-        return StructType([*columns, *StructType.fromDDL(CHANGE_METADATA)])
+        return f"{self.path}/{feed}", StructType([*columns, *StructType.fromDDL(CHANGE_METADATA)])
 
 
 def _live(stored: DataFrame) -> DataFrame:

@@ -44,6 +44,17 @@ def test_tables_of_ones_own_on_an_external_upstream(run, lake, odd_dir, tmp_path
     assert set(lake.tables()) == {("bronze", "quotes"), ("silver", "priced")}
 
 
+def test_restated_bars_reach_bronze(run, lake, odd_dir):
+    delivery = f"--responses {odd_dir}/api_responses.parquet --watchlist {odd_dir}/watchlist.parquet"
+    run(f"ingest {delivery}")
+    run("bronze history")
+    first_fetched = tuples(lake.table("bronze", "history").read())
+    run(f"restate {delivery}")
+    run("bronze history")
+    restated = tuples(lake.table("source", "history").read())
+    assert tuples(lake.table("bronze", "history").read()) == restated != first_fetched
+
+
 def test_a_stream_by_name(run, lake, odd_dir):
     run(f"stream fetch_outages --inputs {odd_dir}")
     assert_matches_sql(lake.table("gold", "fetch_outages").read(), streams_sql.FETCH_OUTAGES, odd_dir)

@@ -32,6 +32,8 @@ def test_a_merge_rewrites_only_its_own_months_and_records_its_changes(spark, tab
     assert tuples(before) == ROWS
     [replaced] = set(before.inputFiles()) - set(table.read().inputFiles())
     assert "trade_month=2024-06-01" in replaced
+    [unused] = table.unused_folders()
+    assert unused in replaced and unused.endswith("trade_month=2024-06-01")
     feed = [("A", JUNE, 2.0, PREIMAGE, 1), ("A", JUNE, 3.0, POSTIMAGE, 1), ("B", JULY, 4.0, INSERT, 1)]
     assert tuples(table.changes().drop(COMMIT_TIMESTAMP)) == feed
 
