@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # Size the partitions of a cached batch by its rows, as for any other shuffle.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A few months of daily folders are listed faster directly than by a Spark job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # A refresh compiles a few hundred small classes, and every batch needs the same ones.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every column expression doubles the time it takes to build a plan.

@@ -11,6 +11,7 @@ from quotelake.scratch import cached
 from quotelake.sources.tables import Table
 
 Merge = Callable[[DataFrame, DataFrame, Sequence[str]], Edits]
+Step = Callable[[DataFrame], DataFrame]
 
 
 def merge_into(table: Table, source: DataFrame, keys: Sequence[str], merge: Merge) -> None:
@@ -54,9 +55,7 @@ def append_unseen(table: Table, rows: DataFrame, identity: Sequence[str]) -> Non
     table.append(new)
 
 
-def fold_into(
-    table: Table, partials: DataFrame, combine: Callable[[DataFrame], DataFrame], origin: dict | None = None
-) -> None:
+def fold_into(table: Table, partials: DataFrame, combine: Step, origin: dict | None = None) -> None:
     """Update stored aggregates. ``combine`` reduces any mix of stored rows and ``partials`` to one row per group."""
     combined = combine(partials)
     if not table.exists():
@@ -67,12 +66,14 @@ def fold_into(
         table.rewrite(combine(table.read(partitions).unionByName(combined)), partitions, origin)
 
 
-def fold_new_rows(
-    table: Table, log: Table, partials: Callable[[DataFrame], DataFrame], combine: Callable[[DataFrame], DataFrame]
-) -> None:
+def fold_new_rows(table: Table, log: Table, partials: Step, combine: Step, grouping: str) -> None:
     """``fold_into`` from the rows appended to ``log`` since the last call.
 
     How far the log has been read is published together with the aggregates, so no row counts twice or not at all.
+    ``grouping`` describes the groups, such as their length of time; aggregates of different ones are never mixed.
     """
-    _old, rows, next_version = log.split_at(table.version().origin.get("next_version", 0))
-    fold_into(table, partials(rows), combine, {"next_version": next_version})
+    last = table.version().origin
+    if last.get("grouping", grouping) != grouping:
+        raise ValueError(f"{table.path} is grouped by {last['grouping']}; drop it to group by {grouping}")
+    _old, rows, next_version = log.split_at(last.get("next_version", 0))
+    fold_into(table, partials(rows), combine, {"grouping": grouping, "next_version": next_version})

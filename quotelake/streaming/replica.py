@@ -71,15 +71,19 @@ class Select:
 
     @property
     def source_keys(self) -> Sequence[str]:
+        """The key keeps its names."""
         return self.keys
 
     def rows(self, upstream: DataFrame) -> DataFrame:
+        """Map a whole table."""
         return upstream.select(*self.columns)
 
     def feed(self, changes: DataFrame) -> DataFrame:
+        """Map every change."""
         return project_changes(changes, self.columns)
 
     def latest(self, changes: DataFrame) -> DataFrame:
+        """Nothing is left to do."""
         return changes
 
 

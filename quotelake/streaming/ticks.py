@@ -5,8 +5,6 @@ sliding averages are then brought up to date from the new ticks alone. These thr
 run them one after another.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,15 +17,13 @@ from quotelake.operators.joins import lookup, salted_lookup
 from quotelake.operators.latest import earliest_per_key
 from quotelake.schemas import CHANGE_ID, CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION, POSTIMAGE, PREIMAGE
 from quotelake.sources.lake import Lake
-from quotelake.sources.sinks import append_unseen, fold_into, fold_new_rows
+from quotelake.sources.sinks import Step, append_unseen, fold_into, fold_new_rows
 from quotelake.sources.tables import Table
 from quotelake.streaming.runner import drain
 
 _UPDATE = [COMMIT_VERSION, COMMIT_TIMESTAMP, "symbol"]
 _LEAST_PRICE = 0.01
 
-Step = Callable[[DataFrame], DataFrame]
-
 
 def collect_ticks(lake: Lake, changes: DataFrame) -> Table:
     """Keep every distinct quote, however many changes carry it."""
@@ -60,7 +56,7 @@ def build_candles(lake: Lake, changes: DataFrame, minutes: int = 15) -> Table:
             F.max("closed_at").alias("closed_at"),
         )
 
-    return _aggregate_ticks(lake, changes, "candles", as_candles, combine)
+    return _aggregate_ticks(lake, changes, "candles", as_candles, combine, f"{minutes} minutes")
 
 
 def slide_averages(lake: Lake, changes: DataFrame, days: int = 7) -> Table:
@@ -68,7 +64,7 @@ def slide_averages(lake: Lake, changes: DataFrame, days: int = 7) -> Table:
 
     def as_windows(ticks: DataFrame) -> DataFrame:
         # A day's total, not each of its ticks, is copied to the windows that cover it.
-        daily = ticks.groupBy("symbol", "quote_date").agg(F.count("*").alias("ticks"), F.sum("price").alias("total"))
+        daily = ticks.groupBy(*SYMBOL_DAY).agg(F.count("*").alias("ticks"), F.sum("price").alias("total"))
         starts = F.sequence(F.unix_date("quote_date") - (days - 1), F.unix_date("quote_date"))
         return daily.withColumn("start", F.explode(starts)).withColumn("window_start", F.date_from_unix_date("start"))
 
@@ -79,7 +75,7 @@ def slide_averages(lake: Lake, changes: DataFrame, days: int = 7) -> Table:
             F.sum("total").alias("total"),
         )
 
-    return _aggregate_ticks(lake, changes, "sliding_averages", as_windows, combine)
+    return _aggregate_ticks(lake, changes, "sliding_averages", as_windows, combine, f"{days} days")
 
 
 def raise_alerts(lake: Lake, changes: DataFrame, history: DataFrame, threshold_pct: float = 10) -> Table:
@@ -133,12 +129,12 @@ def report_moves(lake: Lake, changes: DataFrame, threshold_pct: float = 2) -> Ta
     return moves
 
 
-def _aggregate_ticks(lake: Lake, changes: DataFrame, name: str, partials: Step, combine: Step) -> Table:
+def _aggregate_ticks(lake: Lake, changes: DataFrame, name: str, partials: Step, combine: Step, grouping: str) -> Table:
     ticks, table = lake.table("silver", "ticks"), lake.table("gold", name)
 
     def handle(batch: DataFrame) -> None:
         append_unseen(ticks, batch, TICK_COLUMNS)
-        fold_new_rows(table, ticks, partials, combine)
+        fold_new_rows(table, ticks, partials, combine, grouping)
 
     drain(tick_rows(changes), table.progress(), handle)
     return table

@@ -99,7 +99,7 @@ def test_periods_include_their_start_but_not_their_end(spark):
 
 
 def test_codes_change_only_in_ascii_case_and_outer_spaces(spark):
-    assert evaluate(spark, "c string", [(" petr4 ",), ("ação\t",)], text.normal_code("c")) == ["PETR4", "AçãO\t"]
+    assert evaluate(spark, "c string", [(" abcd4 ",), ("ação\t",)], text.normal_code("c")) == ["ABCD4", "AçãO\t"]
 
 
 def test_ranges_are_read_in_either_order_or_not_at_all(spark):

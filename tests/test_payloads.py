@@ -1,6 +1,8 @@
 """Parsing of API responses. Every body here, broken or not, is made up for the test."""
 
 import json
+import random
+import re
 
 import pytest
 
@@ -43,6 +45,45 @@ def test_each_body_gets_the_first_outcome_that_applies(spark, with_history):
     assert dict(zip(outcomes, [row[1] for row in tuples(triaged.select("response_id", "outcome"))])) == outcomes
 
 
+def read_plainly(body: str) -> tuple:
+    """The outcome, symbol, price and closes of a body according to Python's own JSON reader."""
+
+    def field(holder, name, *types):
+        value = holder.get(name) if isinstance(holder, dict) else None
+        return value if type(value) in types else None
+
+    try:
+        document = json.loads(body)
+    except ValueError:
+        document = None
+    results = field(document, "results", list)
+    if not results:
+        return "no_result" if isinstance(document, dict) else "bad_json", None, None, None
+    if field(results[0], "symbol", str) is None:
+        return "no_symbol", None, None, None
+    bars = field(results[0], "historicalDataPrice", list)
+    closes = bars and [field(bar, "close", int, float) for bar in bars]
+    return "accepted", results[0]["symbol"], field(results[0], "regularMarketPrice", int, float), closes
+
+
+def test_damaged_bodies_are_read_as_a_plain_json_reader_would(spark):
+    bars = [{"date": 1709602200, "close": 1.5, "volume": 7}, {"date": "1709688600", "close": 2}]
+    result = {"regularMarketPrice": 12.5, "historicalDataPrice": bars, "venue": {"lot": [1]}, "symbol": "AAA"}
+    tokens = re.findall(r'"[^"]*"|[0-9.]+|\S', json.dumps({"results": [result, {"symbol": "B"}], "next": 1}))
+    spare = [*"{}[],:\"\\ x-", "", "null", "true", "{}", "[]", "[[1]]", '""', '"7"', "07", "1e2", '{"close":3}']
+    draw, bodies = random.Random(0), []
+    for _ in range(6000):
+        damaged = list(tokens)
+        for place in draw.sample(range(len(tokens)), draw.choice([1, 1, 2])):
+            damaged[place] = draw.choice(spare) + draw.choice(["", "", damaged[place]])
+        bodies.append("".join(damaged))
+
+    triaged = triage(spark, responses(spark, bodies))
+    read = triaged.select("response_id", "outcome").join(payloads.records(triaged), "response_id", "left")
+    for number, *found in tuples(read.select("response_id", "outcome", "symbol", "price", "history.close_price")):
+        assert tuple(found) == read_plainly(bodies[number]), bodies[number]
+
+
 def test_ticker_and_status_are_checked_before_the_body(spark):
     rows = [(1, "aaa", FETCHED, 404, None), (2, "AAA", FETCHED, None, GOOD), (3, "AAA", FETCHED, 500, GOOD)]
     rejected = payloads.rejected(triage(spark, frame(spark, RESPONSES, rows)))

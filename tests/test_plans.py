@@ -1,5 +1,6 @@
 """The layer jobs working together on one lake."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
@@ -10,9 +11,12 @@ from quotelake.plans import bronze, gold, maintenance, silver
 from quotelake.plans.refresh import refresh
 from quotelake.plans.user_sql import run_query
 from quotelake.queries.dates import LAST_FETCH_DAY
+from quotelake.queries.ingestion import deliveries
 from quotelake.queries.ingestion_sql import FETCHED_BARS, TRIAGED
+from quotelake.queries.layers_sql import GOLD_FROM_RESPONSES
 from quotelake.schemas import CHANGE_TYPE, DELETE, QUOTES, WATCHLIST
 from quotelake.sources.inputs import Inputs
+from quotelake.sources.tables import Table
 from tests.support import HISTORY, assert_matches_sql, at, frame, tuples
 
 MORNING, EVENING = at("2024-10-01 01:00"), at("2024-10-01 19:00")
@@ -52,6 +56,25 @@ def test_a_refresh_quarantines_what_it_rejects_and_can_be_repeated(spark, lake,
     assert_matches_sql(undated, f"SELECT response_id, bar_no FROM {FETCHED_BARS} WHERE trade_date IS NULL", odd_dir)
 
 
+def test_a_refresh_survives_losing_all_cached_and_shuffled_data_before_every_write(spark, lake, odd_dir, monkeypatch):
+    inputs, write_files = Inputs(spark, odd_dir), Table._write_files
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def write_after_executor_loss(*arguments):
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached_id in spark.sparkContext._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(cached_id, True)
+        write_files(*arguments)
+
+    # One step at a time, so that the losses fall at the same points in every run.
+    monkeypatch.setattr("quotelake.session.ThreadPoolExecutor", lambda _steps: ThreadPoolExecutor(1))
+    monkeypatch.setattr(Table, "_write_files", write_after_executor_loss)
+    for delivery in deliveries(inputs.read("api_responses")):
+        refresh(lake, delivery, inputs.read("watchlist"), LAST_FETCH_DAY)
+    variation = f"SELECT * EXCLUDE (avg_90d, avg_30d, avg_7d) FROM ({GOLD_FROM_RESPONSES})"
+    assert_matches_sql(lake.table("gold", "variation").read(), variation, odd_dir)
+
+
 def test_a_failed_step_stops_the_layers_after_it(spark, lake, odd_dir, monkeypatch):
     inputs, sync = Inputs(spark, odd_dir), bronze.sync
 

@@ -154,6 +154,14 @@ def test_aggregates_never_count_rewritten_ticks_twice_and_are_rebuilt_after_a_dr
     assert_matches_sql(rebuilt, streams_sql.QUOTE_CANDLES, odd_dir)
 
 
+def test_candles_of_two_lengths_are_not_mixed(spark, lake, odd_dir):
+    stream = Inputs(spark, odd_dir).stream("quote_changes")
+    ticks.build_candles(lake, stream, minutes=15)
+    forget_last_batch(lake)
+    with pytest.raises(ValueError, match="grouped by 15 minutes"):
+        ticks.build_candles(lake, stream, minutes=60)
+
+
 def test_a_failed_batch_is_raised_and_comes_again_but_a_finished_one_does_not(spark, tmp_path, odd_dir):
     stream, batches = stream_files(spark, f"{odd_dir}/bar_changes.parquet", BAR_CHANGES), []
     with pytest.raises(ZeroDivisionError):
