@@ -56,15 +56,15 @@ def replace_keys(
     keys: Sequence[str],
     *,
     delete: Column | bool = False,
-    version: str | None = None,
+    newer_by: Sequence[str] = (),
 ) -> Edits:
     """Make each source row the only row of its key or, where ``delete`` holds, leave the key without rows.
 
-    ``version`` names a column of both sides; a source row then acts only if it is newer than what its key holds. A key
+    With ``newer_by``, a source row acts only if it is greater by those columns than every stored row of its key. A key
     that was stored once is updated. One that was stored several times has those rows deleted and the new one inserted.
     Source rows with a null in their key are ignored.
     """
-    return Replacements(target, source, keys, delete=delete, version=version).applied_to(target)
+    return Replacements(target, source, keys, delete=delete, newer_by=newer_by).applied_to(target)
 
 
 class Replacements:
@@ -80,15 +80,16 @@ class Replacements:
         keys: Sequence[str],
         *,
         delete: Column | bool = False,
-        version: str | None = None,
+        newer_by: Sequence[str] = (),
     ):
         self._keys = list(keys)
-        held = target.groupBy(*keys).agg(F.count("*").alias("_stored"), F.max(version or F.lit(0)).alias("_version"))
+        rank = F.struct(*newer_by) if newer_by else F.lit(0)
+        held = target.groupBy(*keys).agg(F.count("*").alias("_stored"), F.max(rank).alias("_rank"))
         # The semi join changes no result. If the source is small, Spark moves it below the count and shuffles little.
         held = held.join(source, self._keys, "left_semi")
         acting = source.where(has_key(keys)).join(held.hint("merge"), self._keys, "left")
-        if version:
-            acting = acting.where(F.col("_version").isNull() | (F.col(version) > F.col("_version")))
+        if newer_by:
+            acting = acting.where(F.col("_rank").isNull() | (rank > F.col("_rank")))
         stored, new = F.coalesce("_stored", F.lit(0)), F.when(F.lit(delete), None).otherwise(F.struct(*target.columns))
         self.rows = staged(acting.select(*keys, stored.alias("_stored"), new.alias("_new")), "replacements")
 

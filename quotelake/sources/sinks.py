@@ -31,7 +31,7 @@ def insert_into(table: Table, source: DataFrame, keys: Sequence[str]) -> None:
     table.apply(inserts(source), partitions=())
 
 
-def replace_in(table: Table, source: DataFrame, keys: Sequence[str], version: str | None = None) -> None:
+def replace_in(table: Table, source: DataFrame, keys: Sequence[str], newer_by: Sequence[str] = ()) -> None:
     """Run ``replace_keys`` against the table and record its changes. ``source`` is read several times.
 
     Only partitions in which a stored row is replaced are rewritten. New keys are appended, and if no source row acts,
@@ -40,7 +40,7 @@ def replace_in(table: Table, source: DataFrame, keys: Sequence[str], version: st
     if not table.exists():
         table.apply(inserts(source))
         return
-    replacements = Replacements(table.stored(table.partitions_of(source)), source, keys, version=version)
+    replacements = Replacements(table.stored(table.partitions_of(source)), source, keys, newer_by=newer_by)
     rewritten = table.partitions_of(replacements.of_stored_keys())
     if rewritten or not replacements.rows.isEmpty():
         table.apply(replacements.applied_to(table.stored(rewritten)), rewritten)

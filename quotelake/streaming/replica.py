@@ -147,4 +147,5 @@ class Replica:
         with cached(latest_per_key(stamped, keys, [APPLIED])) as latest:
             if not latest.where(~has_key(keys)).isEmpty():
                 append_unseen(self.quarantine, batch.where(~has_key(keys)), batch.columns)
-            replace_in(self.table, self.conform.latest(latest.where(has_key(keys))), self.conform.keys, version=APPLIED)
+            conformed = self.conform.latest(latest.where(has_key(keys)))
+            replace_in(self.table, conformed, self.conform.keys, newer_by=[APPLIED])

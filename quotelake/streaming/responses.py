@@ -1,19 +1,15 @@
 """Jobs on the stream of API responses."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.times import floor_minutes, seconds_between
-from quotelake.operators.edits import Edits
 from quotelake.operators.latest import latest_per_key
-from quotelake.operators.merge import diff
 from quotelake.scratch import cached
 from quotelake.sources import payloads
 from quotelake.sources.bodies import has_failed
 from quotelake.sources.lake import Lake
-from quotelake.sources.sinks import append_unseen, fold_new_rows, merge_into
+from quotelake.sources.sinks import append_unseen, fold_new_rows, replace_in
 from quotelake.sources.tables import Table
 from quotelake.streaming.runner import drain
 
@@ -25,14 +21,11 @@ def keep_newest_quotes(lake: Lake, responses: DataFrame, watchlist: DataFrame) -
     """Keep each symbol's newest quote by market time, so that a stale answer never overwrites a fresher one."""
     table = lake.table("source", "live_quotes")
 
-    def upsert_if_newer(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> Edits:
-        return diff(stored, latest_per_key(stored.unionByName(incoming), keys, _BY_MARKET_TIME), keys)
-
     def handle(batch: DataFrame) -> None:
         with cached(payloads.triage(batch, watchlist, with_history=False)) as triaged:
             append_unseen(lake.table("quarantine", "live_responses"), payloads.rejected(triaged), ["response_id"])
             newest = latest_per_key(payloads.quotes(triaged), ["symbol"], _BY_MARKET_TIME)
-            merge_into(table, newest, ["symbol"], upsert_if_newer)
+            replace_in(table, newest, ["symbol"], newer_by=_BY_MARKET_TIME)
 
     drain(responses, table.progress(), handle)
     return table

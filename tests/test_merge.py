@@ -81,7 +81,7 @@ def test_merges_with_repeated_null_and_unchanged_keys(spark, operation, rows, fe
 def test_a_versioned_merge_ignores_what_is_not_newer(spark):
     target = frame(spark, TABLE, [("A", 5), ("B", 5), ("C", None)])
     source = frame(spark, TABLE, [("A", 4), ("B", 6), ("C", 1), ("D", 1)])
-    edits = merge.replace_keys(target, source, ["key"], version="value")
+    edits = merge.replace_keys(target, source, ["key"], newer_by=["value"])
     assert tuples(edits.rows()) == [("A", 5), ("B", 6), ("C", 1), ("D", 1)]
 
 

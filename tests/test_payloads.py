@@ -66,8 +66,9 @@ def read_plainly(body: str) -> tuple:
     return "accepted", results[0]["symbol"], field(results[0], "regularMarketPrice", int, float), closes
 
 
-def test_damaged_bodies_are_read_as_a_plain_json_reader_would(spark):
-    bars = [{"date": 1709602200, "close": 1.5, "volume": 7}, {"date": "1709688600", "close": 2}]
+@pytest.mark.parametrize("date", [1709688600, "1709688600"], ids=["fitting", "misfit"])
+def test_damaged_bodies_are_read_as_a_plain_json_reader_would(spark, date):
+    bars = [{"date": 1709602200, "close": 1.5, "volume": 7}, {"date": date, "close": 2}]
     result = {"regularMarketPrice": 12.5, "historicalDataPrice": bars, "venue": {"lot": [1]}, "symbol": "AAA"}
     tokens = re.findall(r'"[^"]*"|[0-9.]+|\S', json.dumps({"results": [result, {"symbol": "B"}], "next": 1}))
     spare = [*"{}[],:\"\\ x-", "", "null", "true", "{}", "[]", "[[1]]", '""', '"7"', "07", "1e2", '{"close":3}']
