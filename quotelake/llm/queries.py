@@ -31,7 +31,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, how many words repeat the benchmark, a digest of the items concerned, and the spans to cut."""
+    """For each document, how many words and spans repeat the benchmark, and a digest of the items concerned."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = find_contamination(docs, read_table(spark, data_dir, "benchmark"))
     listing = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
@@ -42,7 +42,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(listing, 256).alias("items_sha256"),
         "contaminated",
-        "spans",
+        F.size("spans").cast("long").alias("n_spans"),
     )
 
 
