@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from quotelake.llm.expressions import ascii_lower, indexes, let, matches
 from quotelake.llm.fm_index import NO_SYMBOL, FmIndex
-from quotelake.llm.rows import packed, unpacked
+from quotelake.llm.rows import document_key, packed, unpacked
 from quotelake.llm.word_arrays import Words, expand_ranges, runs_of_bytes, split_words
+from quotelake.operators.joins import lookup
 from quotelake.scratch import staged, staged_with_totals
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII: once as a pattern, once by what ends it.
@@ -65,11 +66,12 @@ def remove_contamination(
     joined a new occurrence. So no window occurs in the result.
     """
     blocks = _WindowBlocks(benchmark, settings)
-    found = blocks.search(packed(docs, text=F.col("text")))
-    cut = F.when(F.col("n_hit") > 0, _without_spans(F.col("text"), F.col("spans")))
-    remains = found.select("row", cut.alias("text"))
-    kept = blocks.search(remains).where(F.col("text").isNull() | (F.col("n_words") > 0) & (F.col("n_hit") == 0))
-    return unpacked(kept.withColumn("text", F.coalesce("text", "row.text")), "text")
+    keyed = packed(docs, doc_key=document_key(), text=F.col("text"))
+    hit = blocks.search(keyed).where("n_hit > 0")
+    cut = staged(hit.select("row", "doc_key", _without_spans(F.col("text"), F.col("spans")).alias("text")), "cut")
+    remains = blocks.search(cut).where("n_words > 0 AND n_hit = 0")
+    clean = lookup(keyed, cut.select("doc_key"), ["doc_key"], "left_anti")
+    return unpacked(clean).union(unpacked(remains, "text"))
 
 
 def _without_spans(text: Column, spans: Column) -> Column:
