@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quotelake.analytics.closes import by_day, calendar_days, closes
 from quotelake.analytics.intraday import SYMBOL_DAY, around_ticks
-from quotelake.functions.prices import mean_price, millionths, percent_change
+from quotelake.functions.prices import mean_price, millionths, oversize, percent_change
 from quotelake.operators.joins import lookup, salted_lookup
 from quotelake.operators.layout import grouped_widely
 from quotelake.schemas import BAR_KEYS
@@ -22,19 +22,27 @@ def trailing_averages(history: DataFrame, as_of: date, windows: Sequence[int] =
     Every row counts, also a repeated one or one dated after ``as_of``. A symbol with no such rows gets null.
     """
 
-    def within(days: int, value: Column) -> Column:
-        return F.when(F.col("trade_date") >= as_of - timedelta(days), value)
+    def mean(days: int) -> Column:
+        amount = within(days, as_of, F.col("amount"))
+        return mean_price(F.sum(amount), F.count(amount), F.sum(within(days, as_of, oversize("price"))))
+
+    amounts = history.withColumn("amount", within(max(windows), as_of, millionths("price")))
+    return amounts.groupBy("symbol").agg(*[mean(days).alias(f"avg_{days}d") for days in sorted(windows, reverse=True)])
 
-    amounts = history.select("symbol", "trade_date", within(max(windows), millionths("price")).alias("amount"))
-    parts = {days: within(days, F.col("amount")) for days in sorted(windows, reverse=True)}
-    return amounts.groupBy("symbol").agg(
-        *[mean_price(F.sum(part), F.count(part)).alias(f"avg_{days}d") for days, part in parts.items()]
-    )
+
+def within(days: int, as_of: date, value: Column) -> Column:
+    """``value`` for a bar in the window that starts ``days`` before ``as_of``, and null for any other."""
+    return F.when(F.col("trade_date") >= as_of - timedelta(days), value)
 
 
 def price_variation(history: DataFrame, quotes: DataFrame, as_of: date, windows: Sequence[int] = WINDOWS) -> DataFrame:
     """For each quote of a symbol with history, its distance in percent from each rounded trailing average."""
-    joined = salted_lookup(quotes, trailing_averages(history, as_of, windows), ["symbol"], "inner")
+    return variation_from(trailing_averages(history, as_of, windows), quotes, windows)
+
+
+def variation_from(averages: DataFrame, quotes: DataFrame, windows: Sequence[int] = WINDOWS) -> DataFrame:
+    """``price_variation`` from ``trailing_averages`` that are at hand."""
+    joined = salted_lookup(quotes, averages, ["symbol"], "inner")
     return joined.select("symbol", F.col("price").alias("current_price"), *distances("price", windows))
 
 
@@ -69,8 +77,8 @@ def dated_variation(history: DataFrame, ticks: DataFrame, windows: Sequence[int]
 
 def averaged_closes(history: DataFrame, windows: Sequence[int]) -> DataFrame:
     """``closes`` with ``avg_<n>d``, the mean close from ``n`` days earlier up to each day."""
-    days = closes(history).withColumns({"total": millionths("price"), "prices": F.lit(1)})
-    return _with_averages(days, windows).drop("total", "prices")
+    days = closes(history).withColumns({"total": millionths("price"), "prices": F.lit(1), "excess": oversize("price")})
+    return _with_averages(days, windows).drop("total", "prices", "excess")
 
 
 def crossovers(history: DataFrame, fast: int = 7, slow: int = 30) -> DataFrame:
@@ -83,15 +91,17 @@ def crossovers(history: DataFrame, fast: int = 7, slow: int = 30) -> DataFrame:
 
 
 def _day_totals(history: DataFrame) -> DataFrame:
-    amounts = history.select("symbol", "trade_date", millionths("price").alias("amount"))
-    return amounts.groupBy(*BAR_KEYS).agg(F.sum("amount").alias("total"), F.count("amount").alias("prices"))
+    days = history.withColumn("amount", millionths("price")).groupBy(*BAR_KEYS)
+    excess = F.sum(oversize("price"))
+    return days.agg(F.sum("amount").alias("total"), F.count("amount").alias("prices"), excess.alias("excess"))
 
 
 def _with_averages(days: DataFrame, windows: Sequence[int], through: int = 0) -> DataFrame:
-    """Add the means over the days from ``-n`` to ``through``, given each day's ``total`` and number of ``prices``.
+    """Add the means over the days from ``-n`` to ``through``, from each day's ``total``, ``prices`` and ``excess``.
 
     Spark adds up a sliding frame anew for every row. A difference of two running sums costs the same for any length
-    of window, and is exact because the sums are whole numbers.
+    of window, and is exact because the sums are whole numbers. That does not hold for the excess of oversize prices, so
+    the days that have any, as a rule none, are listed instead.
     """
 
     def up_to(column: str, offset: int) -> Column:
@@ -102,5 +112,13 @@ def _with_averages(days: DataFrame, windows: Sequence[int], through: int = 0) ->
         for length in windows
         for column in ("total", "prices")
     }
-    means = {f"avg_{length}d": mean_price(F.col(f"total_{length}"), F.col(f"prices_{length}")) for length in windows}
+    has_excess = F.when(F.col("excess").isNotNull(), F.struct("trade_date", "excess"))
+    sums["excesses"] = F.collect_list(has_excess).over(calendar_days(Window.unboundedPreceding, through))
+
+    def mean(length: int) -> Column:
+        recent = F.filter("excesses", lambda day: F.datediff("trade_date", day["trade_date"]) <= length)
+        excess = F.aggregate(recent["excess"], F.lit(0.0), lambda so_far, one: so_far + one)
+        return mean_price(F.col(f"total_{length}"), F.col(f"prices_{length}"), excess)
+
+    means = {f"avg_{length}d": mean(length) for length in windows}
     return grouped_widely(days, "symbol").withColumns(sums).withColumns(means).drop(*sums)

@@ -5,7 +5,8 @@ come out higher in one run than in the next. Here a price counts as a six-place
 to two places, with halves away from zero. Spark's decimals are many times slower than doubles, so each function uses
 them only where doubles could give another answer.
 
-A price or percentage may have sixteen digits before the point. A larger one counts as missing, like NaN and infinity.
+Every finite price counts. One with over sixteen digits before the point, where a double has no fraction left, is
+carried in a double beside the exact sum, and results that it enters are as exact as doubles are.
 """
 
 import math
@@ -20,6 +21,9 @@ from quotelake.functions.columns import ColumnOrName, as_column, quotient
 
 _PRICE = "decimal(22,6)"
 _MILLION = 1_000_000
+_OVERSIZE = 1e16
+# Oversize prices are summed in these units, so that no sum of them overflows.
+_OVERSIZE_UNIT = 2.0**64
 # More than the relative error of a few operations on doubles.
 _NOISE = 1e-14
 
@@ -41,18 +45,30 @@ def all_positive(prices: Iterable[ColumnOrName]) -> Column:
 
 
 def millionths(price: ColumnOrName) -> Column:
-    """A price as a whole number of millionths, in a type whose sum cannot overflow."""
+    """A finite price as a whole number of millionths, in a type whose sum cannot overflow; 0 for an ``oversize``."""
     price = as_column(price)
     scaled = F.rint(price * _MILLION)
     has_six_places = (F.abs(price) < 1e9) & (scaled / _MILLION == price)
     through_decimal = (price.try_cast(_PRICE) * _MILLION).cast("decimal(28,0)")
-    return F.when(has_six_places, scaled.cast("long")).otherwise(through_decimal)
+    return F.when(has_six_places, scaled.cast("long")).when(_is_oversize(price), 0).otherwise(through_decimal)
 
 
-def mean_price(total: Column, count: Column) -> Column:
-    """The mean of ``count`` prices whose ``millionths`` add up to ``total``, to two places; null if there are none."""
+def oversize(price: ColumnOrName) -> Column:
+    """A finite price that is too large for ``millionths``, ready to be summed; null for any other."""
+    return F.when(_is_oversize(price), as_column(price) / _OVERSIZE_UNIT)
+
+
+def mean_price(total: Column, count: Column, oversize_total: Column) -> Column:
+    """The mean of ``count`` prices to two places, from the sums of ``millionths`` and ``oversize``; null of none."""
     cents = F.try_divide(total.try_cast("long"), count * 1e4)
-    return _two_places(cents, F.abs(cents) * _NOISE, quotient(total, F.when(count > 0, count * 5_000)))
+    exact = _two_places(cents, F.abs(cents) * _NOISE, quotient(total, F.when(count > 0, count * 5_000)))
+    return exact + F.coalesce(F.try_divide(oversize_total, count) * _OVERSIZE_UNIT, F.lit(0.0))
+
+
+def exceeds(price: ColumnOrName, base: ColumnOrName) -> Column:
+    """Whether one finite price is above another, both taken to six places."""
+    plainly = as_column(price) > as_column(base)
+    return F.when(_is_oversize(price) | _is_oversize(base), plainly).otherwise(millionths(price) > millionths(base))
 
 
 def percent_change(price: ColumnOrName, base: ColumnOrName) -> Column:
@@ -64,7 +80,13 @@ def percent_change(price: ColumnOrName, base: ColumnOrName) -> Column:
     doubt = (F.abs(hundredths) + 2e4) * (F.abs(per_unit) * 2e-10 + _NOISE)
     exact_price, exact_base = price.try_cast(_PRICE), base.try_cast(_PRICE)
     halves = F.when(exact_base != 0, quotient((exact_price - exact_base) * 20_000, exact_base))
-    return _two_places(hundredths, doubt, F.when(F.abs(hundredths) < 1e18, halves))
+    exact = _two_places(hundredths, doubt, F.when(F.abs(hundredths) < 1e18, halves))
+    in_doubles = F.round((F.try_divide(F.round(price, 6), F.round(base, 6)) - 1) * 100, 2) + 0.0
+    return F.coalesce(exact, F.when(is_finite(price) & is_finite(base), in_doubles))
+
+
+def _is_oversize(price: ColumnOrName) -> Column:
+    return (F.abs(price) >= _OVERSIZE) & is_finite(price)
 
 
 def _two_places(hundredths: Column, doubt: Column, halves: Column) -> Column:

@@ -55,7 +55,8 @@ def test_mean_price_equals_exact_arithmetic(spark):
     amount = prices.millionths("price")
     means = frame(spark, "n int, price double", [*rows, (-1, None)]).groupBy("n")
     expected = {n: two_places(sum(map(six_places, group)) / len(group)) for n, group in enumerate(groups)}
-    assert dict(means.agg(prices.mean_price(F.sum(amount), F.count(amount))).collect()) == {**expected, -1: None}
+    mean = prices.mean_price(F.sum(amount), F.count(amount), F.sum(prices.oversize("price")))
+    assert dict(means.agg(mean).collect()) == {**expected, -1: None}
 
 
 def test_iso_instants_are_read_as_utc(spark):
