@@ -7,10 +7,7 @@ from quotelake.functions.times import day_of
 from quotelake.functions.variants import json_type
 from quotelake.schemas import BAR_KEYS
 from quotelake.sources import payloads
-from quotelake.sources.bodies import with_first_result
-
-# The characters between the quotes of a JSON string.
-_IN_STRING = r'(?:[^"\\]++|\\.)*+'
+from quotelake.sources.bodies import IN_STRING, with_first_result
 
 
 def fetch_health(responses: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -69,7 +66,7 @@ def schema_drift(responses: DataFrame) -> DataFrame:
 
 def _emptied_fields(text: Column) -> Column:
     """An object's fields with strings, arrays and objects emptied, since a variant rejects repeated names in them."""
-    without_text = F.regexp_replace(text, rf'("{_IN_STRING}"\s*:)|("){_IN_STRING}(")', "$1$2$3")
+    without_text = F.regexp_replace(text, rf'("{IN_STRING}"\s*:)|("){IN_STRING}(")', "$1$2$3")
 
     def emptied(_name: Column, value: Column) -> Column:
         shell = F.when(value == "", '""').when(value.startswith("["), "[]").when(value.startswith("{"), "{}")

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.functions.columns import ColumnOrName
 from quotelake.operators.layout import on_all_cores
 
 HTTP_OK = 200
@@ -12,45 +13,64 @@ HTTP_OK = 200
 # Options for Spark's JSON reader: accept only standard JSON, and flag a text that does not fit the schema.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
+# The characters between the quotes of a JSON string.
+IN_STRING = r'(?:[^"\\]++|\\.)*+'
+_NAMED_OR_LISTED_STRING = rf'(:\s*+"{IN_STRING}"|"{IN_STRING}"(?=\s*+:))|("){IN_STRING}(")'
+
 
 def has_failed() -> Column:
     """Whether a request timed out or was answered with anything but success."""
     return ~F.col("http_status").eqNullSafe(HTTP_OK)
 
 
-def with_first_result(responses: DataFrame, schema: str, reread: Callable[[Column], Column]) -> DataFrame:
+def with_first_result(
+    responses: DataFrame,
+    schema: str,
+    reread: Callable[[Column], Column],
+    widen: Callable[[Column], Column] = lambda result: result,
+) -> DataFrame:
     """Add each body's first ``result``, read with ``schema``, and the ``fault`` that leaves a response without one.
 
     A body that fits the schema is read once. But Spark gives up on a whole array if one element is of the wrong kind,
-    so the first result of any other body is cut out as text and handed to ``reread``.
+    so the first result of any other body is cut out as text and handed to ``reread``. In that text, strings within
+    arrays are emptied, or one that holds JSON would pass for an object. If ``reread`` gives more than the schema has,
+    ``widen`` brings the other results to the same type.
     """
     document = F.col("_document")
-    fits, results, texts = document["misfit"].isNull(), _results(document), _results(_read("string"))
+    without_listed_strings = F.regexp_replace("body", _NAMED_OR_LISTED_STRING, "$1$2$3")
+    fits, results = document["misfit"].isNull(), _results(document)
+    texts = _results(_read(without_listed_strings, "string"))
     is_object = (F.array_size(document["values"]) == 1) & F.get(document["values"], 0).isNotNull()
     # Spark may read on past a syntax error in a field that it decodes, but not in one that it skips.
-    is_valid = F.when(fits, document["complete"]).otherwise(_read(None)["complete"])
+    is_valid = F.when(fits, document["complete"]).otherwise(_read("body", None)["complete"]) & _stays_in_frame()
     count = F.when(fits, F.array_size(results)).otherwise(F.array_size(texts))
     fault = (
         F.when(has_failed(), "bad_status")
         .when(~(is_object & is_valid).eqNullSafe(True), "bad_json")
         .when(F.coalesce(count, F.lit(0)) == 0, "no_result")
     )
-    result = F.when(fits, F.get(results, 0)).otherwise(reread(F.get(texts, 0)))
-    parsed = _evaluated_once(on_all_cores(responses), _document=_read(schema))
+    result = F.when(fits, widen(F.get(results, 0))).otherwise(reread(F.get(texts, 0)))
+    parsed = _evaluated_once(on_all_cores(responses), _document=_read("body", schema))
     return _evaluated_once(parsed, fault=fault, result=result).drop("_document")
 
 
-def _read(result_schema: str | None) -> Column:
+def _read(body: ColumnOrName, result_schema: str | None) -> Column:
     """The JSON ``values`` of a body, unless there is no schema for them, and whether the body is ``complete``.
 
     Spark stops at the end of the first value and ignores what follows. So the body is set into a frame, whose last
     field is reached only if nothing is missing or left over.
     """
-    framed = F.when(~has_failed(), F.concat(F.lit('{"values":['), "body", F.lit('],"complete":true}')))
+    framed = F.when(~has_failed(), F.concat(F.lit('{"values":['), body, F.lit('],"complete":true}')))
     values = f"values array<struct<results: array<{result_schema}>>>, " if result_schema else ""
     return F.from_json(framed, f"{values}complete boolean, misfit string", STRICT_JSON)
 
 
+def _stays_in_frame() -> Column:
+    """Whether the body also fits a frame of other brackets. One that closes a frame by itself cannot close both."""
+    framed = F.concat(F.lit('{"values":{"body":'), "body", F.lit('},"complete":true}'))
+    return F.from_json(framed, "complete boolean, misfit string", STRICT_JSON)["complete"]
+
+
 def _results(document: Column) -> Column:
     return F.get(document["values"], 0)["results"]
 

@@ -1,11 +1,13 @@
 """Stored answers of the quote API, turned into typed quotes and daily bars.
 
-A missing or mistyped field becomes null and never spoils its neighbours. All parsing is done by Spark's JSON reader.
+A missing or mistyped field becomes null and never spoils its neighbours, and so does a number beyond the range of a
+double. All parsing is done by Spark's JSON reader.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.functions.prices import is_finite
 from quotelake.functions.times import UTC, epoch_day, parse_instant
 from quotelake.functions.variants import number_of, text_of
 from quotelake.operators.joins import salted_lookup
@@ -20,9 +22,9 @@ _BAR_NUMBERS = "open: double, high: double, low: double, close: double, volume:
 _BAR_NAMES = dict(zip(("open", "high", "low", "close", "volume"), BAR_VALUES))
 
 # A bar's date is nearly always an integer, which is fastest read as one. Any other date makes its body a misfit, to be
-# read again leniently; only that fills the last field.
-_DATE_TEXT = "date as text"
-_BAR = f"struct<date: bigint, {_BAR_NUMBERS}, `{_DATE_TEXT}`: string>"
+# read again leniently; only that fills the result's further field with the dates as they were written.
+_DATE_TEXTS = "date_texts"
+_BAR = f"struct<date: bigint, {_BAR_NUMBERS}>"
 _LENIENT_BAR = f"struct<date: variant, {_BAR_NUMBERS}>"
 
 ACCEPTED = "accepted"
@@ -46,9 +48,13 @@ def triage(responses: DataFrame, watchlist: DataFrame, with_history: bool = True
         if not with_history:
             return result
         bars = F.transform(result[HISTORY_FIELD], lambda bar: F.from_json(bar, _LENIENT_BAR, STRICT_JSON))
-        return result.withField(HISTORY_FIELD, F.transform(bars, _with_integer_date))
+        dated = result.withField(HISTORY_FIELD, F.transform(bars, _with_integer_date))
+        return dated.withField(_DATE_TEXTS, F.transform(result[HISTORY_FIELD], _date_text))
 
-    parsed = with_first_result(responses, schema(_BAR), bar_by_bar)
+    def without_date_texts(result: Column) -> Column:
+        return result.withField(_DATE_TEXTS, F.lit(None).cast("array<string>")) if with_history else result
+
+    parsed = with_first_result(responses, schema(_BAR), bar_by_bar, without_date_texts)
     watched = watchlist.select(F.col("symbol").alias("ticker"), F.lit(True).alias("watched"))
     symbol = text_of(F.col("result.symbol"))
     outcome = (
@@ -87,12 +93,13 @@ def records(triaged: DataFrame, with_history: bool = True) -> DataFrame:
         F.col("symbol"),
         text_of(result["shortName"]).alias("short_name"),
         text_of(result["currency"]).alias("currency"),
-        number_of(result["regularMarketPrice"]).alias("price"),
+        _in_range(number_of(result["regularMarketPrice"])).alias("price"),
         text_of(result["fiftyTwoWeekRange"]).alias("range_52w"),
         parse_instant(text_of(result["regularMarketTime"])).alias("quoted_at"),
     ]
     if with_history:
-        columns.append(F.transform(result[HISTORY_FIELD], _bar_record).alias("history"))
+        history = F.transform(result[HISTORY_FIELD], lambda bar, at: _bar_record(bar, F.get(result[_DATE_TEXTS], at)))
+        columns.append(history.alias("history"))
     return triaged.where(_is_accepted()).select("response_id", "fetched_at", *columns)
 
 
@@ -115,14 +122,23 @@ def _is_accepted() -> Column:
 
 
 def _bar_values(bar: Column) -> list[Column]:
-    return [bar[sent].alias(name) for sent, name in _BAR_NAMES.items()]
+    return [_in_range(bar[sent]).alias(name) for sent, name in _BAR_NAMES.items()]
+
+
+def _in_range(number: Column) -> Column:
+    return F.when(is_finite(number.cast("double")), number)
 
 
-def _bar_record(bar: Column) -> Column:
-    return F.struct(F.coalesce(bar[_DATE_TEXT], bar["date"].cast("string")).alias("bar_epoch"), *_bar_values(bar))
+def _bar_record(bar: Column, date_text: Column) -> Column:
+    return F.struct(F.coalesce(date_text, bar["date"].cast("string")).alias("bar_epoch"), *_bar_values(bar))
 
 
 def _with_integer_date(bar: Column) -> Column:
-    text = text_of(bar["date"])
-    seconds = F.coalesce(F.floor(number_of(bar["date"])), F.regexp_extract(text, r"\A[0-9]+\z", 0).try_cast("long"))
-    return bar.withField("date", seconds).withField(f"`{_DATE_TEXT}`", text)
+    number, digits = number_of(bar["date"]), F.regexp_extract(text_of(bar["date"]), r"\A[0-9]+\z", 0)
+    return bar.withField("date", F.coalesce(F.when(F.abs(number) < 2.0**63, F.floor(number)), digits.try_cast("long")))
+
+
+def _date_text(bar_text: Column) -> Column:
+    """A bar's date if it is a string, or its digits, however many, if it is an integer."""
+    typed, written = (F.from_json(bar_text, f"date {kind}", STRICT_JSON)["date"] for kind in ("variant", "string"))
+    return F.coalesce(text_of(typed), F.when(written.rlike(r"\A-?[0-9]+\z"), written))

@@ -32,7 +32,10 @@ def test_each_body_gets_the_first_outcome_that_applies(spark, with_history):
     bad_json = [None, "", " ", "null", "7", f"[{GOOD}]", GOOD[:-1]]
     bad_json += [f"{GOOD} x", GOOD * 2, f"{GOOD},{GOOD}", f"{GOOD}]}}"]
     bad_json += [GOOD.replace('"', "'"), GOOD.replace("}]", ',"a":NaN}]'), GOOD.replace("}]", ",}]")]
+    bad_json += [GOOD + tail for tail in ('],"x":[1', '],"complete":true}<html>', '},"complete":true}', ',"x":1')]
+    quoted_results = [json.dumps({"results": [text]}) for text in ('{"symbol":"AAA"}', ' {"symbol":"AAA"}')]
     outcomes = {
+        **dict.fromkeys([*quoted_results, '{"results":[[{"symbol":"AAA"}]]}'], "no_symbol"),
         **dict.fromkeys(bad_json, "bad_json"),
         **dict.fromkeys(["{}", '{"results":null}', '{"results":[]}', '{"results":{"symbol":"AAA"}}'], "no_result"),
         **dict.fromkeys(['{"results":"[1]"}', GOOD.replace("results", "Results")], "no_result"),
@@ -113,6 +116,28 @@ def test_every_bar_keeps_its_place(spark):
     assert tuples(payloads.records(triaged).select("history.bar_epoch")) == [(epochs,)]
 
 
+def test_a_bar_sent_as_a_string_has_no_values(spark):
+    bar = {"date": 1709602200, "close": 9}
+    triaged = parsed(spark, shortName='["a", "b"]', historicalDataPrice=[json.dumps(bar), bar])
+    columns = ["short_name", "history.bar_epoch", "history.close_price"]
+    assert tuples(payloads.records(triaged).select(*columns)) == [('["a", "b"]', [None, "1709602200"], [None, 9.0])]
+
+
+def test_an_integer_date_keeps_all_its_digits(spark):
+    dates = [12345678901234567890123, -(10**50), 2**53 + 1]
+    triaged = parsed(spark, historicalDataPrice=[{"date": date} for date in dates])
+    assert tuples(payloads.records(triaged).select("history.bar_epoch")) == [([str(date) for date in dates],)]
+
+
+@pytest.mark.parametrize("neighbour", ["2", '"2"'], ids=["fitting", "misfit"])
+def test_a_bar_is_read_alike_whatever_its_neighbours_and_unknown_fields(spark, neighbour):
+    bars = f'[{{"date":1,"date as text":"x","open":3,"close":1e400}},{{"date":{neighbour}}}]'
+    fields = f'"symbol":"AAA","regularMarketPrice":1e400,"date_texts":["x"],"historicalDataPrice":{bars}'
+    records = payloads.records(triage(spark, responses(spark, [f'{{"results":[{{{fields}}}]}}'])))
+    columns = ["price", "history.bar_epoch", "history.open_price", "history.close_price"]
+    assert tuples(records.select(*columns)) == [(None, ["1", "2"], [3.0, None], [None, None])]
+
+
 def test_bars_are_dated_in_the_given_zone(spark):
     bars = payloads.bars(parsed(spark, historicalDataPrice=[{"date": 1709602200}]), "America/Sao_Paulo")
     assert tuples(bars.select("trade_date")) == [(day("2024-03-04"),)]
@@ -128,7 +153,8 @@ def test_a_quote_needs_no_history(spark, history):
 @pytest.mark.parametrize("nested", ['{"a":1}', '{"a":1,"a":"x\\":"}'])
 def test_drift_reports_types_as_written_and_the_last_of_a_repeated_name(spark, nested):
     fields = f'"symbol":"1","n":1.5e3,"twice":"x","twice":[],"N":null,"b":false,"s":"{{","o":{nested},"l":[null]'
-    drift = schema_drift(responses(spark, [f'{{"results":[{{{fields}}}]}}', '{"results":[7]}']))
+    no_objects = [json.dumps({"results": [first]}) for first in (7, '{"quoted":1}')]
+    drift = schema_drift(responses(spark, [f'{{"results":[{{{fields}}}]}}', *no_objects]))
     types = {"symbol": "string", "n": "number", "twice": "array", "N": "null", "b": "boolean", "s": "string"}
     expected = [(name, kind, 1, name == "symbol") for name, kind in {**types, "o": "object", "l": "array"}.items()]
     assert tuples(drift.select("field_name", "json_type", "responses", "is_declared")) == sorted(expected)
