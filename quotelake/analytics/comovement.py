@@ -15,6 +15,7 @@ from quotelake.operators.tiles import BLOCK_SIZE, cosine, dense, link_pairs, pea
 from quotelake.scratch import staged, staged_with_totals
 
 LEAST_DAYS = 60
+_LEAST_PLANES = 6
 
 
 def peer_correlations(
@@ -49,11 +50,12 @@ def similar_symbols(
 
     Vectors are put into buckets by the side they take of random hyperplanes (Charikar, 2002), several times over, and
     compared only within a bucket. Every reported similarity is exact, and a pair right at the threshold is found with
-    probability ``recall``. The number of hyperplanes grows with the market, to keep buckets near ``bucket_size``.
+    probability ``recall``. A market of any size is hashed; a larger one by more hyperplanes, so that its buckets hold
+    at most ``bucket_size`` symbols on average.
     """
     active = return_vectors(history).where(F.size(F.array_remove("returns", 0.0)) >= LEAST_DAYS)
     vectors, totals = staged_with_totals(active, "vectors", symbols=F.count("*"))
-    planes = math.ceil(math.log2(max(totals["symbols"] / bucket_size, 1)))
+    planes = max((totals["symbols"] // bucket_size).bit_length(), _LEAST_PLANES)
     same_bucket = (1 - math.acos(least) / math.pi) ** planes
     tables = 1 if same_bucket == 1 else math.ceil(math.log(1 - recall) / math.log(1 - same_bucket))
 
@@ -67,7 +69,7 @@ def similar_symbols(
             buckets = sides.reshape(len(batch), tables, planes) @ 2 ** np.arange(planes)
             yield batch.append_column("buckets", pa.array(list(buckets), pa.list_(pa.int64())))
 
-    hashed = vectors.mapInArrow(with_buckets, f"{vectors.schema.toDDL()}, buckets array<bigint>")
+    hashed = staged(vectors.mapInArrow(with_buckets, f"{vectors.schema.toDDL()}, buckets array<bigint>"), "hashed")
     placed = hashed.select(*vectors.columns, F.posexplode("buckets").alias("hash_table", "bucket"))
     pairs = score_pairs(placed, ["hash_table", "bucket"], cosine(least))
     return pairs.groupBy("symbol_a", "symbol_b").agg(F.max("score").alias("similarity"))
@@ -75,4 +77,4 @@ def similar_symbols(
 
 def _peer_vectors(history: DataFrame, watchlist: DataFrame) -> DataFrame:
     peers = watchlist.where(F.col("peer_group_id").isNotNull()).select("symbol", "peer_group_id")
-    return staged(return_vectors(history).join(peers, "symbol"), "vectors")
+    return staged(return_vectors(lookup(history, peers, ["symbol"], "left_semi")).join(peers, "symbol"), "vectors")

@@ -12,16 +12,16 @@ from quotelake.operators.tiles import dense
 from quotelake.scratch import staged
 
 _SCHEMA = "factor_no int, trade_date date, weight double"
-# Refining stops when a pass adds less than this share to the strength of the factors.
-_LEAST_GAIN = 1e-4
+# Refining stops when the factors miss being eigenvectors by less than this share of their strength.
+_TOLERANCE = 1e-3
 
 
 def return_factors(history: DataFrame, factors: int = 3, width: int = 384, seed: int = 0) -> DataFrame:
     """The strongest orthonormal factors, as a weight per date: the top right singular vectors of the return matrix.
 
     That matrix, with a row per symbol, stays on the executors. They multiply it into a basis of at most ``width``
-    columns, and only the sum, with a row per date, comes back. A calendar of up to ``width`` dates takes one pass and
-    is exact; a longer one is refined by subspace iteration (Halko, Martinsson and Tropp, 2011).
+    columns, and only the sum, with a row per date, comes back. The basis is refined by subspace iteration (Halko,
+    Martinsson and Tropp, 2011) until the residual of the factors is negligible; a wider one needs fewer passes.
     """
     spark = history.sparkSession
     vectors = staged(return_vectors(history).drop("symbol"), "vectors")
@@ -31,16 +31,15 @@ def return_factors(history: DataFrame, factors: int = 3, width: int = 384, seed:
         return spark.createDataFrame([], _SCHEMA)
 
     image = np.random.default_rng(seed).standard_normal((len(calendar), min(max(width, factors), len(calendar))))
-    strength = 0.0
     while True:
         basis = np.linalg.qr(image).Q
         image = _gram_times(vectors, calendar, basis)
         strengths, turns = np.linalg.eigh(basis.T @ image)
-        earlier, strength = strength, strengths[-factors:].sum()
-        if len(calendar) <= width or strength - earlier <= _LEAST_GAIN * strength:
+        strengths, turns = strengths[::-1][:factors], turns[:, ::-1][:, :factors]
+        if np.linalg.norm(image @ turns - basis @ turns * strengths) <= _TOLERANCE * strengths.sum():
             break
 
-    weights = (basis @ turns[:, ::-1][:, :factors]).T
+    weights = (basis @ turns).T
     weights *= np.where(weights.sum(axis=1, keepdims=True) < 0, -1, 1)
     columns = {
         "factor_no": np.repeat(np.arange(1, factors + 1, dtype=np.int32), len(calendar)),

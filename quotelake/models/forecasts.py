@@ -1,7 +1,8 @@
 """Forecasts that are trained on one period and scored on the next.
 
 Features look only backwards, and an example is used for training only if its outcome, too, was known before the
-cutoff. So no score depends on a price later than its own day.
+cutoff. So no score depends on a price later than its own day. Both models are regularised and are fitted on however
+few examples there are. Having examples to score but none to train on is an error.
 """
 
 from datetime import date
@@ -14,9 +15,10 @@ from pyspark.sql import functions as F
 
 from quotelake.analytics.closes import RETURN_LIMIT, by_day, calendar_days, clipped_returns
 from quotelake.scratch import staged_with_totals
+from quotelake.sources.inputs import empty
 
-# With fewer training examples per feature than this, a fit would be mostly noise.
-_EXAMPLES_PER_FEATURE = 10
+_DIRECTIONS = "symbol string, trade_date date, went_up boolean, probability double"
+_FORECASTS = "symbol string, trade_date date, realised double, baseline double, forecast double"
 # Added to a volatility that is used as a scale, so that a price that stood still does not divide by zero.
 _LEAST_VOLATILITY = 1e-3
 
@@ -51,9 +53,9 @@ def predict_direction(history: DataFrame, cutoff: date) -> DataFrame:
     )
     examples = closes.withColumns(features).select("symbol", "trade_date", "label", "known_on", *features)
     training, size, later = _split(examples, cutoff)
-    margin = F.lit(0.0)
-    if size >= _EXAMPLES_PER_FEATURE * len(features):
-        margin = _linear_term(LogisticRegression(regParam=1 / size, standardization=False), training, list(features))
+    if not size:
+        return empty(history.sparkSession, _DIRECTIONS)
+    margin = _linear_term(LogisticRegression(regParam=1 / size, standardization=False), training, list(features))
     went_up, probability = F.col("label") == 1, 1 / (1 + F.exp(-margin))
     return later.select("symbol", "trade_date", went_up.alias("went_up"), probability.alias("probability"))
 
@@ -86,13 +88,13 @@ def forecast_volatility(history: DataFrame, cutoff: date, horizon: int = 5) -> D
         *[feature.alias(name) for name, feature in features.items()],
     )
     training, size, later = _split(examples, cutoff)
-    forecast = F.col("usual_volatility")
-    if size >= _EXAMPLES_PER_FEATURE * len(features):
-        estimate = _linear_term(LinearRegression(solver="normal", regParam=1e-5), training, list(features))
-        surge = F.col("week_move") / (F.col("usual_move") + _LEAST_VOLATILITY)
-        is_familiar = surge <= training.agg(F.max(surge)).first()[0]
-        bounded = F.least(F.greatest(estimate, F.lit(0.0)), F.lit(RETURN_LIMIT))
-        forecast = F.when(is_familiar, bounded).otherwise(F.col("baseline"))
+    if not size:
+        return empty(history.sparkSession, _FORECASTS)
+    estimate = _linear_term(LinearRegression(solver="normal", regParam=1e-5), training, list(features))
+    surge = F.col("week_move") / (F.col("usual_move") + _LEAST_VOLATILITY)
+    is_familiar = surge <= training.agg(F.max(surge)).first()[0]
+    bounded = F.least(F.greatest(estimate, F.lit(0.0)), F.lit(RETURN_LIMIT))
+    forecast = F.when(is_familiar, bounded).otherwise(F.col("baseline"))
     realised = F.col("label").alias("realised")
     return later.select("symbol", "trade_date", realised, "baseline", forecast.alias("forecast"))
 
@@ -105,10 +107,13 @@ def _typical_move(returns: int | None = None) -> Column:
 
 def _split(examples: DataFrame, cutoff: date) -> tuple[DataFrame, int, DataFrame]:
     """The examples whose ``label`` was ``known_on`` a day before ``cutoff``, their number, and those from it on."""
-    is_training = F.col("known_on") < cutoff
+    is_training, is_later = F.col("known_on") < cutoff, F.col("trade_date") >= cutoff
+    counts = {"training": F.count_if(is_training), "later": F.count_if(is_later)}
     labelled = examples.where(F.col("known_on").isNotNull())
-    stored, totals = staged_with_totals(labelled, "examples", training=F.count_if(is_training))
-    return stored.where(is_training), totals["training"], stored.where(F.col("trade_date") >= cutoff)
+    stored, totals = staged_with_totals(labelled, "examples", **counts)
+    if totals["later"] and not totals["training"]:
+        raise ValueError(f"there are examples to score, but none to train on before {cutoff}")
+    return stored.where(is_training), totals["training"], stored.where(is_later)
 
 
 def _linear_term(estimator: LinearRegression | LogisticRegression, training: DataFrame, features: list[str]) -> Column:

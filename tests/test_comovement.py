@@ -33,14 +33,16 @@ def test_a_series_that_is_constant_on_the_shared_days_has_no_correlation():
     assert np.isnan(scores[0, 0]) and scores[1, 0] == pytest.approx(1)
 
 
-def test_the_sample_market_is_searched_in_full(spark, sample_dir):
+@pytest.mark.parametrize("tables", ["sample_dir", "large_dir"])
+def test_hashing_finds_every_pair_of_the_sample_markets(request, spark, tables):
+    data_dir = request.getfixturevalue(tables)
     every_pair = f"""
         WITH units AS (
             SELECT symbol, trade_date, r / sqrt(sum(r * r) OVER own) AS r FROM {CLIPPED_RETURNS} returns
             WINDOW own AS (PARTITION BY symbol) QUALIFY count(*) FILTER (returns.r <> 0) OVER own >= 60)
         SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, sum(a.r * b.r) AS similarity
         FROM units a JOIN units b USING (trade_date) WHERE a.symbol < b.symbol GROUP BY ALL HAVING similarity >= 0.95"""
-    assert_matches_sql(market.similar_symbols(spark, sample_dir), every_pair, sample_dir)
+    assert_matches_sql(market.similar_symbols(spark, data_dir), every_pair, data_dir)
 
 
 def test_hashing_finds_nearly_all_pairs_at_the_threshold_and_no_others(spark):

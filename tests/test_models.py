@@ -66,9 +66,17 @@ def test_no_score_depends_on_a_later_price(spark, odd_dir, model):
     assert_same(one.select(scores).toArrow(), other.select(scores).toArrow())
 
 
-def test_without_a_training_period_the_direction_is_a_coin_toss(spark, odd_dir):
-    scored = forecasts.predict_direction(layers.silver_history(spark, odd_dir), day("1960-01-01"))
-    assert set(scored.toArrow()["probability"].to_pylist()) == {0.5}
+@pytest.mark.parametrize("model", [forecasts.predict_direction, forecasts.forecast_volatility])
+def test_scoring_without_a_training_period_is_refused(spark, odd_dir, model):
+    with pytest.raises(ValueError, match="none to train on"):
+        model(layers.silver_history(spark, odd_dir), day("1960-01-01"))
+
+
+def test_both_forecasts_learn_from_a_handful_of_examples(spark):
+    days = pd.date_range("2024-07-18", "2024-08-10").date
+    history = frame(spark, HISTORY, [("A", date, 1.01**number) for number, date in enumerate(days)])
+    assert forecasts.predict_direction(history, TRAINING_CUTOFF).agg(F.min("probability")).first()[0] > 0.9
+    assert forecasts.forecast_volatility(history, TRAINING_CUTOFF).first().forecast == pytest.approx(0.01)
 
 
 def test_segments_are_settled_and_tighter_than_volatility_bands(spark, data_dir):
