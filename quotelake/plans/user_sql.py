@@ -1,6 +1,5 @@
 """SQL that users write to define tables of their own."""
 
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -10,10 +9,8 @@ from pyspark.sql import functions as F
 from quotelake.schemas import APPLIED
 from quotelake.sources.inputs import empty
 
-# The steps of a Spark plan that combine or multiply rows. On a batch of changes they would give a wrong table.
-_ACROSS_ROWS = re.compile(
-    r"^[ :+-]*(Aggregate|Distinct|Window|Join|LateralJoin|Generate|GlobalLimit|Union|Except|Intersect)\b", re.MULTILINE
-)
+# The steps of a Spark plan that treat each row on its own, or only give names to their input.
+_ROW_WISE_STEPS = {"Project", "Filter", "SubqueryAlias", "View", "WithCTE", "CTERelationDef", "CTERelationRef"}
 
 
 def run_query(query: str, tables: Mapping[str, DataFrame], parameters: Mapping[str, object] | None = None) -> DataFrame:
@@ -44,11 +41,12 @@ class RowQuery:
 
     def rows(self, upstream: DataFrame) -> DataFrame:
         """Map a whole table, after checking that the query can also be applied to changes."""
-        trial = run_query(self.definition, {self.table: empty(upstream.sparkSession, upstream.schema)})
+        stand_in = empty(upstream.sparkSession, upstream.schema)
+        trial = run_query(self.definition, {self.table: stand_in})
         if len(self.keys) != len(self.source_keys) or not set(self.keys) <= set(trial.columns):
             raise ValueError(f"the query must return {list(self.source_keys)} as {list(self.keys)}")
-        if step := _ACROSS_ROWS.search(trial._jdf.queryExecution().analyzed().toString()):
-            raise ValueError(f"the query must treat each row on its own, but its plan has a step {step[1]}")
+        if obstacle := _obstacle_to_changes(trial, stand_in):
+            raise ValueError(f"the query must treat each row on its own and alike in every run, but it has {obstacle}")
         return run_query(self.definition, {self.table: upstream})
 
     def feed(self, changes: DataFrame) -> DataFrame:
@@ -63,3 +61,21 @@ class RowQuery:
         applied = F.when(F.col(APPLIED).isNull(), F.raise_error("the query returned a key that it was not given"))
         applied = applied.otherwise(F.col(APPLIED).withField("deleted", F.col("_kept").isNull()))
         return paired.select(*mapped.columns, applied.alias(APPLIED))
+
+
+def _obstacle_to_changes(result: DataFrame, table: DataFrame) -> str | None:
+    """Anything in a query's plan but fixed projections and filters of ``table``."""
+    plan, table_plan = (rows._jdf.queryExecution().analyzed() for rows in (result, table))
+    patterns = result.sparkSession._jvm.org.apache.spark.sql.catalyst.trees.TreePattern
+    steps = [plan]
+    while steps:
+        step = steps.pop()
+        if not step.sameResult(table_plan):
+            if step.nodeName() not in _ROW_WISE_STEPS:
+                return f"a step {step.nodeName()}"
+            steps.extend(step.children().apply(index) for index in range(step.children().size()))
+    if plan.containsPattern(patterns.PLAN_EXPRESSION()):
+        return "a subquery"
+    if plan.containsPattern(patterns.CURRENT_LIKE()) or not plan.deterministic():
+        return "a random or time-dependent value"
+    return None
