@@ -1,3 +1,3 @@
 """A lakehouse for market quotes on plain PySpark and Parquet."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from quotelake import schemas
 from quotelake.functions.times import UTC
 from quotelake.plans import bronze, gold, ingest, maintenance, silver
-from quotelake.plans.refresh import refresh
+from quotelake.plans.refresh import propagate, refresh
+from quotelake.plans.user_tables import UserTable
 from quotelake.queries import catalog
 from quotelake.session import build_session
 from quotelake.sources import payloads
 from quotelake.sources.inputs import ExternalTable, Inputs
 from quotelake.sources.lake import LAYERS, Lake
 from quotelake.streaming import archive, responses, ticks
+from quotelake.streaming.gold import follow_averages
 
 STREAMS: dict[str, Callable[[Lake, Inputs], object]] = {
     "quotes_archive": lambda lake, inputs: archive.archive_changes(lake, "quotes", inputs.stream("quote_changes")),
@@ -27,6 +29,9 @@ STREAMS: dict[str, Callable[[Lake, Inputs], object]] = {
     "live_quotes": lambda lake, inputs: responses.keep_newest_quotes(
         lake, inputs.stream("api_responses"), inputs.read("watchlist")
     ),
+    "live_averages": lambda lake, inputs: follow_averages(
+        lake.table("gold", "live_averages"), silver.replica(lake, "history"), inputs.upstream("history"), gold.today()
+    ),
     "fetch_outages": lambda lake, inputs: responses.track_outages(lake, inputs.stream("api_responses")),
     "ticks": lambda lake, inputs: ticks.collect_ticks(lake, inputs.stream("quote_changes")),
     "candles": lambda lake, inputs: ticks.build_candles(lake, inputs.stream("quote_changes")),
@@ -39,6 +44,14 @@ STREAMS: dict[str, Callable[[Lake, Inputs], object]] = {
 
 _OPTIONS = {
     "--lake": {"required": True, "help": "root folder of the lake"},
+    "--symbol-buckets": {"type": int, "help": "buckets of new tables (default: one for every 128 shuffle partitions)"},
+    "--table": {
+        "nargs": "+",
+        "action": "append",
+        "default": [],
+        "metavar": ("LAYER NAME FILE", "KEY"),
+        "help": "a silver or gold table of your own to keep current, with its key columns if it renames them",
+    },
     "--responses": {"required": True, "help": "Parquet file or folder of API responses"},
     "--watchlist": {"required": True, "help": "Parquet file or folder of the watched symbols"},
     "--inputs": {"required": True, "help": "folder of input tables"},
@@ -62,6 +75,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = parser.parse_args(argv)
     if args.run is _silver and bool(args.query) != bool(args.source):
         parser.error("silver: --query and --source go together")
+    if args.run in (_refresh, _propagate) and any(len(table) < 3 for table in args.table):
+        parser.error("--table takes a layer, a name and a SQL file")
     if args.run is _list:
         _list()
         return
@@ -78,11 +93,12 @@ def _parser() -> argparse.ArgumentParser:
     def add(run: Callable, *arguments: str) -> argparse.ArgumentParser:
         command = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for argument in arguments:
+        for argument in (*arguments, "--symbol-buckets") if "--lake" in arguments else arguments:
             command.add_argument(argument, **_OPTIONS.get(argument, {}))
         return command
 
-    add(_refresh, "--lake", "--responses", "--watchlist", "--as-of", "--zone")
+    add(_refresh, "--lake", "--responses", "--watchlist", "--as-of", "--zone", "--table")
+    add(_propagate, "--lake", "--as-of", "--zone", "--table")
     add(_ingest, "--lake", "--responses", "--watchlist", "--zone")
     add(_bronze, "table", "--lake", "--upstream", "--full")
     add(_silver, "table", "--lake", "--upstream", "--full", "--zone", "--query", "--source", "--keys")
@@ -101,23 +117,29 @@ def _parser() -> argparse.ArgumentParser:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Carry a delivery of API responses through all layers."""
-    refresh(Lake(spark, args.lake), _responses(spark, args), _watchlist(spark, args), args.as_of, args.zone)
+    delivery = _responses(spark, args), _watchlist(spark, args)
+    refresh(_lake(spark, args), *delivery, args.as_of, args.zone, user_tables=_user_tables(args))
+
+
+def _propagate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Carry what has changed in the source tables, such as repairs, through to gold."""
+    propagate(_lake(spark, args), args.as_of, args.zone, _user_tables(args))
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a delivery of API responses into the source tables."""
-    ingest.ingest(Lake(spark, args.lake), _responses(spark, args), _watchlist(spark, args), zone=args.zone)
+    ingest.ingest(_lake(spark, args), _responses(spark, args), _watchlist(spark, args), zone=args.zone)
 
 
 def _bronze(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load or sync a bronze table."""
+    """Sync bronze quotes or history, or load any source table in full."""
     job = bronze.full_load if args.full else bronze.sync
-    job(Lake(spark, args.lake), args.table, _upstream(spark, args, args.table))
+    job(_lake(spark, args), args.table, _upstream(spark, args, args.table))
 
 
 def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load or sync a silver table."""
-    lake, source = Lake(spark, args.lake), args.source or args.table
+    lake, source = _lake(spark, args), args.source or args.table
     if args.query:
         replica = silver.query_replica(lake, args.table, args.query.read_text(encoding="utf-8"), source, args.keys)
     else:
@@ -128,7 +150,7 @@ def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace a gold table."""
-    lake = Lake(spark, args.lake)
+    lake = _lake(spark, args)
     if args.query:
         gold.publish_query(lake, args.table, args.query.read_text(encoding="utf-8"), args.as_of)
     else:
@@ -137,39 +159,39 @@ def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring a streamed table up to date with the input files that have landed since its last run."""
-    STREAMS[args.table](Lake(spark, args.lake), Inputs(spark, args.inputs))
+    STREAMS[args.table](_lake(spark, args), Inputs(spark, args.inputs))
 
 
 def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Repair the source history with the last fetched version of each bar."""
     triaged = payloads.triage(_responses(spark, args), _watchlist(spark, args))
-    ingest.restate_history(Lake(spark, args.lake), triaged, args.zone)
+    ingest.restate_history(_lake(spark, args), triaged, args.zone)
 
 
 def _update(spark: SparkSession, args: argparse.Namespace) -> None:
     """Set columns of a table where a condition holds."""
     assignments = {column: F.expr(value) for column, value in args.set}
-    maintenance.correct_rows(Lake(spark, args.lake).table(args.layer, args.table), F.expr(args.where), assignments)
+    maintenance.correct_rows(_lake(spark, args).table(args.layer, args.table), F.expr(args.where), assignments)
 
 
 def _deduplicate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep only the newest quote of each symbol in the source or bronze layer."""
-    maintenance.deduplicate_quotes(Lake(spark, args.lake).table(args.layer, "quotes"))
+    maintenance.deduplicate_quotes(_lake(spark, args).table(args.layer, "quotes"))
 
 
 def _purge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Delete a table's rows for symbols that are off the watch list."""
-    maintenance.purge_unwatched(Lake(spark, args.lake).table(args.layer, args.table), _watchlist(spark, args))
+    maintenance.purge_unwatched(_lake(spark, args).table(args.layer, args.table), _watchlist(spark, args))
 
 
 def _drop(spark: SparkSession, args: argparse.Namespace) -> None:
     """Mark a table as gone, so that its next run starts afresh."""
-    Lake(spark, args.lake).table(args.layer, args.table).drop()
+    _lake(spark, args).table(args.layer, args.table).drop()
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Query the lake, naming its tables <layer>_<table>."""
-    _deliver(gold.query_lake(Lake(spark, args.lake), args.statement, args.as_of), args)
+    _deliver(gold.query_lake(_lake(spark, args), args.statement, args.as_of), args)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -182,6 +204,14 @@ def _list() -> None:
     print("\n".join(f"{name:30} {inspect.getdoc(query)}" for name, query in catalog().items()))
 
 
+def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
+    return Lake(spark, args.lake, args.symbol_buckets)
+
+
+def _user_tables(args: argparse.Namespace) -> list[UserTable]:
+    return [UserTable.from_file(layer, name, Path(file), keys) for layer, name, file, *keys in args.table]
+
+
 def _responses(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.read.schema(schemas.RESPONSES).parquet(args.responses)
 

@@ -11,7 +11,7 @@ from quotelake.operators.edits import Edits
 from quotelake.operators.joins import has_key
 from quotelake.operators.latest import earliest_per_key, latest_per_key
 from quotelake.operators.merge import merge, replace_keys
-from quotelake.operators.sequences import KeyOrder, previous
+from quotelake.operators.sequences import KeyOrder, previous, sum_before
 from quotelake.schemas import (
     CHANGE_ID,
     CHANGE_TYPE,
@@ -22,6 +22,7 @@ from quotelake.schemas import (
     POSTIMAGE,
     PREIMAGE,
 )
+from quotelake.scratch import staged
 
 
 def is_type(*change_types: str) -> Column:
@@ -32,9 +33,9 @@ def is_type(*change_types: str) -> Column:
 def feed_order(changes: DataFrame) -> list[ColumnOrName]:
     """The order of a feed: commit time, then version, then change id.
 
-    In a feed without change ids a commit's deletes come before its other rows, which is how a rewritten key appears.
+    In a feed without change ids a commit's old rows come before its new ones, which is how a rewritten key appears.
     """
-    within_commit = CHANGE_ID if CHANGE_ID in changes.columns else (~is_type(DELETE)).cast("long")
+    within_commit = CHANGE_ID if CHANGE_ID in changes.columns else is_type(INSERT, POSTIMAGE).cast("long")
     return [COMMIT_TIMESTAMP, COMMIT_VERSION, within_commit]
 
 
@@ -79,7 +80,8 @@ def apply_changes(
         raise ValueError(f"on_matched_insert must be 'ignore' or 'replace', not {on_matched_insert!r}")
     writes = is_type(INSERT, POSTIMAGE)
     overwrites = writes if on_matched_insert == "replace" else is_type(POSTIMAGE)
-    return merge(target, latest_changes(changes, keys), keys, delete=is_type(DELETE), update=overwrites, insert=writes)
+    latest = staged(latest_changes(changes, keys).select(*target.columns, CHANGE_TYPE), "latest-changes")
+    return merge(target, latest, keys, delete=is_type(DELETE), update=overwrites, insert=writes)
 
 
 def undo_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> Edits:
@@ -92,9 +94,13 @@ def undo_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
 def capture_changes(writes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The feed that upserting ``writes`` one by one, in ``order``, into an empty table would produce.
 
-    Each change keeps the ``order`` columns of the write that caused it. ``writes`` is read several times.
+    Each change keeps the ``order`` columns of the write that caused it, and has as its commit version the number of
+    earlier writes. ``writes`` must be distinct, and is read several times.
     """
     values = [name for name in writes.columns if name not in (*keys, *order)]
+    in_order = KeyOrder(writes.withColumn("_all", F.lit(True)), ["_all"], order)
+    numbered = in_order.annotate(**{COMMIT_VERSION: sum_before("copies")})
+    writes = staged(numbered.select(*writes.columns, COMMIT_VERSION), "commits")
     linked = KeyOrder(writes, keys, order).annotate(_old=previous(*values))
     before = F.struct(*[F.col("_old")[name].alias(name) if name in values else name for name in writes.columns])
     return Edits.of(linked, F.when(F.col("_old").isNotNull(), before), F.struct(*writes.columns)).changes()

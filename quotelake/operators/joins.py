@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.operators.layout import PROBES_PER_SLICE, fits_broadcast, probe
+from quotelake.operators.layout import PROBES_PER_SLICE, fits_broadcast, grouped_widely, probe
 
 
 def has_key(keys: Sequence[str]) -> Column:
@@ -64,6 +64,23 @@ def salted_lookup(
     return lookup(spread, repeated, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
+def join_in_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str], block_size: int) -> DataFrame:
+    """An inner join for keys that may be frequent on both sides. Both sides are read twice.
+
+    Adaptive execution goes by the size of the input, and so leaves all pairs of such a key to one task. Here its rows
+    are dealt into blocks of about ``block_size``, and each pair of blocks is joined on its own.
+    """
+    counts = left.select(*keys).union(right.select(*keys)).groupBy(*keys).count()
+    large = counts.select(*keys, F.ceil(F.col("count") / (2 * block_size)).alias("_blocks")).where("_blocks > 1")
+    blocks, tile = F.coalesce("_blocks", F.lit(1)), [*keys, "_left", "_right"]
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        placed = lookup(side, large, keys).withColumn(own, F.pmod(F.xxhash64(*side.columns), blocks))
+        return grouped_widely(placed.withColumn(other, F.explode(F.sequence(F.lit(0), blocks - 1))), *tile)
+
+    return dealt(left, "_left", "_right").join(dealt(right, "_right", "_left"), tile).drop("_left", "_right", "_blocks")
+
+
 def as_of(probes: DataFrame, series: DataFrame, keys: Sequence[str], on: str, strict: bool = False) -> DataFrame:
     """Give each row of ``probes`` the other columns of its key's latest ``series`` row at or before ``on``.
 

@@ -1,6 +1,6 @@
 """How widely work is spread."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PROBES_PER_SLICE = 32
@@ -8,9 +8,9 @@ _SLICES_PER_TASK = 4
 _TASKS_PER_LOT = 64
 
 
-def shuffle_width(rows: DataFrame) -> int:
+def shuffle_width(context: DataFrame | SparkSession) -> int:
     """The number of tasks that a shuffle should be able to keep busy."""
-    spark = rows.sparkSession
+    spark = context.sparkSession if isinstance(context, DataFrame) else context
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return max(int(adaptive or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 

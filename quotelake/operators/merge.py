@@ -7,13 +7,14 @@ No merge uses a full outer join on stored rows, because Spark cannot split a hot
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.columns import ColumnOrName
 from quotelake.operators.edits import Edits
-from quotelake.operators.joins import has_key, salted_lookup
+from quotelake.operators.joins import has_key, lookup, salted_lookup
 from quotelake.operators.latest import latest_per_key
 from quotelake.scratch import staged
 
@@ -29,7 +30,8 @@ def merge(
 ) -> Edits:
     """SQL's ``MERGE``, with one condition on the source row for each clause.
 
-    Every stored row of a matched key is deleted or else updated; an unmatched source row is inserted.
+    Every stored row of a matched key is deleted or else updated; an unmatched source row is inserted. The source is
+    read several times, so stage or cache one that is costly.
     """
     row = F.struct(*target.columns)
     incoming = source.where(F.lit(delete) | F.lit(update)).select(
@@ -64,34 +66,40 @@ def replace_keys(
     that was stored once is updated. One that was stored several times has those rows deleted and the new one inserted.
     Source rows with a null in their key are ignored.
     """
-    return Replacements(target, source, keys, delete=delete, newer_by=newer_by).applied_to(target)
+    acting = Replacements.of(target, source, keys, delete=delete, newer_by=newer_by)
+    return Replacements(staged(acting.rows, "replacements"), keys).applied_to(target)
 
 
+@dataclass(frozen=True)
 class Replacements:
     """The first half of ``replace_keys``: the source rows that act, each with the number of rows stored under its key.
 
-    They are written out, which tells Spark their size, so a small batch is applied without shuffling the target.
+    Staging or caching the ``rows`` tells Spark their size, so a small batch is applied without shuffling the target.
     """
 
-    def __init__(
-        self,
+    rows: DataFrame
+    keys: Sequence[str]
+
+    @classmethod
+    def of(
+        cls,
         target: DataFrame,
         source: DataFrame,
         keys: Sequence[str],
         *,
         delete: Column | bool = False,
         newer_by: Sequence[str] = (),
-    ):
-        self._keys = list(keys)
+    ) -> "Replacements":
+        """Those of a source against a target."""
         rank = F.struct(*newer_by) if newer_by else F.lit(0)
         held = target.groupBy(*keys).agg(F.count("*").alias("_stored"), F.max(rank).alias("_rank"))
         # The semi join changes no result. If the source is small, Spark moves it below the count and shuffles little.
-        held = held.join(source, self._keys, "left_semi")
-        acting = source.where(has_key(keys)).join(held.hint("merge"), self._keys, "left")
+        held = held.join(source, list(keys), "left_semi")
+        acting = source.where(has_key(keys)).join(held.hint("merge"), list(keys), "left")
         if newer_by:
             acting = acting.where(F.col("_rank").isNull() | (rank > F.col("_rank")))
         stored, new = F.coalesce("_stored", F.lit(0)), F.when(F.lit(delete), None).otherwise(F.struct(*target.columns))
-        self.rows = staged(acting.select(*keys, stored.alias("_stored"), new.alias("_new")), "replacements")
+        return cls(acting.select(*keys, stored.alias("_stored"), new.alias("_new")), keys)
 
     def of_stored_keys(self) -> DataFrame:
         """Those that alter or delete stored rows."""
@@ -102,7 +110,7 @@ class Replacements:
         row, stored, new = F.struct(*target.columns), F.col("_stored"), F.col("_new")
         after = F.when(stored.isNull(), row).when(stored == 1, new)
         added = Edits.of(self.rows.where((stored != 1) & new.isNotNull()), None, new)
-        return Edits.of(salted_lookup(target, self.of_stored_keys(), self._keys), row, after) + added
+        return Edits.of(salted_lookup(target, self.of_stored_keys(), self.keys), row, after) + added
 
 
 def update_where(target: DataFrame, condition: Column, assignments: Mapping[str, object]) -> Edits:
@@ -143,6 +151,25 @@ def diff(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> Edits:
     return Edits(paired.drop("_key"))
 
 
+def restate(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> Edits:
+    """``diff`` for states that may hold a key any number of times. Both are read twice.
+
+    A key with the same rows, equally often, is unchanged. Otherwise it is updated if both states hold it once; if not,
+    its old rows are deleted and its new ones inserted.
+    """
+    row, olds, news = F.struct(*new.columns), F.col("_olds"), F.col("_news")
+    sides = old.withColumn("_is_new", F.lit(False)).unionByName(new.withColumn("_is_new", F.lit(True)))
+    counts = [F.count_if(~F.col("_is_new")).alias("_olds"), F.count_if("_is_new").alias("_news")]
+    by_key = sides.groupBy(*new.columns).agg(*counts).groupBy(*keys)
+    updated = F.when((F.sum(olds) == 1) & (F.sum(news) == 1), F.max(F.when(olds > 0, row)))
+    changed = by_key.agg(F.bool_or(olds != news).alias("_changed"), updated.alias("_updated")).where("_changed")
+
+    before = F.when(F.col("_changed"), F.col("_updated")).otherwise(row)
+    written = Edits.of(lookup(new, changed, keys, nulls_match=True), before, row)
+    deleted = lookup(old, changed, keys, "inner", nulls_match=True).where(F.col("_updated").isNull())
+    return written + Edits.of(deleted, row, F.when(F.lit(False), row))
+
+
 def inserts(rows: DataFrame) -> Edits:
     """Every row as an insert."""
     return Edits.of(rows, None, F.struct(*rows.columns))
@@ -150,6 +177,7 @@ def inserts(rows: DataFrame) -> Edits:
 
 def unseen(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The source rows whose key the target lacks."""
+    # The semi join changes no result. If the source is small, Spark runs it first and shuffles few stored keys.
+    stored = target.select(*keys).distinct().join(source, list(keys), "left_semi")
     # Stored keys compress so well that Spark would take millions of them for small enough to broadcast.
-    stored = target.select(*keys).distinct().hint("merge")
-    return source.join(stored, list(keys), "left_anti").select(*source.columns)
+    return source.join(stored.hint("merge"), list(keys), "left_anti").select(*source.columns)

@@ -1,17 +1,18 @@
-"""The bronze layer: unchanged copies of the source tables."""
+"""The bronze layer: unchanged copies of the source tables, with whatever columns those have."""
 
-from quotelake.schemas import BAR_COLUMNS, BAR_KEYS, QUOTE_COLUMNS, QUOTE_KEYS
+from quotelake.schemas import BAR_KEYS, QUOTE_KEYS
 from quotelake.sources.lake import Lake
 from quotelake.sources.tables import Table
 from quotelake.streaming.replica import Replica, Select, Upstream
 
-TABLES = {"quotes": Select(QUOTE_KEYS, QUOTE_COLUMNS), "history": Select(BAR_KEYS, BAR_COLUMNS)}
+# The tables that have a key and a change feed, and so can be kept current without loading them again.
+TABLES = {"quotes": Select(QUOTE_KEYS), "history": Select(BAR_KEYS)}
 
 
 def replica(lake: Lake, name: str) -> Replica:
     """The bronze table ``quotes`` or ``history``."""
     if name not in TABLES:
-        raise ValueError(f"unknown bronze table {name!r}; expected one of {sorted(TABLES)}")
+        raise ValueError(f"the key of {name!r} is unknown, so it can only be loaded in full; {sorted(TABLES)} can sync")
     return Replica.in_lake(lake, "bronze", name, TABLES[name])
 
 
@@ -23,7 +24,10 @@ def sync(lake: Lake, name: str, upstream: Upstream | None = None) -> Table:
 
 
 def full_load(lake: Lake, name: str, upstream: Upstream | None = None) -> Table:
-    """Copy ``upstream`` whole, replacing whatever is there."""
-    copy = replica(lake, name)
-    copy.load(upstream or lake.table("source", name))
-    return copy.table
+    """Copy any table whole, replacing the rows and the columns that are there. A failure leaves them as they were."""
+    upstream, table = upstream or lake.table("source", name), lake.table("bronze", name)
+    if name in TABLES:
+        replica(lake, name).load(upstream)
+    else:
+        table.replace(upstream.snapshot()[0])
+    return table

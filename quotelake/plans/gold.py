@@ -2,19 +2,24 @@
 
 from collections.abc import Callable
 from datetime import date, datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from quotelake.analytics.averages import price_variation, trailing_averages
+from quotelake.analytics.averages import trailing_averages, variation_from
 from quotelake.plans.user_sql import run_query
+from quotelake.scratch import cached
+from quotelake.session import side_by_side
 from quotelake.sources.lake import Lake
+from quotelake.sources.sinks import replace_all
 from quotelake.sources.tables import Table
 
 ReadSilver = Callable[[str], DataFrame]
 
-TABLES: dict[str, Callable[[ReadSilver, date], DataFrame]] = {
-    "averages": lambda silver, as_of: trailing_averages(silver("history"), as_of),
-    "variation": lambda silver, as_of: price_variation(silver("history"), silver("quotes"), as_of),
+# Each table, from the trailing averages and the silver layer.
+TABLES: dict[str, Callable[[DataFrame, ReadSilver], DataFrame]] = {
+    "averages": lambda averages, _silver: averages,
+    "variation": lambda averages, silver: variation_from(averages, silver("quotes")),
 }
 
 
@@ -24,20 +29,25 @@ def today() -> date:
 
 
 def publish(lake: Lake, name: str, as_of: date | None = None, silver: ReadSilver | None = None) -> Table:
-    """Replace ``averages`` or ``variation`` as of a day, by default today.
+    """Replace ``averages`` or ``variation`` as of a day, by default today, and record the rows that this changes.
 
     ``silver`` reads a silver table by name; by default they come from the lake.
     """
     if name not in TABLES:
         raise ValueError(f"unknown gold table {name!r}; expected one of {sorted(TABLES)}, or a query for it")
-    rows = TABLES[name](silver or (lambda source: lake.table("silver", source).read()), as_of or today())
-    table = lake.table("gold", name)
-    table.replace(rows, sort_by=["symbol"])
-    return table
+    _publish(lake, [name], as_of, silver)
+    return lake.table("gold", name)
+
+
+def publish_all(lake: Lake, as_of: date | None = None, silver: ReadSilver | None = None) -> None:
+    """``publish`` both tables from one pass over the history."""
+    _publish(lake, list(TABLES), as_of, silver)
 
 
 def publish_query(lake: Lake, name: str, query: str, as_of: date | None = None) -> Table:
     """Replace a table of the user's own with the result of ``query_lake``."""
+    if name in TABLES:
+        raise ValueError(f"{name!r} is a built-in gold table")
     table = lake.table("gold", name)
     table.replace(query_lake(lake, query, as_of))
     return table
@@ -47,3 +57,10 @@ def query_lake(lake: Lake, query: str, as_of: date | None = None) -> DataFrame:
     """Run SQL that names the lake's tables ``<layer>_<table>`` and may use ``:as_of``, by default today."""
     tables = {f"{layer}_{name}": table.read() for (layer, name), table in lake.tables().items()}
     return run_query(query, tables, {"as_of": as_of or today()})
+
+
+def _publish(lake: Lake, names: list[str], as_of: date | None, silver: ReadSilver | None) -> None:
+    silver = silver or (lambda source: lake.table("silver", source).read())
+    with cached(trailing_averages(silver("history"), as_of or today()), eager=True) as averages:
+        tables = {lake.table("gold", name): TABLES[name](averages, silver) for name in names}
+        side_by_side(lake.spark, [partial(replace_all, table, rows, ["symbol"]) for table, rows in tables.items()])

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.times import UTC
+from quotelake.operators.changes import capture_changes
 from quotelake.operators.latest import earliest_per_key, latest_per_key
 from quotelake.operators.merge import upsert
-from quotelake.schemas import BAR_COLUMNS, BAR_KEYS, QUOTE_COLUMNS, QUOTE_KEYS
-from quotelake.scratch import cached
+from quotelake.schemas import BAR_COLUMNS, BAR_KEYS, COMMIT_TIMESTAMP, QUOTE_COLUMNS, QUOTE_KEYS
+from quotelake.scratch import cached, staged
 from quotelake.session import side_by_side
 from quotelake.sources import payloads
+from quotelake.sources.feeds import Feed
 from quotelake.sources.lake import Lake
 from quotelake.sources.sinks import append_unseen, insert_into, merge_into, replace_in
 from quotelake.sources.tables import Table
@@ -61,6 +63,12 @@ def load_history(lake: Lake, triaged: DataFrame, zone: str = UTC) -> Table:
     return table
 
 
+def capture_quote_changes(lake: Lake, triaged: DataFrame) -> Feed:
+    """Write the feed ``quote_changes``: what upserting each response in turn does, one commit for each response."""
+    changes = capture_changes(staged(payloads.quotes(triaged).distinct(), "quotes"), QUOTE_KEYS, payloads.FETCH_ORDER)
+    return lake.feed("quote_changes").write(changes.withColumnRenamed("fetched_at", COMMIT_TIMESTAMP))
+
+
 def restate_history(lake: Lake, triaged: DataFrame, zone: str = UTC) -> Table:
     """Store the last fetched version of each bar that has a close: the corrections that ``load_history`` ignores."""
     table = lake.table("source", "history")

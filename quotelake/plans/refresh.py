@@ -1,7 +1,7 @@
 """The daily job: API responses through the source, bronze and silver layers to the gold tables."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame
 from quotelake.functions.times import UTC
 from quotelake.plans import bronze, gold, silver
 from quotelake.plans.ingest import ingest
+from quotelake.plans.user_tables import UserTable, in_dependency_order
 from quotelake.session import side_by_side
 from quotelake.sources.lake import Lake
 
 logger = logging.getLogger(__name__)
 
+_Tasks = list[Callable[[], object]]
+
 
 def refresh(
     lake: Lake,
@@ -23,22 +26,46 @@ def refresh(
     as_of: date | None = None,
     zone: str = UTC,
     after_layer: Callable[[str], None] | None = None,
+    user_tables: Sequence[UserTable] = (),
 ) -> None:
     """Bring every layer up to date with a delivery of responses.
 
-    The two tables of a layer are written side by side, and a layer starts only when the one before has succeeded.
+    The tables of a layer are written side by side, and a layer starts only when the one before has succeeded. The gold
+    ones among ``user_tables`` come last, each after those that it reads.
+
     After a failure, run the job again with the same responses: finished work is recognised and not applied twice.
     ``after_layer`` is told the name of each finished layer, and can stop the job by raising.
     """
-    as_of = as_of or gold.today()
-    layers = {
-        "source": [partial(ingest, lake, responses, watchlist, zone=zone)],
+    source = {"source": [partial(ingest, lake, responses, watchlist, zone=zone)]}
+    _run(lake, source | _later_layers(lake, as_of or gold.today(), zone, user_tables), after_layer)
+
+
+def propagate(lake: Lake, as_of: date | None = None, zone: str = UTC, user_tables: Sequence[UserTable] = ()) -> None:
+    """``refresh`` without a delivery: carry what has changed in the source tables, such as repairs, through to gold."""
+    _run(lake, _later_layers(lake, as_of or gold.today(), zone, user_tables))
+
+
+def _later_layers(lake: Lake, as_of: date, zone: str, user_tables: Sequence[UserTable]) -> dict[str, _Tasks]:
+    ordered = in_dependency_order(user_tables)
+
+    def user_tasks(layer: str) -> _Tasks:
+        return [partial(table.refresh, lake, as_of) for table in ordered if table.layer == layer]
+
+    def publish_gold() -> None:
+        gold.publish_all(lake, as_of)
+        for task in user_tasks("gold"):
+            task()
+
+    return {
         "bronze": [partial(bronze.sync, lake, name) for name in bronze.TABLES],
-        "silver": [partial(silver.sync, lake, name, zone=zone) for name in bronze.TABLES],
-        "gold": [partial(gold.publish, lake, name, as_of) for name in gold.TABLES],
+        "silver": [partial(silver.sync, lake, name, zone=zone) for name in bronze.TABLES] + user_tasks("silver"),
+        "gold": [publish_gold],
     }
-    for layer, steps in layers.items():
-        side_by_side(lake.spark, steps)
+
+
+def _run(lake: Lake, layers: dict[str, _Tasks], after_layer: Callable[[str], None] | None = None) -> None:
+    for layer, tasks in layers.items():
+        side_by_side(lake.spark, tasks)
         logger.info("the %s layer of %s is up to date", layer, lake.root)
         if after_layer:
             after_layer(layer)

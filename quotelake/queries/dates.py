@@ -10,9 +10,10 @@ LAST_STORED_DAY = date(2024, 10, 31)
 SECOND_DELIVERY = datetime(2024, 11, 5)
 LAST_FETCH_DAY = date(2024, 11, 7)
 
-# When the second delivery of changes begins, and the last trading day that the feeds cover.
+# When the second delivery of changes begins, the last trading day that the feeds cover, and its delivery.
 SECOND_FEED_DELIVERY = datetime(2024, 11, 11)
 LAST_FEED_DAY = date(2024, 11, 28)
+LAST_FEED_DELIVERY = datetime(2024, 11, 28)
 
 RESTORE_POINT = datetime(2024, 10, 16)
 TRAINING_CUTOFF = date(2024, 8, 1)

@@ -101,7 +101,8 @@ def latest_quote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_feed_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the history's feed with only the newest change per key, so that a new consumer catches up quickly."""
-    return staged(changes.compact_changes(Inputs(spark, data_dir).read("bar_changes"), BAR_KEYS), "compacted-feed")
+    compacted = changes.compact_changes(Inputs(spark, data_dir).read("bar_changes"), BAR_KEYS)
+    return Lake.scratch(spark).feed("compacted_history").write(compacted).read()
 
 
 def history_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +112,7 @@ def history_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     old = inputs.read("daily_bars").where(has_key(BAR_KEYS)).groupBy(*BAR_KEYS).agg(F.max(price).alias("price"))
     feed = inputs.read("bar_changes").where(has_key(BAR_KEYS)).withColumn("price", price)
     new = changes.apply_changes(old, feed, BAR_KEYS, on_matched_insert="replace").rows()
-    return staged(merge.diff(old, new, BAR_KEYS).changes(), "history-diff")
+    return Lake.scratch(spark).feed("history_difference").write(merge.diff(old, new, BAR_KEYS).changes()).read()
 
 
 def quotes_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.times import instant
-from quotelake.operators.changes import capture_changes
 from quotelake.plans import ingest
 from quotelake.queries.dates import EXCHANGE_ZONE, SECOND_DELIVERY
-from quotelake.schemas import BAR_COLUMNS, CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION, QUOTE_COLUMNS, QUOTE_KEYS
-from quotelake.scratch import cached, staged
+from quotelake.schemas import BAR_COLUMNS, CHANGE_TYPE, COMMIT_TIMESTAMP, QUOTE_COLUMNS
+from quotelake.scratch import cached
 from quotelake.sources import payloads
 from quotelake.sources.inputs import Inputs
 from quotelake.sources.lake import Lake
@@ -76,12 +75,9 @@ def create_or_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quote_change_capture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change feed that upserting the responses one by one causes, written to a folder that a replica can stream."""
-    writes = staged(current_quotes(spark, data_dir), "quotes")
-    changes = capture_changes(writes, QUOTE_KEYS, payloads.FETCH_ORDER)
-    commit = {COMMIT_VERSION: F.col("response_id"), COMMIT_TIMESTAMP: F.col("fetched_at")}
-    feed = staged(changes.withColumns(commit), "quote-feed")
-    return feed.select("response_id", *QUOTE_COLUMNS, CHANGE_TYPE, COMMIT_TIMESTAMP)
+    """The change feed that upserting the responses one by one causes, written where a replica can stream it."""
+    feed = ingest.capture_quote_changes(Lake.scratch(spark), _triaged(spark, data_dir, with_history=False))
+    return feed.read().select("response_id", *QUOTE_COLUMNS, CHANGE_TYPE, COMMIT_TIMESTAMP)
 
 
 def deliveries(responses: DataFrame) -> tuple[DataFrame, DataFrame]:

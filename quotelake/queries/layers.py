@@ -1,20 +1,26 @@
 """The bronze, silver and gold jobs, one by one and as the daily refresh."""
 
-from functools import partial
+from functools import partial, reduce
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.functions.times import instant
 from quotelake.operators.layout import sorted_by
 from quotelake.plans import bronze, gold, ingest, silver
 from quotelake.plans.refresh import refresh
-from quotelake.queries.dates import EXCHANGE_ZONE, LAST_FETCH_DAY, LAST_STORED_DAY
+from quotelake.plans.user_tables import UserTable
+from quotelake.queries.dates import EXCHANGE_ZONE, LAST_FEED_DAY, LAST_FEED_DELIVERY, LAST_FETCH_DAY, LAST_STORED_DAY
 from quotelake.queries.ingestion import deliveries
+from quotelake.schemas import CHANGE_TYPE, COMMIT_TIMESTAMP, QUOTE_COLUMNS
 from quotelake.session import side_by_side
-from quotelake.sources.inputs import Inputs
+from quotelake.sources.inputs import ExternalTable, Inputs, stream_files
 from quotelake.sources.lake import Lake
 
+AVERAGES = ("avg_90d", "avg_30d", "avg_7d")
+DISTANCES = ("pct_vs_7d", "pct_vs_30d", "pct_vs_90d")
+
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current contents of the quote table, read with its declared schema."""
@@ -139,9 +145,50 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery in deliveries(inputs.read("api_responses")):
         refresh(lake, delivery, inputs.read("watchlist"), LAST_FETCH_DAY)
     averages, variation = (lake.table("gold", name).read() for name in ("averages", "variation"))
-    return averages.join(variation, "symbol").select(
-        "symbol", "current_price", "avg_90d", "avg_30d", "avg_7d", "pct_vs_7d", "pct_vs_30d", "pct_vs_90d"
-    )
+    return averages.join(variation, "symbol").select("symbol", "current_price", *AVERAGES, *DISTANCES)
+
+
+def daily_refresh_user_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job on two deliveries with a silver and a gold table from query files, and give the gold one."""
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    places = [("silver", "traded_value"), ("gold", "liquidity")]
+    own = [UserTable(layer, name, _example(name)) for layer, name in places]
+    for delivery in deliveries(inputs.read("api_responses")):
+        refresh(lake, delivery, inputs.read("watchlist"), LAST_FETCH_DAY, user_tables=own)
+    return lake.table("gold", "liquidity").read()
+
+
+def bronze_recorded_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the bronze job for quotes records for the next layer, in a sync before the feed's last day and one after."""
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    changes, landing = inputs.read("quote_changes"), f"{lake.root}/landing"
+    is_early = F.col(COMMIT_TIMESTAMP) < instant(LAST_FEED_DELIVERY)
+    table = bronze.full_load(lake, "quotes", inputs.upstream("quotes"))
+
+    def run(number: int, delivery: DataFrame) -> DataFrame:
+        delivery.write.mode("append").parquet(landing)
+        first_version = table.version().number + 1
+        landed = ExternalTable(inputs.read("stored_quotes"), stream_files(spark, landing, changes.schema))
+        recorded = bronze.sync(lake, "quotes", landed).changes(first_version)
+        return recorded.select(F.lit(number).alias("run_no"), *QUOTE_COLUMNS, CHANGE_TYPE)
+
+    return run(1, changes.where(is_early)).union(run(2, changes.where(~is_early)))
+
+
+def gold_recorded_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What both gold tables record when they are first built, and when they are refreshed after the change feeds."""
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    tables = {name: lake.table("gold", name) for name in gold.TABLES}
+    recorded = []
+    for number, as_of in enumerate((LAST_STORED_DAY, LAST_FEED_DAY), start=1):
+        side_by_side(spark, [partial(silver.sync, lake, name, inputs.upstream(name)) for name in bronze.TABLES])
+        first_versions = {name: table.version().number + 1 for name, table in tables.items()}
+        gold.publish_all(lake, as_of)
+        for name, table in tables.items():
+            run = {"run_no": F.lit(number), "table_name": F.lit(name)}
+            recorded.append(table.changes(first_versions[name]).withColumns(run))
+    changes = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), recorded)
+    return changes.select("run_no", "table_name", "symbol", *AVERAGES, "current_price", *DISTANCES, CHANGE_TYPE)
 
 
 def refresh_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:

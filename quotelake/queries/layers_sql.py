@@ -8,6 +8,8 @@ from quotelake.queries.common_sql import (
     averages,
     distances,
     greatest_per_key,
+    positive,
+    replicated,
     silver_quote,
     variation,
 )
@@ -51,3 +53,39 @@ SELECT symbol, price AS current_price, avg_90d, avg_30d, avg_7d, {distances("pri
 FROM {LAST_FETCHED_QUOTES} JOIN {averages(FIRST_FETCHED_BARS, "2024-11-07")} USING (symbol)"""
 
 VARIATION_AFTER_INGEST = f"SELECT * FROM {variation(f'({INGESTED_HISTORY})', f'({INGESTED_QUOTES})', '2024-11-07')}"
+
+LIQUIDITY_FROM_RESPONSES = f"""
+SELECT symbol, price AS current_price, count(*) AS traded_days, max(trade_date) AS last_trade_date,
+    avg(close_price * volume) AS avg_turnover
+FROM {FIRST_FETCHED_BARS} LEFT JOIN {LAST_FETCHED_QUOTES} USING (symbol)
+WHERE {positive("close_price")} AND volume > 0 AND trade_date >= DATE '2024-11-07' - 30
+GROUP BY symbol, price"""
+
+
+def _changes(old: str, new: str) -> str:
+    """The rows of the symbols that differ: as an update if each state has one, else as deletes and inserts."""
+    return f"""(SELECT * EXCLUDE (is_new),
+            if(count_if(is_new) OVER own = 1 AND count(*) OVER own = 2,
+                if(is_new, 'update_postimage', 'update_preimage'), if(is_new, 'insert', 'delete')) AS _change_type
+        FROM (SELECT *, false AS is_new FROM {old} UNION ALL SELECT *, true FROM {new})
+        SEMI JOIN ((FROM {old} EXCEPT ALL FROM {new}) UNION ALL (FROM {new} EXCEPT ALL FROM {old})) USING (symbol)
+        WINDOW own AS (PARTITION BY symbol))"""
+
+
+CHANGES_OF_BRONZE_QUOTES = f"""
+WITH early AS (FROM quote_changes WHERE _commit_timestamp < '2024-11-28'),
+    loaded AS ({STORED_QUOTES}),
+    once AS {replicated("loaded", "early", "symbol", QUOTE)},
+    twice AS {SYNCED_QUOTES}
+SELECT 1 AS run_no, * FROM {_changes("loaded", "once")} UNION ALL SELECT 2, * FROM {_changes("once", "twice")}"""
+
+CHANGES_OF_GOLD = f"""
+WITH averages_1 AS {averages("daily_bars", "2024-10-31")},
+    averages_2 AS {averages(SYNCED_BARS, "2024-11-28")},
+    variation_1 AS {variation("daily_bars", "stored_quotes", "2024-10-31")},
+    variation_2 AS {variation(SYNCED_BARS, SYNCED_QUOTES, "2024-11-28")}
+SELECT * EXCLUDE (_change_type), _change_type FROM (
+    SELECT 1 AS run_no, 'averages' AS table_name, *, 'insert' AS _change_type FROM averages_1
+    UNION ALL BY NAME SELECT 1 AS run_no, 'variation' AS table_name, *, 'insert' AS _change_type FROM variation_1
+    UNION ALL BY NAME SELECT 2 AS run_no, 'averages' AS table_name, * FROM {_changes("averages_1", "averages_2")}
+    UNION ALL BY NAME SELECT 2 AS run_no, 'variation' AS table_name, * FROM {_changes("variation_1", "variation_2")})"""

@@ -3,20 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.plans import maintenance
-from quotelake.queries.dates import COPIED_AT, RESTORE_POINT
+from quotelake.plans import ingest, maintenance
+from quotelake.plans.refresh import propagate
+from quotelake.queries.dates import COPIED_AT, LAST_STORED_DAY, RESTORE_POINT
+from quotelake.queries.layers import AVERAGES, DISTANCES
 from quotelake.schemas import BAR_KEYS
+from quotelake.sources import payloads
 from quotelake.sources.inputs import Inputs
 from quotelake.sources.lake import Lake
 from quotelake.sources.tables import Table
 
+_CORRECTED_SYMBOL, _CORRECTED_PRICE = "ZUVEX11", 50
+
 
 def quotes_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the quote table so that it keeps only the newest quote of each symbol."""
     return maintenance.deduplicate_quotes(_copy(Inputs(spark, data_dir), "stored_quotes", "quotes")).read()
 
 
-def quote_price_correction(spark: SparkSession, data_dir: str, symbol: str = "ZUVEX11", price: float = 50) -> DataFrame:
+def quote_price_correction(
+    spark: SparkSession, data_dir: str, symbol: str = _CORRECTED_SYMBOL, price: float = _CORRECTED_PRICE
+) -> DataFrame:
     """Set one symbol's stored price by hand."""
     quotes = _copy(Inputs(spark, data_dir), "stored_quotes", "quotes")
     return maintenance.correct_rows(quotes, F.col("symbol") == symbol, {"price": price}).read()
@@ -42,6 +49,26 @@ def history_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.roll_back(history, inputs.read("bar_changes"), BAR_KEYS, RESTORE_POINT, COPIED_AT).read()
 
 
+def source_repairs_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build every layer, make four repairs to the source tables, and give gold once their changes have reached it."""
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    quotes, history = lake.table("source", "quotes"), lake.table("source", "history")
+    watchlist = inputs.read("watchlist")
+    quotes.replace(inputs.read("stored_quotes"))
+    history.replace(inputs.read("daily_bars"))
+    propagate(lake, LAST_STORED_DAY)
+
+    maintenance.deduplicate_quotes(quotes)
+    maintenance.correct_rows(quotes, F.col("symbol") == _CORRECTED_SYMBOL, {"price": _CORRECTED_PRICE})
+    ingest.restate_history(lake, payloads.triage(inputs.read("api_responses"), watchlist))
+    maintenance.purge_unwatched(history, watchlist)
+    propagate(lake, LAST_STORED_DAY)
+
+    variation = lake.table("gold", "variation").read().withColumn("has_quote", F.lit(True))
+    both = lake.table("gold", "averages").read().join(variation, "symbol", "left").fillna({"has_quote": False})
+    return both.select("symbol", "has_quote", "current_price", *AVERAGES, *DISTANCES)
+
+
 def _copy(inputs: Inputs, source: str, name: str) -> Table:
     table = Lake.scratch(inputs.spark).table("source", name)
     table.replace(inputs.read(source))

@@ -1,6 +1,7 @@
 """The results of ``repairs`` in DuckDB SQL."""
 
-from quotelake.queries.common_sql import BAR, COMMIT_ORDER, DATED_BAR_CHANGES, NEWEST_QUOTES
+from quotelake.queries.common_sql import BAR, COMMIT_ORDER, DATED_BAR_CHANGES, NEWEST_QUOTES, averages, distances
+from quotelake.queries.ingestion_sql import RESTATED_HISTORY
 
 NEWEST_QUOTE_PER_SYMBOL = f"SELECT * FROM {NEWEST_QUOTES}"
 
@@ -21,3 +22,10 @@ WITH undone AS (
     QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY {COMMIT_ORDER}) = 1)
 SELECT {BAR} FROM daily_bars ANTI JOIN undone USING (symbol, trade_date)
 UNION ALL SELECT {BAR} FROM undone WHERE _change_type <> 'insert'"""
+
+GOLD_AFTER_REPAIRS = f"""
+WITH bars AS (FROM ({RESTATED_HISTORY}) WHERE trade_date IS NULL OR symbol IN (SELECT symbol FROM watchlist)),
+    quotes AS (SELECT symbol, if(symbol = 'ZUVEX11', 50, price) AS price FROM {NEWEST_QUOTES})
+SELECT symbol, quotes.symbol IS NOT NULL AS has_quote, price AS current_price, avg_90d, avg_30d, avg_7d,
+    {distances("price")}
+FROM {averages("bars", "2024-10-31")} LEFT JOIN quotes USING (symbol)"""

@@ -45,8 +45,8 @@ def stream_fetch_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_gold_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the gold averages current from the history's change feed."""
     lake, upstream = Lake.scratch(spark), Inputs(spark, data_dir).upstream("history")
-    averages, history = lake.table("gold", "averages"), silver.replica(lake, "history")
-    return gold.follow_averages(averages, history, upstream, LAST_FEED_DAY).read()
+    averages, history = lake.table("gold", "live_averages"), silver.replica(lake, "history")
+    return gold.follow_averages(averages, history, upstream, LAST_FEED_DAY).read().drop("totals")
 
 
 def stream_tick_history(spark: SparkSession, data_dir: str) -> DataFrame:

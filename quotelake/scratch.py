@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -12,18 +13,22 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder named by ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave that unset; it gets a temporary folder.
+    Only a session on a single machine may leave that unset. It then has a temporary folder, and keeps its settings.
     """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="quotelake-"))
-        shared = context.getCheckpointDir()
+        shared = _single_machine_folder()
     return f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+@cache
+def _single_machine_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='quotelake-')}"
+
+
 def staged(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to the shared folder and read them back, which cuts their lineage and tells Spark their size."""
     path = scratch_path(rows.sparkSession, label)

@@ -1,7 +1,5 @@
 """The few file operations that DataFrame readers and writers lack, on any file system that Spark can reach."""
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -12,38 +10,45 @@ class Folder:
         self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        if self._fs.getUri().getScheme() == "file":
+            # Hadoop keeps a local file's checksum in a second file, which a crash would leave out of step.
+            self._fs = self._fs.getRawFileSystem()
 
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of this name."""
         return self._fs.exists(self._at(name))
 
-    def names(self, name: str) -> list[str]:
-        """The sorted names in a subfolder; none if it is missing."""
+    def names(self, name: str, depth: int = 1) -> list[str]:
+        """The sorted paths that lie ``depth`` levels down in a subfolder, relative to it; none if it is missing."""
         if not self.exists(name):
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
+        paths = [""]
+        for _level in range(depth):
+            listings = {path: self._fs.listStatus(self._at(f"{name}{path}")) for path in paths}
+            paths = [f"{path}/{status.getPath().getName()}" for path, found in listings.items() for status in found]
+        return sorted(path.lstrip("/") for path in paths)
 
     def make(self, name: str) -> None:
         """Create a subfolder unless it is there."""
         self._fs.mkdirs(self._at(name))
 
     def read_text(self, name: str) -> str:
-        """The contents of a small text file."""
+        """The contents of a small text file; empty if it is missing."""
+        if not self.exists(name):
+            return ""
         stream = self._fs.open(self._at(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Create a small text file that appears whole or not at all. An existing file is never replaced."""
-        draft = f"_draft-{uuid.uuid4().hex}"
-        stream = self._fs.create(self._at(draft), False)
+    def write_text(self, name: str, text: str) -> None:
+        """Set the contents of a small text file."""
+        stream = self._fs.create(self._at(name), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(draft, name)
 
     def move(self, name: str, new_name: str) -> None:
         """Rename a file or subfolder to a name that is still free."""

@@ -47,7 +47,7 @@ class ExternalTable:
     """A table kept elsewhere, delivered as a copy of its rows and a change feed. It can feed a ``Replica``."""
 
     rows: DataFrame
-    feed: DataFrame
+    feed: DataFrame | None = None
 
     def snapshot(self) -> tuple[DataFrame, int]:
         """The copy, and the first commit that it may lack. When it was taken is unknown, so that is the first."""
@@ -59,6 +59,8 @@ class ExternalTable:
 
     def change_stream(self, starting_version: int = 0) -> DataFrame:
         """The feed from a commit version on."""
+        if self.feed is None:
+            raise ValueError("the table has no change feed, so it can only be loaded in full")
         return self.feed.where(F.col(schemas.COMMIT_VERSION) >= starting_version) if starting_version else self.feed
 
 
@@ -78,8 +80,10 @@ class Inputs:
         return stream_files(self.spark, f"{self.path}/{name}.parquet", INPUT_SCHEMAS[name], files_per_batch)
 
     def upstream(self, table: str) -> ExternalTable:
-        """The ``quotes`` or ``history`` table together with its change feed."""
-        if table not in _UPSTREAMS:
-            raise ValueError(f"unknown table {table!r}; expected one of {sorted(_UPSTREAMS)}")
-        rows, feed = _UPSTREAMS[table]
-        return ExternalTable(self.read(rows), self.stream(feed))
+        """Any table of the folder with all the columns it has. ``quotes`` and ``history`` come with their feeds."""
+        name, feed = _UPSTREAMS.get(table, (table, None))
+        rows = self.spark.read.option("mergeSchema", True).parquet(f"{self.path}/{name}.parquet")
+        if feed is None:
+            return ExternalTable(rows)
+        columns = f"{schemas.CHANGE_ID} bigint, {rows.schema.toDDL()}, {schemas.CHANGE_METADATA}"
+        return ExternalTable(rows, stream_files(self.spark, f"{self.path}/{feed}.parquet", columns))

@@ -3,39 +3,51 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
+from quotelake.operators.layout import shuffle_width
 from quotelake.schemas import COMMIT_TIMESTAMP
 from quotelake.scratch import scratch_path
+from quotelake.sources.feeds import Feed
 from quotelake.sources.files import Folder
-from quotelake.sources.tables import Partitioning, Table
+from quotelake.sources.partitioning import ByDate, Partitioning
+from quotelake.sources.tables import Table
 
 LAYERS = ("source", "bronze", "silver", "gold", "quarantine")
 _TABLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 
-_BY_TRADE_MONTH = Partitioning("trade_month", "trade_date", "month")
-_BY_FETCH_DATE = Partitioning("fetch_date", "fetched_at")
-_BY_COMMIT_DATE = Partitioning("commit_date", COMMIT_TIMESTAMP)
-_BY_QUOTE_DATE = Partitioning("quote_date", "quoted_at")
+_TASKS_PER_BUCKET = 128
 
-# Tables that grow with time are kept by date, so that a batch touches only its own dates.
+_BY_SYMBOL = Partitioning(key="symbol")
+_BY_TRADE_MONTH = Partitioning(ByDate("trade_month", "trade_date", "month"), "symbol")
+_BY_FETCH_DATE = Partitioning(ByDate("fetch_date", "fetched_at"))
+_BY_COMMIT_DATE = Partitioning(ByDate("commit_date", COMMIT_TIMESTAMP))
+
+# Tables that grow with time are kept by date, and those that are merged into by symbol too, so that a batch touches
+# only its own dates and its own symbols' buckets.
 PARTITIONING = {
     "source/history": _BY_TRADE_MONTH,
+    "source/live_quotes": _BY_SYMBOL,
+    "source/quotes": _BY_SYMBOL,
     "bronze/history": _BY_TRADE_MONTH,
     "bronze/history_archive": _BY_COMMIT_DATE,
+    "bronze/quotes": _BY_SYMBOL,
     "bronze/quotes_archive": _BY_COMMIT_DATE,
     "silver/clean_bars": _BY_TRADE_MONTH,
     "silver/failed_requests": _BY_FETCH_DATE,
     "silver/history": _BY_TRADE_MONTH,
-    "silver/ticks": _BY_QUOTE_DATE,
+    "silver/quotes": _BY_SYMBOL,
+    "silver/ticks": Partitioning(ByDate("quote_date", "quoted_at")),
     "silver/update_images": _BY_COMMIT_DATE,
-    "gold/candles": Partitioning("window_date", "window_start"),
-    "gold/dated_averages": Partitioning("as_of_month", "as_of", "month"),
-    "gold/dated_variation": Partitioning("quote_month", "quoted_at", "month"),
-    "gold/sliding_averages": Partitioning("window_start", "window_start"),
-    "gold/variation_alerts": _BY_QUOTE_DATE,
+    "gold/candles": Partitioning(ByDate("window_date", "window_start"), "symbol"),
+    "gold/dated_averages": Partitioning(ByDate("as_of_month", "as_of", "month")),
+    "gold/dated_variation": Partitioning(ByDate("quote_month", "quoted_at", "month")),
+    "gold/fetch_outages": Partitioning(key="ticker"),
+    "gold/live_averages": _BY_SYMBOL,
+    "gold/sliding_averages": Partitioning(ByDate("window_start", "window_start"), "symbol"),
+    "gold/variation_alerts": Partitioning(ByDate("quote_date", "quoted_at"), "symbol"),
     "quarantine/live_responses": _BY_FETCH_DATE,
     "quarantine/responses": _BY_FETCH_DATE,
 }
@@ -47,6 +59,9 @@ class Lake:
 
     spark: SparkSession
     root: str
+    symbol_buckets: int | None = None
+    """The buckets of tables that are created or loaded in full. By default one for every 128 shuffle partitions, so
+    that a lake which a small session can handle is not cut into tiny files."""
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
@@ -57,9 +72,13 @@ class Lake:
         """A table, whether or not it exists yet."""
         if layer not in LAYERS:
             raise ValueError(f"unknown layer {layer!r}; expected one of {LAYERS}")
-        if not _TABLE_NAME.fullmatch(name):
-            raise ValueError(f"a table name is a letter followed by letters, digits or underscores, not {name!r}")
-        return Table(self.spark, f"{self.root}/{layer}/{name}", PARTITIONING.get(f"{layer}/{name}"))
+        buckets = self.symbol_buckets or max(shuffle_width(self.spark) // _TASKS_PER_BUCKET, 1)
+        partitioning = replace(PARTITIONING.get(f"{layer}/{name}", Partitioning()), buckets=buckets)
+        return Table(self.spark, self._path(layer, name), partitioning)
+
+    def feed(self, name: str) -> Feed:
+        """A change feed that belongs to no table, whether or not it exists yet."""
+        return Feed(self.spark, self._path("feeds", name))
 
     def tables(self) -> dict[tuple[str, str], Table]:
         """The existing tables by layer and name."""
@@ -67,3 +86,8 @@ class Lake:
         places = [(layer, name) for layer in LAYERS for name in root.names(layer) if _TABLE_NAME.fullmatch(name)]
         found = {place: self.table(*place) for place in places}
         return {place: table for place, table in found.items() if table.exists()}
+
+    def _path(self, folder: str, name: str) -> str:
+        if not _TABLE_NAME.fullmatch(name):
+            raise ValueError(f"a name is a letter followed by letters, digits or underscores, not {name!r}")
+        return f"{self.root}/{folder}/{name}"

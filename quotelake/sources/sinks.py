@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from quotelake.operators.edits import Edits
 from quotelake.operators.joins import lookup
-from quotelake.operators.merge import Replacements, inserts, unseen
+from quotelake.operators.merge import Replacements, inserts, restate, unseen
 from quotelake.scratch import cached
 from quotelake.sources.tables import Table
 
@@ -40,33 +40,54 @@ def replace_in(table: Table, source: DataFrame, keys: Sequence[str], newer_by: S
     if not table.exists():
         table.apply(inserts(source))
         return
-    replacements = Replacements(table.stored(table.partitions_of(source)), source, keys, newer_by=newer_by)
-    rewritten = table.partitions_of(replacements.of_stored_keys())
-    if rewritten or not replacements.rows.isEmpty():
-        table.apply(replacements.applied_to(table.stored(rewritten)), rewritten)
+    replacements = Replacements.of(table.stored(table.partitions_of(source)), source, keys, newer_by=newer_by)
+    with cached(replacements.rows):
+        rewritten = table.partitions_of(replacements.of_stored_keys())
+        if rewritten or not replacements.rows.isEmpty():
+            table.apply(replacements.applied_to(table.stored(rewritten)), rewritten)
+
+
+def replace_all(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Write ``rows``, sorted by ``keys``, in place of the whole table and record what that changes.
+
+    ``rows`` is read several times.
+    """
+    table.apply(restate(table.read(), rows, keys) if table.exists() else inserts(rows), sort_by=keys)
 
 
 def append_unseen(table: Table, rows: DataFrame, identity: Sequence[str]) -> None:
-    """Keep each row once, however often it is delivered. Rows that agree on ``identity`` are copies."""
-    new = rows.dropDuplicates(list(identity))
-    if table.exists():
-        seen = table.read(table.partitions_of(rows)).select(*identity).hint("merge")
-        new = lookup(new, seen, identity, "left_anti", nulls_match=True)
-    table.append(new)
+    """Keep each row once, however often it is delivered. Rows that agree on ``identity`` are copies.
+
+    Spark measures the batch. If it is small, stored rows are compared with it as they are read and not shuffled.
+    """
+    distinct = rows.dropDuplicates(list(identity))
+    if not table.exists():
+        table.append(distinct)
+        return
+    with cached(distinct):
+        if partitions := table.partitions_of(distinct):
+            stored, delivered = table.read(partitions).select(*identity), distinct.select(*identity)
+            seen = lookup(stored, delivered, identity, "left_semi", nulls_match=True)
+            table.append(lookup(distinct, seen.hint("merge"), identity, "left_anti", nulls_match=True))
 
 
-def fold_into(table: Table, partials: DataFrame, combine: Step, origin: dict | None = None) -> None:
-    """Update stored aggregates. ``combine`` reduces any mix of stored rows and ``partials`` to one row per group."""
+def fold_into(table: Table, partials: DataFrame, combine: Step, key: str, origin: dict | None = None) -> None:
+    """Update stored aggregates. ``combine`` reduces any mix of stored rows and ``partials`` to one row per group.
+
+    No group spans two values of the column ``key``, so only the stored rows of the batch's keys are combined again.
+    """
     combined = combine(partials)
     if not table.exists():
         table.append(combined, origin)
         return
     with cached(combined):
         partitions = table.partitions_of(combined)
-        table.rewrite(combine(table.read(partitions).unionByName(combined)), partitions, origin)
+        stored, keys = table.read(partitions), combined.select(key).distinct()
+        touched, untouched = (lookup(stored, keys, [key], how) for how in ("left_semi", "left_anti"))
+        table.rewrite(combine(touched.unionByName(combined)).unionByName(untouched), partitions, origin)
 
 
-def fold_new_rows(table: Table, log: Table, partials: Step, combine: Step, grouping: str) -> None:
+def fold_new_rows(table: Table, log: Table, partials: Step, combine: Step, key: str, grouping: str) -> None:
     """``fold_into`` from the rows appended to ``log`` since the last call.
 
     How far the log has been read is published together with the aggregates, so no row counts twice or not at all.
@@ -76,4 +97,4 @@ def fold_new_rows(table: Table, log: Table, partials: Step, combine: Step, group
     if last.get("grouping", grouping) != grouping:
         raise ValueError(f"{table.path} is grouped by {last['grouping']}; drop it to group by {grouping}")
     _old, rows, next_version = log.split_at(last.get("next_version", 0))
-    fold_into(table, partials(rows), combine, {"grouping": grouping, "next_version": next_version})
+    fold_into(table, partials(rows), combine, key, {"grouping": grouping, "next_version": next_version})

@@ -3,12 +3,12 @@
 Spark empties a folder before it overwrites it. So every write here goes to a new folder, and then a small JSON note
 names the folders that now make up the table::
 
-    <table>/data/_write=<id>/_section=rows/[<partition>=<date>/]*.parquet
+    <table>/data/_write=<id>/_section=rows/[<partition>=<value>/...]*.parquet
     <table>/changes/<generation>/<version>-<id>/*.parquet    the change feed, which the next layer streams
-    <table>/versions/<version>.json                          the newest note is the table
+    <table>/note-0.json, note-1.json                         written in turn, so one is whole whenever a job dies
     <table>/progress/                                        what the stream that feeds the table has consumed
 
-A table has one writer at a time. Nothing is ever deleted; ``unused_folders`` lists what may be.
+Only the current state is known; there is no history of versions. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -16,11 +16,11 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Collection
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
-from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,44 +29,27 @@ from quotelake.operators.layout import sized_for_files, sorted_by
 from quotelake.schemas import APPLIED, CHANGE_METADATA, CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION
 from quotelake.sources.files import Folder
 from quotelake.sources.inputs import empty, stream_files
+from quotelake.sources.partitioning import Partitioning
 
-# Spark's folder name for a null partition value.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# A table without partitioning counts as this one partition.
-_ONLY_PARTITION = "all"
-
-# Some partitions of a table, by their values as Spark spells them in folder names; None is the whole table.
+# Some partitions of a table, by their folder names; None is the whole table.
 Partitions = Collection[str] | None
 
 
-@dataclass(frozen=True)
-class Partitioning:
-    """Folders named ``name`` for the day or month of the column ``source``, which a merge must never alter."""
-
-    name: str
-    source: str
-    grain: Literal["day", "month"] = "day"
-
-    def value(self) -> Column:
-        """The partition of a row."""
-        day = F.col(self.source).cast("date")
-        return day if self.grain == "day" else F.trunc(day, "month")
-
-
 @dataclass(frozen=True)
 class Version:
-    """The note that describes a table after one write."""
+    """The note that describes a table after its last write."""
 
     number: int = -1
     generation: str = ""
     """Differs after each full replacement, from which the change feed gives no way across."""
-    last_drop: int = -1
+    progress: str = "since-0"
     last_rewrite: int = -1
-    """The number of the last version that did more than append."""
+    """The number of the last write that did more than append."""
     committed_at: str = ""
     write: str = ""
     schema: dict | None = None
-    """None if the table is dropped or was never written."""
+    """None if there is no table."""
+    buckets: int | None = None
     folders: list[dict] = field(default_factory=list)
     """For each folder of rows: its ``path``, its ``partition`` and the ``version`` that wrote it."""
     origin: dict = field(default_factory=dict)
@@ -74,22 +57,25 @@ class Version:
 
     def emptied(self) -> Version:
         """This version without its rows and without all that is known about them."""
-        return replace(self, generation="", write="", schema=None, folders=[], origin={})
+        return Version(self.number, progress=self.progress, committed_at=self.committed_at)
 
 
 class Table:
-    """One stored table. A DataFrame read from it keeps showing the version that was current at that time."""
+    """One stored table. A DataFrame read from it keeps showing the rows of that moment."""
 
-    def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None):
+    def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning = Partitioning()):
         self.spark = spark
-        self.partitioning = partitioning
+        self._partitioning = partitioning
         self._folder = Folder(spark, path)
         self.path = self._folder.path
 
     def version(self) -> Version:
-        """The newest note."""
-        notes = self._folder.names("versions")
-        return Version(**json.loads(self._folder.read_text(f"versions/{notes[-1]}"))) if notes else Version()
+        """The newer of the two notes, unless a job died while writing it."""
+        notes = [Version()]
+        for name in ("note-0.json", "note-1.json"):
+            with suppress(json.JSONDecodeError):
+                notes.append(Version(**json.loads(self._folder.read_text(name))))
+        return max(notes, key=lambda note: note.number)
 
     def exists(self) -> bool:
         """Whether the table has been written and not dropped since."""
@@ -101,7 +87,7 @@ class Table:
 
     def progress(self) -> str:
         """Where the stream that feeds the table saves its progress. After a drop it starts anew elsewhere."""
-        return f"{self.path}/progress/since-{self.version().last_drop + 1}"
+        return f"{self.path}/progress/{self.version().progress}"
 
     def read(self, partitions: Partitions = None) -> DataFrame:
         """The rows of the table, or of some partitions."""
@@ -131,55 +117,44 @@ class Table:
         return self._scan(version, old), self._scan(version, new), version.number + 1
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions in which ``rows`` belong. They are dates, so the calendar bounds their number."""
-        if self.partitioning is None:
-            return set() if rows.isEmpty() else {_ONLY_PARTITION}
-        value = F.coalesce(self.partitioning.value().cast("string"), F.lit(_NULL_PARTITION))
-        return set(rows.agg(F.collect_set(value)).first()[0])
+        """The partitions in which ``rows`` belong. The calendar and the number of buckets bound how many there are."""
+        layout = self._layout(self.version())
+        if not layout.columns():
+            return set() if rows.isEmpty() else {""}
+        return set(rows.agg(F.collect_set(layout.folder())).first()[0])
 
     def changes(self, starting_version: int = 0) -> DataFrame:
         """The inserts, deletes and update images of the current generation, from a version on."""
-        path, schema = self._open_feed()
-        feed = self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
-        return feed.where(F.col(COMMIT_VERSION) >= starting_version)
+        feed, schema = self._open_feed()
+        first = f"{starting_version:012d}"
+        commits = [f"{self.path}/{feed}/{name}" for name in self._folder.names(feed) if name >= first]
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*commits)
 
     def change_stream(self, starting_version: int = 0) -> DataFrame:
         """``changes`` as a stream."""
-        return stream_files(self.spark, *self._open_feed()).where(F.col(COMMIT_VERSION) >= starting_version)
+        feed, schema = self._open_feed()
+        return stream_files(self.spark, f"{self.path}/{feed}", schema).where(F.col(COMMIT_VERSION) >= starting_version)
 
     def replace(self, rows: DataFrame, origin: dict | None = None, sort_by: Collection[str] = ()) -> None:
         """Create the table or replace all of it. No changes are recorded: its replicas see a new generation."""
-        self._write(self.version().emptied(), rows, rows.schema, None, origin, sort_by)
+        self._write(self.version().emptied(), rows, None, origin, sort_by)
 
     def rewrite(self, rows: DataFrame, partitions: Partitions = None, origin: dict | None = None) -> None:
         """Put ``rows`` in place of some partitions, without recording changes. Other files are not touched."""
-        self._write(self.version(), rows, rows.schema, partitions, origin)
+        self._write(self.version(), rows, partitions, origin)
 
     def append(self, rows: DataFrame, origin: dict | None = None) -> None:
         """Add rows, without recording changes."""
         self.rewrite(rows, (), origin)
 
-    def apply(self, edits: Edits, partitions: Partitions = None) -> None:
+    def apply(self, edits: Edits, partitions: Partitions = None, sort_by: Collection[str] = ()) -> None:
         """``rewrite`` with the result of ``edits``, whose changes join the feed. One Spark job writes both."""
-        self._write(self.version(), edits, edits.schema, partitions)
+        self._write(self.version(), edits, partitions, sort_by=sort_by)
 
     def drop(self) -> None:
-        """Mark the table as gone. Its files stay."""
-        last = self._current()
-        number = last.number + 1
-        self._publish(replace(last.emptied(), number=number, last_drop=number, last_rewrite=number))
-
-    def unused_folders(self) -> list[str]:
-        """The data folders of superseded and failed writes, for a retention job to remove while no job is running."""
-        version = self.version()
-        used = {folder["path"] for folder in version.folders}
-        live_writes = {version.write, *(path.split("/")[0] for path in used)}
-        paths = [
-            path
-            for write in self._folder.names("data")
-            for path in (self._row_folders(write).values() if write in live_writes else [write])
-        ]
-        return [f"{self.path}/data/{path}" for path in paths if path not in used]
+        """Forget the table. Its files stay."""
+        number = self._current().number + 1
+        self._publish(Version(number, progress=f"since-{number}"))
 
     def _current(self) -> Version:
         version = self.version()
@@ -187,6 +162,10 @@ class Table:
             raise FileNotFoundError(f"no table at {self.path}")
         return version
 
+    def _layout(self, version: Version) -> Partitioning:
+        """A table keeps the number of buckets that it was created with."""
+        return replace(self._partitioning, buckets=version.buckets or self._partitioning.buckets)
+
     def _scan(self, version: Version, folders: list[dict]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
         if not folders:
@@ -199,32 +178,33 @@ class Table:
         self,
         last: Version,
         content: DataFrame | Edits,
-        schema: StructType,
         replacing: Partitions,
         origin: dict | None = None,
         sort_by: Collection[str] = (),
     ) -> None:
-        if last.schema and StructType.fromJson(last.schema).simpleString() != schema.simpleString():
-            raise ValueError(f"{schema.simpleString()} does not match the columns of the table at {self.path}")
+        if last.schema and StructType.fromJson(last.schema).simpleString() != content.schema.simpleString():
+            raise ValueError(f"{content.schema.simpleString()} does not match the columns of the table at {self.path}")
         self._release_changes(last)
-        version = Version(
+        only_appends = last.schema and replacing is not None and not replacing
+        version = replace(
+            last,
             number=last.number + 1,
             generation=last.generation or uuid.uuid4().hex,
-            last_drop=last.last_drop,
-            last_rewrite=last.number + 1 if replacing is None or replacing else last.last_rewrite,
+            last_rewrite=last.last_rewrite if only_appends else last.number + 1,
             committed_at=max(last.committed_at, f"{datetime.now(timezone.utc):%Y-%m-%d %H:%M:%S.%f}"),
             write=f"_write=w{uuid.uuid4().hex}",
-            schema=schema.jsonValue(),
+            schema=content.schema.jsonValue(),
+            buckets=self._layout(last).buckets,
             origin=last.origin if origin is None else origin,
         )
-        self._write_files(content, version, sort_by)
         kept = [] if replacing is None else [f for f in last.folders if f["partition"] not in replacing]
-        written = self._row_folders(version.write)
-        added = [{"path": path, "partition": value, "version": version.number} for value, path in written.items()]
-        self._publish(replace(version, folders=kept + added))
-        self._release_changes(version)
+        version = replace(version, folders=kept + self._write_files(content, version, sort_by))
+        if (version.generation, version.folders, version.origin) != (last.generation, last.folders, last.origin):
+            self._publish(version)
+            self._release_changes(version)
 
-    def _write_files(self, content: DataFrame | Edits, version: Version, sort_by: Collection[str]) -> None:
+    def _write_files(self, content: DataFrame | Edits, version: Version, sort_by: Collection[str]) -> list[dict]:
+        """Write rows and changes to the version's own folder, and describe the folders of rows."""
         rows, is_change = content, F.lit(False)
         if isinstance(content, Edits):
             is_change = F.col(CHANGE_TYPE).isNotNull()
@@ -233,23 +213,19 @@ class Table:
                 COMMIT_TIMESTAMP: F.lit(version.committed_at).cast("timestamp_ntz"),
             }
             rows = content.rows_and_changes().withColumns(commit)
-        by_date = {self.partitioning.name: self.partitioning.value()} if self.partitioning else {}
-        rows = rows.withColumns({"_section": F.when(is_change, "changes").otherwise("rows"), **by_date})
-        sized = sorted_by(rows, "_section", *by_date, *sort_by) if sort_by else sized_for_files(rows, *by_date)
-        # Changes are read by version and not by date, so they share one folder.
-        placed = sized.withColumns({name: F.when(~is_change, F.col(name)) for name in by_date})
-        placed.write.partitionBy("_section", *by_date).parquet(f"{self.path}/data/{version.write}")
-
-    def _row_folders(self, write: str) -> dict[str, str]:
-        """The folder of each partition in which a write has rows."""
-        section = f"{write}/_section=rows"
-        names = self._folder.names(f"data/{section}")
-        if self.partitioning:
-            return {name.partition("=")[2]: f"{section}/{name}" for name in names}
-        return {_ONLY_PARTITION: section} if names else {}
+        levels = self._layout(version).columns()
+        rows = rows.withColumns({"_section": F.when(is_change, "changes").otherwise("rows"), **levels})
+        sized = sorted_by(rows, "_section", *levels, *sort_by) if sort_by else sized_for_files(rows, *levels)
+        # Changes are read by version and not by partition, so they share one folder.
+        placed = sized.withColumns({name: F.when(~is_change, F.col(name)) for name in levels})
+        placed.write.partitionBy("_section", *levels).parquet(f"{self.path}/data/{version.write}")
+
+        section = f"{version.write}/_section=rows"
+        partitions = self._folder.names(f"data/{section}", depth=len(levels))
+        return [{"path": f"{section}/{name}", "partition": name, "version": version.number} for name in partitions]
 
     def _publish(self, version: Version) -> None:
-        self._folder.create_text(f"versions/{version.number:012d}.json", json.dumps(asdict(version)))
+        self._folder.write_text(f"note-{version.number % 2}.json", json.dumps(asdict(version)))
 
     def _release_changes(self, version: Version) -> None:
         """Move a published write's changes into the feed. If a crash came between, the next job does it."""
@@ -263,7 +239,7 @@ class Table:
         feed = f"changes/{version.generation}"
         self._folder.make(feed)
         columns = [column for column in StructType.fromJson(version.schema) if column.name != APPLIED]
-        return f"{self.path}/{feed}", StructType([*columns, *StructType.fromDDL(CHANGE_METADATA)])
+        return feed, StructType([*columns, *StructType.fromDDL(CHANGE_METADATA)])
 
 
 def _live(stored: DataFrame) -> DataFrame:

@@ -1,12 +1,26 @@
-"""Gold averages that follow the history's change feed."""
+"""Gold averages that follow the history's change feed.
+
+Beside its averages, each symbol's row keeps the ``totals`` behind them. A change takes its old image out of these and
+puts its new one in, so an update reads the recorded changes and none of the stored history.
+"""
 
 from datetime import date
 
-from quotelake.analytics.averages import trailing_averages
-from quotelake.scratch import staged
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quotelake.analytics.averages import WINDOWS, within
+from quotelake.functions.prices import mean_price, millionths, oversize
+from quotelake.operators.changes import is_type
+from quotelake.schemas import INSERT, POSTIMAGE
+from quotelake.sources.sinks import fold_into
 from quotelake.sources.tables import Table
 from quotelake.streaming.replica import Replica, Upstream
 
+_SUMS = {"bars": "long"} | {
+    f"{name}_{days}": kind for days in WINDOWS for name, kind in (("prices", "long"), ("total", "decimal(38,0)"))
+}
+
 
 def follow_averages(averages: Table, history: Replica, upstream: Upstream, as_of: date) -> Table:
     """Sync a silver history and bring the averages up to date after each batch."""
@@ -18,18 +32,44 @@ def follow_averages(averages: Table, history: Replica, upstream: Upstream, as_of
 
 
 def update_averages(averages: Table, history: Table, as_of: date) -> None:
-    """Work out the averages again for the symbols whose history has changed since the last call.
+    """Fold in the changes that the history has recorded since the last call. A symbol leaves with its last bar.
 
-    A symbol is recomputed from its stored rows, so corrections and deletes need no special care and nothing counts
-    twice. The whole table is computed only if it stems from another day or another load of the history.
+    How far the changes have been read is stored with the averages, so none counts twice. The whole table is computed
+    only if it stems from another day or another load of the history.
     """
-    rows, next_version = history.snapshot()
-    origin = {"basis": f"{history.generation()} as of {as_of}", "next_version": next_version}
-    last = averages.version().origin
+    version, last = history.version(), averages.version().origin
+    origin = {"basis": f"{version.generation} as of {as_of}", "next_version": version.number + 1}
     if last.get("basis") != origin["basis"]:
-        averages.replace(trailing_averages(rows, as_of), origin)
+        averages.replace(_combine(_totals(history.read(), F.lit(1), as_of)), origin)
     elif last != origin:
-        changed = staged(history.changes(last["next_version"]).select("symbol").distinct(), "changed-symbols")
-        # Spark picks these symbols before the aggregate if they are few enough to broadcast, and otherwise after it.
-        fresh = trailing_averages(rows, as_of).join(changed, "symbol", "left_semi")
-        averages.rewrite(averages.read().join(changed, "symbol", "left_anti").unionByName(fresh), origin=origin)
+        sign = F.when(is_type(INSERT, POSTIMAGE), 1).otherwise(-1)
+        fold_into(averages, _totals(history.changes(last["next_version"]), sign, as_of), _combine, "symbol", origin)
+
+
+def _totals(bars: DataFrame, sign: Column, as_of: date) -> DataFrame:
+    """What each bar adds to its symbol's totals. Oversize prices are counted by value, since their sums are inexact."""
+    amount = F.col("amount")
+    sums = {"bars": sign}
+    for days in WINDOWS:
+        sums[f"prices_{days}"] = within(days, as_of, F.when(amount.isNotNull(), sign))
+        sums[f"total_{days}"] = within(days, as_of, F.when(sign > 0, amount).otherwise(-amount))
+    entry = F.struct(oversize("price").alias("oversize"), *[sums[name].cast(_SUMS[name]).alias(name) for name in _SUMS])
+    return bars.withColumn("amount", millionths("price")).select("symbol", F.array(entry).alias("totals"))
+
+
+def _combine(rows: DataFrame) -> DataFrame:
+    entries = rows.select("symbol", F.inline("totals")).groupBy("symbol", "oversize")
+    summed = entries.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _SUMS])
+
+    def mean(days: int) -> Column:
+        prices = F.col(f"prices_{days}")
+        return mean_price(F.sum(f"total_{days}"), F.sum(prices), F.sum(prices * F.col("oversize")))
+
+    return (
+        summed.where(F.greatest(*[F.col(name) != 0 for name in _SUMS]))
+        .groupBy("symbol")
+        .agg(
+            *[mean(days).alias(f"avg_{days}d") for days in sorted(WINDOWS, reverse=True)],
+            F.collect_list(F.struct("oversize", *_SUMS)).alias("totals"),
+        )
+    )

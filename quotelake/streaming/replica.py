@@ -66,7 +66,8 @@ class Select:
     """Conform by column expressions. They run on the stream, so columns that are not kept are never read."""
 
     keys: Sequence[str]
-    columns: Sequence[Column | str]
+    columns: Sequence[Column | str] = ()
+    """By default every column stays as it is."""
     definition: str = ""
 
     @property
@@ -76,11 +77,11 @@ class Select:
 
     def rows(self, upstream: DataFrame) -> DataFrame:
         """Map a whole table."""
-        return upstream.select(*self.columns)
+        return upstream.select(*self.columns) if self.columns else upstream
 
     def feed(self, changes: DataFrame) -> DataFrame:
         """Map every change."""
-        return project_changes(changes, self.columns)
+        return project_changes(changes, self.columns) if self.columns else changes
 
     def latest(self, changes: DataFrame) -> DataFrame:
         """Nothing is left to do."""

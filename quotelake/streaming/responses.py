@@ -59,7 +59,7 @@ def track_outages(lake: Lake, responses: DataFrame, gap_minutes: int = 5) -> Tab
 
     def handle(batch: DataFrame) -> None:
         append_unseen(failures, batch, ["response_id"])
-        fold_new_rows(outages, failures, as_spans, join_spans, f"gaps of {gap_minutes} minutes")
+        fold_new_rows(outages, failures, as_spans, join_spans, "ticker", f"gaps of {gap_minutes} minutes")
 
     failed = responses.where(has_failed()).drop("body")
     drain(failed, outages.progress(), handle)

@@ -13,9 +13,10 @@ from quotelake.analytics.intraday import SYMBOL_DAY, TICK_COLUMNS, tick_rows
 from quotelake.functions.prices import is_finite, percent_change
 from quotelake.functions.times import floor_minutes
 from quotelake.operators.changes import is_type
-from quotelake.operators.joins import lookup, salted_lookup
+from quotelake.operators.joins import join_in_blocks, lookup, salted_lookup
 from quotelake.operators.latest import earliest_per_key
 from quotelake.schemas import CHANGE_ID, CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION, POSTIMAGE, PREIMAGE
+from quotelake.scratch import cached
 from quotelake.sources.lake import Lake
 from quotelake.sources.sinks import Step, append_unseen, fold_into, fold_new_rows
 from quotelake.sources.tables import Table
@@ -85,24 +86,28 @@ def raise_alerts(lake: Lake, changes: DataFrame, history: DataFrame, threshold_p
     def first_alerts(candidates: DataFrame) -> DataFrame:
         return earliest_per_key(candidates, [*SYMBOL_DAY, "direction"], ["quoted_at", "price"])
 
-    def handle(ticks: DataFrame) -> None:
-        averages = prior_averages(history, ticks, windows=(30,)).where(F.col("avg_30d") > 0)
+    def candidates(ticks: DataFrame, days: DataFrame) -> DataFrame:
+        averages = prior_averages(_before_days(history, days, 30), days, windows=(30,)).where(F.col("avg_30d") > 0)
         pct = percent_change("price", "avg_30d")
         strays = salted_lookup(ticks, averages, SYMBOL_DAY, "inner").withColumn("pct", pct)
         direction = F.when(F.col("pct") > 0, "above").otherwise("below").alias("direction")
-        candidates = strays.where(F.abs("pct") >= threshold_pct).select(
+        return strays.where(F.abs("pct") >= threshold_pct).select(
             "symbol", "quote_date", direction, "quoted_at", "price", "avg_30d", "pct"
         )
-        fold_into(alerts, candidates, first_alerts)
+
+    def handle(ticks: DataFrame) -> None:
+        with cached(ticks.select(*SYMBOL_DAY).distinct(), eager=True) as days:
+            fold_into(alerts, candidates(ticks, days), first_alerts, "symbol")
 
     drain(tick_rows(changes), alerts.progress(), handle)
     return alerts
 
 
-def report_moves(lake: Lake, changes: DataFrame, threshold_pct: float = 2) -> Table:
+def report_moves(lake: Lake, changes: DataFrame, threshold_pct: float = 2, block_size: int = 1000) -> Table:
     """Keep the updates that moved a price by ``threshold_pct`` or more.
 
-    Images are stored by commit date, so one finds its partner in whichever batch or run that arrives.
+    Images are stored by commit date, so one finds its partner in whichever batch or run that arrives. If a commit
+    has many images of one symbol, a task pairs only about ``block_size`` of each kind.
     """
     images, moves = lake.table("silver", "update_images"), lake.table("gold", "price_moves")
 
@@ -117,7 +122,7 @@ def report_moves(lake: Lake, changes: DataFrame, threshold_pct: float = 2) -> Ta
         before = side(updates, PREIMAGE, "pre_change_id", "old_price", "pre_is_new")
         after = side(updates, POSTIMAGE, "post_change_id", "new_price", "post_is_new")
         found = (
-            before.join(after, _UPDATE)
+            join_in_blocks(before, after, _UPDATE, block_size)
             .withColumn("move_pct", percent_change("new_price", "old_price"))
             .where((F.col("pre_is_new") | F.col("post_is_new")) & (F.abs("move_pct") >= threshold_pct))
             .select("pre_change_id", "post_change_id", "symbol", COMMIT_TIMESTAMP, "old_price", "new_price", "move_pct")
@@ -129,12 +134,19 @@ def report_moves(lake: Lake, changes: DataFrame, threshold_pct: float = 2) -> Ta
     return moves
 
 
+def _before_days(history: DataFrame, days: DataFrame, lookback: int) -> DataFrame:
+    """The bars that lie up to ``lookback`` days before one of their own symbol's ``days``."""
+    wanted = days.withColumnRenamed("symbol", "quoted_symbol")
+    is_near = F.datediff("quote_date", "trade_date").between(1, lookback)
+    return history.join(wanted, (F.col("symbol") == F.col("quoted_symbol")) & is_near, "left_semi")
+
+
 def _aggregate_ticks(lake: Lake, changes: DataFrame, name: str, partials: Step, combine: Step, grouping: str) -> Table:
     ticks, table = lake.table("silver", "ticks"), lake.table("gold", name)
 
     def handle(batch: DataFrame) -> None:
         append_unseen(ticks, batch, TICK_COLUMNS)
-        fold_new_rows(table, ticks, partials, combine, grouping)
+        fold_new_rows(table, ticks, partials, combine, "symbol", grouping)
 
     drain(tick_rows(changes), table.progress(), handle)
     return table

@@ -30,6 +30,10 @@ def test_refresh_correct_and_query(run, lake, odd_dir, capsys):
     run("""sql "SELECT current_price FROM gold_variation WHERE symbol = 'AAA3'" """)
     assert "4321.0" in capsys.readouterr().out
 
+    own = f"--table gold liquidity {EXAMPLES}/liquidity.sql --table silver traded_value {EXAMPLES}/traded_value.sql"
+    run(f"propagate --as-of 2024-11-07 {own}")
+    assert lake.table("gold", "liquidity").read().where("symbol = 'AAA3'").first().current_price == 4321
+
 
 def test_tables_of_ones_own_on_an_external_upstream(run, lake, odd_dir, tmp_path):
     run(f"bronze quotes --upstream {odd_dir}")

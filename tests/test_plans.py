@@ -1,5 +1,6 @@
 """The layer jobs working together on one lake."""
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 from quotelake.plans import bronze, gold, maintenance, silver
 from quotelake.plans.refresh import refresh
 from quotelake.plans.user_sql import run_query
+from quotelake.plans.user_tables import UserTable, in_dependency_order
 from quotelake.queries.dates import LAST_FETCH_DAY
 from quotelake.queries.ingestion import deliveries
 from quotelake.queries.ingestion_sql import FETCHED_BARS, TRIAGED
 from quotelake.queries.layers_sql import GOLD_FROM_RESPONSES
-from quotelake.schemas import CHANGE_TYPE, DELETE, QUOTES, WATCHLIST
+from quotelake.schemas import CHANGE_TYPE, DELETE, INSERT, POSTIMAGE, PREIMAGE, QUOTES, WATCHLIST
 from quotelake.sources.inputs import Inputs
 from quotelake.sources.tables import Table
 from tests.support import HISTORY, assert_matches_sql, at, frame, tuples
@@ -64,7 +66,7 @@ def test_a_refresh_survives_losing_all_cached_and_shuffled_data_before_every_wri
         environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
         for cached_id in spark.sparkContext._jsc.getPersistentRDDs():
             environment.blockManager().master().removeRdd(cached_id, True)
-        write_files(*arguments)
+        return write_files(*arguments)
 
     # One step at a time, so that the losses fall at the same points in every run.
     monkeypatch.setattr("quotelake.session.ThreadPoolExecutor", lambda _steps: ThreadPoolExecutor(1))
@@ -146,11 +148,18 @@ def test_a_silver_query_must_keep_its_key(lake, source):
         "SELECT symbol, price / avg(price) OVER () AS relative FROM bronze_quotes",
         "SELECT symbol, price FROM bronze_quotes WHERE price = (SELECT max(price) FROM bronze_quotes)",
         "SELECT symbol, price FROM bronze_quotes LIMIT 1",
+        "SELECT symbol, price FROM bronze_quotes OFFSET 1",
+        "SELECT symbol FROM bronze_quotes WHERE symbol IN (SELECT symbol FROM bronze_quotes WHERE price > 1)",
+        "SELECT symbol FROM bronze_quotes TABLESAMPLE (50 PERCENT)",
+        "SELECT symbol FROM bronze_quotes WHERE rand() < 0.5",
+        "SELECT symbol FROM bronze_quotes WHERE quoted_at < current_date()",
+        "SELECT string(id) AS symbol FROM range(3)",
     ],
 )
 def test_a_silver_query_must_be_row_wise(lake, source, query):
     with pytest.raises(ValueError, match="each row on its own"):
         silver.query_replica(lake, "mixed", query, "quotes").sync(source)
+    assert not lake.table("silver", "mixed").exists()
 
 
 def test_a_silver_query_may_return_nothing_but_its_key(lake, source):
@@ -174,6 +183,53 @@ def test_gold_counts_back_from_today_by_default_and_is_replaced(spark, lake):
     assert tuples(gold.publish(lake, "averages", today + timedelta(20)).read()) == [("A", 4.0, None, None)]
 
 
+def test_gold_reads_the_history_once_and_records_only_what_changes(spark, lake):
+    as_of, reads = MORNING.date(), []
+
+    def publish(closes, prices):
+        tables = {
+            "history": frame(spark, HISTORY, [(symbol, as_of, close) for symbol, close in closes.items()]),
+            "quotes": frame(spark, "symbol string, price double", prices),
+        }
+        first_version = lake.table("gold", "variation").version().number + 1
+        gold.publish_all(lake, as_of, lambda name: reads.append(name) or tables[name])
+        changes = lake.table("gold", "variation").changes(first_version)
+        return tuples(changes.select("symbol", "pct_vs_7d", CHANGE_TYPE))
+
+    prices = [("A", 2.0), ("B", 2.0), ("B", 2.0), ("C", math.nan), ("D", 2.0)]
+    assert [kind for *_row, kind in publish(dict.fromkeys("ABCD", 1.0), prices)] == [INSERT] * 5
+    assert reads.count("history") == 1
+    assert publish(dict.fromkeys("ABCD", 1.0), prices) == []
+    assert publish({"A": 4.0, "B": 1.0, "C": 1.0}, [*prices[:2], prices[3]]) == [
+        ("A", -50.0, POSTIMAGE),
+        ("A", 100.0, PREIMAGE),
+        *[("B", 100.0, kind) for kind in (DELETE, DELETE, INSERT)],
+        ("D", 100.0, DELETE),
+    ]
+
+
+@pytest.mark.parametrize("name", ["dividends", "quotes"])
+def test_a_full_load_takes_whatever_columns_the_source_has(spark, lake, name):
+    for rows in (quotes(spark, STORED), quotes(spark, STORED).selectExpr("array(price) AS `pay.out`", "symbol")):
+        lake.table("source", name).replace(rows)
+        loaded = bronze.full_load(lake, name).read()
+        assert loaded.dtypes == rows.dtypes and tuples(loaded) == tuples(rows)
+    lake.table("source", name).drop()
+    with pytest.raises(FileNotFoundError):
+        bronze.full_load(lake, name)
+    assert lake.table("bronze", name).read().count() == len(STORED)
+
+
+def test_user_tables_run_after_those_that_they_read():
+    base = UserTable("gold", "base", "SELECT 'gold_top' FROM silver_quotes -- feeds gold_top")
+    top = UserTable("gold", "top", "SELECT * FROM Gold_Base")
+    assert in_dependency_order([top, base]) == [base, top]
+    with pytest.raises(ValueError):
+        in_dependency_order([top, UserTable("gold", "base", "SELECT * FROM gold_top")])
+    with pytest.raises(ValueError, match="must read"):
+        UserTable("silver", "lost", "SELECT * FROM silver_quotes")
+
+
 @pytest.mark.parametrize("job", [bronze.sync, silver.sync, gold.publish])
 def test_an_unknown_table_is_refused(lake, job):
     with pytest.raises(ValueError, match="unknown"):

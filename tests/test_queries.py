@@ -58,6 +58,10 @@ EXPECTED = {
     layers.gold_price_variation: layers_sql.PRICE_VARIATION,
     layers.gold_custom_query: layers_sql.MONTHLY_RANGE,
     layers.daily_refresh: layers_sql.GOLD_FROM_RESPONSES,
+    layers.daily_refresh_user_tables: layers_sql.LIQUIDITY_FROM_RESPONSES,
+    layers.bronze_recorded_changes: layers_sql.CHANGES_OF_BRONZE_QUOTES,
+    layers.gold_recorded_changes: layers_sql.CHANGES_OF_GOLD,
+    repairs.source_repairs_propagation: repairs_sql.GOLD_AFTER_REPAIRS,
     layers.refresh_stored_tables: layers_sql.VARIATION_AFTER_INGEST,
     drills.daily_refresh_recovery: drills_sql.ROW_COUNTS_AROUND_FAILURE,
     drills.history_sync_restart: drills_sql.TOTALS_PER_SYNC_RUN,

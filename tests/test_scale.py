@@ -83,6 +83,10 @@ def test_preimages_are_dropped_by_the_scan_and_keys_reduced_before_the_shuffle(s
     assert "partial_max" in plan and "Window" not in plan
 
 
+def test_a_merge_does_not_go_back_to_the_feed_once_it_is_reduced(spark, sample_dir):
+    assert not any("quote_changes" in file for file in feeds.quote_changes_merge(spark, sample_dir).inputFiles())
+
+
 def test_each_task_sends_on_only_its_top_movers(spark, sample_dir):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(market.top_movers(spark, sample_dir)))
 

@@ -9,15 +9,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from quotelake.operators.changes import is_type
-from quotelake.plans import bronze, silver
-from quotelake.queries import layers_sql, streams_sql
+from quotelake.plans import bronze, ingest, silver
+from quotelake.queries import ingestion_sql, layers_sql, streams_sql
 from quotelake.queries.dates import LAST_FEED_DAY
-from quotelake.schemas import BAR_CHANGES, COMMIT_VERSION, DELETE, INSERT, POSTIMAGE, PREIMAGE
-from quotelake.sources.inputs import INPUT_SCHEMAS, ExternalTable, Inputs, stream_files
+from quotelake.schemas import BAR_CHANGES, COMMIT_TIMESTAMP, COMMIT_VERSION, DELETE, INSERT, POSTIMAGE, PREIMAGE, QUOTES
+from quotelake.sources import payloads
+from quotelake.sources.inputs import INPUT_SCHEMAS, ExternalTable, Inputs, empty, stream_files
 from quotelake.sources.lake import Lake
 from quotelake.streaming import archive, gold, responses, ticks
 from quotelake.streaming.runner import drain
-from tests.support import assert_matches_sql, assert_same, database
+from tests.support import assert_matches_sql, assert_same, database, tuples
 
 
 def synced(layer, name, stored):
@@ -32,7 +33,7 @@ def synced(layer, name, stored):
 
 def averages(lake, stream, inputs):
     history, upstream = silver.replica(lake, "history"), ExternalTable(inputs.read("daily_bars"), stream)
-    return gold.follow_averages(lake.table("gold", "averages"), history, upstream, LAST_FEED_DAY)
+    return gold.follow_averages(lake.table("gold", "live_averages"), history, upstream, LAST_FEED_DAY)
 
 
 def alerts(lake, stream, inputs):
@@ -80,7 +81,7 @@ def run_disturbed(inputs: Inputs, name: str, folder: Path):
     source, job, _sql = JOBS[name]
     rows = pq.read_table(f"{inputs.path}/{source}.parquet")
     order = random.Random(0).sample(range(len(rows)), len(rows))
-    lake, landing = Lake(inputs.spark, str(folder / "lake")), folder / "landing"
+    lake, landing = Lake(inputs.spark, str(folder / "lake"), symbol_buckets=2), folder / "landing"
     landing.mkdir()
 
     def land(part: int) -> Path:
@@ -142,6 +143,19 @@ def test_the_recorded_changes_lead_from_a_replicas_old_rows_to_its_new_ones(spar
     assert_same(old.union(added).toArrow(), table.read().union(removed).toArrow())
 
 
+def test_a_replica_of_the_captured_feed_gets_each_symbols_last_quote(spark, lake, odd_dir):
+    inputs = Inputs(spark, odd_dir)
+    ingest.capture_quote_changes(lake, payloads.triage(inputs.read("api_responses"), inputs.read("watchlist")))
+    feed = lake.feed("quote_changes")
+    commits = tuples(feed.read().select(COMMIT_TIMESTAMP, "response_id", COMMIT_VERSION).distinct())
+    versions = [version for *_order, version in commits]
+    assert versions == sorted(set(versions))
+
+    upstream = ExternalTable(empty(spark, QUOTES), feed.stream())
+    bronze.full_load(lake, "quotes", upstream)
+    assert_matches_sql(bronze.sync(lake, "quotes", upstream).read(), ingestion_sql.LAST_QUOTE_PER_SYMBOL, odd_dir)
+
+
 def test_aggregates_never_count_rewritten_ticks_twice_and_are_rebuilt_after_a_drop(spark, lake, odd_dir):
     stream = Inputs(spark, odd_dir).stream("quote_changes")
     candles, stored_ticks = ticks.build_candles(lake, stream), lake.table("silver", "ticks")

@@ -1,5 +1,6 @@
 """Stored tables: what a write touches, and what a failed write leaves."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -32,8 +33,6 @@ def test_a_merge_rewrites_only_its_own_months_and_records_its_changes(spark, tab
     assert tuples(before) == ROWS
     [replaced] = set(before.inputFiles()) - set(table.read().inputFiles())
     assert "trade_month=2024-06-01" in replaced
-    [unused] = table.unused_folders()
-    assert unused in replaced and unused.endswith("trade_month=2024-06-01")
     feed = [("A", JUNE, 2.0, PREIMAGE, 1), ("A", JUNE, 3.0, POSTIMAGE, 1), ("B", JULY, 4.0, INSERT, 1)]
     assert tuples(table.changes().drop(COMMIT_TIMESTAMP)) == feed
 
@@ -70,12 +69,42 @@ def test_changes_stay_out_of_the_feed_until_their_write_is_published(spark, tabl
     def crash(*_arguments):
         raise OSError("lost the file system")
 
-    monkeypatch.setattr(Folder, "create_text", crash)
+    monkeypatch.setattr(Folder, "write_text", crash)
     with pytest.raises(OSError):
         merge_into(table, frame(spark, HISTORY, [("B", JULY, 4.0)]), BAR_KEYS, upsert)
     assert tuples(table.read()) == ROWS
     assert table.changes().isEmpty()
-    assert len(table.unused_folders()) == 1
+
+
+def test_a_half_written_note_leaves_the_table_as_it_was_and_writable(spark, table, monkeypatch):
+    write_text, added = Folder.write_text, frame(spark, HISTORY, [("B", JULY, 4.0)])
+
+    def die_while_writing(folder, name, text):
+        write_text(folder, name, text[: len(text) // 2])
+        raise OSError("lost the file system")
+
+    table.append(added)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "write_text", die_while_writing)
+        table.replace(added)
+    assert table.read().count() == 4
+    table.append(added)
+    assert table.read().count() == 5
+
+
+def test_a_table_keeps_two_notes_however_often_it_is_written(table):
+    version = table.version()
+    for number in range(1, 200):
+        table._publish(replace(version, number=number))
+    assert table.version().number == 199
+    assert {file.name for file in Path(table.path).iterdir()} == {"data", "note-0.json", "note-1.json"}
+
+
+def test_appending_nothing_publishes_nothing(spark, table):
+    version = table.version()
+    table.append(frame(spark, HISTORY, []))
+    append_unseen(table, frame(spark, HISTORY, ROWS), BAR_KEYS)
+    assert table.version() == version
 
 
 def test_changes_of_a_published_write_reach_the_feed_after_a_crash(spark, table, monkeypatch):
