@@ -27,13 +27,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Sample input tables with about a hundred symbols."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """Sample input tables with about a thousand symbols, enough for sketches to have to compress."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -51,3 +51,9 @@ def empty_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
+
+
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables {name}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
