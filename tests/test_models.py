@@ -56,6 +56,16 @@ def test_the_volatility_forecast_beats_last_weeks_volatility(spark, data_dir):
     assert ((rows.forecast - rows.realised) ** 2).mean() < ((rows.baseline - rows.realised) ** 2).mean()
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_the_volatility_forecast_wins_wherever_calm_and_wild_spells_alternate(spark, seed):
+    draw, days = np.random.default_rng(seed), pd.date_range("2024-03-01", "2024-10-31").date
+    spells = pd.DataFrame(draw.normal(0, 3, (len(days), 20))).ewm(halflife=15).mean().to_numpy()
+    prices = np.exp(np.cumsum(draw.normal(0, 0.015 * np.exp(spells.clip(-2, 2))), axis=0))
+    history = frame(spark, HISTORY, [(f"S{s}", days[n], price) for (n, s), price in np.ndenumerate(prices)])
+    rows = forecasts.forecast_volatility(history, TRAINING_CUTOFF).toArrow().to_pandas()
+    assert ((rows.forecast - rows.realised) ** 2).mean() < 0.9 * ((rows.baseline - rows.realised) ** 2).mean()
+
+
 @pytest.mark.parametrize("model", [forecasts.predict_direction, forecasts.forecast_volatility])
 def test_no_score_depends_on_a_later_price(spark, odd_dir, model):
     history, is_later = layers.silver_history(spark, odd_dir), F.col("trade_date") > day("2024-08-02")
