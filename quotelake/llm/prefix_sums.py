@@ -57,6 +57,8 @@ def with_prefix_sums(rows: DataFrame, offsets: DataFrame) -> DataFrame:
     Rows with equal keys follow one another in any order. Further columns of ``offsets`` are passed on to the rows.
     """
     amounts = offsets.schema["offset"].dataType.names
+    # Left to the join, this cast would hide that the rows are already divided by cell, and cost a second shuffle.
+    rows = rows.withColumn("cell", F.col("cell").cast(offsets.schema["cell"].dataType))
     so_far = Window.partitionBy("cell").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
     in_cell = rows.withColumns({f"{name}_before": F.sum(name).over(so_far) - F.col(name) for name in amounts})
     overall = {f"{name}_before": F.col(f"{name}_before") + F.col("offset")[name] for name in amounts}
