@@ -31,6 +31,7 @@ from quotelake.scratch import staged
 
 # Of the shingles that a set must share with a partner, the part that step 2 asks to see.
 _WITNESS_SHARE = Fraction(1, 10)
+_UNSPLIT_SETS = 64
 
 
 @dataclass(frozen=True)
@@ -173,7 +174,9 @@ def _links(sets: DataFrame, anchors: DataFrame, similarity: Similarity) -> DataF
         F.count("*").alias("sets"),
         F.bool_or(F.col("own_band") == F.col("band")).alias("is_inhabited"),
     )
-    groups = groups.where("sets > 1 AND is_inhabited").withColumn("blocks", F.least("blocks", "sets"))
+    # Many small sets fit one block but make many pairs, so their group is also split by their number.
+    blocks = F.greatest(F.least("blocks", "sets"), F.ceil(F.sqrt(F.col("sets") / _UNSPLIT_SETS)))
+    groups = groups.where("sets > 1 AND is_inhabited").withColumn("blocks", blocks)
     dealt = lookup(seats, groups, ["anchor", "band"], "inner").withColumn("block", F.pmod(F.hash("set_id"), "blocks"))
     paired = dealt.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     ends = F.least("block", "other_block").alias("low_block"), F.greatest("block", "other_block").alias("high_block")
