@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.columns import quotient
 from quotelake.llm.expressions import indexes, let, lines, words
-from quotelake.llm.rows import document_key, packed, unpacked
+from quotelake.llm.rows import document_key, packed, unpacked, with_fields
 from quotelake.llm.staging import short_lived_shuffles
 from quotelake.operators.joins import lookup
 from quotelake.scratch import staged
@@ -37,8 +37,8 @@ class TemplateTree:
     """In how many different texts a template recurs. Exact copies of a document count once."""
 
     def __post_init__(self):
-        if self.leading_tokens < 0 or self.min_texts < 2 or not 0 < self.min_similarity_percent <= 100:
-            raise ValueError(f"expected leading_tokens >= 0, min_texts >= 2 and a similarity from 1 to 100: {self}")
+        if self.min_constants < 1 or self.min_texts < 2 or not 0 < self.min_similarity_percent <= 100:
+            raise ValueError(f"expected min_constants >= 1, min_texts >= 2 and a similarity from 1 to 100: {self}")
 
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -72,9 +72,7 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
 def _recurring_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``doc_key``, ``text_hash``, ``line_no`` and ``template`` of every line whose template recurs."""
     with short_lived_shuffles(docs.sparkSession):
-        routed = staged(_routed_lines(docs, tree), "lines")
-        # A template lies within one leaf, so it cannot recur unless its leaf does.
-        busy = staged(lookup(routed, _recurring(routed, "leaf", tree), ["leaf"], "left_semi"), "busy-lines")
+        busy = staged(_lines_of_busy_leaves(docs, tree), "busy-lines")
         templates = staged(_templates(busy, tree), "templates")
         parsed = staged(lookup(busy, templates, ["masked"], "inner").drop("leaf", "masked"), "parsed-lines")
     return lookup(parsed, _recurring(parsed, "template", tree), ["template"], "left_semi")
@@ -85,13 +83,11 @@ def _recurring(rows: DataFrame, key: str, tree: TemplateTree) -> DataFrame:
     return counts.where(F.col("texts") >= tree.min_texts).select(key)
 
 
-def _routed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line that is long enough, ``masked`` and with single spaces, and a hash of its path as its ``leaf``."""
-    keyed = docs.select(document_key().alias("doc_key"), F.xxhash64("text").alias("text_hash"), "text")
-    split = keyed.select("doc_key", "text_hash", F.posexplode(lines("text")).alias("line_no", "line"))
+def _routed(numbered_lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each ``line`` that is long enough, ``masked`` and with single spaces, and a hash of its path as its ``leaf``."""
     masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", _TOKEN_WITH_DIGIT, WILDCARD))
-    tokenized = split.withColumn("tokens", F.explode(F.array(words(F.coalesce(masked, "line")))))
-    return tokenized.where(F.size("tokens") >= max(tree.min_constants, 1)).select(
+    tokenized = with_fields(numbered_lines, F.struct(words(F.coalesce(masked, "line")).alias("tokens")))
+    return tokenized.where(F.size("tokens") >= tree.min_constants).select(
         "doc_key",
         "text_hash",
         "line_no",
@@ -100,6 +96,18 @@ def _routed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     )
 
 
+def _lines_of_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """A template lies within one leaf, so it cannot recur unless its leaf does. Most leaves go without their text."""
+    texts = docs.select(document_key().alias("doc_key"), F.xxhash64("text").alias("text_hash"), "text")
+    every_line = texts.select("doc_key", "text_hash", F.posexplode(lines("text")).alias("line_no", "line"))
+    leaves = staged(_routed(every_line, tree).drop("masked"), "leaves")
+    busy = lookup(leaves, _recurring(leaves, "leaf", tree), ["leaf"], "left_semi")
+
+    wanted = lookup(texts, busy.groupBy("doc_key").agg(F.collect_set("line_no").alias("wanted")), ["doc_key"], "inner")
+    picked = let(lines("text"), lambda own: F.transform("wanted", lambda at: F.struct(at, own[at])))
+    return _routed(wanted.select("doc_key", "text_hash", F.inline(picked).alias("line_no", "line")), tree)
+
+
 def _templates(routed: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``template`` of each distinct ``masked`` line that has enough in common with others to recur."""
     variants = routed.groupBy("leaf", "masked").agg(F.count_distinct("text_hash").alias("texts"))
@@ -118,10 +126,9 @@ def _templates(routed: DataFrame, tree: TemplateTree) -> DataFrame:
         F.try_element_at("common", bulk)["support"],
         lambda least: F.filter("common", lambda token: 2 * token["support"] > least)["place"],
     )
-    generalised = variants.join(supported, "variant").select(
-        "masked", F.explode(F.array(let(tokens, lambda own: _generalise(own, constant_places)))).alias("tokens")
-    )
-    telling = generalised.where(F.size(F.array_remove("tokens", WILDCARD)) >= max(tree.min_constants, 1))
+    template = let(tokens, lambda own: _generalise(own, constant_places))
+    generalised = with_fields(variants.join(supported, "variant"), F.struct(template.alias("tokens")))
+    telling = generalised.where(F.size(F.array_remove("tokens", WILDCARD)) >= tree.min_constants)
     return telling.select("masked", F.array_join("tokens", " ").alias("template"))
 
 
