@@ -86,7 +86,7 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """
     urls = labelled.where(F.col("unwanted").isNotNull()).select(url_tokens("url").alias("basket"), "unwanted")
     baskets = urls.groupBy("basket").agg(F.count("*").alias("urls"), F.count_if("unwanted").alias("unwanted"))
-    baskets, totals = staged_with_totals(baskets, "baskets", unwanted=F.sum("unwanted"))
+    baskets, totals = staged_with_totals(_with_id(baskets), "baskets", unwanted=F.sum("unwanted"))
     least = max(mining.min_count, mining.min_support * (totals["unwanted"] or 0))
 
     frequent = staged(_frequent_combinations(urls.where("unwanted"), baskets, least, mining), "combinations")
@@ -95,7 +95,7 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     is_strong = (F.col("support") >= least) & (F.col("confidence") >= mining.min_confidence)
     rules = staged(measured.where(is_strong), "rules")
 
-    contained = _matches(rules.select(F.col("tokens").alias("basket")), rules)
+    contained = _matches(_with_id(rules.select(F.col("tokens").alias("basket"))), rules)
     extensions = contained.where(F.size("basket") > F.size("tokens")).select(F.col("basket").alias("tokens"))
     return staged(rules.join(extensions, "tokens", "left_anti"), "rules")
 
@@ -110,11 +110,11 @@ def filter_urls(pages: DataFrame, mined: DataFrame, site_rules: Sequence[SiteRul
     A null URL, or one without ``://``, has an empty host and path and is allowed. Repeated rows get the same verdict
     each, and no rows give no rows.
     """
-    parsed = packed(pages, host=url_host("url"), path=url_path("url"), basket=url_tokens("url"))
+    parsed = _with_id(packed(pages, host=url_host("url"), path=url_path("url"), basket=url_tokens("url")))
     # The pages of a site mostly have the same tokens, so each distinct basket is matched once.
-    matched = _matches(parsed.select("basket").distinct(), mined)
-    best = matched.groupBy("basket").agg(F.max(F.struct("confidence", "support", "tokens")).alias("mined"))
-    judged = lookup(parsed, best, ["basket"]).withColumn("site", _deciding_rule(site_rules))
+    matched = _matches(parsed.select("basket_id", "basket").distinct(), mined)
+    best = matched.groupBy("basket_id").agg(F.max(F.struct("confidence", "support", "tokens")).alias("mined"))
+    judged = lookup(parsed, best, ["basket_id"]).withColumn("site", _deciding_rule(site_rules))
 
     by_method = F.when(F.col("mined").isNull(), "allow").otherwise("block")
     results = {
@@ -138,10 +138,18 @@ def _deciding_rule(site_rules: Sequence[SiteRule]) -> Column:
     return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
+def _with_id(baskets: DataFrame) -> DataFrame:
+    """A short ``basket_id`` goes with each token, where the basket itself would make a long URL cost its square."""
+    return baskets.withColumn("basket_id", F.unhex(F.md5(F.array_join("basket", " "))))
+
+
 def _matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     """Each ``basket`` with each rule whose ``tokens`` it holds. The inverted index finds a rule by one token only."""
-    found = lookup(baskets.withColumn("index_token", F.explode("basket")), rules, ["index_token"], "inner")
-    return found.where(F.size(F.array_except("tokens", "basket")) == 0)
+    probes = baskets.select("basket_id", F.explode("basket").alias("index_token"))
+    found = lookup(probes, rules, ["index_token"], "inner").groupBy("basket_id")
+    candidates = found.agg(F.collect_list(F.struct(*rules.columns)).alias("rules"))
+    held = F.filter("rules", lambda rule: F.forall(rule["tokens"], lambda token: F.array_contains("basket", token)))
+    return baskets.join(candidates, "basket_id").select(*baskets.columns, F.inline(held))
 
 
 def _frequent_combinations(unwanted_urls: DataFrame, baskets: DataFrame, least: float, mining: Mining) -> DataFrame:
@@ -152,8 +160,8 @@ def _frequent_combinations(unwanted_urls: DataFrame, baskets: DataFrame, least:
 
     telling_first = F.sort_array(F.collect_list(F.struct(-F.col("support") / F.col("urls"), "token")))["token"]
     unwanted = lookup(held.where("unwanted > 0").drop("urls"), frequent, ["token"], "inner")
-    itemised = unwanted.groupBy("basket").agg(F.slice(telling_first, 1, mining.max_basket).alias("items"))
-    transactions = staged(lookup(unwanted_urls, itemised, ["basket"], "inner").select("items"), "transactions")
+    itemised = unwanted.groupBy("basket_id").agg(F.slice(telling_first, 1, mining.max_basket).alias("items"))
+    transactions = staged(lookup(_with_id(unwanted_urls), itemised, ["basket_id"], "inner").select("items"), "items")
     found = FPGrowth(itemsCol="items", minSupport=mining.min_support).fit(transactions).freqItemsets
 
     members = found.select(F.sort_array("items").alias("tokens"), F.explode("items").alias("token"))

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
@@ -44,7 +44,7 @@ def test_the_longest_site_rule_decides(spark, no_rules):
     assert_native(judged)
 
 
-def test_mined_rules_are_the_least_confident_combinations(spark):
+def test_mined_rules_are_the_smallest_confident_combinations(spark):
     draw, mining = random.Random(0), Mining(min_support=0.05, min_confidence=0.8)
     baskets = [frozenset(draw.sample(["free", "win", "news", "cash", "now", "big", "spin"], 3)) for _ in range(500)]
     labels = [({"free", "win"} <= basket or "spin" in basket) != (draw.random() < 0.03) for basket in baskets]
@@ -72,7 +72,7 @@ def test_mined_rules_are_the_least_confident_combinations(spark):
 
 
 def test_repeated_urls_of_many_tokens_do_not_explode(spark):
-    path = "/".join(first + second for first in "abcdefgh" for second in "abcdefgh")
+    path = "/".join(map("".join, product("abcdefgh", repeat=5)))
     crawl = pages(spark, [f"http://casino.example.io/{path}"] * 20 + ["http://bakery.example.io/"] * 20)
     verdicts = filter_urls(crawl, mine_rules(label_by_topic(crawl))).groupBy("host", "verdict").count()
     assert tuples(verdicts) == [("bakery.example.io", "allow", 20), ("casino.example.io", "block", 20)]
