@@ -162,28 +162,42 @@ def _anchors(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _links(sets: DataFrame, anchors: DataFrame, similarity: Similarity) -> DataFrame:
-    """Deal the sets into tiles and compare them there."""
+    """Send each set to its tiles and compare it there."""
     threshold = similarity.threshold
+    placed = _places(anchors, similarity).join(anchors.drop("size"), "set_id").join(sets, "set_id")
+    tiles = grouped_widely(placed, "tile").groupBy("tile")
+    return tiles.applyInArrow(lambda tile: link_tile(tile, threshold), LINK_SUMMARY)
+
+
+def _places(anchors: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``tile`` of a set: under each of its anchors, in its own band and, to meet smaller sets, the one below."""
     # Bands are a little wider than the threshold allows sizes to differ, so a partner is at most one band away.
-    own_band = F.floor(F.log("size") / math.log(1.001 / threshold))
+    own_band = F.floor(F.log("size") / math.log(1.001 / similarity.threshold))
     seats = anchors.select("set_id", "size", own_band.alias("own_band"), F.explode("anchors").alias("anchor"))
     seats = seats.withColumn("band", F.explode(F.array("own_band", F.col("own_band") - 1)))
+    dealt = lookup(seats, _groups(seats, similarity), ["anchor", "band"], "inner")
+    paired = dealt.withColumn("block", F.pmod(F.hash("set_id"), "blocks")).withColumn(
+        "other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    )
+    ends = F.least("block", "other_block").alias("low_block"), F.greatest("block", "other_block").alias("high_block")
+    return paired.select("set_id", "own_band", "block", F.struct("anchor", "band", *ends).alias("tile"))
 
+
+def _groups(seats: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``anchor`` and ``band`` to which a pair can belong, with the number of ``blocks`` for its sets."""
     groups = seats.groupBy("anchor", "band").agg(
-        F.ceil(F.sum("size") / similarity.block_shingles).alias("blocks"),
         F.count("*").alias("sets"),
+        F.sum("size").alias("shingles"),
+        F.struct(F.min("set_id"), F.bit_xor(F.xxhash64("set_id"))).alias("members"),
         F.bool_or(F.col("own_band") == F.col("band")).alias("is_inhabited"),
     )
+    # Where several anchors gather the very same sets, all their pairs belong to the first.
+    alike = groups.where("sets > 1 AND is_inhabited").groupBy("band", "sets", "shingles", "members")
+    by_memory = F.least("sets", F.ceil(F.col("shingles") / similarity.block_shingles))
     # Many small sets fit one block but make many pairs, so their group is also split by their number.
-    blocks = F.greatest(F.least("blocks", "sets"), F.ceil(F.sqrt(F.col("sets") / _UNSPLIT_SETS)))
-    groups = groups.where("sets > 1 AND is_inhabited").withColumn("blocks", blocks)
-    dealt = lookup(seats, groups, ["anchor", "band"], "inner").withColumn("block", F.pmod(F.hash("set_id"), "blocks"))
-    paired = dealt.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    ends = F.least("block", "other_block").alias("low_block"), F.greatest("block", "other_block").alias("high_block")
-    places = paired.select("set_id", "own_band", "block", F.struct("anchor", "band", *ends).alias("tile"))
-
-    tiles = grouped_widely(places.join(anchors.drop("size"), "set_id").join(sets, "set_id"), "tile")
-    return tiles.groupBy("tile").applyInArrow(lambda tile: link_tile(tile, threshold), LINK_SUMMARY)
+    by_pairs = F.ceil(F.sqrt(F.col("sets") / _UNSPLIT_SETS))
+    blocks = F.greatest(by_memory, by_pairs).alias("blocks")
+    return alike.agg(F.min("anchor").alias("anchor")).select("anchor", "band", blocks)
 
 
 def _outcomes(classes: DataFrame, links: DataFrame, roots: DataFrame) -> DataFrame:
