@@ -33,6 +33,7 @@ class FuzzyLexicon:
         self._terms: dict[int, str] = {}
         for term in terms:
             self._insert(term)
+        self._alphabet = {letter for children in self._children for letter in children}
         self._start = self._settled([(0, 0)])
         self._states = {self._start: self._start}
         self._transitions: dict[tuple[_State, str], _State] = {}
@@ -41,8 +42,10 @@ class FuzzyLexicon:
         """The nearest term that is within its allowance of ``word``; of equally near ones, the first by code point."""
         state = self._start
         for character in word:
-            following = self._transitions.get((state, character))
-            state = self._advance(state, character) if following is None else following
+            # Characters that no term has all act alike, so the lexicon and not the text bounds the transitions.
+            letter = character if character in self._alphabet else ""
+            following = self._transitions.get((state, letter))
+            state = self._advance(state, letter) if following is None else following
             if not state:
                 return None
         reached = [Match(edits, self._terms[node]) for node, edits in state if node in self._terms]

@@ -64,6 +64,7 @@ class Training:
     max_examples: int = 100_000
     """Labelled documents to learn from, chosen by a hash of their id."""
     max_terms: int = 2_000
+    max_term_chars: int = 40
     max_ordinary_words: int = 100_000
     min_precision: float = 0.8
     """The share of the examples with a term that must be toxic."""
@@ -119,7 +120,8 @@ def _telling_terms(used: DataFrame, vocabulary: DataFrame, training: Training) -
     Without the second condition, every rare word of a toxic text that has a few near copies would become a term.
     """
     support = F.col("toxic_texts")
-    candidates = vocabulary.where((support > 1) & (support >= training.min_precision * F.col("texts")))
+    is_precise = (support > 1) & (support >= training.min_precision * F.col("texts"))
+    candidates = vocabulary.where(is_precise & (F.length("word") <= training.max_term_chars))
     best_first = Window.partitionBy("example").orderBy(support.desc(), "word")
     is_among_best = (F.row_number().over(best_first) <= training.terms_per_example) & (
         3 * support >= F.first(support).over(best_first)
