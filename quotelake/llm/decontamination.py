@@ -120,13 +120,15 @@ class _WindowBlocks:
     def _hits(self, block: DataFrame, id_list: str) -> Column:
         by_phrase = block.groupBy("phrase").agg(F.collect_list("item_id").alias("item_ids"))
         phrases = _Phrases.of(by_phrase.toArrow(), self._settings.window_words)
-        shared, shard_bytes = block.sparkSession.sparkContext.broadcast(phrases), self._settings.shard_bytes
+        # Only the fields are broadcast, since a broadcast of the object would need this package on the executors.
+        fields, shard_bytes = block.sparkSession.sparkContext.broadcast(vars(phrases)), self._settings.shard_bytes
 
         @F.arrow_udf(f"struct<n_words: long, spans: {_SPANS}, n_hit: long, item_ids: {id_list}>")
         def search_shards(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            wanted = _Phrases(**fields.value)
             for texts, spans in batches:
                 shards = runs_of_bytes(texts, shard_bytes)
-                yield pa.concat_arrays([_search_shard(texts[shard], spans[shard], shared.value) for shard in shards])
+                yield pa.concat_arrays([_search_shard(texts[shard], spans[shard], wanted) for shard in shards])
 
         # Marked so that a later filter on the result does not make Spark search twice.
         return search_shards.asNondeterministic()("text", "spans")
