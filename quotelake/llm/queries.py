@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quotelake.llm import url_rules
 from quotelake.llm.decontamination import find_contamination
+from quotelake.llm.expressions import or_empty
 from quotelake.llm.jaccard import jaccard_join
 from quotelake.llm.line_quality import assess_quality
 from quotelake.llm.line_templates import drop_recurring_lines
@@ -54,8 +55,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in eight contiguous shards of equal bytes, with a checksum of its text."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", F.crc32("text").alias("text_crc32"))
+    """Each document's place in eight contiguous shards of equal bytes, with its text's checksum; 0 for null."""
+    checksum = F.crc32(or_empty("text")).alias("text_crc32")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", checksum)
     return assign_shards(docs, SHARD_COUNT).select(
         "doc_id",
         "size",
