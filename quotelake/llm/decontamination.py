@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quotelake.llm.expressions import ascii_lower, indexes, let, matches
 from quotelake.llm.fm_index import NO_SYMBOL, FmIndex
 from quotelake.llm.rows import document_key, packed, unpacked
-from quotelake.llm.word_arrays import Words, expand_ranges, runs_of_bytes, split_words
+from quotelake.llm.word_arrays import Words, runs_of_bytes, split_words
 from quotelake.operators.joins import lookup
 from quotelake.scratch import staged, staged_with_totals
 
