@@ -11,7 +11,6 @@ from quotelake.operators.latest import earliest_per_key, latest_per_key
 from quotelake.plans import silver
 from quotelake.plans.maintenance import QUOTE_RANK
 from quotelake.schemas import BAR_KEYS, QUOTE_KEYS
-from quotelake.scratch import staged
 from quotelake.sources.inputs import Inputs
 from quotelake.sources.lake import Lake
 

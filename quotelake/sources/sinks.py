@@ -35,7 +35,7 @@ def replace_in(table: Table, source: DataFrame, keys: Sequence[str], newer_by: S
     """Run ``replace_keys`` against the table and record its changes. ``source`` is read several times.
 
     Only partitions in which a stored row is replaced are rewritten. New keys are appended, and if no source row acts,
-    as in a retried batch, nothing is written at all.
+    as in a retried batch, nothing is published.
     """
     if not table.exists():
         table.apply(inserts(source))
@@ -43,8 +43,7 @@ def replace_in(table: Table, source: DataFrame, keys: Sequence[str], newer_by: S
     replacements = Replacements.of(table.stored(table.partitions_of(source)), source, keys, newer_by=newer_by)
     with cached(replacements.rows):
         rewritten = table.partitions_of(replacements.of_stored_keys())
-        if rewritten or not replacements.rows.isEmpty():
-            table.apply(replacements.applied_to(table.stored(rewritten)), rewritten)
+        table.apply(replacements.applied_to(table.stored(rewritten)), rewritten)
 
 
 def replace_all(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
