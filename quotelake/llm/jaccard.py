@@ -31,7 +31,7 @@ from quotelake.scratch import staged
 
 # Of the shingles that a set must share with a partner, the part that step 2 asks to see.
 _WITNESS_SHARE = Fraction(1, 10)
-_UNSPLIT_SETS = 64
+_UNSPLIT_SETS = 16
 
 
 @dataclass(frozen=True)
