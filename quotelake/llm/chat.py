@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.columns import ColumnOrName
-from quotelake.llm.expressions import or_empty
+from quotelake.llm.expressions import let, or_empty
 from quotelake.operators.layout import grouped_widely
 
 TURN_START, TEXT_START, TURN_END = "<|start|>", "<|message|>", "<|end|>"
@@ -80,23 +80,27 @@ def digest_conversations(examples: DataFrame) -> DataFrame:
     example. ``loss_chars`` and ``loss_sha256`` cover the trained text of all examples in order. ``formatted_chars`` is
     the length of all ``n_examples`` together.
     """
+
+    def digest(turns: Column) -> Column:
+        said = F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+        sha256 = F.sha2(F.array_join(said, ""), 256)
+        return F.struct(F.size(turns).cast("long").alias("n_turns"), sha256.alias("turns_sha256"))
+
     read = examples.select(
         "conv_id",
         F.struct("n_turns", trained_text().alias("text")).alias("reply"),
         F.length("text").alias("chars"),
-        F.when(F.col("is_last"), F.col("text")).alias("whole"),
+        F.when(F.col("is_last"), let(parse_turns("text"), digest)).alias("whole"),
     )
     gathered = read.groupBy("conv_id").agg(
-        parse_turns(F.max("whole")).alias("turns"),
+        F.max("whole").alias("whole"),
         F.array_join(F.sort_array(F.collect_list("reply"))["text"], "").alias("trained"),
         F.sum("chars").alias("formatted_chars"),
         F.count("*").alias("n_examples"),
     )
-    said = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     return gathered.select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"),
+        "whole.*",
         F.length("trained").cast("long").alias("loss_chars"),
         F.sha2("trained", 256).alias("loss_sha256"),
         "formatted_chars",
@@ -107,7 +111,10 @@ def digest_conversations(examples: DataFrame) -> DataFrame:
 def _inside_control_string(pattern: str) -> str:
     """Match ``pattern`` after the first character of a control string, which any backslashes may follow."""
     halves = [(re.escape(control[0]), re.escape(control[1:])) for control in CONTROL_STRINGS]
-    return "|".join(rf"(?<={first}){pattern}(?=\\*+{rest})" for first, rest in halves)
+    choices = "|".join(rf"(?<={first}){pattern}(?=\\*+{rest})" for first, rest in halves)
+    # One test rules out nearly every place before the strings are tried in turn.
+    firsts = "".join(sorted({first for first, _rest in halves}))
+    return f"(?<=[{firsts}])(?:{choices})"
 
 
 def _transcripts(turns: DataFrame, trained_role: str, keep_unanswered: bool) -> DataFrame:
