@@ -118,7 +118,7 @@ def _with_averages(days: DataFrame, windows: Sequence[int], through: int = 0) ->
     def mean(length: int) -> Column:
         recent = F.filter("excesses", lambda day: F.datediff("trade_date", day["trade_date"]) <= length)
         excess = F.aggregate(recent["excess"], F.lit(0.0), lambda so_far, one: so_far + one)
-        return mean_price(F.col(f"total_{length}"), F.col(f"prices_{length}"), excess)
+        return mean_price(F.col(f"total_{length}"), F.col(f"prices_{length}"), F.when(F.size("excesses") > 0, excess))
 
     means = {f"avg_{length}d": mean(length) for length in windows}
     return grouped_widely(days, "symbol").withColumns(sums).withColumns(means).drop(*sums)
