@@ -1,11 +1,12 @@
 """Filtering pages by URL: hand-written site rules first, and for all other pages rules that are mined from labels."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Literal
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.columns import ColumnOrName
@@ -46,7 +47,7 @@ class Mining:
     min_confidence: float = 0.9
     """The share of the labelled URLs that it matches which must be unwanted."""
     max_basket: int = 8
-    """The tokens of one URL that FP-growth combines, the most telling first. Combinations double with each one more."""
+    """The tokens of one URL that FP-growth combines at once. This bounds its work and never changes a result."""
 
 
 def url_host(url: ColumnOrName) -> Column:
@@ -77,23 +78,30 @@ def label_by_topic(pages: DataFrame, topics: Sequence[str] = UNWANTED_TOPICS) ->
 def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """Mine rules from rows of ``url`` and boolean ``unwanted``: ``tokens``, ``support`` (a count) and ``confidence``.
 
-    FP-growth finds the combinations of tokens that are frequent among the unwanted URLs. Each is then counted over all
-    labelled URLs. Those with too little confidence go, and so do those that only add tokens to another rule. Each rule
-    has its rarest token as the ``index_token`` under which it is looked up.
+    FP-growth finds the combinations of tokens that are frequent among the unwanted URLs. Its output doubles with each
+    token of a URL, so those of a URL with more than ``max_basket`` frequent tokens are also grown step by step, which
+    misses no rule. Each combination is then counted over all labelled URLs. Those with too little confidence go, and so
+    do those that only add tokens to another rule. A rule is looked up under its rarest token, the ``index_token``.
 
     Rows without a label are ignored, and repeated rows count as often as they occur. Without unwanted URLs there are no
-    rules. There are never more than ``2 ** max_basket / min_support``.
+    rules.
     """
     urls = labelled.where(F.col("unwanted").isNotNull()).select(url_tokens("url").alias("basket"), "unwanted")
     baskets = urls.groupBy("basket").agg(F.count("*").alias("urls"), F.count_if("unwanted").alias("unwanted"))
     baskets, totals = staged_with_totals(_with_id(baskets), "baskets", unwanted=F.sum("unwanted"))
-    least = max(mining.min_count, mining.min_support * (totals["unwanted"] or 0))
-
-    frequent = staged(_frequent_combinations(urls.where("unwanted"), baskets, least, mining), "combinations")
-    by_rule = _matches(baskets, frequent).groupBy("tokens", "index_token")
-    measured = by_rule.agg(F.sum("unwanted").alias("support"), (F.sum("unwanted") / F.sum("urls")).alias("confidence"))
-    is_strong = (F.col("support") >= least) & (F.col("confidence") >= mining.min_confidence)
-    rules = staged(measured.where(is_strong), "rules")
+    is_frequent = F.col("support") >= max(mining.min_count, mining.min_support * (totals["unwanted"] or 0))
+    is_confident = F.col("confidence") >= mining.min_confidence
+
+    frequent = staged(_frequent_tokens(baskets, is_frequent), "tokens")
+    itemised = staged(_itemised(baskets, frequent), "itemised")
+    long_baskets = itemised.where(F.size("items") > mining.max_basket)
+    found = reduce(
+        DataFrame.union,
+        _grown_in_steps(long_baskets, baskets, frequent, is_frequent, is_confident),
+        _grown_at_once(urls.where("unwanted"), itemised, mining),
+    )
+    measured = _measured(baskets, staged(_indexed(found, frequent), "combinations"))
+    rules = staged(measured.where(is_frequent & is_confident).drop("urls"), "rules")
 
     contained = _matches(_with_id(rules.select(F.col("tokens").alias("basket"))), rules)
     extensions = contained.where(F.size("basket") > F.size("tokens")).select(F.col("basket").alias("tokens"))
@@ -148,22 +156,89 @@ def _matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     probes = baskets.select("basket_id", F.explode("basket").alias("index_token"))
     found = lookup(probes, rules, ["index_token"], "inner").groupBy("basket_id")
     candidates = found.agg(F.collect_list(F.struct(*rules.columns)).alias("rules"))
-    held = F.filter("rules", lambda rule: F.forall(rule["tokens"], lambda token: F.array_contains("basket", token)))
-    return baskets.join(candidates, "basket_id").select(*baskets.columns, F.inline(held))
+
+    def is_held(rule: Column) -> Column:
+        others = F.array_remove(rule["tokens"], rule["index_token"])
+        return F.forall(others, lambda token: F.array_contains("basket", token))
+
+    return baskets.join(candidates, "basket_id").select(*baskets.columns, F.inline(F.filter("rules", is_held)))
+
+
+def _measured(baskets: DataFrame, combinations: DataFrame) -> DataFrame:
+    """The labelled ``urls`` that hold each combination, with its ``support`` and ``confidence``."""
+    by_combination = _matches(baskets, combinations).groupBy("tokens", "index_token")
+    counts = by_combination.agg(F.sum("urls").alias("urls"), F.sum("unwanted").alias("support"))
+    return counts.withColumn("confidence", F.col("support") / F.col("urls"))
+
+
+def _frequent_tokens(baskets: DataFrame, is_frequent: Column) -> DataFrame:
+    """Each frequent ``token`` with its counts and its ``leader``, the first of the tokens in the very same URLs."""
+    by_token = baskets.withColumn("token", F.explode("basket")).groupBy("token")
+    holders = F.bit_xor(F.xxhash64("basket_id")).alias("holders")
+    counts = by_token.agg(F.sum("urls").alias("urls"), F.sum("unwanted").alias("support"), holders)
+    twins = Window.partitionBy("holders", "urls")
+    return counts.where(is_frequent).withColumn("leader", F.min("token").over(twins)).drop("holders")
+
+
+def _itemised(baskets: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Each unwanted basket's frequent tokens as ``items``, and the ``leaders`` among them, the most confident first."""
+    held = baskets.where("unwanted > 0").select("basket_id", F.explode("basket").alias("token"))
+    item = F.struct(-F.col("support") / F.col("urls"), "token", "leader")
+    by_basket = lookup(held, frequent, ["token"], "inner").groupBy("basket_id")
+    ranked = by_basket.agg(F.sort_array(F.collect_list(item)).alias("ranked"))
+    leaders = F.filter("ranked", lambda one: one["token"] == one["leader"])
+    return ranked.select("basket_id", F.col("ranked.token").alias("items"), leaders["token"].alias("leaders"))
+
+
+def _grown_at_once(unwanted_urls: DataFrame, itemised: DataFrame, mining: Mining) -> DataFrame:
+    """The ``tokens`` of the combinations that FP-growth finds."""
+    items = itemised.select("basket_id", F.slice("items", 1, mining.max_basket).alias("items"))
+    transactions = staged(lookup(_with_id(unwanted_urls), items, ["basket_id"], "inner").select("items"), "items")
+    model = FPGrowth(itemsCol="items", minSupport=mining.min_support).fit(transactions)
+    return model.freqItemsets.select(F.col("items").alias("tokens"))
+
+
+def _grown_in_steps(
+    long_baskets: DataFrame, baskets: DataFrame, frequent: DataFrame, is_frequent: Column, is_confident: Column
+) -> Iterator[DataFrame]:
+    """The ``tokens`` of the confident combinations in long baskets: those of one token, of two, and so on.
+
+    A combination grows on while it is frequent, is not yet confident, and matches fewer URLs than it did without its
+    last token. Every beginning of a rule does so. Leaders stand in for their twins until a combination is confident.
+    """
+    growing = long_baskets.select(
+        F.array().cast("array<string>").alias("tokens"),
+        F.col("leaders").alias("rest"),
+        F.lit(None).cast("long").alias("urls"),
+    )
+    size = 0
+    while not growing.isEmpty():
+        size += 1
+        grown = growing.select("*", F.posexplode("rest").alias("place", "token")).select(
+            F.array_append("tokens", F.col("token")).alias("tokens"),
+            F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
+            F.col("urls").alias("urls_before"),
+        )
+        candidates = grown.select("tokens", F.col("tokens")[0].alias("index_token")).distinct()
+        measured = staged(_measured(baskets, candidates).where(is_frequent), "measured")
+        yield _with_twins(measured.where(is_confident), frequent, size)
+
+        undecided = lookup(grown, measured.where(~is_confident), ["tokens"], "inner")
+        can_grow = (F.size("rest") > 0) & ~F.col("urls").eqNullSafe(F.col("urls_before"))
+        growing = staged(undecided.where(can_grow).select(*growing.columns).distinct(), "growing")
 
 
-def _frequent_combinations(unwanted_urls: DataFrame, baskets: DataFrame, least: float, mining: Mining) -> DataFrame:
-    """The sorted ``tokens`` and the ``index_token`` of every combination that enough unwanted URLs hold."""
-    held = baskets.withColumn("token", F.explode("basket"))
-    counts = held.groupBy("token").agg(F.sum("urls").alias("urls"), F.sum("unwanted").alias("support"))
-    frequent = staged(counts.where(F.col("support") >= least), "tokens")
+def _with_twins(combinations: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
+    """Combinations of ``size`` leaders, spelled with any of their twins. Each turn moves the first one to the end."""
+    twins = frequent.select("leader", "token")
+    for _ in range(size):
+        replaced = lookup(combinations.withColumn("leader", F.col("tokens")[0]), twins, ["leader"], "inner")
+        combinations = replaced.select(F.array_append(F.slice("tokens", 2, size), F.col("token")).alias("tokens"))
+    return combinations
 
-    telling_first = F.sort_array(F.collect_list(F.struct(-F.col("support") / F.col("urls"), "token")))["token"]
-    unwanted = lookup(held.where("unwanted > 0").drop("urls"), frequent, ["token"], "inner")
-    itemised = unwanted.groupBy("basket_id").agg(F.slice(telling_first, 1, mining.max_basket).alias("items"))
-    transactions = staged(lookup(_with_id(unwanted_urls), itemised, ["basket_id"], "inner").select("items"), "items")
-    found = FPGrowth(itemsCol="items", minSupport=mining.min_support).fit(transactions).freqItemsets
 
-    members = found.select(F.sort_array("items").alias("tokens"), F.explode("items").alias("token"))
+def _indexed(combinations: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Each combination once, with its ``tokens`` sorted and the rarest as its ``index_token``."""
+    members = combinations.select(F.sort_array("tokens").alias("tokens"), F.explode("tokens").alias("token"))
     rarest = F.min(F.struct("urls", "token"))["token"]
     return lookup(members, frequent, ["token"], "inner").groupBy("tokens").agg(rarest.alias("index_token"))

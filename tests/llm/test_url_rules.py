@@ -18,6 +18,25 @@ def pages(spark, urls):
     return frame(spark, "page_id bigint, url string", list(enumerate(urls)))
 
 
+def brute_force_rules(baskets, labels, mining):
+    matched, unwanted = Counter(), Counter()
+    for basket, label in zip(baskets, labels):
+        subsets = [frozenset(subset) for size in range(len(basket)) for subset in combinations(basket, size + 1)]
+        matched.update(subsets)
+        unwanted.update(subsets * label)
+    least = max(mining.min_count, mining.min_support * sum(labels))
+    frequent = {tokens: (count, count / matched[tokens]) for tokens, count in unwanted.items() if count >= least}
+    strong = [tokens for tokens, (_support, confidence) in frequent.items() if confidence >= mining.min_confidence]
+    return {tokens: frequent[tokens] for tokens in strong if not any(other < tokens for other in strong)}
+
+
+def by_host_words(rules):
+    return {
+        frozenset(token.removeprefix("host:") for token in rule.tokens): (rule.support, rule.confidence)
+        for rule in rules.collect()
+    }
+
+
 @pytest.fixture(scope="module")
 def no_rules(spark):
     return mine_rules(frame(spark, LABELLED, []))
@@ -50,30 +69,34 @@ def test_mined_rules_are_the_smallest_confident_combinations(spark):
     labels = [({"free", "win"} <= basket or "spin" in basket) != (draw.random() < 0.03) for basket in baskets]
     urls = [f"http://{'-'.join(basket)}/{n}" for n, basket in enumerate(baskets)]
 
-    matched, unwanted = Counter(), Counter()
-    for basket, label in zip(baskets, labels):
-        subsets = [frozenset(subset) for size in (1, 2, 3) for subset in combinations(basket, size)]
-        matched.update(subsets)
-        unwanted.update(subsets * label)
-    frequent = [tokens for tokens, count in unwanted.items() if count >= mining.min_support * sum(labels)]
-    strong = [tokens for tokens in frequent if unwanted[tokens] / matched[tokens] >= mining.min_confidence]
-    least = [tokens for tokens in strong if not any(other < tokens for other in strong)]
-    assert set(least) == {frozenset({"free", "win"}), frozenset({"spin"})}
+    expected = brute_force_rules(baskets, labels, mining)
+    assert set(expected) == {frozenset({"free", "win"}), frozenset({"spin"})}
 
     rules = mine_rules(frame(spark, LABELLED, [*zip(urls, labels), ("http://news/", None), (None, False)]), mining)
-    found = {frozenset(token.removeprefix("host:") for token in rule.tokens): rule for rule in rules.collect()}
-    assert {tokens: (rule.support, rule.confidence) for tokens, rule in found.items()} == {
-        tokens: (unwanted[tokens], unwanted[tokens] / matched[tokens]) for tokens in least
-    }
+    assert by_host_words(rules) == expected
 
     unseen = ["http://win.big.FREE.io/", "http://free.io/win", "http://spin.example.org/fr/", "http://spin.io/"]
     verdicts = filter_urls(pages(spark, unseen), rules, SITE_RULES).select("page_id", "verdict")
     assert tuples(verdicts) == list(enumerate(["block", "allow", "allow", "block"]))
 
 
-def test_repeated_urls_of_many_tokens_do_not_explode(spark):
+def test_urls_that_are_too_long_for_fp_growth_lose_no_rule(spark):
+    draw, mining = random.Random(1), Mining(min_support=0.05, min_confidence=0.95, max_basket=2)
+    parts = ["free-gratis", "win", "cash", "news", "now", "big", "top", "hot"]
+    hosts = ["-".join(draw.sample(parts, draw.randint(1, 6))) for _ in range(400)]
+    baskets = [frozenset(host.split("-")) for host in hosts]
+    labels = [{"free", "win", "cash"} <= basket for basket in baskets]
+
+    expected = brute_force_rules(baskets, labels, mining)
+    assert {frozenset({"free", "win", "cash"}), frozenset({"gratis", "win", "cash"})} <= set(expected)
+    labelled = frame(spark, LABELLED, [(f"http://{host}/", label) for host, label in zip(hosts, labels)])
+    assert by_host_words(mine_rules(labelled, mining)) == expected
+
+
+@pytest.mark.parametrize("is_shared", [False, True])
+def test_repeated_urls_of_many_tokens_do_not_explode(spark, is_shared):
     path = "/".join(map("".join, product("abcdefgh", repeat=5)))
-    crawl = pages(spark, [f"http://casino.example.io/{path}"] * 20 + ["http://bakery.example.io/"] * 20)
+    crawl = pages(spark, [f"http://casino.example.io/{path}", f"http://bakery.example.io/{path * is_shared}"] * 20)
     verdicts = filter_urls(crawl, mine_rules(label_by_topic(crawl))).groupBy("host", "verdict").count()
     assert tuples(verdicts) == [("bakery.example.io", "allow", 20), ("casino.example.io", "block", 20)]
 
