@@ -8,8 +8,10 @@ rest on one fact: in any fixed order of all shingles, the first few that two sim
 2. A set goes no further if too few of its lowest hashes are among the lowest of any other set.
 3. The other sets order their shingles from rare to common. Each of the rarest names an anchor, the smallest set that
    holds it. Similar sets have an anchor in common, whereas boilerplate comes too late in the order to name one.
-4. The sets of an anchor and band are dealt into blocks of bounded size, and every two blocks make a tile.
-5. Tiles report a spanning forest and counts instead of pairs, and the forests are joined into components.
+4. Where an anchor gathers many sets, those near their common centre form a clique, whose links need no comparing.
+5. The sets of an anchor and band are dealt into blocks of bounded size. Every two blocks make a tile, unless all their
+   pairs are settled by a clique or under an earlier anchor.
+6. Tiles report a spanning forest and counts instead of pairs, and the forests are joined into components.
 """
 
 import math
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.columns import quotient
-from quotelake.llm.jaccard_tiles import LINK_SUMMARY, link_tile
+from quotelake.llm.jaccard_tiles import LINK_SUMMARY, NO_CLIQUE, link_tile
 from quotelake.llm.rows import document_key, packed, unpacked
 from quotelake.llm.shingles import shingle_set
 from quotelake.llm.staging import short_lived_shuffles
@@ -85,7 +87,8 @@ def _linked_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
         contenders = staged(_contenders(members, classes, similarity), "contenders")
         sets = staged(_sets(texts, contenders, similarity), "sets")
         anchors = staged(_anchors(sets, similarity), "anchors")
-        links = staged(_links(sets, anchors, similarity), "links")
+        cliques = staged(_cliques(sets, anchors, similarity), "cliques")
+        links = staged(_tile_links(sets, anchors, cliques, similarity).unionByName(_clique_links(cliques)), "links")
         roots = connected_components(links.select("set_id", "linked_to"))
         outcomes = staged(_outcomes(classes, links, roots), "outcomes")
     # Documents without words would all meet under the digest of the empty set.
@@ -161,9 +164,39 @@ def _anchors(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return early.groupBy("set_id", "size").agg(F.sort_array(F.collect_set("anchor")).alias("anchors"))
 
 
-def _links(sets: DataFrame, anchors: DataFrame, similarity: Similarity) -> DataFrame:
+def _cliques(sets: DataFrame, anchors: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets that are in a ``clique``, in which all link with each other. No set is in two.
+
+    A set's family is the most crowded of its anchors, and a family's centre is the shingles that over half of it holds,
+    so at most twice an average set. Jaccard distance is a metric: two sets that are within half the allowed distance of
+    one centre are within that distance of each other.
+    """
+    seats = anchors.select("set_id", F.explode("anchors").alias("clique"))
+    crowded = seats.groupBy("clique").agg(F.count("*").alias("sets")).where(F.col("sets") > _UNSPLIT_SETS)
+    by_set = lookup(seats, crowded, ["clique"], "inner").groupBy("set_id")
+    families = by_set.agg(F.max(F.struct("sets", "clique")).alias("family")).select("set_id", "family.*")
+    kin = sets.join(families, "set_id")
+
+    votes = kin.withColumn("shingle", F.explode("shingles")).groupBy("clique", "sets", "shingle").count()
+    centres = votes.where("2 * count > sets").groupBy("clique").agg(F.collect_list("shingle").alias("centre"))
+    nearness = (1 + similarity.threshold) / 2
+    least_overlap = _times(F.col("size") + F.size("centre"), nearness / (1 + nearness))
+    is_near = F.size(F.array_intersect("shingles", "centre")) >= least_overlap
+    return lookup(kin, centres, ["clique"], "inner").where(is_near).select("set_id", "copies", "clique")
+
+
+def _clique_links(cliques: DataFrame) -> DataFrame:
+    """The links within cliques, summarised as a tile would."""
+    totals = cliques.groupBy("clique").agg(F.min("set_id").alias("linked_to"), F.sum("copies").alias("documents"))
+    partners = (F.col("documents") - F.col("copies")).alias("partners")
+    return lookup(cliques, totals, ["clique"], "inner").select("set_id", "linked_to", partners)
+
+
+def _tile_links(sets: DataFrame, anchors: DataFrame, cliques: DataFrame, similarity: Similarity) -> DataFrame:
     """Send each set to its tiles and compare it there."""
     threshold = similarity.threshold
+    anchors = anchors.join(cliques.drop("copies"), "set_id", "left")
+    anchors = anchors.withColumn("clique", F.coalesce("clique", F.lit(NO_CLIQUE)))
     placed = _places(anchors, similarity).join(anchors.drop("size"), "set_id").join(sets, "set_id")
     tiles = grouped_widely(placed, "tile").groupBy("tile")
     return tiles.applyInArrow(lambda tile: link_tile(tile, threshold), LINK_SUMMARY)
@@ -173,31 +206,59 @@ def _places(anchors: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``tile`` of a set: under each of its anchors, in its own band and, to meet smaller sets, the one below."""
     # Bands are a little wider than the threshold allows sizes to differ, so a partner is at most one band away.
     own_band = F.floor(F.log("size") / math.log(1.001 / similarity.threshold))
-    seats = anchors.select("set_id", "size", own_band.alias("own_band"), F.explode("anchors").alias("anchor"))
+    seats = anchors.withColumn("anchor", F.explode("anchors"))
+    # Sets of one circle need not meet here: they share an earlier anchor, or else a clique, whose name is no earlier.
+    circle = F.coalesce(F.nullif(F.col("anchors")[0], F.col("anchor")), "clique")
+    seats = seats.select("set_id", "size", "anchor", circle.alias("circle"), own_band.alias("own_band"))
     seats = seats.withColumn("band", F.explode(F.array("own_band", F.col("own_band") - 1)))
     dealt = lookup(seats, _groups(seats, similarity), ["anchor", "band"], "inner")
-    paired = dealt.withColumn("block", F.pmod(F.hash("set_id"), "blocks")).withColumn(
-        "other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    )
+
+    # The core's blocks are numbered after those of the fringe, and meet only those.
+    in_core, draw, fringe = F.col("circle") == F.col("core"), F.hash("set_id"), F.col("fringe_blocks")
+    block = F.when(in_core, fringe + F.pmod(draw, "core_blocks")).otherwise(F.pmod(draw, fringe))
+    met = F.when(in_core, fringe).otherwise(fringe + F.col("core_blocks"))
+    paired = dealt.withColumn("block", block).withColumn("other_block", F.explode(F.sequence(F.lit(0), met - 1)))
     ends = F.least("block", "other_block").alias("low_block"), F.greatest("block", "other_block").alias("high_block")
     return paired.select("set_id", "own_band", "block", F.struct("anchor", "band", *ends).alias("tile"))
 
 
 def _groups(seats: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``anchor`` and ``band`` to which a pair can belong, with the number of ``blocks`` for its sets."""
-    groups = seats.groupBy("anchor", "band").agg(
+    """Each ``anchor`` and ``band`` that has pairs to compare, with the numbers of blocks for its sets.
+
+    Its ``core`` is its largest circle, if that is large, and all its other sets are the fringe.
+    """
+    parts = seats.groupBy("anchor", "band", "circle").agg(
         F.count("*").alias("sets"),
         F.sum("size").alias("shingles"),
-        F.struct(F.min("set_id"), F.bit_xor(F.xxhash64("set_id"))).alias("members"),
+        F.min("set_id").alias("least_id"),
+        F.bit_xor(F.xxhash64("set_id")).alias("ids"),
         F.bool_or(F.col("own_band") == F.col("band")).alias("is_inhabited"),
     )
+    is_large_circle = (F.col("circle") != NO_CLIQUE) & (F.col("sets") > _UNSPLIT_SETS)
+    groups = parts.groupBy("anchor", "band").agg(
+        F.sum("sets").alias("sets"),
+        F.sum("shingles").alias("shingles"),
+        F.struct(F.min("least_id"), F.bit_xor("ids")).alias("members"),
+        F.bool_or("is_inhabited").alias("is_inhabited"),
+        F.max(F.when(is_large_circle, F.struct("sets", "shingles", "circle"))).alias("core"),
+    )
+    core_sets, core_shingles = (F.coalesce(F.col("core")[name], F.lit(0)) for name in ("sets", "shingles"))
+    to_compare = groups.where("sets > 1 AND is_inhabited").where(F.col("sets") > core_sets)
+
+    def blocks(sets: Column, shingles: Column) -> Column:
+        by_memory = F.least(sets, F.ceil(shingles / similarity.block_shingles))
+        # Many small sets fit one block but make many pairs, so their group is also split by their number.
+        return F.greatest(by_memory, F.ceil(sets / F.sqrt(_UNSPLIT_SETS * F.col("sets"))))
+
     # Where several anchors gather the very same sets, all their pairs belong to the first.
-    alike = groups.where("sets > 1 AND is_inhabited").groupBy("band", "sets", "shingles", "members")
-    by_memory = F.least("sets", F.ceil(F.col("shingles") / similarity.block_shingles))
-    # Many small sets fit one block but make many pairs, so their group is also split by their number.
-    by_pairs = F.ceil(F.sqrt(F.col("sets") / _UNSPLIT_SETS))
-    blocks = F.greatest(by_memory, by_pairs).alias("blocks")
-    return alike.agg(F.min("anchor").alias("anchor")).select("anchor", "band", blocks)
+    firsts = to_compare.groupBy("band", "sets", "shingles", "members", "core").agg(F.min("anchor").alias("anchor"))
+    return firsts.select(
+        "anchor",
+        "band",
+        F.col("core.circle").alias("core"),
+        blocks(core_sets, core_shingles).alias("core_blocks"),
+        blocks(F.col("sets") - core_sets, F.col("shingles") - core_shingles).alias("fringe_blocks"),
+    )
 
 
 def _outcomes(classes: DataFrame, links: DataFrame, roots: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import pyarrow as pa
 from quotelake.llm.word_arrays import expand_ranges
 
 LINK_SUMMARY = "set_id long, linked_to long, partners long"
+NO_CLIQUE = 0
 
 _BITS_PER_SHINGLE = 2
 
@@ -52,13 +53,14 @@ def link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     """Summarise the links that belong to a tile, in at most one row for each of its sets.
 
     A pair belongs to the tile of the first anchor that its sets share, in the band of the smaller set, so it counts
-    once. A row gives the documents in a set's ``partners``, and a set that it is ``linked_to`` through the tile.
+    once; a pair within a clique belongs to no tile. A row gives the documents in a set's ``partners``, and a set that
+    it is ``linked_to`` through the tile.
     """
     tile = tile.sort_by("size")
     place = tile["tile"][0].as_py()
     shingles, anchors = SortedSets(tile["shingles"]), SortedSets(tile["anchors"])
     set_ids, copies, blocks, bands = (tile[name].to_numpy() for name in ("set_id", "copies", "block", "own_band"))
-    sizes, bitmaps = shingles.sizes, shingles.bitmaps()
+    sizes, bitmaps, cliques = shingles.sizes, shingles.bitmaps(), tile["clique"].to_numpy()
     overlap_share = threshold / (1 + threshold)
 
     def suffices(overlaps: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
@@ -70,6 +72,8 @@ def link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
         others = np.arange(one + 1, np.searchsorted(sizes, largest, side="right"))
         if place["low_block"] != place["high_block"]:
             others = others[blocks[others] != blocks[one]]
+        if cliques[one] != NO_CLIQUE:
+            others = others[cliques[others] != cliques[one]]
         others = others[suffices(overlap_bounds(sizes, bitmaps, one, others), one, others)]
         if not len(others):
             continue

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quotelake.llm import queries, queries_sql
+from quotelake.llm import jaccard, queries, queries_sql
 from quotelake.llm.jaccard import Similarity, drop_near_duplicates, jaccard_join
 from quotelake.llm.jaccard_tiles import SortedSets, overlap_bounds
 from tests.llm.support import (
@@ -59,6 +59,27 @@ def test_links_and_components_are_those_of_all_pairs(spark, similarity):
     assert tuples(jaccard_join(numbered(spark, texts), similarity)) == every_pair(texts, similarity)
 
 
+def test_crowds_of_near_and_far_copies_have_the_links_of_all_pairs(spark):
+    draw, texts = random.Random(4), []
+    original = prose(1, 150).split()
+    # The second crowd is so near the first that the two cliques share tiles.
+    for centre in (original, original[:135] + prose(2, 15).split(), prose(3, 110).split()):
+        for _ in range(120):
+            edited = list(centre)
+            for _ in range(draw.choice([1, 1, 1, 2, 3, 6])):
+                at = draw.randrange(len(edited))
+                edited[at : at + draw.randrange(3)] = draw.choices(["x", "y"], k=draw.randrange(2))
+            texts.append(" ".join(edited))
+    assert tuples(jaccard_join(numbered(spark, texts))) == every_pair(texts, Similarity())
+
+
+def test_a_crowd_of_near_copies_is_linked_without_comparing_a_pair(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "link_tile", None)
+    notice = prose(1, 100)
+    joined = jaccard_join(numbered(spark, [f"{notice} visitor {n}" for n in range(3_000)]))
+    assert tuples(joined.groupBy("component_id", "n_links").count()) == [(0, 2_999, 3_000)]
+
+
 def test_the_threshold_is_inclusive_and_whole_texts_count(spark):
     words, long = prose(1, 104).split(), prose(2, 60_000)
     texts = [" ".join(words), " ".join(words[:84]), " ".join(words[21:]), f"{long} a", f"b {long}"]
