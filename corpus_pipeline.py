@@ -14,7 +14,7 @@ from quotelake.llm.decontamination import remove_contamination
 from quotelake.llm.jaccard import drop_near_duplicates
 from quotelake.llm.line_quality import keep_quality
 from quotelake.llm.mixing import cycled_weights, plan_mix, take_mix
-from quotelake.llm.queries import SHARD_COUNT, SOURCE_WEIGHT_CYCLE, read_table
+from quotelake.llm.queries import SHARD_COUNT, SOURCE_WEIGHT_CYCLE, read_on_all_cores, read_table
 from quotelake.llm.rows import packed, unpacked
 from quotelake.llm.sharding import assign_shards
 from quotelake.llm.staging import short_lived_shuffles
@@ -58,7 +58,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared checkpoint folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_on_all_cores(spark, sf_dir, "documents")
     with short_lived_shuffles(spark):
         for name, stage in STAGES:
             docs = staged(stage(spark, docs, sf_dir), name)

@@ -31,9 +31,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_on_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_table`` for work that is heavy per row. A few small files would leave cores idle, so they are dealt out.
+
+    No more than one ``spark.sql.files.maxPartitionBytes`` is ever shuffled, and no result depends on it.
+    """
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    is_small = size <= spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return rows.repartition(cores) if is_small and 2 * len(rows.inputFiles()) <= cores else rows
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, how many words and spans repeat the benchmark, and a digest of the items concerned."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_on_all_cores(spark, data_dir, "documents").select("doc_id", "text")
     found = find_contamination(docs, read_table(spark, data_dir, "benchmark"))
     listing = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return found.select(
@@ -71,24 +82,24 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def texts_without_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines whose template recurs across the corpus."""
-    return drop_recurring_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return drop_recurring_lines(read_on_all_cores(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents by length in tokens, with totals, quantiles and what each context limit would leave."""
-    return length_histogram(read_table(spark, data_dir, "documents"))
+    return length_histogram(read_on_all_cores(spark, data_dir, "documents"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of the corpus's own size takes, at most three epochs of any source."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    docs = read_on_all_cores(spark, data_dir, "documents").select("doc_id", "source", "text")
     plan = plan_mix(docs, cycled_weights(docs, SOURCE_WEIGHT_CYCLE))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a model that has not seen the labels of the third that is held out."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_on_all_cores(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return score_toxicity(docs, model).select(
@@ -102,7 +113,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, the lines that each rule removes from it, and whether it is kept."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_on_all_cores(spark, data_dir, "documents").select("doc_id", "text")
     assessed = assess_quality(docs).drop("text", "clean_text")
     leading = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return assessed.select(*leading, *assessed.drop(*leading).columns)
