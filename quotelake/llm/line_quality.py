@@ -1,6 +1,7 @@
 """Line-first cleaning: remove the lines that are not prose, then reject the documents that lose too much by it."""
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -48,6 +49,7 @@ _MENU_SEPARATORS = ("|", "»", "›", "•", "·", ">", "::")
 _MARKS = r"[\p{P}\p{S}]+"
 _UP_TO_LAST_SENTENCE_END = r"""(?s)^.*(?:[.!?…]["'”’»)\]]{0,3}(?=\s|$)|[。！？।])"""
 _REPEAT_WINDOW = 3
+_START_BITS = 32
 
 
 @dataclass(frozen=True)
@@ -149,21 +151,38 @@ def _measures(judged: Column) -> Column:
 
 
 def _repeated_words(all_words: Column) -> Column:
-    """How many words stand in a window that occurs twice or more. Sorting the windows puts equal ones side by side."""
+    """How many words stand in a window that occurs twice or more. Sorting the windows puts equal ones side by side.
 
-    def window(start: Column) -> Column:
-        spelling = F.concat_ws(" ", *[all_words[start + step] for step in range(_REPEAT_WINDOW)])
-        return F.struct(spelling.alias("spelling"), start.alias("start"))
+    They are sorted as numbers first, a hash above the start. Only those that share a hash are compared by spelling.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [all_words[start + step] for step in range(_REPEAT_WINDOW)]
 
-    def repeated_starts(windows: Column) -> Column:
-        def has_twin(one: Column, place: Column) -> Column:
-            return one["spelling"].isin(F.get(windows, place - 1)["spelling"], F.get(windows, place + 1)["spelling"])
+    def numbered(start: Column) -> Column:
+        return F.shiftleft(F.hash(*window(start)).cast("long"), _START_BITS) + start
 
-        return F.sort_array(F.filter(windows, has_twin)["start"])
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("spelling"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         gaps = F.transform(starts, lambda start, place: F.get(starts, place + 1) - start)
         return total(gaps, lambda gap: F.least(gap, F.lit(_REPEAT_WINDOW)))
 
-    windows = F.sort_array(F.transform(indexes(F.size(all_words) - _REPEAT_WINDOW + 1), window))
-    return let(let(windows, repeated_starts), covered)
+    numbers = F.transform(indexes(F.size(all_words) - _REPEAT_WINDOW + 1), numbered)
+    suspects = F.transform(_with_twins(numbers, lambda number: F.shiftright(number, _START_BITS)), spelled)
+    return let(F.sort_array(_with_twins(suspects, lambda one: one["spelling"])["start"]), covered)
+
+
+def _with_twins(values: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """The values that agree with another in ``leading_part``, the part that they sort by first."""
+
+    def beside_twins(ordered: Column) -> Column:
+        def has_twin(value: Column, place: Column) -> Column:
+            before, after = (leading_part(F.get(ordered, place + step)) for step in (-1, 1))
+            return (leading_part(value) == before) | (leading_part(value) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), beside_twins)

@@ -66,6 +66,13 @@ def test_counts_match_plain_counting(spark):
     assert result == [(doc_id, *counts(text)) for doc_id, text in enumerate(texts)]
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(spark):
+    one, other = "w103925 b c", "w213573 b c"
+    assert numbered(spark, [one, other]).select(F.hash(F.split("text", " "))).distinct().count() == 1
+    assessed = assess_quality(numbered(spark, [f"{one} {other}", f"{one} {other} {one}"]))
+    assert tuples(assessed.select("doc_id", "n_repeat_words")) == [(0, 0), (1, 6)]
+
+
 def test_documents_go_only_if_they_lose_too_much(spark):
     body = f"{prose(1, 35)}\r\n\n{prose(2, 35)}"
     rows = [
