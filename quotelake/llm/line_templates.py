@@ -4,7 +4,7 @@ Lines are parsed as logs are, by a tree of fixed depth (He et al., "Drain", 2017
 tokens, the next are its leading tokens, and tokens with a digit are wildcards from the start. Within a leaf, Drain
 merges lines as they arrive. Here the leaf's counts decide instead, so the templates depend on no order and a leaf of
 any size is shared among tasks: a token is a variable field if it stands in its place far less often than the bulk of
-its line does.
+its line does. A line that this would leave with too few constants is its own template, however short it is.
 """
 
 from dataclasses import dataclass
@@ -22,6 +22,7 @@ from quotelake.scratch import staged
 WILDCARD = "<*>"
 
 _TOKEN_WITH_DIGIT = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
+_TOKEN_WITHOUT_DIGIT = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]++(?![^\x20\x09-\x0D])"
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,7 @@ class TemplateTree:
     min_similarity_percent: int = 70
     """Of a line's tokens, how many at least stay in its template."""
     min_constants: int = 3
-    """A template with fewer tokens that are not wildcards says too little to be boilerplate."""
+    """Words become variable fields only if so many constants remain. A line needs none to recur as it stands."""
     min_texts: int = 5
     """In how many different texts a template recurs. Exact copies of a document count once."""
 
@@ -83,11 +84,24 @@ def _recurring(rows: DataFrame, key: str, tree: TemplateTree) -> DataFrame:
     return counts.where(F.col("texts") >= tree.min_texts).select(key)
 
 
+def _masked(line: Column) -> Column:
+    """The line with a wildcard for each token that has a digit.
+
+    Wildcards alone would make unrelated lines equal. So if every token has a digit, as in a script without spaces,
+    only the digits are masked, and if there is no letter either, as in a row of figures, nothing is.
+    """
+    return (
+        F.when(~line.rlike("[0-9]"), line)
+        .when(line.rlike(_TOKEN_WITHOUT_DIGIT), F.regexp_replace(line, _TOKEN_WITH_DIGIT, WILDCARD))
+        .when(line.rlike(r"\p{L}"), F.regexp_replace(line, "[0-9]+", WILDCARD))
+        .otherwise(line)
+    )
+
+
 def _routed(numbered_lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each ``line`` that is long enough, ``masked`` and with single spaces, and a hash of its path as its ``leaf``."""
-    masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", _TOKEN_WITH_DIGIT, WILDCARD))
-    tokenized = with_fields(numbered_lines, F.struct(words(F.coalesce(masked, "line")).alias("tokens")))
-    return tokenized.where(F.size("tokens") >= tree.min_constants).select(
+    """Each ``line`` that has a token, ``masked`` and with single spaces, and a hash of its path as its ``leaf``."""
+    tokenized = with_fields(numbered_lines, F.struct(words(_masked(F.col("line"))).alias("tokens")))
+    return tokenized.where(F.size("tokens") > 0).select(
         "doc_key",
         "text_hash",
         "line_no",
@@ -109,7 +123,7 @@ def _lines_of_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _templates(routed: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``template`` of each distinct ``masked`` line that has enough in common with others to recur."""
+    """The ``template`` of each distinct ``masked`` line that recurs itself or has enough in common with others."""
     variants = routed.groupBy("leaf", "masked").agg(F.count_distinct("text_hash").alias("texts"))
     variants = staged(variants.withColumn("variant", F.monotonically_increasing_id()), "variants")
     tokens = F.split("masked", " ")
@@ -127,9 +141,11 @@ def _templates(routed: DataFrame, tree: TemplateTree) -> DataFrame:
         lambda least: F.filter("common", lambda token: 2 * token["support"] > least)["place"],
     )
     template = let(tokens, lambda own: _generalise(own, constant_places))
-    generalised = with_fields(variants.join(supported, "variant"), F.struct(template.alias("tokens")))
-    telling = generalised.where(F.size(F.array_remove("tokens", WILDCARD)) >= tree.min_constants)
-    return telling.select("masked", F.array_join("tokens", " ").alias("template"))
+    generalised = with_fields(variants.join(supported, "variant", "left"), F.struct(template.alias("tokens")))
+    is_telling = F.size(F.array_remove("tokens", WILDCARD)) >= tree.min_constants
+    recurs_itself = F.col("texts") >= tree.min_texts
+    chosen = F.when(is_telling, F.array_join("tokens", " ")).otherwise(F.col("masked"))
+    return generalised.where(is_telling | recurs_itself).select("masked", chosen.alias("template"))
 
 
 def _generalise(tokens: Column, constant_places: Column) -> Column:

@@ -21,6 +21,8 @@ NAMES = ["Ada", "Bo", "Cy", "Di", "Eli", "Flo"]
 
 def plainly_cleaned(texts, tree):
     def masked(line):
+        if all(re.search("[0-9]", token) for token in words_of(line)):
+            return tuple(words_of(re.sub("[0-9]+", WILDCARD, line) if any(map(str.isalpha, line)) else line))
         return tuple(WILDCARD if re.search("[0-9]", token) else token for token in words_of(line))
 
     def fields(tokens):
@@ -40,6 +42,9 @@ def plainly_cleaned(texts, tree):
         if bulk >= tree.min_texts and len(template) - template.count(WILDCARD) >= tree.min_constants:
             templates[tokens] = template
             template_holders[template] |= holders[tokens]
+        elif len(holders[tokens]) >= tree.min_texts:
+            templates[tokens] = tokens
+            template_holders[tokens] |= holders[tokens]
 
     def recurs(line):
         return len(template_holders[templates.get(masked(line))]) >= tree.min_texts
@@ -57,6 +62,20 @@ def test_variable_fields_are_generalised(spark):
     assert tuples(recurring_templates(numbered(spark, texts))) == expected
 
 
+def test_short_footers_are_dropped(spark):
+    bodies = [prose(n, 20) + ("\nRare" if n else "") for n in range(5)]
+    footers = "\nAdvertisement\nRead more\nPage {0} of 1{0}\n版权所有，禁止转载。\n第{0}页\n404"
+    docs = numbered(spark, [body + footers.format(n) for n, body in enumerate(bodies)])
+    assert tuples(drop_recurring_lines(docs).select("doc_id", "text")) == list(enumerate(bodies))
+
+
+def test_lines_with_too_little_in_common_recur_only_as_they_stand(spark):
+    texts = [f"Thanks to {prose(n, 1)}\n{n} {n}.5 {n}%\n{prose(n, 6).replace(' ', str(n))}" for n in range(12)]
+    texts += [f"{prose(n, 20)}\nThanks to all" for n in range(5)]
+    tree = TemplateTree(min_similarity_percent=60)
+    assert tuples(recurring_templates(numbered(spark, texts), tree)) == [("Thanks to all", 5)]
+
+
 def test_dropped_lines_match_the_plain_version(spark):
     draw, tree = random.Random(0), TemplateTree(min_texts=3)
 
