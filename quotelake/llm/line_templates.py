@@ -21,6 +21,7 @@ from quotelake.scratch import staged
 
 WILDCARD = "<*>"
 
+_MIN_PASSAGE_TEXTS = 2
 _TOKEN_WITH_DIGIT = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
 _TOKEN_WITHOUT_DIGIT = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]++(?![^\x20\x09-\x0D])"
 
@@ -36,10 +37,14 @@ class TemplateTree:
     """Words become variable fields only if so many constants remain. A line needs none to recur as it stands."""
     min_texts: int = 5
     """In how many different texts a template recurs. Exact copies of a document count once."""
+    passage_tokens: int = 50
+    """A line of more tokens is a passage. No two texts share one by chance, so its template recurs from two on."""
 
     def __post_init__(self):
         if self.min_constants < 1 or self.min_texts < 2 or not 0 < self.min_similarity_percent <= 100:
             raise ValueError(f"expected min_constants >= 1, min_texts >= 2 and a similarity from 1 to 100: {self}")
+        if self.passage_tokens < 0:
+            raise ValueError(f"expected passage_tokens >= 0: {self}")
 
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -76,12 +81,19 @@ def _recurring_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
         busy = staged(_lines_of_busy_leaves(docs, tree), "busy-lines")
         templates = staged(_templates(busy, tree), "templates")
         parsed = staged(lookup(busy, templates, ["masked"], "inner").drop("leaf", "masked"), "parsed-lines")
-    return lookup(parsed, _recurring(parsed, "template", tree), ["template"], "left_semi")
+    return _recurring(parsed, "template", _texts_needed("template", tree))
 
 
-def _recurring(rows: DataFrame, key: str, tree: TemplateTree) -> DataFrame:
+def _recurring(rows: DataFrame, key: str, min_texts: Column | int) -> DataFrame:
+    """The rows whose ``key`` occurs in ``min_texts`` different texts or more."""
     counts = rows.groupBy(key).agg(F.count_distinct("text_hash").alias("texts"))
-    return counts.where(F.col("texts") >= tree.min_texts).select(key)
+    return lookup(rows, counts.where(F.col("texts") >= min_texts).select(key), [key], "left_semi")
+
+
+def _texts_needed(template: str, tree: TemplateTree) -> Column:
+    """In how many different texts the template in this column must occur to recur."""
+    is_passage = F.size(F.split(template, " ")) > tree.passage_tokens
+    return F.when(is_passage, _MIN_PASSAGE_TEXTS).otherwise(tree.min_texts)
 
 
 def _masked(line: Column) -> Column:
@@ -99,27 +111,36 @@ def _masked(line: Column) -> Column:
 
 
 def _routed(numbered_lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each ``line`` that has a token, ``masked`` and with single spaces, and a hash of its path as its ``leaf``."""
+    """Each ``line`` that has a token, ``masked`` and with single spaces, and a hash of its path as its ``leaf``.
+
+    A passage also has a hash of all its tokens as its ``passage``.
+    """
     tokenized = with_fields(numbered_lines, F.struct(words(_masked(F.col("line"))).alias("tokens")))
     return tokenized.where(F.size("tokens") > 0).select(
         "doc_key",
         "text_hash",
         "line_no",
         F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.leading_tokens)).alias("leaf"),
+        F.when(F.size("tokens") > tree.passage_tokens, F.xxhash64("tokens")).alias("passage"),
         F.array_join("tokens", " ").alias("masked"),
     )
 
 
 def _lines_of_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """A template lies within one leaf, so it cannot recur unless its leaf does. Most leaves go without their text."""
+    """A template lies within one leaf, so it cannot recur unless its leaf does. Most leaves go without their text.
+
+    Passages that texts share are kept whatever their leaf.
+    """
     texts = docs.select(document_key().alias("doc_key"), F.xxhash64("text").alias("text_hash"), "text")
     every_line = texts.select("doc_key", "text_hash", F.posexplode(lines("text")).alias("line_no", "line"))
     leaves = staged(_routed(every_line, tree).drop("masked"), "leaves")
-    busy = lookup(leaves, _recurring(leaves, "leaf", tree), ["leaf"], "left_semi")
+    shared = _recurring(leaves.where(F.col("passage").isNotNull()), "passage", _MIN_PASSAGE_TEXTS)
+    busy = _recurring(leaves, "leaf", tree.min_texts).unionByName(shared)
 
     wanted = lookup(texts, busy.groupBy("doc_key").agg(F.collect_set("line_no").alias("wanted")), ["doc_key"], "inner")
     picked = let(lines("text"), lambda own: F.transform("wanted", lambda at: F.struct(at, own[at])))
-    return _routed(wanted.select("doc_key", "text_hash", F.inline(picked).alias("line_no", "line")), tree)
+    wanted_lines = wanted.select("doc_key", "text_hash", F.inline(picked).alias("line_no", "line"))
+    return _routed(wanted_lines, tree).drop("passage")
 
 
 def _templates(routed: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -143,7 +164,7 @@ def _templates(routed: DataFrame, tree: TemplateTree) -> DataFrame:
     template = let(tokens, lambda own: _generalise(own, constant_places))
     generalised = with_fields(variants.join(supported, "variant", "left"), F.struct(template.alias("tokens")))
     is_telling = F.size(F.array_remove("tokens", WILDCARD)) >= tree.min_constants
-    recurs_itself = F.col("texts") >= tree.min_texts
+    recurs_itself = F.col("texts") >= _texts_needed("masked", tree)
     chosen = F.when(is_telling, F.array_join("tokens", " ")).otherwise(F.col("masked"))
     return generalised.where(is_telling | recurs_itself).select("masked", chosen.alias("template"))
 

@@ -28,6 +28,9 @@ def plainly_cleaned(texts, tree):
     def fields(tokens):
         return [(len(tokens), tokens[: tree.leading_tokens], *placed) for placed in enumerate(tokens)]
 
+    def needed(tokens):
+        return 2 if len(tokens) > tree.passage_tokens else tree.min_texts
+
     holders, support, template_holders, templates = defaultdict(set), Counter(), defaultdict(set), {}
     for text in texts:
         for line in text.split("\n"):
@@ -42,12 +45,12 @@ def plainly_cleaned(texts, tree):
         if bulk >= tree.min_texts and len(template) - template.count(WILDCARD) >= tree.min_constants:
             templates[tokens] = template
             template_holders[template] |= holders[tokens]
-        elif len(holders[tokens]) >= tree.min_texts:
+        elif len(holders[tokens]) >= needed(tokens):
             templates[tokens] = tokens
             template_holders[tokens] |= holders[tokens]
 
     def recurs(line):
-        return len(template_holders[templates.get(masked(line))]) >= tree.min_texts
+        return len(template_holders[templates.get(masked(line))]) >= needed(masked(line))
 
     return ["\n".join(line for line in text.split("\n") if not recurs(line)) for text in texts]
 
@@ -76,6 +79,15 @@ def test_lines_with_too_little_in_common_recur_only_as_they_stand(spark):
     assert tuples(recurring_templates(numbered(spark, texts), tree)) == [("Thanks to all", 5)]
 
 
+def test_a_passage_recurs_from_two_different_texts_on(spark):
+    passage, dated, shorter, copied = prose(10, 51), prose(11, 60), prose(12, 50), prose(13, 60)
+    kept = [f"{prose(n, 10)}\n{shorter}" for n in range(2)]
+    copies = [f"{copied}\n{copied}"] * 2
+    texts = [f"{text}\n{passage}\n{dated} 202{n}" for n, text in enumerate(kept)]
+    result = drop_recurring_lines(numbered(spark, texts + copies))
+    assert tuples(result.select("doc_id", "text")) == list(enumerate(kept + copies))
+
+
 def test_dropped_lines_match_the_plain_version(spark):
     draw, tree = random.Random(0), TemplateTree(min_texts=3)
 
