@@ -64,6 +64,28 @@ def salted_lookup(
     return lookup(spread, repeated, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
+def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    """The keys with more than ``limit`` rows and their ``count``. They are few, and so marked for a broadcast."""
+    return F.broadcast(rows.groupBy(*keys).count().where(F.col("count") > limit))
+
+
+def lookup_in_lots(rows: DataFrame, table: DataFrame, keys: Sequence[str], tasks: int, lot_size: int) -> DataFrame:
+    """A left ``lookup`` whose one shuffle also deals ``rows`` over ``tasks``, for costly work that follows.
+
+    A key's rows stay together, or go in lots of about ``lot_size`` if they are more.
+    """
+    shares = crowded_keys(rows, keys, lot_size).select(*keys, F.ceil(F.col("count") / lot_size).alias("_lots"))
+    lots, place = F.coalesce("_lots", F.lit(1)), [*keys, "_lot"]
+
+    def dealt(side: DataFrame, lot: Column) -> DataFrame:
+        placed = lookup(side, shares, keys, nulls_match=True).withColumn("_lot", lot)
+        return placed.drop("_lots").repartition(tasks, *place)
+
+    spread = dealt(rows, F.monotonically_increasing_id() % lots)
+    repeated = dealt(table, F.explode(F.sequence(F.lit(0), lots - 1)))
+    return spread.join(repeated.hint("shuffle_hash"), place, "left").drop("_lot")
+
+
 def join_in_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str], block_size: int) -> DataFrame:
     """An inner join for keys that may be frequent on both sides. Both sides are read twice.
 

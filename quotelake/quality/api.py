@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.times import day_of
 from quotelake.functions.variants import json_type
+from quotelake.operators.layout import on_all_cores
 from quotelake.schemas import BAR_KEYS
 from quotelake.sources import payloads
 from quotelake.sources.bodies import IN_STRING, with_first_result
@@ -43,7 +44,7 @@ def restated_bars(responses: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 def schema_drift(responses: DataFrame) -> DataFrame:
     """The fields and JSON types that first results really have, when each was seen, and whether it is declared."""
-    parsed = with_first_result(responses, "map<string, variant>", _emptied_fields)
+    parsed = with_first_result(on_all_cores(responses), "map<string, variant>", _emptied_fields)
     names, types = F.map_keys("result"), F.transform(F.map_values("result"), json_type)
     shapes = (
         parsed.where(F.col("fault").isNull())

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.columns import ColumnOrName
-from quotelake.operators.layout import on_all_cores
 
 HTTP_OK = 200
 
@@ -50,7 +49,7 @@ def with_first_result(
         .when(F.coalesce(count, F.lit(0)) == 0, "no_result")
     )
     result = F.when(fits, widen(F.get(results, 0))).otherwise(reread(F.get(texts, 0)))
-    parsed = _evaluated_once(on_all_cores(responses), _document=_read("body", schema))
+    parsed = _evaluated_once(responses, _document=_read("body", schema))
     return _evaluated_once(parsed, fault=fault, result=result).drop("_document")
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from quotelake.functions.prices import is_finite
 from quotelake.functions.times import UTC, epoch_day, parse_instant
 from quotelake.functions.variants import number_of, text_of
-from quotelake.operators.joins import salted_lookup
+from quotelake.operators.joins import lookup_in_lots, salted_lookup
+from quotelake.operators.layout import on_all_cores, tasks_for
 from quotelake.schemas import BAR_VALUES, QUOTE_COLUMNS
 from quotelake.sources.bodies import STRICT_JSON, with_first_result
 
@@ -27,6 +28,10 @@ _DATE_TEXTS = "date_texts"
 _BAR = f"struct<date: bigint, {_BAR_NUMBERS}>"
 _LENIENT_BAR = f"struct<date: variant, {_BAR_NUMBERS}>"
 
+# Histories compress so well that these bytes of a file are some 40 MB once parsed.
+_FILE_BYTES_PER_TASK = 2 * 2**20
+_RESPONSES_PER_LOT = 1_000
+
 ACCEPTED = "accepted"
 FETCH_ORDER = ("fetched_at", "response_id")
 BAR_ORDER = (*FETCH_ORDER, "bar_no")
@@ -36,7 +41,8 @@ def triage(responses: DataFrame, watchlist: DataFrame, with_history: bool = True
     """Add to each response its parsed ``result`` and an ``outcome``: ``accepted``, or the first reason to reject it.
 
     An accepted response gets the ``symbol`` that it answered under, and loses its ``body``, which is no longer needed.
-    Without history the bars are skipped rather than decoded, which is much faster.
+    Without history the bars are skipped rather than decoded, which is much faster. With it, a large delivery is first
+    dealt into portions of a fixed size, since one split of its files can hold gigabytes of bars.
     """
     quote = ", ".join(f"{name}: variant" for name in QUOTE_FIELDS)
 
@@ -54,7 +60,9 @@ def triage(responses: DataFrame, watchlist: DataFrame, with_history: bool = True
     def without_date_texts(result: Column) -> Column:
         return result.withField(_DATE_TEXTS, F.lit(None).cast("array<string>")) if with_history else result
 
-    parsed = with_first_result(responses, schema(_BAR), bar_by_bar, without_date_texts)
+    def parsed(rows: DataFrame) -> DataFrame:
+        return with_first_result(rows, schema(_BAR), bar_by_bar, without_date_texts)
+
     watched = watchlist.select(F.col("symbol").alias("ticker"), F.lit(True).alias("watched"))
     symbol = text_of(F.col("result.symbol"))
     outcome = (
@@ -63,7 +71,11 @@ def triage(responses: DataFrame, watchlist: DataFrame, with_history: bool = True
         .when(symbol.isNull(), "no_symbol")
         .otherwise(ACCEPTED)
     )
-    joined = salted_lookup(parsed, watched, ["ticker"], like=responses)
+    tasks = tasks_for(responses, _FILE_BYTES_PER_TASK)
+    if with_history and tasks > 2 * responses.sparkSession.sparkContext.defaultParallelism:
+        joined = parsed(lookup_in_lots(responses, watched, ["ticker"], tasks, _RESPONSES_PER_LOT))
+    else:
+        joined = salted_lookup(parsed(on_all_cores(responses)), watched, ["ticker"], like=responses)
     judged = joined.select(*responses.columns, outcome.alias("outcome"), "result")
     accepted = _is_accepted()
     return judged.withColumns({"symbol": F.when(accepted, symbol), "body": F.when(~accepted, F.col("body"))})
