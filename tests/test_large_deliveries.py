@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from quotelake.operators.joins import lookup, lookup_in_lots
 from quotelake.plans.ingest import ingest
-from quotelake.schemas import RESPONSES, WATCHLIST
+from quotelake.plans.refresh import refresh
+from quotelake.schemas import BARS, RESPONSES, WATCHLIST
 from quotelake.sources import payloads
-from tests.support import at, frame, settings, tuples
+from tests.support import at, day, frame, settings, tuples
 
 FETCHES, DAYS, FIRST_EPOCH = 1_500, 100, 1_722_470_400
 # A parsed bar takes about 64 bytes.
@@ -21,7 +22,7 @@ PARSED_BYTES = FETCHES * DAYS * 64
 @pytest.fixture
 def delivery(spark, tmp_path, monkeypatch):
     """Made-up responses in one file, a third of them for one ticker, and portions so small that this is a lot."""
-    bars = [{"date": FIRST_EPOCH + 86_400 * day, "close": 2.0} for day in range(DAYS)]
+    bars = [{"date": FIRST_EPOCH + 86_400 * number, "close": 2.0} for number in range(DAYS)]
     tickers = [f"S{number}" if number % 3 else "HOT" for number in range(FETCHES)]
 
     def body(ticker: str) -> str:
@@ -63,6 +64,12 @@ def test_no_task_of_an_ingest_reads_much_of_the_parsed_histories(spark, lake, de
     assert tuples(lake.table("quarantine", "responses").read().select("ticker", "reason")) == [("S1", "not_watched")]
 
 
+def test_no_task_of_a_refresh_of_stored_tables_reads_much_of_the_parsed_histories(spark, lake, delivery):
+    lake.table("source", "history").replace(frame(spark, BARS, [("HOT", day("2024-11-08"), 9.0, 11.0, 8.0, 10.0, 1)]))
+    assert largest_read(spark, lambda: refresh(lake, *delivery, day("2024-11-08"))) < PARSED_BYTES / 6
+    assert tuples(lake.table("gold", "variation").read().groupBy("pct_vs_7d").count()) == [(0.0, 1), (50.0, 999)]
+
+
 def test_the_portions_last_if_the_watch_list_is_too_large_to_broadcast(spark, delivery):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "2"}):
         tasks = payloads.triage(*delivery).select("outcome", F.spark_partition_id().alias("task")).toPandas().task
