@@ -1,5 +1,6 @@
 """The envelope of an API response, ``{"results": [{...}]}``, of which only the first result counts."""
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,9 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 IN_STRING = r'(?:[^"\\]++|\\.)*+'
 _NAMED_OR_LISTED_STRING = rf'(:\s*+"{IN_STRING}"|"{IN_STRING}"(?=\s*+:))|("){IN_STRING}(")'
 
+# Like the boundary of a multipart message, a field name that no body can know. It never reaches a result.
+_MARK = f"mark_{secrets.token_hex(16)}"
+
 
 def has_failed() -> Column:
     """Whether a request timed out or was answered with anything but success."""
@@ -39,39 +43,42 @@ def with_first_result(
     without_listed_strings = F.regexp_replace("body", _NAMED_OR_LISTED_STRING, "$1$2$3")
     fits, results = document["misfit"].isNull(), _results(document)
     texts = _results(_read(without_listed_strings, "string"))
-    is_object = (F.array_size(document["values"]) == 1) & F.get(document["values"], 0).isNotNull()
     # Spark may read on past a syntax error in a field that it decodes, but not in one that it skips.
-    is_valid = F.when(fits, document["complete"]).otherwise(_read("body", None)["complete"]) & _stays_in_frame()
+    is_valid = F.when(fits, _is_one_object(document)).otherwise(F.exists(F.array(_read("body", None)), _is_one_object))
     count = F.when(fits, F.array_size(results)).otherwise(F.array_size(texts))
     fault = (
         F.when(has_failed(), "bad_status")
-        .when(~(is_object & is_valid).eqNullSafe(True), "bad_json")
+        .when(~is_valid.eqNullSafe(True), "bad_json")
         .when(F.coalesce(count, F.lit(0)) == 0, "no_result")
     )
-    result = F.when(fits, widen(F.get(results, 0))).otherwise(reread(F.get(texts, 0)))
+    # As a lambda's argument the text is cut out once, however often ``reread`` refers to it.
+    read_again = F.get(F.transform(F.slice(texts, 1, 1), lambda text: reread(text)), 0)
+    result = F.when(fits, widen(F.get(results, 0))).otherwise(read_again)
     parsed = _evaluated_once(responses, _document=_read("body", schema))
     return _evaluated_once(parsed, fault=fault, result=result).drop("_document")
 
 
 def _read(body: ColumnOrName, result_schema: str | None) -> Column:
-    """The JSON ``values`` of a body, unless there is no schema for them, and whether the body is ``complete``.
+    """The JSON ``values`` of a body between two marks. Without a schema for the results, all fields are skipped.
 
-    Spark stops at the end of the first value and ignores what follows. So the body is set into a frame, whose last
-    field is reached only if nothing is missing or left over.
+    Spark stops at the end of the first value and ignores what follows. So the body is set into an array, whose last
+    mark is reached only if nothing is missing or left over. A body that closes the array by itself parts the marks.
     """
-    framed = F.when(~has_failed(), F.concat(F.lit('{"values":['), body, F.lit('],"complete":true}')))
-    values = f"values array<struct<results: array<{result_schema}>>>, " if result_schema else ""
-    return F.from_json(framed, f"{values}complete boolean, misfit string", STRICT_JSON)
+    mark = f'{{"{_MARK}":true}}'
+    framed = F.when(~has_failed(), F.concat(F.lit(f'{{"values":[{mark},'), body, F.lit(f",{mark}]}}")))
+    results = f", results: array<{result_schema}>" if result_schema else ""
+    return F.from_json(framed, f"values array<struct<{_MARK}: boolean{results}>>, misfit string", STRICT_JSON)
 
 
-def _stays_in_frame() -> Column:
-    """Whether the body also fits a frame of other brackets. One that closes a frame by itself cannot close both."""
-    framed = F.concat(F.lit('{"values":{"body":'), "body", F.lit('},"complete":true}'))
-    return F.from_json(framed, "complete boolean, misfit string", STRICT_JSON)["complete"]
+def _is_one_object(document: Column) -> Column:
+    """Whether a body was read without an error and left exactly one object between the marks."""
+    values = document["values"]
+    is_framed = (F.array_size(values) == 3) & F.get(values, 0)[_MARK] & F.get(values, 2)[_MARK]
+    return document["misfit"].isNull() & is_framed & F.get(values, 1).isNotNull()
 
 
 def _results(document: Column) -> Column:
-    return F.get(document["values"], 0)["results"]
+    return F.get(document["values"], 1)["results"]
 
 
 def _evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -51,11 +51,8 @@ def triage(responses: DataFrame, watchlist: DataFrame, with_history: bool = True
 
     def bar_by_bar(text: Column) -> Column:
         result = F.from_json(text, schema("string"), STRICT_JSON)
-        if not with_history:
-            return result
-        bars = F.transform(result[HISTORY_FIELD], lambda bar: F.from_json(bar, _LENIENT_BAR, STRICT_JSON))
-        dated = result.withField(HISTORY_FIELD, F.transform(bars, _with_integer_date))
-        return dated.withField(_DATE_TEXTS, F.transform(result[HISTORY_FIELD], _date_text))
+        # Outside a lambda, ``withField`` would parse the text again for each field that it keeps.
+        return F.get(F.transform(F.array(result), _with_lenient_bars), 0) if with_history else result
 
     def without_date_texts(result: Column) -> Column:
         return result.withField(_DATE_TEXTS, F.lit(None).cast("array<string>")) if with_history else result
@@ -145,6 +142,12 @@ def _bar_record(bar: Column, date_text: Column) -> Column:
     return F.struct(F.coalesce(date_text, bar["date"].cast("string")).alias("bar_epoch"), *_bar_values(bar))
 
 
+def _with_lenient_bars(result: Column) -> Column:
+    bars = F.transform(result[HISTORY_FIELD], lambda bar: F.from_json(bar, _LENIENT_BAR, STRICT_JSON))
+    dated = result.withField(HISTORY_FIELD, F.transform(bars, _with_integer_date))
+    return dated.withField(_DATE_TEXTS, F.transform(result[HISTORY_FIELD], _date_text))
+
+
 def _with_integer_date(bar: Column) -> Column:
     number, digits = number_of(bar["date"]), F.regexp_extract(text_of(bar["date"]), r"\A[0-9]+\z", 0)
     return bar.withField("date", F.coalesce(F.when(F.abs(number) < 2.0**63, F.floor(number)), digits.try_cast("long")))

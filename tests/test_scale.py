@@ -97,6 +97,13 @@ def test_a_body_is_decoded_with_the_full_schema_once(spark, sample_dir):
     assert plan.count("StructField(date,LongType") == 1
 
 
+def test_a_body_needs_no_second_frame_and_a_misfit_is_not_cut_out_for_each_field(spark, odd_dir):
+    with settings(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
+        plan = final_plan(ingestion.payload_bars(spark, odd_dir))
+    assert set(re.findall(r'concat\(\{"values":(.)', plan)) == {"["}
+    assert plan.count("regexp_replace(body") == 2
+
+
 @pytest.mark.parametrize(
     "query",
     [
