@@ -10,7 +10,9 @@ from quotelake.analytics.averages import WINDOWS
 from quotelake.analytics.closes import by_day, close_series, closes
 from quotelake.functions.columns import quotient
 from quotelake.functions.prices import all_positive, is_positive
+from quotelake.operators.joins import crowded_keys, lookup
 from quotelake.operators.latest import latest_per_key
+from quotelake.operators.layout import shuffle_width, tasks_for
 from quotelake.schemas import BAR_KEYS, BAR_PRICES
 
 # Of several bars for one day the best has the most volume; the prices only settle ties.
@@ -18,6 +20,11 @@ BAR_RANK = ("volume", "close_price", "open_price", "high_price", "low_price")
 
 _EMA_BLOCK = 256
 
+# These bytes of a file hold under a million bars.
+_FILE_BYTES_PER_TASK = 8 * 2**20
+# More bars than a century has days, so only repeats give a symbol so many.
+_CROWDED_SYMBOL = 50_000
+
 
 def on_trading_days(spans: DataFrame, trading_days: DataFrame, first: Column, last: Column) -> DataFrame:
     """Repeat each row for every trading day from ``first`` to ``last``, which becomes its ``trade_date``."""
@@ -68,7 +75,7 @@ def split_adjusted(history: DataFrame, actions: DataFrame, as_of: date) -> DataF
 
 def period_bars(bars: DataFrame, periods: Sequence[str] = ("week", "month")) -> DataFrame:
     """Daily bars rolled up into longer ones. A week starts on Monday."""
-    best = latest_per_key(bars.where(F.col("trade_date").isNotNull() & all_positive(BAR_PRICES)), BAR_KEYS, BAR_RANK)
+    best = _best_by_symbol(bars, F.col("trade_date").isNotNull() & all_positive(BAR_PRICES))
     starts = [
         F.struct(F.lit(period).alias("period_type"), F.trunc("trade_date", period).alias("period_start"))
         for period in periods
@@ -87,6 +94,19 @@ def period_bars(bars: DataFrame, periods: Sequence[str] = ("week", "month")) ->
     )
 
 
+def _best_by_symbol(bars: DataFrame, is_usable: Column) -> DataFrame:
+    """Each day's best usable bar, with a symbol's bars together and the more tasks the larger the table is.
+
+    Most days have one bar, so reducing them before the shuffle would sort whole file splits for nothing. Only symbols
+    with a flood of repeats are reduced first.
+    """
+    usable, crowded = bars.where(is_usable), crowded_keys(bars, ["symbol"], _CROWDED_SYMBOL)
+    floods, rest = (lookup(usable, crowded, ["symbol"], how, nulls_match=True) for how in ("left_semi", "left_anti"))
+    thinned = rest.union(latest_per_key(floods, BAR_KEYS, BAR_RANK))
+    tasks = max(shuffle_width(bars), tasks_for(bars, _FILE_BYTES_PER_TASK))
+    return latest_per_key(thinned.repartition(tasks, "symbol"), BAR_KEYS, BAR_RANK)
+
+
 def exponential_averages(history: DataFrame, spans: Sequence[int] = WINDOWS) -> DataFrame:
     """``ema_<n>`` for every close: it starts at the first close and moves ``2 / (n + 1)`` of the way to each new one.
 
