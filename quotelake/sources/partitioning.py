@@ -39,6 +39,10 @@ class Partitioning:
             levels["_bucket"] = F.pmod(F.xxhash64(self.key), self.buckets)
         return levels
 
+    def finest_source(self) -> str | None:
+        """The column by which the rows of one folder can be divided further."""
+        return self.key or (self.date.source if self.date else None)
+
     def folder(self) -> Column:
         """A row's partition, as Spark spells its path."""
         levels = [

@@ -213,9 +213,13 @@ class Table:
                 COMMIT_TIMESTAMP: F.lit(version.committed_at).cast("timestamp_ntz"),
             }
             rows = content.rows_and_changes().withColumns(commit)
-        levels = self._layout(version).columns()
+        layout = self._layout(version)
+        levels = layout.columns()
         rows = rows.withColumns({"_section": F.when(is_change, "changes").otherwise("rows"), **levels})
-        sized = sorted_by(rows, "_section", *levels, *sort_by) if sort_by else sized_for_files(rows, *levels)
+        if sort_by:
+            sized = sorted_by(rows, "_section", *levels, *sort_by)
+        else:
+            sized = sized_for_files(rows, *levels, cut_by=layout.finest_source())
         # Changes are read by version and not by partition, so they share one folder.
         placed = sized.withColumns({name: F.when(~is_change, F.col(name)) for name in levels})
         placed.write.partitionBy("_section", *levels).parquet(f"{self.path}/data/{version.write}")
